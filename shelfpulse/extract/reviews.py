@@ -27,11 +27,11 @@ _VERIFIED_BADGE = "span[data-hook=avp-badge-linkless]"
 _HELPFUL_VOTES = "span[data-hook=helpful-vote-statement]"
 
 # How "Reviewed in Spain on May 4, 2026" and its Spanish forms name place and date, best first.
-_PLACE_PATTERNS = (
+PLACE_PATTERNS = (
     r"(?:Calificado en|Reviewed in|Revisado en)\s+(.+?)\s+(?:el|on)",
     r"(?:in|en)\s+(.+?)\s+(?:el|on)",
 )
-_DATE_PATTERNS = (
+DATE_PATTERNS = (
     r"(?:el|on)\s+(.+)$",
     r"(\d{1,2}\s+(?:de\s+)?\w+\s+(?:de\s+)?\d{4})",
     r"(\w+\s+\d{1,2},?\s+\d{4})",
@@ -68,8 +68,8 @@ _PARTS = {
     "stars": _Part(
         {"icon": html.text(_STARS)}, lambda review: or_not_found(rating_digits(review["icon"]))
     ),
-    "date": _from_date_line(_DATE_PATTERNS),
-    "location": _from_date_line(_PLACE_PATTERNS),
+    "date": _from_date_line(DATE_PATTERNS),
+    "location": _from_date_line(PLACE_PATTERNS),
     "title": _Part(
         {
             "own_title": html.text(f"{_TITLE} {_UNTRANSLATED}"),
