@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import short_name
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import measured, spread_join
 from shelfpulse.operators.picks import last_per_key
 from shelfpulse.rules.ranks import first_of_each_day
 from shelfpulse.settings import TOP_RANK
@@ -25,21 +25,15 @@ def latest_details(details: DataFrame, *columns: str) -> DataFrame:
 
 
 def rows_at_latest_time(rows: DataFrame, *keys: str) -> DataFrame:
-    """All rows that share their key's greatest `scraped_at`."""
+    """All rows that share their key's greatest `scraped_at`: few, as a rule, out of very many."""
     latest = rows.groupBy(*keys).agg(*named(scraped_at="max(scraped_at)"))
-    return spread_join(rows, latest, [*keys, "scraped_at"], "left_semi", salt="id")
+    return measured(spread_join(rows, latest, [*keys, "scraped_at"], "left_semi", salt="id"))
 
 
 def short_names(products: DataFrame) -> DataFrame:
     return products.select("asin", short_name("product_name").alias("product_name"))
 
 
-def latest_ranks(history: DataFrame, products: DataFrame) -> DataFrame:
-    """The newest history rows of each known product in each of its categories."""
-    latest = rows_at_latest_time(history, "asin", "category")
-    return spread_join(latest, short_names(products), ["asin"], salt="id")
-
-
 def top_products(history: DataFrame, products: DataFrame) -> DataFrame:
     """The known products that reached the top of a category, and how many times they did."""
     return (

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.analytics.bases import (
-    latest_ranks,
     reviews_by_country,
     rows_at_latest_time,
     top_products,
@@ -26,25 +25,27 @@ PRICE_OUTLIERS = Table("analytics", "price_outliers")
 
 LEADING_COUNTRIES = 5
 
+# What the two views are made of.
+VIEW_TABLES = (RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
+
 _SUMMARY_KEYS = ["scope", "category", "measure"]
 _STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 
-def weighted_latest_ranks(spark: SparkSession, source: Source) -> DataFrame:
+def weighted_latest_ranks(history: DataFrame, products: DataFrame, details: DataFrame) -> DataFrame:
     """`latest_product_rank` with one row per brand instead of per visit; `value` is the price."""
-    history, products, details = read_tables(spark, source, RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
     visits = details.groupBy("asin", "brand").agg(*named(weight="count(*)"))
-    rows = spread_join(latest_ranks(history, products), visits, ["asin"], salt="id")
-    return materialize(
-        rows.selectExpr("asin", "category", "brand", "rank_position", "price_on_date AS value", "weight")
+    latest = rows_at_latest_time(history, "asin", "category")
+    rows = spread_join(latest, visits.join(products, "asin", "left_semi"), ["asin"], salt="id")
+    return rows.selectExpr(
+        "asin", "category", "brand", "rank_position", "price_on_date AS value", "weight"
     )
 
 
-def weighted_top_products(spark: SparkSession, source: Source) -> DataFrame:
+def weighted_top_products(history: DataFrame, products: DataFrame, details: DataFrame) -> DataFrame:
     """`times_in_top` with equal rows counted instead of repeated; `value` is the price."""
-    history, products, details = read_tables(spark, source, RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
     last_visits = (
-        rows_at_latest_time(details, "asin")
+        rows_at_latest_time(details.select("id", "asin", "scraped_at", "brand", "price"), "asin")
         .groupBy("asin", "brand", *named(value="price"))
         .agg(*named(weight="count(*)"))
     )
@@ -54,40 +55,40 @@ def weighted_top_products(spark: SparkSession, source: Source) -> DataFrame:
 
 def latest_rank_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count, mean, deviation and quartiles of the latest ranks and prices, in all and by category."""
-    return summarize_latest(weighted_latest_ranks(spark, source))
+    return summarize_latest(_latest(spark, source))
 
 
 def price_histogram_by_brand(spark: SparkSession, source: Source) -> DataFrame:
     """The latest prices of each category, counted by brand on that category's own bins."""
-    return histogram_by_brand(weighted_latest_ranks(spark, source))
+    return histogram_by_brand(_latest(spark, source))
 
 
 def price_histogram_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The latest prices, counted by category on bins that all categories share."""
-    return histogram_by_category(weighted_latest_ranks(spark, source))
+    return histogram_by_category(_latest(spark, source))
 
 
 def top_ten_price_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """The current prices of products that reached a top 10, counted by category on shared bins."""
-    return histogram_by_category(materialize(weighted_top_products(spark, source)))
+    return histogram_by_category(materialize(_top(spark, source)))
 
 
 def price_boxplot(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quartiles and whiskers of each category's latest prices; also writes the outlying products."""
-    boxes, outliers = boxes_and_outliers(weighted_latest_ranks(spark, source))
+    boxes, outliers = boxes_and_outliers(_latest(spark, source))
     publish(source, output_dir, PRICE_OUTLIERS, outliers)
     return boxes
 
 
 def top_ten_brand_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Per brand, how many of its products were in a top 10 how many times."""
-    return brand_frequency(weighted_top_products(spark, source))
+    return brand_frequency(_top(spark, source))
 
 
 def top_products_review_countries(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews of products that reached a top 10, by category, for the leading countries."""
     source = resolve(spark, source)
-    return top_review_countries(weighted_top_products(spark, source), read_table(spark, source, REVIEWS))
+    return top_review_countries(_top(spark, source), read_table(spark, source, REVIEWS))
 
 
 def all_products_review_countries(spark: SparkSession, source: Source) -> DataFrame:
@@ -139,8 +140,17 @@ def top_review_countries(top: DataFrame, reviews: DataFrame) -> DataFrame:
     return _leading_countries(paired.withColumn("reviews", F.expr("reviews * weight")))
 
 
+def _latest(spark: SparkSession, source: Source) -> DataFrame:
+    return materialize(weighted_latest_ranks(*read_tables(spark, source, *VIEW_TABLES)))
+
+
+def _top(spark: SparkSession, source: Source) -> DataFrame:
+    return weighted_top_products(*read_tables(spark, source, *VIEW_TABLES))
+
+
 def _leading_countries(counts: DataFrame) -> DataFrame:
     cells = counts.groupBy("country", "category").agg(*named(review_count="sum(reviews)"))
+    cells = materialize(cells)
     totals = cells.groupBy("country").agg(*named(total="sum(review_count)"))
     leaders = top_rows(totals, LEADING_COUNTRIES, F.desc("total"), "country", position="country_position")
     return cells.join(F.broadcast(leaders), "country").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.analytics.bases import IN_TOP, daily_ranks, daily_timeline
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import measured, spread_join
 from shelfpulse.rules.ranks import with_rank_date
 from shelfpulse.sources.schemas import PRICE_HISTORY, RANK_HISTORY, Table
 from shelfpulse.sources.tables import Source, publish, read_table, read_tables
@@ -82,7 +82,7 @@ def top_ten_streaks(spark: SparkSession, source: Source) -> DataFrame:
     # Along a streak a day's age and its number among the product's days grow in step.
     streak = "age - row_number() OVER (PARTITION BY category, asin ORDER BY age)"
     return (
-        spread_join(in_top, list_days, ["category", "rank_date"], salt="asin")
+        spread_join(in_top, measured(list_days), ["category", "rank_date"], salt="asin")
         .select("*", *named(streak=streak))
         .groupBy("category", "asin", "streak")
         .agg(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.analytics.bases import (
     latest_details,
-    latest_ranks,
     rows_at_latest_time,
     short_names,
     top_products,
@@ -76,7 +75,8 @@ def latest_product_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's newest rank and price per category, with the brand of each of its visits."""
     history, products, details = read_tables(spark, source, RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
     columns = ["asin", "product_name", "category", "rank_position", "scraped_at", "price_on_date"]
-    ranks = latest_ranks(history, products).select(*columns)
+    latest = rows_at_latest_time(history, "asin", "category")
+    ranks = spread_join(latest, short_names(products), ["asin"], salt="id").select(*columns)
     visits = details.select("id", "asin", "brand")
     return spread_join(visits, ranks, ["asin"], salt="id").select(*columns, "brand")
 

@@ -11,6 +11,7 @@ Deciding between layouts and cleaning the finds is left to ordinary column expre
 import re
 import sys
 from collections.abc import Callable
+from functools import cache
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -145,6 +146,7 @@ def _finder(path: str) -> Callable[[Page, Element], list[Element]]:
     return find
 
 
+@cache
 def _selector(step: str) -> Selector:
     parts = _STEP.fullmatch(step)
     if not parts:

@@ -9,7 +9,6 @@ from bisect import bisect_left
 from collections import defaultdict
 from html import unescape
 from operator import attrgetter
-from typing import NamedTuple
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
@@ -27,13 +26,31 @@ _UNQUOTED_LAST_VALUE = re.compile(r"""=\s*+[^\s"'][^\s"'=]*+\Z""")
 # The HTML elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+_MOST_VERDICTS = 10_000
 
-class Selector(NamedTuple):
+
+class Selector:
     """A tag, optionally with an attribute that it must have, optionally with a given value."""
 
-    tag: str
-    attribute: str | None = None
-    value: str | None = None
+    def __init__(self, tag: str, attribute: str | None = None, value: str | None = None):
+        self.tag, self.attribute, self.value = tag, attribute, value
+        # Pages come from templates, so the same attribute text is met again and again.
+        self._verdicts: dict[str, bool] = {}
+
+    def keep(self, elements: list["Element"]) -> list["Element"]:
+        if self.attribute is None:
+            return elements
+        verdicts = self._verdicts
+        if len(verdicts) > _MOST_VERDICTS:
+            verdicts.clear()
+        for source in {element.source for element in elements}.difference(verdicts):
+            verdicts[source] = self._accepts(_attribute(source, self.attribute))
+        return [element for element in elements if verdicts[element.source]]
+
+    def _accepts(self, actual: str | None) -> bool:
+        if actual is None or self.value is None:
+            return actual is not None
+        return self.value in actual.split() if self.attribute == "class" else self.value == actual
 
 
 class Element:
@@ -47,16 +64,7 @@ class Element:
         self.first_piece = self.end_piece = first_piece
 
     def attribute(self, name: str) -> str | None:
-        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.source):
-            if found.lower() == name:
-                return _decoded(double_quoted or single_quoted or bare)
-        return None
-
-    def has(self, name: str, value: str | None) -> bool:
-        actual = self.attribute(name)
-        if actual is None or value is None:
-            return actual is not None
-        return value in actual.split() if name == "class" else value == actual
+        return _attribute(self.source, name)
 
 
 class Page:
@@ -94,7 +102,9 @@ class Page:
         """The matching elements inside `scope`, in document order."""
         matches = self._matches.get(selector)
         if matches is None:
-            matches = self._matches[selector] = self._select(*selector)
+            matches = self._matches[selector] = selector.keep(self._by_tag[selector.tag])
+        if scope is self.root or not matches:
+            return matches
         first = bisect_left(matches, scope.number + 1, key=_number)
         return matches[first : bisect_left(matches, scope.end, first, key=_number)]
 
@@ -109,20 +119,18 @@ class Page:
         """The runs of text between the tags inside `element`."""
         return [_decoded(piece) for piece in self._pieces[element.first_piece : element.end_piece]]
 
-    def _select(self, tag: str, attribute: str | None, value: str | None) -> list[Element]:
-        if attribute is None:
-            return self._by_tag[tag]
-        clue = value or ""
-        return [
-            element
-            for element in self._by_tag[tag]
-            if (clue in element.source or "&" in element.source) and element.has(attribute, value)
-        ]
-
 
 _number = attrgetter("number")
 
 
+def _attribute(source: str, name: str) -> str | None:
+    if name in source.lower():
+        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
+            if found.lower() == name:
+                return _decoded(double_quoted or single_quoted or bare)
+    return None
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)

@@ -48,7 +48,8 @@ def product_rank_segments(
 
 
 def _with_cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    if profiles.select(*_FEATURES).distinct().limit(2).count() < 2:
+        # Spark's k-means fails when there is nothing to tell apart.
         return profiles.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=_FEATURES, outputCol="point").transform(profiles)
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.sources.scratch import materialize
+
 ROWS_PER_LANE_SETTING = "spark.shelfpulse.join.rowsPerLane"
 _ROWS_PER_LANE = 20_000
 
+# Counting this many of a lane's rows tells a key's size to within about a tenth.
+_COUNTED_PER_LANE = 100
+
 # Any key beyond the heaviest thousand holds under a thousandth of the rows, and is joined as usual.
 _MOST_HOT_KEYS = 1000
 
@@ -20,38 +25,59 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """`summary` with its true size known: Spark takes any aggregate of a big table to be big."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The heaviest keys that are too much for one task, with the `_lanes` each needs, or None.
+
+    Sizes are estimated from a share of the rows. They decide only which task gets a row, never
+    whether it is processed, so a wrong estimate cannot change a result.
+    """
+    spark = rows.sparkSession
+    rows_per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
+    most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = min(rows_per_lane, _COUNTED_PER_LANE)
+    heaviest = (
+        rows.select(*keys)
+        .sample(counted / rows_per_lane, seed=0)
+        .groupBy(*keys)
+        .count()
+        .where(f"count > {counted}")
+        .orderBy(F.desc("count"))
+        .limit(_MOST_HOT_KEYS)
+        .selectExpr(*keys, f"least(ceil(count / {counted}), {most_lanes}) AS _lanes")
+    )
+    found = heaviest.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for inner, left, semi and anti joins, safe from hot keys.
 
-    A lookup that fits is broadcast. Otherwise the heaviest keys of `rows` are counted, each one's
-    rows are dealt over several lanes by a hash of the SQL expression `salt`, and only its lookup
-    rows are repeated per lane. Spark's own skew handling is not enough here: it stands aside when
-    the lookup was just aggregated by the join key, as most lookups are.
+    A lookup that fits is broadcast. Otherwise the rows of each hot key are dealt over several lanes
+    by a hash of the SQL expression `salt`, and only that key's lookup rows are repeated per lane.
+    Spark's own skew handling is not enough here: it stands aside when the lookup was just
+    aggregated by the join key, as most lookups are.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    hot = None if fits_broadcast(rows) else hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(lookup, keys, how)
 
-    settings = rows.sparkSession.conf
-    rows_per_lane = int(settings.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
-    most_lanes = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_lane}) AS _lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), *keys)
-        .limit(_MOST_HOT_KEYS)
-    )
-    lanes = f"least(coalesce(_lanes, 1), {most_lanes})"
-    dealt = rows.join(hot_keys, keys, "left").withColumn(
-        "_lane", F.expr(f"pmod(xxhash64({salt}), {lanes})")
-    )
-    repeated = lookup.join(hot_keys, keys, "left").withColumn(
-        "_lane", F.expr(f"explode(sequence(0, {lanes} - 1))")
-    )
-    return dealt.drop("_lanes").join(repeated.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+    # A null key matches nothing, so its rows can go anywhere.
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    lane = f"if({has_null}, xxhash64({salt}), pmod(xxhash64({salt}), coalesce(_lanes, 1)))"
+    every_lane = "explode(sequence(0, coalesce(_lanes, 1) - 1))"
+    dealt = rows.join(hot, keys, "left").withColumn("_lane", F.expr(lane)).drop("_lanes")
+    repeated = lookup.join(hot, keys, "left").withColumn("_lane", F.expr(every_lane)).drop("_lanes")
+    return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
 def with_group_values(
@@ -59,12 +85,14 @@ def with_group_values(
 ) -> DataFrame:
     """Give every row the columns of its group's one row in `values`; no keys make one group."""
     if keys:
-        return spread_join(rows, values, keys, salt=salt)
+        return spread_join(rows, measured(values), keys, salt=salt)
     only_row = values.select(F.struct(*values.columns)).scalar()
     return rows.withColumn("_values", only_row).select(*rows.columns, "_values.*")
 
 
-def with_share(rows: DataFrame, keys: Sequence[str], part: str, share: str, *, salt: str) -> DataFrame:
+def with_share(
+    rows: DataFrame, keys: Sequence[str], part: str, share: str, *, salt: str
+) -> DataFrame:
     """Add `part` divided by its sum over the row's group, null if that is 0, without a window."""
     totals = rows.groupBy(*keys).agg(F.sum(part).alias("_total"))
     shared = with_group_values(rows, totals, keys, salt=salt)

@@ -32,20 +32,20 @@ def with_new_ids(warehouse: Warehouse, table: Table, rows: DataFrame, *order: st
 def append_new(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
     """Append those `rows` whose key the table does not hold yet."""
     if warehouse.has(table):
-        rows = absent_from(rows, warehouse.read(table), keys)
+        rows = absent_from(rows, _neighbours(warehouse, table, rows), keys)
     return Write(table, rows, "append")
 
 
 def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
-    """Add `rows`, displacing stored rows with their keys.
-
-    Of a monthly table only the months of `rows` are rewritten, so no row may change its month.
-    """
+    """Add `rows`, displacing stored rows with their keys. Other months are not rewritten."""
     if not warehouse.has(table):
         return Write(table, rows)
-    months = months_of(rows, table.monthly_by) if table.monthly_by else None
-    stored = warehouse.read(table, months)
-    merged = stored.join(rows.select(*keys), list(keys), "left_anti").unionByName(
-        rows.select(*stored.columns)
-    )
-    return Write(table, merged.select(*stored.columns), "replace_months" if table.monthly_by else "replace")
+    stored = _neighbours(warehouse, table, rows)
+    kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+    merged = rows.select(*stored.columns).unionByName(kept)
+    return Write(table, merged, "replace_months" if table.monthly_by else "replace")
+
+
+def _neighbours(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that can share a key with `rows`: a key never changes its month."""
+    return warehouse.read(table, months_of(rows, table.monthly_by) if table.monthly_by else None)

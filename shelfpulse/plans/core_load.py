@@ -99,7 +99,7 @@ def product_status_refresh(
 def rank_price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """For every raw list row, the product's last visit earlier that day and the price it saw."""
     feed, details = read_tables(spark, source, BEST_SELLERS, PRODUCT_DETAILS)
-    return with_neighbouring_details(feed, details).select(
+    return with_neighbouring_details(feed.select("id", "asin", "scraped_at"), details).select(
         "id",
         "asin",
         "scraped_at",

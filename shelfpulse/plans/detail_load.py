@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.extract.pages import once_per_page
 from shelfpulse.extract.products import parse_product_pages
 from shelfpulse.functions import status
 from shelfpulse.functions.columns import named

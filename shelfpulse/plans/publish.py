@@ -10,7 +10,7 @@ from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
 from shelfpulse.sources.schemas import REVIEWS, Table
 from shelfpulse.sources.scratch import materialize
-from shelfpulse.sources.tables import Source, open_warehouse, read_table, resolve
+from shelfpulse.sources.tables import Source, open_warehouse, read_table, read_tables, resolve
 from shelfpulse.sources.warehouse import Write
 
 VIEWS = (
@@ -70,10 +70,11 @@ def exploration_report(
 
 def _chart_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The charts share two bases, which are computed once."""
+    tables = read_tables(spark, source, *charts.VIEW_TABLES)
     latest, top, coverage = in_parallel(
         spark,
-        lambda: charts.weighted_latest_ranks(spark, source),
-        lambda: materialize(charts.weighted_top_products(spark, source)),
+        lambda: materialize(charts.weighted_latest_ranks(*tables)),
+        lambda: materialize(charts.weighted_top_products(*tables)),
         lambda: catalog.category_coverage(spark, source),
     )
     boxes, outliers = charts.boxes_and_outliers(latest)

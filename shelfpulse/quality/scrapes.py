@@ -98,12 +98,11 @@ def review_load_counts(spark: SparkSession, source: Source) -> DataFrame:
         *REVIEW_KEY, "struct(scrape_id, position) AS arrival", "reason IS NULL AS is_good"
     )
     offers = materialize(offers.distinct())
-    first_good = offers.where("is_good").selectExpr(*REVIEW_KEY, "arrival", "false AS is_stored")
-    in_store = narrowed_to(stored, offers, REVIEW_KEY).selectExpr(*REVIEW_KEY, "NULL", "true")
+    in_store = narrowed_to(stored, offers, REVIEW_KEY).selectExpr(*REVIEW_KEY, "true AS is_stored")
     known = (
-        first_good.union(in_store)
-        .groupBy(*REVIEW_KEY)
-        .agg(*named(first_good="min(arrival)", is_stored="bool_or(is_stored)"))
+        offers.groupBy(*REVIEW_KEY)
+        .agg(*named(first_good="min(if(is_good, arrival, NULL))"))
+        .join(in_store.distinct(), REVIEW_KEY, "left")
     )
     fate = """CASE
         WHEN is_stored OR arrival > first_good THEN 'skipped'

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.dates import timestamp_literal
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import measured, spread_join
 
 BATCH = ["category", "scraped_at"]
 
@@ -33,7 +33,7 @@ def gate_rows(feed: DataFrame, loaded_at: datetime) -> DataFrame:
 def gate_batches(feed: DataFrame, loaded_at: datetime) -> DataFrame:
     """Like `gate_rows`, but a bad row takes its batch with it: a list with a hole misleads."""
     rows = gate_rows(feed, loaded_at)
-    spoiled = refused(rows).groupBy(*BATCH).agg(*named(reason="min_by(reason, id)"))
+    spoiled = measured(refused(rows).groupBy(*BATCH).agg(*named(reason="min_by(reason, id)")))
     return spread_join(rows.drop("reason"), spoiled, BATCH, "left", salt="id").select(*rows.columns)
 
 

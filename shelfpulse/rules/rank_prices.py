@@ -4,46 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import hot_keys, spread_join
 from shelfpulse.operators.running import Running, with_running
 from shelfpulse.rules.ranks import PRODUCT_DAY, with_rank_date
+from shelfpulse.sources.scratch import materialize
 
 LACKS_PRICE = "(NOT has_price_this_date OR price_on_date IS NULL)"
 
-_INSTANT = ["asin", "scraped_at"]
-_MINUTE_OF_DAY = "hour(scraped_at) * 60 + minute(scraped_at)"
+_INSTANT = [*PRODUCT_DAY, "scraped_at"]
+_PRICED_VISIT = "if(visit.price IS NULL, NULL, visit)"
 
 
 def with_neighbouring_details(rows: DataFrame, details: DataFrame) -> DataFrame:
     """Add to each row two of its product's detail rows of that day, as structs or null.
 
     `before` is the latest strictly before the row's time and `onward` the earliest priced one from
-    that time on. Both tables are reduced to one timeline of distinct instants, so a product that is
-    listed and visited all day long costs the sum of its rows rather than their product.
+    that time on. Rows and details are merged into one timeline and never paired, so a product that
+    is listed and visited all day long costs the sum of its rows rather than their product.
     """
-    visits = details.selectExpr(*_INSTANT, "struct(scraped_at, id, price) AS visit")
-    timeline = (
-        visits.unionByName(rows.selectExpr(*_INSTANT, "true AS asked"), allowMissingColumns=True)
-        .where("asin IS NOT NULL AND scraped_at IS NOT NULL")
-        .groupBy(*_INSTANT)
-        .agg(
-            *named(
-                asked="bool_or(asked)",
-                last_visit="max(visit)",
-                first_priced="min(if(visit.price IS NULL, NULL, visit))",
-            )
+    asking = rows.selectExpr("asin", "scraped_at", "struct(*) AS row")
+    visits = details.selectExpr("asin", "scraped_at", "struct(scraped_at, id, price) AS visit")
+    events = with_rank_date(asking.unionByName(visits, allowMissingColumns=True))
+    events = events.where("scraped_at IS NOT NULL")
+    crowded = hot_keys(events, PRODUCT_DAY)
+    if crowded is None:
+        answered = _on_ordinary_days(events)
+    else:
+        answered = _on_ordinary_days(events.join(crowded, PRODUCT_DAY, "left_anti")).union(
+            _on_crowded_days(events.join(crowded, PRODUCT_DAY, "left_semi"))
         )
-    )
-    answers = with_running(
-        with_rank_date(timeline),
-        PRODUCT_DAY,
-        "scraped_at",
-        _MINUTE_OF_DAY,
-        before=Running("max", "last_visit"),
-        onward=Running("min", "first_priced", "onward"),
-    )
-    answers = answers.where("asked").select(*_INSTANT, "before", "onward")
-    return spread_join(rows, answers, _INSTANT, "left", salt="id")
+    return answered.unionByName(rows.where("scraped_at IS NULL"), allowMissingColumns=True)
 
 
 def with_same_day_price(ranks: DataFrame, details: DataFrame) -> DataFrame:
@@ -75,3 +65,33 @@ def backfill_prices(history: DataFrame, details: DataFrame) -> DataFrame:
         )
         .drop("first_price")
     )
+
+
+def _on_ordinary_days(events: DataFrame) -> DataFrame:
+    """One window per product and day. At equal times a row sorts ahead of the visits."""
+    day = "PARTITION BY asin, rank_date"
+    forwards = f"{day} ORDER BY scraped_at, visit.id NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    backwards = f"{day} ORDER BY scraped_at DESC, visit.id DESC NULLS LAST ROWS UNBOUNDED PRECEDING"
+    neighbours = named(
+        before=f"last(visit, true) OVER ({forwards})",
+        onward=f"last({_PRICED_VISIT}, true) OVER ({backwards})",
+    )
+    answered = events.select("row", *neighbours).where("row IS NOT NULL")
+    return answered.select("row.*", "before", "onward")
+
+
+def _on_crowded_days(events: DataFrame) -> DataFrame:
+    """The day is reduced to its distinct instants and worked through minute by minute."""
+    instants = events.groupBy(*_INSTANT).agg(
+        *named(last_visit="max(visit)", first_priced=f"min({_PRICED_VISIT})")
+    )
+    answers = with_running(
+        materialize(instants),
+        PRODUCT_DAY,
+        "scraped_at",
+        "hour(scraped_at) * 60 + minute(scraped_at)",
+        before=Running("max", "last_visit"),
+        onward=Running("min", "first_priced", "onward"),
+    )
+    answered = spread_join(events.where("row IS NOT NULL"), answers, _INSTANT, salt="row.id")
+    return answered.select("row.*", "before", "onward")

@@ -60,6 +60,7 @@ class Warehouse:
         """Move to the newest committed state."""
         self.version, self._committed = self._newest_manifest()
         self._tables = deepcopy(self._committed["tables"])
+        self._last_ids: dict[str, int] = {}
 
     def has(self, table: Table) -> bool:
         return table.full_name in self._tables
@@ -99,12 +100,12 @@ class Warehouse:
 
     def last_id(self, table: Table) -> int:
         """The highest id that `table` has handed out."""
-        known = self._entry(table)["last_id"]
+        known = self._last_ids.get(table.full_name, self._entry(table)["last_id"])
         return (self.read(table).agg(F.max("id")).first()[0] or 0) if known is None else known
 
     def set_last_id(self, table: Table, last_id: int) -> None:
-        """Have the next commit remember `last_id`, which spares later loads a scan for it."""
-        self._tables[table.full_name] = self._entry(table) | {"last_id": last_id}
+        """Have the table's next write remember `last_id`, which spares later loads a scan."""
+        self._last_ids[table.full_name] = last_id
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Carry out `writes` side by side, then publish them and `marks` in one step."""
@@ -113,6 +114,8 @@ class Warehouse:
         for write, folders in zip(writes, written):
             name = write.table.full_name
             tables[name] = _after_write(tables.get(name), write, folders)
+            if name in self._last_ids:
+                tables[name]["last_id"] = self._last_ids[name]
 
         version, manifest = self._newest_manifest()
         for name, entry in tables.items():
@@ -123,8 +126,7 @@ class Warehouse:
                 manifest["tables"][name] = entry
         manifest["marks"] |= marks or {}
         (self._commits / f"{version + 1:010d}.json").create_text(json.dumps(manifest, indent=1))
-        self.version, self._committed = version + 1, manifest
-        self._tables = deepcopy(manifest["tables"])
+        self.refresh()
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table) and table.columns is None:
@@ -186,7 +188,9 @@ def _new_entry(table: Table, columns: str | None = None) -> dict:
 def _after_write(entry: dict | None, write: Write, folders: dict[str, str]) -> dict:
     if entry is None or write.mode == "replace":
         columns = ", ".join(f"`{name}` {kind}" for name, kind in write.rows.dtypes)
-        entry = _new_entry(write.table, columns) | {"last_id": entry and entry["last_id"]}
+        entry = _new_entry(write.table, columns)
+    if write.mode == "append":
+        entry["last_id"] = None
     for month, folder in folders.items():
         kept = entry["folders"].get(month, []) if write.mode == "append" else []
         entry["folders"][month] = [*kept, folder]

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.columns import named
+from shelfpulse.operators.joins import absent_from, spread_join
 from shelfpulse.plans.changes import months_of, upsert, with_new_ids
 from shelfpulse.plans.core_load import (
     BACKFILL_COLUMNS,
@@ -34,7 +35,7 @@ from shelfpulse.sources.schemas import BEST_SELLERS, PRODUCT_DETAILS, PRODUCTS,
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse
 from shelfpulse.sources.warehouse import Warehouse, Write
-from shelfpulse.streaming.runner import StreamJob
+from shelfpulse.streaming.runner import StreamJob, remembering
 
 KEPT_LIST_ROWS = Table(
     "reports",
@@ -111,20 +112,22 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
     def writes(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
         gated = batch.where("listed IS NOT NULL").select("listed.*")
         visits = batch.where("visit IS NOT NULL").select("visit.*")
-        ranks = new_daily_ranks(accepted(gated), recent_history(warehouse, gated))
-        added = with_new_ids(warehouse, RANK_HISTORY, ranks, "id")
+        times = batch.selectExpr("coalesce(listed.scraped_at, visit.scraped_at) AS scraped_at")
+        months = months_of(times, "scraped_at")
+        recent = warehouse.read(RANK_HISTORY, since=min(months, default=""))
+        added = with_new_ids(warehouse, RANK_HISTORY, new_daily_ranks(accepted(gated), recent), "id")
 
-        months = months_of(batch.selectExpr("coalesce(listed.scraped_at, visit.scraped_at) AS at"), "at")
         visited_days = with_rank_date(visits).select(*PRODUCT_DAY).distinct()
-        stored = with_rank_date(warehouse.read(RANK_HISTORY, months))
-        affected = stored.join(visited_days, PRODUCT_DAY, "left_semi")
+        stored_ranks = with_rank_date(warehouse.read(RANK_HISTORY, months))
+        revisited = spread_join(stored_ranks, visited_days, PRODUCT_DAY, "left_semi", salt="id")
+        stored_visits = warehouse.read(PRODUCT_DETAILS, months)
         priced = with_same_day_price(
-            added.select(*RANK_COLUMNS).union(affected.select(*RANK_COLUMNS)),
-            warehouse.read(PRODUCT_DETAILS, months).unionByName(visits),
+            added.select(*RANK_COLUMNS).union(revisited.select(*RANK_COLUMNS)),
+            stored_visits.unionByName(visits),
         )
         return [
             upsert(warehouse, RANK_HISTORY, materialize(priced), ["id"]),
-            Write(PRODUCT_DETAILS, visits, "append"),
+            Write(PRODUCT_DETAILS, absent_from(visits, stored_visits, ["id"]), "append"),
             quarantine_rejected(warehouse, gated),
         ]
 
@@ -132,26 +135,17 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
 
 
 def current_ranks_job() -> StreamJob:
-    """Keep each product's current and best position per category; rows may come in any order.
-
-    The stream's state has one entry per sighting. `current_timestamp` is the same throughout a
-    micro-batch, also when it is repeated, and so tells a new sighting from one sent again.
-    """
+    """Keep each product's current and best position per category; rows may come in any order."""
 
     def prepare(feed: DataFrame) -> DataFrame:
-        return (
-            accepted(gate_rows(feed.where("scraped_at IS NOT NULL"), LOADED_AT))
-            .selectExpr("*", "current_timestamp() AS batch_time")
-            .groupBy(*_LISTED_PRODUCT, "scraped_at")
-            .agg(
-                *named(
-                    best_rank="min(rank_position)",
-                    rank_position="min_by(rank_position, id)",
-                    id="min(id)",
-                    sightings="bigint(min(batch_time) = max(batch_time))",
-                )
-            )
+        sightings = remembering(
+            accepted(gate_rows(feed.where("scraped_at IS NOT NULL"), LOADED_AT)),
+            [*_LISTED_PRODUCT, "scraped_at"],
+            best_rank="min(rank_position)",
+            rank_position="min_by(rank_position, id)",
+            id="min(id)",
         )
+        return sightings.select("*", *named(sightings="bigint(is_new)")).drop("is_new")
 
     def writes(warehouse: Warehouse, sightings: DataFrame) -> list[Write]:
         merged = (
@@ -168,7 +162,7 @@ def current_ranks_job() -> StreamJob:
         )
         return [Write(CURRENT_RANKS, merged.select("*", "newest.*"))]
 
-    return StreamJob("current_ranks", (BEST_SELLERS,), prepare, writes)
+    return StreamJob("current_ranks", (BEST_SELLERS,), prepare, writes, ordered=False)
 
 
 def stream_rank_history(

@@ -1,7 +1,8 @@
 """Run a stream into a warehouse, from arriving files or from a stored table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import zip_longest
 from uuid import uuid4
 
@@ -9,23 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.functions.columns import named
 from shelfpulse.sources.files import Location
 from shelfpulse.sources.schemas import Table
 from shelfpulse.sources.scratch import materialize, scratch_scope
-from shelfpulse.sources.tables import Source, read_checked
+from shelfpulse.sources.tables import Source, read_checked, resolve, table_path
 from shelfpulse.sources.warehouse import Warehouse, Write
 
 BatchWrites = Callable[[Warehouse, DataFrame], list[Write]]
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: Table, **options) -> DataFrame:
     """The Parquet files of `table` as they arrive anywhere under `folder`."""
-    return spark.readStream.schema(table.columns).parquet(str(folder), recursiveFileLookup=True)
+    reader = spark.readStream.schema(table.columns).options(**options)
+    return reader.parquet(str(folder), recursiveFileLookup=True)
+
+
+def remembering(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Aggregate a stream by `keys` for good; `is_new` marks a key in its first micro-batch.
+
+    Unlike `dropDuplicates` this combines copies before the shuffle. It rests on `current_timestamp`
+    being the same throughout a micro-batch, also when the batch is repeated.
+    """
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*named(**aggregates, is_new="min(batch_time) = max(batch_time)"))
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A rule applied to streams of the `inputs` tables.
+    """A rule applied to streams of the `inputs` tables, which must be `ordered` by id or need not.
 
     `prepare` turns those streams into one and may aggregate it, in which case a micro-batch holds
     the groups that changed. `writes` says what a micro-batch changes in the warehouse.
@@ -35,6 +48,7 @@ class StreamJob:
     inputs: tuple[Table, ...]
     prepare: Callable[..., DataFrame]
     writes: BatchWrites
+    ordered: bool = True
 
     def start(self, warehouse: Warehouse, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; without a `trigger` it stops once it has caught up.
@@ -62,20 +76,28 @@ class StreamJob:
         )
 
     def replay(self, warehouse: Warehouse, source: Source, batches: int) -> None:
-        """Feed the input tables of `source` through the job in order of arrival, as for a backfill.
+        """Feed the input tables of `source` through the job in `batches`, as for a backfill.
 
-        The job is stopped and resumed between the `batches`. Rows fed earlier are not fed again.
+        Rows fed earlier are not fed again. Where order does not matter, a table of many files is
+        streamed where it lies; otherwise it is handed to the job one range of ids at a time.
         """
-        spark = warehouse.spark
+        spark, table = warehouse.spark, self.inputs[0]
+        source = resolve(spark, source)
+        stored = [read_checked(spark, source, table) for table in self.inputs]
+        files_per_batch = len(stored[0].inputFiles()) // batches
+        if self.ordered or isinstance(source, Warehouse) or files_per_batch * batches < 2:
+            self._replay_in_order(warehouse, stored, batches)
+        else:
+            path = table_path(source, table)
+            files = read_stream(spark, path, table, maxFilesPerTrigger=files_per_batch)
+            self.start(warehouse, files).awaitTermination()
+        warehouse.refresh()
+
+    def _replay_in_order(self, warehouse: Warehouse, stored: list[DataFrame], batches: int) -> None:
         inboxes = [(self._folder(warehouse) / table.name).make_folder() for table in self.inputs]
-        streams = [read_stream(spark, inbox, table) for inbox, table in zip(inboxes, self.inputs)]
-        deliveries = [
-            _deliver(read_checked(spark, source, table), inbox, batches)
-            for inbox, table in zip(inboxes, self.inputs)
-        ]
-        for _ in zip_longest(*deliveries):
+        streams = list(map(partial(read_stream, warehouse.spark), inboxes, self.inputs))
+        for _ in zip_longest(*map(partial(_deliver, batches=batches), stored, inboxes)):
             self.start(warehouse, *streams).awaitTermination()
-        warehouse.refresh()
 
     def _folder(self, warehouse: Warehouse) -> Location:
         return warehouse.root / f"streams/{self.name}"

@@ -14,7 +14,7 @@ from shelfpulse.functions.dates import hour_start
 from shelfpulse.functions.numbers import parse_price
 from shelfpulse.functions.status import is_blocked, is_valid
 from shelfpulse.functions.text import is_present
-from shelfpulse.plans.changes import append_new, upsert, with_new_ids
+from shelfpulse.plans.changes import append_new, with_new_ids
 from shelfpulse.plans.scrape_load import price_write, review_writes
 from shelfpulse.rules.prices import PRICE_COLUMNS, price_offers
 from shelfpulse.rules.reviews import REVIEW_KEY, review_offers
@@ -22,12 +22,13 @@ from shelfpulse.settings import REPLAY_BATCHES
 from shelfpulse.sources.schemas import PRICE_HISTORY, PRODUCT_PAGES, REVIEWS, SCRAPED_PRODUCTS, Table
 from shelfpulse.sources.tables import Source, open_warehouse
 from shelfpulse.sources.warehouse import Warehouse, Write
-from shelfpulse.streaming.runner import StreamJob
+from shelfpulse.streaming.runner import StreamJob, remembering
 
 PAGE_PRICES = Table(
     "raw",
     "page_prices",
     "page_id bigint, asin string, fetched_at timestamp_ntz, price_text string, price decimal(10,2)",
+    monthly_by="fetched_at",
 )
 FAILED_FETCHES = Table(
     "quarantine",
@@ -57,7 +58,7 @@ def page_ingest_job() -> StreamJob:
             for table, condition in ((PAGE_PRICES, "NOT failed"), (FAILED_FETCHES, "failed"))
         ]
 
-    return StreamJob("page_ingest", (PRODUCT_PAGES,), prepare, writes)
+    return StreamJob("page_ingest", (PRODUCT_PAGES,), prepare, writes, ordered=False)
 
 
 def price_upsert_job() -> StreamJob:
@@ -66,7 +67,7 @@ def price_upsert_job() -> StreamJob:
     def writes(warehouse: Warehouse, offers: DataFrame) -> list[Write]:
         return [price_write(warehouse, with_new_ids(warehouse, PRICE_HISTORY, offers, "scrape_id"))]
 
-    return StreamJob("price_upsert", (SCRAPED_PRODUCTS,), price_offers, writes)
+    return StreamJob("price_upsert", (SCRAPED_PRODUCTS,), price_offers, writes, ordered=False)
 
 
 def new_reviews_job() -> StreamJob:
@@ -81,29 +82,31 @@ def new_reviews_job() -> StreamJob:
 
 def quality_monitor_job(min_valid_share: float = 0.5) -> StreamJob:
     """Count scrapes by hour and outcome, and raise `alert` for hours with too few valid ones."""
+    has_page = F.isnull("error_kind")
+    outcomes = {
+        "errors": ~has_page,
+        "valid": is_valid(),
+        "blocked": is_blocked(),
+        "missing_price": has_page & ~is_present("price"),
+    }
 
     def prepare(scrapes: DataFrame) -> DataFrame:
-        has_page = F.isnull("error_kind")
-        outcomes = {
-            "errors": ~has_page,
-            "valid": is_valid(),
-            "blocked": is_blocked(),
-            "missing_price": has_page & ~is_present("price"),
-        }
-        return (
-            scrapes.withColumns({"hour_start": hour_start("scraped_at"), **outcomes})
-            .select("scrape_id", "hour_start", *outcomes)
-            .dropDuplicates(["scrape_id"])
+        judged = scrapes.withColumns({"hour_start": hour_start("scraped_at"), **outcomes})
+        counts = {name: f"bigint(bool_or({name}))" for name in outcomes}
+        return remembering(judged, ["scrape_id", "hour_start"], attempts="1L", **counts)
+
+    def writes(warehouse: Warehouse, scrapes: DataFrame) -> list[Write]:
+        hours = (
+            warehouse.read(HOURLY_QUALITY)
+            .unionByName(scrapes.where("is_new"), allowMissingColumns=True)
             .groupBy("hour_start")
-            .agg(*named(attempts="count(*)", **{name: f"count_if({name})" for name in outcomes}))
+            .agg(*named(**{name: f"sum({name})" for name in ("attempts", *outcomes)}))
             .withColumn("valid_share", F.expr("valid / attempts"))
             .withColumn("alert", F.col("valid_share") < min_valid_share)
         )
+        return [Write(HOURLY_QUALITY, hours)]
 
-    def writes(warehouse: Warehouse, hours: DataFrame) -> list[Write]:
-        return [upsert(warehouse, HOURLY_QUALITY, hours, ["hour_start"])]
-
-    return StreamJob("quality_monitor", (SCRAPED_PRODUCTS,), prepare, writes)
+    return StreamJob("quality_monitor", (SCRAPED_PRODUCTS,), prepare, writes, ordered=False)
 
 
 def stream_page_ingest(

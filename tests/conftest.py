@@ -5,14 +5,16 @@ import pytest
 
 from shelfpulse.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_HUGE, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Tests are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the zone; this one even skips an hour on 2026-03-08.
         "spark.sql.session.timeZone": "America/New_York",
@@ -23,6 +25,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    return session_with(spark, AS_IF_HUGE)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,8 +1,8 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -27,19 +27,17 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
+
+
+def side_by_side(actions: dict[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run all `actions` to their end, several at a time: small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action) for name, action in actions.items()}
 
 
 def as_arrow(columns: str, rows: Iterable[dict | tuple]) -> pa.Table:
@@ -81,10 +79,13 @@ def run_sql(folder: str, sql: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
-def contents(spark: SparkSession, root: Path, *tables: Table) -> dict[str, list[dict]]:
-    """The rows of `tables` in the warehouse at `root`, in an order that can be compared."""
-    warehouse = Warehouse(spark, str(root))
-    return {table.name: sorted(records(warehouse.read(table)), key=_order) for table in tables}
+def contents(warehouse: Warehouse, *tables: Table | str) -> list[list[dict]]:
+    """The rows of `tables`, in an order that can be compared."""
+    return [sorted(records(warehouse.read(table)), key=_order) for table in tables]
+
+
+def without_ids(rows: Iterable[dict]) -> list[dict]:
+    return [{name: value for name, value in row.items() if name != "id"} for row in rows]
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -> None:

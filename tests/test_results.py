@@ -2,13 +2,14 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
 import shelfpulse
 from shelfpulse.jobs import all_jobs
 from tests import page_results
-from tests.support import AS_IF_HUGE, assert_same_rows, run_sql, session_settings
+from tests.support import assert_same_rows, records, run_sql, side_by_side
 
 JOBS = all_jobs()
 SQL = {
@@ -21,25 +22,26 @@ SQL = {
 EXACT = [name for name in JOBS if name in SQL or hasattr(page_results, name)]
 
 
-def expected(name: str, folder: str):
-    return run_sql(folder, SQL[name]) if name in SQL else getattr(page_results, name)(folder)
+@pytest.fixture(
+    scope="module",
+    params=[("spark", "sample"), ("as_if_huge", "awkward"), ("spark", "empty")],
+    ids=lambda setting: setting[1],
+)
+def results(request):
+    session, folder = map(request.getfixturevalue, request.param)
 
+    def run(name: str) -> list[dict]:
+        return records(JOBS[name](session, folder))
 
-def test_all_sql_belongs_to_a_job():
-    assert set(SQL) <= set(JOBS)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample, name):
-    assert_same_rows(JOBS[name](spark, sample), expected(name, sample))
+    return folder, side_by_side({name: partial(run, name) for name in EXACT})
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows_as_if_huge(spark, awkward, name):
-    with session_settings(spark, AS_IF_HUGE):
-        assert_same_rows(JOBS[name](spark, awkward), expected(name, awkward))
+def test_result(results, name):
+    folder, runs = results
+    expected = run_sql(folder, SQL[name]) if name in SQL else getattr(page_results, name)(folder)
+    assert_same_rows(runs[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty, name):
-    assert_same_rows(JOBS[name](spark, empty), expected(name, empty))
+def test_all_sql_belongs_to_a_job():
+    assert set(SQL) <= set(JOBS)
