@@ -90,3 +90,13 @@ def exact_rank_moments(times: str = "1") -> dict[str, str]:
         "avg_rank": f"double({total}) / {count}",
         "std_rank": f"sqrt({count} * {squares} - {total} * {total}) / {count}",
     }
+
+
+def with_usual_price(prices: DataFrame) -> DataFrame:
+    """The prices above zero, each with its product's exact median as `usual_price`.
+
+    The history holds one price per product and day, which bounds the window by the calendar.
+    """
+    median_cents = "percentile(bigint(100 * price), 0.5) OVER (PARTITION BY asin)"
+    usual_price = f"CAST(bigint(10 * {median_cents}) * 0.001 AS decimal(11,3))"
+    return prices.where("price > 0").select("*", *named(usual_price=usual_price))

@@ -54,7 +54,7 @@ def weighted_top_products(history: DataFrame, products: DataFrame, details: Data
 
 
 def latest_rank_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, mean, deviation and quartiles of the latest ranks and prices, in all and by category."""
+    """Mean, deviation and quartiles of the latest ranks and prices, in all and by category."""
     return summarize_latest(_latest(spark, source))
 
 
@@ -74,7 +74,7 @@ def top_ten_price_histogram(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_boxplot(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Quartiles and whiskers of each category's latest prices; also writes the outlying products."""
+    """Quartiles and whiskers of each category's latest prices; also writes the outliers."""
     boxes, outliers = boxes_and_outliers(_latest(spark, source))
     publish(source, output_dir, PRICE_OUTLIERS, outliers)
     return boxes
@@ -105,7 +105,9 @@ def summarize_latest(latest: DataFrame) -> DataFrame:
         """stack(2, 'rank_position', CAST(rank_position AS decimal(12,2)),
             'price_on_date', CAST(value AS decimal(12,2))) AS (measure, value)""",
     )
-    overall = latest.sparkSession.sql("VALUES ('all', '', 'rank_position'), ('all', '', 'price_on_date')")
+    overall = latest.sparkSession.sql(
+        "VALUES ('all', '', 'rank_position'), ('all', '', 'price_on_date')"
+    )
     groups = values.select(*_SUMMARY_KEYS).union(overall).distinct()
     return groups.join(describe(values, _SUMMARY_KEYS), _SUMMARY_KEYS, "left").select(
         "scope",
@@ -152,7 +154,9 @@ def _leading_countries(counts: DataFrame) -> DataFrame:
     cells = counts.groupBy("country", "category").agg(*named(review_count="sum(reviews)"))
     cells = materialize(cells)
     totals = cells.groupBy("country").agg(*named(total="sum(review_count)"))
-    leaders = top_rows(totals, LEADING_COUNTRIES, F.desc("total"), "country", position="country_position")
+    leaders = top_rows(
+        totals, LEADING_COUNTRIES, F.desc("total"), "country", position="country_position"
+    )
     return cells.join(F.broadcast(leaders), "country").select(
         "country", "category", "country_position", "review_count"
     )

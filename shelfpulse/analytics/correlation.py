@@ -50,7 +50,9 @@ def _average_places(points: DataFrame) -> DataFrame:
         .groupBy(*_GROUP, "axis", "value")
         .agg(*named(ties="count(*)"))
     )
-    placed = with_running(counts, [*_GROUP, "axis"], "value", _VALUE_BLOCK, below=Running("sum", "ties"))
+    placed = with_running(
+        counts, [*_GROUP, "axis"], "value", _VALUE_BLOCK, below=Running("sum", "ties")
+    )
     return placed.select(*_GROUP, "axis", "value", *named(place="below + (ties + 1) / 2"))
 
 

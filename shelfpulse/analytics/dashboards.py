@@ -9,7 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.analytics.bases import IN_TOP, daily_ranks, daily_timeline, latest_details, short_names
+from shelfpulse.analytics.bases import (
+    IN_TOP,
+    daily_ranks,
+    daily_timeline,
+    latest_details,
+    short_names,
+)
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.joins import spread_join, with_share
 from shelfpulse.operators.picks import top_rows_per_key
@@ -54,16 +60,19 @@ def dashboard_product_evolution(
 
     Without `categories` all are shown; without `brands`, the one with the most products.
     """
-    history, details, prices = read_tables(spark, source, RANK_HISTORY, PRODUCT_DETAILS, PRICE_HISTORY)
+    history, details, prices = read_tables(
+        spark, source, RANK_HISTORY, PRODUCT_DETAILS, PRICE_HISTORY
+    )
     chosen = materialize(_products_of(latest_details(details, "brand"), brands))
     history = history.where(F.col("scraped_at").cast("date").between(first_day, last_day))
     prices = prices.where(F.col("price_date") <= last_day)
     timeline = daily_timeline(
         *(spread_join(rows, chosen, ["asin"], "left_semi", salt="id") for rows in (history, prices))
     )
-    shown = F.isnotnull("listing") if categories is None else F.col("listing.category").isin(list(categories))
+    if categories is not None:
+        timeline = timeline.where(F.col("listing.category").isin(list(categories)))
     return (
-        timeline.where(shown)
+        timeline.where("listing IS NOT NULL")
         .join(chosen, "asin")
         .selectExpr(
             "asin",
@@ -101,7 +110,9 @@ def brand_strength(spark: SparkSession, source: Source) -> DataFrame:
     per_product = (
         daily_ranks(history)
         .groupBy("category", "asin")
-        .agg(*named(days="count(*)", top_days=f"count_if({IN_TOP})", std="stddev_pop(rank_position)"))
+        .agg(
+            *named(days="count(*)", top_days=f"count_if({IN_TOP})", std="stddev_pop(rank_position)")
+        )
     )
     branded = latest_details(details, "brand").where("brand IS NOT NULL")
     brands = materialize(
@@ -125,15 +136,16 @@ def revenue_dashboard(
 ) -> DataFrame:
     """Estimated units and revenue by category, brand and day, with the product that earns most.
 
-    Lists show ranks, not sales. Sales fall with rank roughly by a power law (Chevalier and Goolsbee,
-    2003), so a product is taken to sell `leader_daily_units / rank ** rank_decay` a day. Calibrate
-    the first for absolute figures; `revenue_share` within the category and day does not depend on
-    it. The price is that of the rank row, else the last one known. Products with neither count in
-    `products` and `estimated_units` only.
+    Lists show ranks, not sales. Sales fall with rank roughly by a power law (Chevalier and
+    Goolsbee, 2003), so a product is taken to sell `leader_daily_units / rank ** rank_decay` a day.
+    Calibrate the first for absolute figures; `revenue_share` within the category and day does not
+    depend on it. The price is that of the rank row, else the last one known. Products with neither
+    count in `products` and `estimated_units` only.
     """
     history, details, prices, products = read_tables(
         spark, source, RANK_HISTORY, PRODUCT_DETAILS, PRICE_HISTORY, PRODUCTS
     )
+    units = f"{leader_daily_units} * pow(greatest(listing.rank_position, 1), {-rank_decay})"
     sales = (
         daily_timeline(history, prices)
         .where("listing IS NOT NULL")
@@ -143,7 +155,7 @@ def revenue_dashboard(
             "*",
             *named(
                 price="if(listing.price_on_date > 0, listing.price_on_date, last_price.price)",
-                units=f"{leader_daily_units} * pow(greatest(listing.rank_position, 1), -({rank_decay}))",
+                units=units,
             ),
         )
     )
@@ -158,7 +170,9 @@ def revenue_dashboard(
         )
     )
     day = ["category", "rank_date"]
-    shares = with_share(materialize(brands), day, "estimated_revenue", "revenue_share", salt="brand")
+    shares = with_share(
+        materialize(brands), day, "estimated_revenue", "revenue_share", salt="brand"
+    )
     return shares.select(
         *brands.columns[:-1],
         "revenue_share",

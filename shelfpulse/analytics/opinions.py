@@ -1,4 +1,4 @@
-"""The tables behind the reviews dashboard: stars, volume over time, countries and shared reviews."""
+"""The tables behind the reviews dashboard: stars, volume, countries and shared reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,29 @@ def review_rating_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def rating_velocity(spark: SparkSession, source: Source) -> DataFrame:
+    """How many ratings a day each product gained between its first and its last visit.
+
+    Ratings follow sales, so this measures demand without using ranks. It takes two visit days.
+    """
+    return (
+        read_table(spark, source, PRODUCT_DETAILS)
+        .where("total_reviews IS NOT NULL AND scraped_at IS NOT NULL")
+        .groupBy("asin")
+        .agg(
+            *named(
+                first_date="date(min(scraped_at))",
+                last_date="date(max(scraped_at))",
+                first_ratings="min_by(total_reviews, struct(scraped_at, id))",
+                last_ratings="max_by(total_reviews, struct(scraped_at, id))",
+                ratings_per_day="""try_divide(
+                    double(last_ratings) - first_ratings, datediff(last_date, first_date))""",
+            )
+        )
+        .where("first_date < last_date")
+    )
+
+
 def country_category_preference(spark: SparkSession, source: Source) -> DataFrame:
     """How each country's reviews divide over the categories, and how many go to top-10 products.
 
@@ -67,7 +90,9 @@ def country_category_preference(spark: SparkSession, source: Source) -> DataFram
     cells = materialize(
         spread_join(reviews_by_country(reviews), catalog, ["asin"], salt="country")
         .groupBy("country", "category")
-        .agg(*named(review_count="sum(reviews)", top_ten_reviews="sum(if(reached_top, reviews, 0))"))
+        .agg(
+            *named(review_count="sum(reviews)", top_ten_reviews="sum(if(reached_top, reviews, 0))")
+        )
     )
     categories = cells.groupBy("category").agg(*named(reviews="sum(review_count)"))
     usual = with_share(categories, [], "reviews", "usual_share", salt="category")
@@ -89,17 +114,19 @@ def review_sharing_families(spark: SparkSession, source: Source) -> DataFrame:
         identified.groupBy("review_id").agg(*named(owner="min(asin)", is_shared="count(*) > 1"))
     )
     links = spread_join(identified, owners.where("is_shared"), ["review_id"], salt="id")
-    families = connected_components(links.selectExpr("asin AS a", "owner AS b")).toDF("asin", "family")
+    families = connected_components(links.selectExpr("asin AS a", "owner AS b"))
 
     members = materialize(
         reviews.selectExpr("asin", "1 AS shown", "0 AS owned")
         .union(owners.selectExpr("owner", "0", "1"))
         .groupBy("asin")
         .agg(*named(own_reviews="sum(shown)", owned="sum(owned)"))
-        .join(families, "asin", "left")
+        .join(families.toDF("asin", "family"), "asin", "left")
         .withColumn("family", F.coalesce("family", "asin"))
     )
-    totals = members.groupBy("family").agg(*named(family_size="count(*)", family_reviews="sum(owned)"))
+    totals = members.groupBy("family").agg(
+        *named(family_size="count(*)", family_reviews="sum(owned)")
+    )
     return spread_join(members, totals, ["family"], salt="asin").select(
         "asin", "family", "family_size", "own_reviews", "family_reviews"
     )

@@ -37,6 +37,16 @@ SELECT category, CAST(date_trunc('month', review_date) AS DATE) AS month_start,
 FROM reviews JOIN products USING (asin) WHERE review_date IS NOT NULL GROUP BY ALL
 """
 
+RATING_VELOCITY_SQL = """
+SELECT asin, min(CAST(scraped_at AS DATE)) AS first_date,
+    max(CAST(scraped_at AS DATE)) AS last_date,
+    first(total_reviews ORDER BY scraped_at, id) AS first_ratings,
+    last(total_reviews ORDER BY scraped_at, id) AS last_ratings,
+    (CAST(last_ratings AS DOUBLE) - first_ratings) / (last_date - first_date) AS ratings_per_day
+FROM product_details WHERE total_reviews IS NOT NULL AND scraped_at IS NOT NULL
+GROUP BY asin HAVING first_date < last_date
+"""
+
 COUNTRY_CATEGORY_PREFERENCE_SQL = """
 SELECT country, category, count(*) AS review_count,
     count(*) FILTER (asin IN (SELECT asin FROM product_rank_history WHERE rank_position <= 10))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.analytics.bases import daily_ranks, with_category
+from shelfpulse.analytics.bases import daily_ranks, with_category, with_usual_price
 from shelfpulse.analytics.rank_series import SERIES
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.distributions import describe
@@ -42,15 +42,50 @@ def price_change_events(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def discount_episodes(spark: SparkSession, source: Source, min_cut_pct: int = 10) -> DataFrame:
+    """Every spell in which a product cost over `min_cut_pct` percent less than its median price.
+
+    A spell lasts until a price is seen that is not so low; it is `ongoing` if none has been.
+    """
+    is_cut = f"100 * price < {100 - min_cut_pct:d} * usual_price"
+    so_far = "PARTITION BY asin ORDER BY price_date, id ROWS UNBOUNDED PRECEDING"
+    return (
+        with_usual_price(read_table(spark, source, PRICE_HISTORY))
+        .select(
+            "*",
+            *named(
+                full_prices_before=f"count_if(NOT {is_cut}) OVER ({so_far})",
+                full_prices=f"count_if(NOT {is_cut}) OVER (PARTITION BY asin)",
+            ),
+        )
+        .where(is_cut)
+        .groupBy("asin", "full_prices_before")
+        .agg(
+            *named(
+                start_date="min(price_date)",
+                end_date="max(price_date)",
+                observations="count(*)",
+                lowest_price="min(price)",
+                deepest_cut_pct="100 - 100 * double(min(price)) / double(min(usual_price))",
+                ongoing="full_prices_before = min(full_prices)",
+            )
+        )
+        .drop("full_prices_before")
+    )
+
+
 def category_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's mean and median price by week, and the median against the week before."""
     prices, products = read_tables(spark, source, PRICE_HISTORY, PRODUCTS)
     week = ["category", "week_start"]
     values = with_category(prices.where("price > 0"), products).select(
-        "category", "asin", *named(week_start="trunc(price_date, 'week')", value="price", weight="1L")
+        "category", "asin", *named(
+            week_start="trunc(price_date, 'week')", value="price", weight="1L"
+        )
     )
     reach = values.groupBy(*week).agg(*named(products="count(DISTINCT asin)"))
-    week_before = "PARTITION BY category ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    week_before = """PARTITION BY category ORDER BY week_start
+        RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"""
     return (
         describe(values, week)
         .join(reach, week)

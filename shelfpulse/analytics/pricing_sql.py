@@ -1,6 +1,6 @@
 """What the jobs of `pricing` return, in plain DuckDB SQL."""
 
-from shelfpulse.analytics.bases_sql import DAILY_RANKS, PRICES
+from shelfpulse.analytics.bases_sql import DAILY_RANKS, PRICES, PRICES_WITH_USUAL
 
 PRICE_CHANGE_EVENTS_SQL = f"""
 WITH {PRICES}
@@ -13,6 +13,21 @@ FROM prices p ASOF JOIN prices b ON p.asin = b.asin AND p.price_date > b.price_d
 WHERE p.price - b.price <> 0
 """
 
+DISCOUNT_EPISODES_SQL = f"""
+WITH {PRICES}, {PRICES_WITH_USUAL},
+cuts AS (
+    SELECT *, (
+        SELECT min(n.price_date) FROM prices_with_usual n
+        WHERE n.asin = p.asin AND n.price_date > p.price_date AND 10 * n.cents >= 9 * n.usual
+    ) AS ended_by
+    FROM prices_with_usual p WHERE 10 * cents < 9 * usual
+)
+SELECT asin, min(price_date) AS start_date, max(price_date) AS end_date, count(*) AS observations,
+    min(price) AS lowest_price, max(100 * (1 - cents / usual)) AS deepest_cut_pct,
+    ended_by IS NULL AS ongoing
+FROM cuts GROUP BY asin, ended_by
+"""
+
 CATEGORY_PRICE_TREND_SQL = f"""
 WITH {PRICES},
 weeks AS (

@@ -76,7 +76,9 @@ def top_ten_streaks(spark: SparkSession, source: Source) -> DataFrame:
     list_days = (
         history.select("category", "rank_date")
         .distinct()
-        .select("*", *named(age="row_number() OVER (PARTITION BY category ORDER BY rank_date DESC)"))
+        .select(
+            "*", *named(age="row_number() OVER (PARTITION BY category ORDER BY rank_date DESC)")
+        )
     )
     in_top = history.where(IN_TOP).select("category", "rank_date", "asin").distinct()
     # Along a streak a day's age and its number among the product's days grow in step.

@@ -27,7 +27,11 @@ def approx_category_reach(
     sketches = (
         read_table(spark, source, RANK_HISTORY)
         .groupBy("category", *named(month_start="trunc(date(scraped_at), 'month')"))
-        .agg(*named(observations="count(*)", sketch=f"hll_sketch_agg(xxhash64(asin), {_REGISTER_BITS})"))
+        .agg(
+            *named(
+                observations="count(*)", sketch=f"hll_sketch_agg(xxhash64(asin), {_REGISTER_BITS})"
+            )
+        )
     )
     return (
         publish(source, output_dir, REACH_SKETCHES, sketches)
@@ -51,20 +55,26 @@ def approx_price_quantiles(spark: SparkSession, source: Source, accuracy: int =
     return (
         with_category(prices.where("price IS NOT NULL"), products)
         .groupBy("category")
-        .agg(*named(n="count(*)"), F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("prices"))
+        .agg(
+            *named(n="count(*)"),
+            F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("prices"),
+        )
         .selectExpr("category", "n", "explode(prices) AS (pct, price)")
         .select("category", "pct", "n", "price")
     )
 
 
-def approx_most_reviewed(spark: SparkSession, source: Source, min_share: float = 0.001) -> DataFrame:
+def approx_most_reviewed(
+    spark: SparkSession, source: Source, min_share: float = 0.001
+) -> DataFrame:
     """The products that hold more than `min_share` of all reviews.
 
     A frequent-items summary names at most 2 / `min_share` candidates and misses none. A second scan
     counts just those, so the products of the long tail are never shuffled.
     """
     reviews = read_table(spark, source, REVIEWS).select("asin")
-    candidates = reviews.freqItems(["asin"], min_share / 2).selectExpr("explode(asin_freqItems) AS asin")
+    summary = reviews.freqItems(["asin"], min_share / 2)
+    candidates = summary.selectExpr("explode(asin_freqItems) AS asin")
     return (
         reviews.join(F.broadcast(candidates), "asin", "left_semi")
         .groupBy("asin")

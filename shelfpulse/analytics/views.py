@@ -15,7 +15,13 @@ from shelfpulse.analytics.bases import (
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import short_name
 from shelfpulse.operators.joins import spread_join
-from shelfpulse.sources.schemas import PRICE_HISTORY, PRODUCT_DETAILS, PRODUCTS, RANK_HISTORY, REVIEWS
+from shelfpulse.sources.schemas import (
+    PRICE_HISTORY,
+    PRODUCT_DETAILS,
+    PRODUCTS,
+    RANK_HISTORY,
+    REVIEWS,
+)
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, read_table, read_tables, resolve
 
@@ -39,7 +45,8 @@ def product_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Every product with its load flags, once per detail row, or once if it has none."""
     products, details = read_tables(spark, source, PRODUCTS, PRODUCT_DETAILS)
     flags = ["has_price_history", "has_details"]
-    products = products.select("asin", short_name("product_name").alias("product_name"), "category", *flags)
+    name = short_name("product_name").alias("product_name")
+    products = products.select("asin", name, "category", *flags)
     rows = _with_all_matches(products, details.select("id", "asin", *_OBSERVED))
     return rows.select("asin", "product_name", "category", *_OBSERVED, *flags)
 
@@ -103,6 +110,17 @@ def top_ranked_products_reviews(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+PUBLISHED = (
+    product_rank_timeseries,
+    product_price_timeseries,
+    product_snapshot,
+    category_metrics,
+    latest_product_rank,
+    times_in_top,
+    top_ranked_products_reviews,
+)
+
+
 def _with_all_matches(products: DataFrame, rows: DataFrame) -> DataFrame:
     """A left join by product whose right side may be hot: salted matches, then the unmatched."""
     matched = spread_join(rows, products, ["asin"], salt="id")

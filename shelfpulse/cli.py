@@ -4,6 +4,7 @@ Every job is a subcommand, and its keyword arguments are its options.
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from inspect import Parameter, getdoc, signature
@@ -19,6 +20,8 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, shown, target = options.pop("job"), options.pop("show"), options.pop("save_to")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfpulse").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if target:
         result.write.parquet(target)
@@ -40,18 +43,21 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        command.add_argument("--save-to", help="write the result to this new Parquet folder instead")
+        command.add_argument(
+            "--save-to", help="write the result to this new Parquet folder instead"
+        )
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: Parameter) -> None:
+    if parameter.default is Parameter.empty:
+        command.add_argument(parameter.name)
+        return
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
-    settings = {"type": _READERS.get(kind, kind)}
-    if get_origin(kind) is Sequence:
-        settings = {"nargs": "+"}
-    elif kind is bool:
-        settings = {"action": argparse.BooleanOptionalAction}
+    settings = {"nargs": "+"} if get_origin(kind) is Sequence else {
+        "type": _READERS.get(kind, kind)
+    }
     flag = f"--{parameter.name.replace('_', '-')}"
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)

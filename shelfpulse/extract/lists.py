@@ -85,7 +85,7 @@ def list_page_chain(spark: SparkSession, source: Source, site_url: str = SITE_UR
 
 
 def _link_pages(pages: DataFrame, lists: DataFrame, site_url: str) -> DataFrame:
-    """Add the page that each page's link leads to within its run, and whether the walk starts here."""
+    """Add the page of the same run that each link leads to, and whether the walk starts here."""
     first_fetches = pages.groupBy(*RUN, "url").agg(*named(page_id="min(page_id)"))
     entrances = lists.select("list_id", F.concat(F.lit(site_url), "list_path").alias("url"))
     starts = spread_join(first_fetches, entrances, ["list_id", "url"], "left_semi", salt="page_id")

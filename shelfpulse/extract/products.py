@@ -80,7 +80,7 @@ def parse_page_prices(pages: DataFrame) -> DataFrame:
 
 
 def product_offer_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """Price text, displayed key and brand of every page, and whether it shows the product asked for."""
+    """Every page's price text, displayed key and brand, and whether it is the product asked for."""
     found = with_finds(_fetched_pages(spark, source), **(_PRICE_FINDS | _BRAND_FINDS | _KEY_FINDS))
     offers = found.select(
         "page_id",
@@ -90,7 +90,9 @@ def product_offer_extract(spark: SparkSession, source: Source) -> DataFrame:
         _brand().alias("brand"),
     )
     matches = (null_if_not_found("page_asin") == F.col("asin")).alias("asin_matches")
-    return once_per_page(offers).select("page_id", "asin", "price_text", "page_asin", matches, "brand")
+    return once_per_page(offers).select(
+        "page_id", "asin", "price_text", "page_asin", matches, "brand"
+    )
 
 
 def product_rating_extract(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,7 +153,9 @@ def _rating_text() -> Column:
 
 
 def _total_reviews_text() -> Column:
-    return or_not_found(*(first_match(text, "[0-9,.]+") for text in ("count_caption", "count_link")))
+    return or_not_found(
+        *(first_match(text, "[0-9,.]+") for text in ("count_caption", "count_link"))
+    )
 
 
 def _star_shares() -> list[Column]:

@@ -146,13 +146,13 @@ def page_reviews_extract(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def review_text_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """Every review's whole title and body as its author wrote them, not as the shop translated them."""
+    """Every review's whole title and body as written, without the shop's translation."""
     reviews = _review_rows(spark, source, "title", "text")
     return reviews.selectExpr("page_id", "review_id", "title", "text AS review_text")
 
 
 def review_origin_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """Where and when every review was written, as text cut from its English or Spanish date line."""
+    """Where and when every review was written, cut from its English or Spanish date line."""
     reviews = _review_rows(spark, source, "location", "date")
     return reviews.selectExpr("page_id", "review_id", "location", "date AS date_text")
 

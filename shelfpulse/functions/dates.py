@@ -1,11 +1,12 @@
 """Review dates, and calendar helpers that do not depend on the session's time zone."""
 
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import ColumnOrName, column
+from shelfpulse.functions.columns import ColumnOrName, column, computed_once
 from shelfpulse.functions.text import first_match
 
 # Full month names in calendar order, in the two languages of the pages.
@@ -16,28 +17,23 @@ ENGLISH_MONTHS = (
     "january,february,march,april,may,june,july,august,september,october,november,december"
 )
 
-# The forms of a date in the order they are tried: pattern, order of its groups, month names.
-_DATE_FORMS = (
-    (r"(?U)([0-9]{1,2})\s+de\s+(\w+)\s+de\s+([0-9]{4})", "dmy", SPANISH_MONTHS),
-    (r"(?U)(?<!\w)(\w+)\s+([0-9]{1,2}),?\s+([0-9]{4})", "mdy", ENGLISH_MONTHS),
-    (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "mdy", None),
-)
+_DAY, _YEAR = "(?<day>[0-9]{1,2})", "(?<year>[0-9]{4})"
+
+# The forms of a date in the order they are tried, each with its month names.
+_DATE_FORMS = {
+    rf"(?iU){_DAY}\s+de\s+(?<month>\w+)\s+de\s+{_YEAR}": SPANISH_MONTHS,
+    rf"(?U)(?<!\w)(?<month>\w+)\s+{_DAY},?\s+{_YEAR}": ENGLISH_MONTHS,
+    rf"(?<month>[0-9]{{1,2}})/{_DAY}/{_YEAR}": None,
+}
 
 
 def stated_date(text: ColumnOrName) -> Column:
-    """The date that `text` states, as `year-month-day` text that may name no real day.
+    """The date in `4 de enero de 2026`, `January 4, 2026` or `01/04/2026` as `year-month-day`.
 
-    Null if no form applies. A form whose month name is unknown leaves the text to the next one.
+    It may name no real day. Null if no form applies; a form whose month name is unknown leaves the
+    text to the next one.
     """
-    lowered = F.lower(text)
-    readings = []
-    for pattern, order, month_names in _DATE_FORMS:
-        year, month, day = (first_match(lowered, pattern, order.index(part) + 1) for part in "ymd")
-        if month_names:
-            place = F.find_in_set(month, F.lit(month_names))
-            month = F.when(place > 0, place.cast("string"))
-        readings.append(F.concat(year, F.lit("-"), month, F.lit("-"), day))
-    return F.coalesce(*readings)
+    return F.coalesce(*(_in_form(text, *form) for form in _DATE_FORMS.items()))
 
 
 def calendar_date(stated: ColumnOrName) -> Column:
@@ -46,11 +42,6 @@ def calendar_date(stated: ColumnOrName) -> Column:
     return F.when(~stated.startswith("0000"), stated.try_cast("date"))
 
 
-def parse_review_date(text: ColumnOrName) -> Column:
-    """`4 de enero de 2026`, `January 4, 2026` or `01/04/2026` as a date, else null."""
-    return calendar_date(stated_date(text))
-
-
 def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
@@ -63,3 +54,16 @@ def month_label(moment: ColumnOrName) -> Column:
 def hour_start(moment: ColumnOrName) -> Column:
     midnight = column(moment).cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(moment))
+
+
+def _in_form(text: ColumnOrName, pattern: str, month_names: str | None) -> Column:
+    reordered = F.regexp_replace(first_match(text, pattern), pattern, "${year}-${month}-${day}")
+    if month_names is None:
+        return reordered
+
+    def with_month_number(parts: Column) -> Column:
+        name = F.translate(parts[1], ascii_uppercase, ascii_lowercase)
+        month = F.find_in_set(name, F.lit(month_names))
+        return F.when(month > 0, F.concat_ws("-", parts[0], month, parts[2]))
+
+    return computed_once(F.split(reordered, "-"), with_month_number)

@@ -67,11 +67,12 @@ def joined_pieces(path: str, separator: str) -> Field:
 
 
 def sole_text(path: str = "") -> Field:
-    """An element's text if it is all in one piece."""
+    """An element's text if one piece of text, however deeply wrapped, is all it holds."""
 
     def read(page: Page, element: Element) -> str | None:
         pieces = page.pieces(element)
-        return pieces[0] if len(pieces) == 1 else None
+        is_alone = len(pieces) == 1 and all(map(page.pieces, page.descendants(element)))
+        return pieces[0] if is_alone else None
 
     return _first(path, read)
 

@@ -103,10 +103,12 @@ class Page:
         matches = self._matches.get(selector)
         if matches is None:
             matches = self._matches[selector] = selector.keep(self._by_tag[selector.tag])
-        if scope is self.root or not matches:
-            return matches
-        first = bisect_left(matches, scope.number + 1, key=_number)
-        return matches[first : bisect_left(matches, scope.end, first, key=_number)]
+        return matches if scope is self.root or not matches else _inside(scope, matches)
+
+    def descendants(self, scope: Element) -> list[Element]:
+        if scope.end == scope.number + 1:
+            return []
+        return [found for tagged in self._by_tag.values() for found in _inside(scope, tagged)]
 
     def next_sibling(self, element: Element, tag: str) -> Element | None:
         candidates = self._by_tag[tag]
@@ -123,6 +125,11 @@ class Page:
 _number = attrgetter("number")
 
 
+def _inside(scope: Element, elements: list[Element]) -> list[Element]:
+    first = bisect_left(elements, scope.number + 1, key=_number)
+    return elements[first : bisect_left(elements, scope.end, first, key=_number)]
+
+
 def _attribute(source: str, name: str) -> str | None:
     if name in source.lower():
         for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):

@@ -41,7 +41,7 @@ def is_blocked() -> Column:
 
 def scrape_status() -> Column:
     failed = F.isnotnull("error_kind")
-    refused = F.lower("error_message").rlike("|".join(REFUSAL_SIGNS))
+    refused = F.col("error_message").rlike("(?i)" + "|".join(REFUSAL_SIGNS))
     return (
         F.when(is_valid(), SUCCESS)
         .when(F.col("error_kind").isin(*NETWORK_FAILURES), NETWORK_ERROR)

@@ -1,4 +1,4 @@
-"""Find the jobs by name: they are the public functions whose first arguments are `spark, source`."""
+"""The jobs by name: the public functions whose first arguments are `spark, source`."""
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction, signature
@@ -6,6 +6,7 @@ from inspect import getmembers, isfunction, signature
 from pyspark.sql import DataFrame
 
 from shelfpulse.analytics import (
+    ad_hoc,
     catalog,
     charts,
     correlation,
@@ -28,7 +29,7 @@ from shelfpulse.plans import (
     scrape_load,
     setup,
 )
-from shelfpulse.quality import audits, scrapes
+from shelfpulse.quality import anomalies, audits, scrapes
 from shelfpulse.streaming import lists as list_streams
 from shelfpulse.streaming import scrapes as scrape_streams
 
@@ -37,8 +38,8 @@ Job = Callable[..., DataFrame]
 _MODULES_BY_TOPIC = {
     "Loads": (setup, list_load, core_load, scrape_load, queues, detail_load, refresh, publish),
     "Page extraction": (lists, products, reviews),
-    "Data quality": (audits, scrapes),
-    "Views and exploration": (views, catalog, charts),
+    "Data quality": (audits, anomalies, scrapes),
+    "Views and exploration": (views, catalog, charts, ad_hoc),
     "Dashboards and trends": (dashboards, opinions, rank_series, pricing, correlation, sketches),
     "Streams": (list_streams, scrape_streams),
     "Models": (rank_forecasts, price_forecasts, top_performers, sentiment, segments),

@@ -21,7 +21,7 @@ PRICE_FORECAST_ERROR = Table("models", "price_forecast_error")
 _HORIZON_DAYS = 7
 _OLDEST_AGE_DAYS = 14
 
-# A last price this many times off its usual level is taken for a misread, this share off for an offer.
+# A last price this many times off its usual level was misread; this share off, it is an offer.
 _MISREAD_FACTOR = 3
 _OFFER_SHARE = 0.1
 
@@ -71,7 +71,9 @@ def price_forecast(
     )
     forecasts = materialize(forecasts)
     warehouse = open_warehouse(spark, source, output_dir)
-    warehouse.commit(Write(PRICE_FORECASTS, forecasts), Write(PRICE_FORECAST_ERROR, _errors(forecasts)))
+    warehouse.commit(
+        Write(PRICE_FORECASTS, forecasts), Write(PRICE_FORECAST_ERROR, _errors(forecasts))
+    )
     return forecasts
 
 
@@ -81,7 +83,8 @@ def _with_states(prices: DataFrame) -> DataFrame:
     usual = "double(array_sort(recent)[int(size(recent) div 2)])"
     anchor = f"if(abs(ln(price / usual)) > ln({_MISREAD_FACTOR}), usual, double(price))"
     standing = f"if(abs(anchor / usual - 1) > {_OFFER_SHARE}, int(signum(anchor - usual)), 0)"
-    earlier_weeks = "PARTITION BY asin ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_weeks = """PARTITION BY asin ORDER BY week
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     return (
         prices.select("*", *named(recent=recent))
         .select("*", *named(usual=usual, anchor=anchor, standing=standing))
@@ -101,7 +104,11 @@ def _with_moves(targets: DataFrame, past: DataFrame, coverage: float) -> DataFra
     quantiles = materialize(
         _with_situation(past.where("origin IS NOT NULL"))
         .groupingSets([_SITUATION, []], *_SITUATION)
-        .agg(*named(seen="count(*)", moves=f"percentile_approx(ln(price / origin.anchor), {fractions})"))
+        .agg(
+            *named(
+                seen="count(*)", moves=f"percentile_approx(ln(price / origin.anchor), {fractions})"
+            )
+        )
     )
     pooled = quantiles.where("age IS NULL").select("moves").scalar()
     # There are at most three standings times fourteen ages.

@@ -27,6 +27,7 @@ def _earlier(aggregate: str, listings: int | str) -> str:
 
 _PREVIOUS_RANK = f"lag(rank_position) OVER ({SERIES})"
 _PREVIOUS_LOG_PRICE = f"lag(ln(price_on_date)) OVER ({SERIES})"
+_USUAL_LOG_PRICE = _earlier("avg(ln(price_on_date))", 7)
 
 # How far the last listing stood from the product's usual rank and price. All look strictly back.
 _FEATURES = {
@@ -34,7 +35,7 @@ _FEATURES = {
     "to_mean_of_7": f"{_earlier('avg(rank_position)', 7)} - {_PREVIOUS_RANK}",
     "to_mean_of_all": f"{_earlier('avg(rank_position)', 'UNBOUNDED')} - {_PREVIOUS_RANK}",
     "last_rank": f"double({_PREVIOUS_RANK})",
-    "price_level": f"coalesce(tanh({_PREVIOUS_LOG_PRICE} - {_earlier('avg(ln(price_on_date))', 7)}), 0)",
+    "price_level": f"coalesce(tanh({_PREVIOUS_LOG_PRICE} - {_USUAL_LOG_PRICE}), 0)",
 }
 
 
@@ -59,7 +60,9 @@ def rank_forecast(
     # With this one example of standing still, no history at all predicts the previous rank.
     standstill = spark.sql(f"SELECT {', '.join(['0d'] * (len(_FEATURES) + 1))}")
     training = steps.where(F.col("rank_date") < cutoff).select("move", *_FEATURES).union(standstill)
-    model = LinearRegression(labelCol="move", regParam=0.01, solver="normal").fit(assemble(training))
+    model = LinearRegression(labelCol="move", regParam=0.01, solver="normal").fit(
+        assemble(training)
+    )
 
     predicted = model.transform(assemble(steps.where(F.col("rank_date") >= cutoff))).select(
         *_SHOWN, *named(predicted_rank="greatest(1, previous_rank + prediction)")

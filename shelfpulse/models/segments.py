@@ -32,7 +32,9 @@ def product_rank_segments(
     profiles = materialize(
         read_table(spark, source, RANK_HISTORY)
         .groupBy("asin")
-        .agg(*named(observations="count(*)", log_observations="ln(count(*))", **exact_rank_moments()))
+        .agg(
+            *named(observations="count(*)", log_observations="ln(count(*))", **exact_rank_moments())
+        )
         .where(f"observations >= {_LEAST_OBSERVATIONS}")
     )
     clustered = _with_cluster(profiles, segments, seed)

@@ -1,7 +1,7 @@
 """Review sentiment, learned from the reviews' own stars."""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +21,19 @@ from shelfpulse.sources.warehouse import Write
 SENTIMENT_SCORES = Table("analytics", "review_sentiment")
 SENTIMENT_QUALITY = Table("models", "review_sentiment_quality")
 
-# A word, or a single emoji or character of a script that is written without spaces.
+# A word, or a single emoji or character of a script that is written without spaces. Plain
+# words and punctuation are settled first, as looking up a character's script is slow.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-_WORD = rf"[a-z0-9]++(?![\p{{L}}\p{{M}}])|[{_UNSPACED}\p{{So}}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
+_LETTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
+_WORD = rf"[a-z]++(?![\p{{L}}\p{{M}}\p{{N}}])|(?=[^ .,])(?:{_LETTER}+|[{_UNSPACED}\p{{So}}])"
 
+# Most hash buckets stay empty. A whole pseudo-count for each would drown the rarer class.
+_SMOOTHING = 0.01
 
-def review_sentiment(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+
+def review_sentiment(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Score every review that has words from 0, negative, to 1, positive; save model and quality.
 
     Naive Bayes over hashed words and word pairs learns in one pass and needs no vocabulary, in any
@@ -47,9 +54,11 @@ def review_sentiment(spark: SparkSession, source: Source, output_dir: str | None
         )
     )
     examples = with_prior(reviews.where("NOT held_out AND is_positive IS NOT NULL"), "is_positive")
-    model = NaiveBayes().fit(_with_features(examples).selectExpr("features", "double(is_positive) AS label"))
+    training = _with_features(examples).selectExpr("features", "double(is_positive) AS label")
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(training)
 
-    warehouse.commit(Write(SENTIMENT_SCORES, score_reviews(model, reviews).drop("title", "review_text")))
+    scored = score_reviews(model, reviews).drop("title", "review_text")
+    warehouse.commit(Write(SENTIMENT_SCORES, scored))
     scores = warehouse.read(SENTIMENT_SCORES)
     quality = Write(SENTIMENT_QUALITY, held_out_quality(scores, "is_positive"))
     save_model(warehouse, "review_sentiment", model, quality)
@@ -63,8 +72,10 @@ def score_reviews(model: NaiveBayesModel, reviews: DataFrame) -> DataFrame:
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
+    """Terms are numbers before they reach `HashingTF`, which converts strings slowly."""
     text = F.lower(F.concat_ws(" ", "title", "review_text"))
+    terms = """transform(words, word -> hash(word))
+        || zip_with(words, slice(words, 2, size(words)), (word, next) -> hash(word, next))"""
     worded = reviews.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
     hashing = HashingTF(inputCol="terms", outputCol="features", binary=True)
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    return hashing.transform(worded.withColumn("terms", F.expr(terms)))

@@ -75,7 +75,9 @@ def histogram(values: DataFrame, keys: Sequence[str], hue: str) -> DataFrame:
     edge = "min(double(origin) + double(span) * ({}) / bins)"
     return (
         with_group_values(counts, scales, keys, salt=f"{hue}, value")
-        .select("*", *named(bin="if(span = 0, 0, least(bins * (value - origin) div span, bins - 1))"))
+        .select(
+            "*", *named(bin="if(span = 0, 0, least(bins * (value - origin) div span, bins - 1))")
+        )
         .groupBy(*keys, hue, "bin")
         .agg(
             *named(

@@ -27,7 +27,9 @@ def steps_from_start(nodes: DataFrame) -> DataFrame:
     By pointer doubling: while every node knows the one `stride` steps ahead, the nodes reached so
     far reach as many again, and the stride doubles. A loop ends a walk, as it reaches nothing new.
     """
-    state = materialize(nodes.selectExpr("node", "successor AS ahead", "if(is_start, 0L, NULL) AS steps"))
+    state = materialize(
+        nodes.selectExpr("node", "successor AS ahead", "if(is_start, 0L, NULL) AS steps")
+    )
     stride = 1
     while not state.where(f"steps = {stride - 1}").isEmpty():
         state = materialize(_double_stride(state, stride))
@@ -38,12 +40,13 @@ def steps_from_start(nodes: DataFrame) -> DataFrame:
 def _double_stride(state: DataFrame, stride: int) -> DataFrame:
     moving = state.where("ahead IS NOT NULL")
     onward = moving.selectExpr("node AS ahead", "ahead AS further")
-    leaps = spread_join(moving, onward, ["ahead"], salt="node").selectExpr("node", "further AS ahead")
+    leaps = spread_join(moving, onward, ["ahead"], salt="node")
     reached = state.where("steps IS NOT NULL").selectExpr(
         f"stack(2, node, steps, ahead, steps + {stride}) AS (node, steps)"
     )
     return (
-        leaps.unionByName(reached.where("node IS NOT NULL"), allowMissingColumns=True)
+        leaps.selectExpr("node", "further AS ahead")
+        .unionByName(reached.where("node IS NOT NULL"), allowMissingColumns=True)
         .groupBy("node")
         .agg(*named(ahead="min(ahead)", steps="min(steps)"))
     )

@@ -1,4 +1,4 @@
-"""Give work that is heavy per row all the cores, without shuffling input that already fills them."""
+"""Give work that is heavy per row all the cores, without shuffling input that fills them."""
 
 from pyspark.sql import DataFrame
 

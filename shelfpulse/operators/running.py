@@ -15,7 +15,11 @@ _IDS_PER_BLOCK = 1 << 16
 # `monotonically_increasing_id` is the partition times this, plus the row's place in it.
 _IDS_PER_PARTITION = 1 << 33
 
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
+_COMBINE = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "max": "greatest({}, {})",
+    "min": "least({}, {})",
+}
 
 
 class Running(NamedTuple):
@@ -78,7 +82,8 @@ def number_rows(rows: DataFrame, *order: ColumnOrName, number: str) -> tuple[Dat
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
-    return placed.withColumn(number, start + F.col(number) % _IDS_PER_PARTITION), sum(sizes.values())
+    numbered = placed.withColumn(number, start + F.col(number) % _IDS_PER_PARTITION)
+    return numbered, sum(sizes.values())
 
 
 def _over(keys: Sequence[str], order: str, reach: str, own_row: bool) -> str:
@@ -87,4 +92,5 @@ def _over(keys: Sequence[str], order: str, reach: str, own_row: bool) -> str:
         return f"OVER ({partition})"
     direction = "DESC" if reach == "onward" else "ASC"
     end = "CURRENT ROW" if own_row else "1 PRECEDING"
-    return f"OVER ({partition} ORDER BY {order} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+    return f"OVER ({partition} ORDER BY {order} {direction} {frame})"

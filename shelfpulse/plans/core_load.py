@@ -1,11 +1,15 @@
-"""From the raw feeds to the product master and the rank history: single steps and whole loads."""
+"""From the raw feeds to the product master and the rank history: single steps and whole loads.
+
+The feeds always come from `source`; the core tables they are merged into are the warehouse's.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
+from shelfpulse.functions.dates import month_label
 from shelfpulse.plans.changes import append_new, months_of, upsert, with_new_ids
 from shelfpulse.rules.feed import accepted, batch_verdicts, gate_batches, refused
 from shelfpulse.rules.products import LISTING_COLUMNS, record_saves, upsert_products
@@ -15,7 +19,13 @@ from shelfpulse.rules.rank_prices import (
     with_neighbouring_details,
     with_same_day_price,
 )
-from shelfpulse.rules.ranks import PRODUCT_DAY, RANK_COLUMNS, new_daily_ranks, with_dispositions
+from shelfpulse.rules.ranks import (
+    PRODUCT_DAY,
+    RANK_COLUMNS,
+    new_daily_ranks,
+    surplus_ranks,
+    with_dispositions,
+)
 from shelfpulse.settings import LOADED_AT
 from shelfpulse.sources.schemas import (
     BEST_SELLERS,
@@ -26,12 +36,13 @@ from shelfpulse.sources.schemas import (
     Table,
 )
 from shelfpulse.sources.scratch import materialize
-from shelfpulse.sources.tables import Source, open_warehouse, read_tables
+from shelfpulse.sources.tables import Source, open_warehouse, read_checked, read_tables
 from shelfpulse.sources.warehouse import Warehouse, Write
 
 ACCEPTED_LIST_ROWS = Table("raw", "accepted_list_rows")
 REJECTED_LIST_ROWS = Table("quarantine", "list_rows")
 LATE_LIST_ROWS = Table("quarantine", "late_list_rows")
+SURPLUS_RANKS = Table("quarantine", "surplus_ranks")
 
 BACKFILL_COLUMNS = ["id", *PRODUCT_DAY, "has_price_this_date", "price_on_date", "filled"]
 
@@ -43,10 +54,12 @@ def list_batch_gate(
     loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Split the list feed into the rows of sound and of spoiled batches; return the verdicts."""
-    warehouse = open_warehouse(spark, source, output_dir, BEST_SELLERS)
-    feed = warehouse.read(BEST_SELLERS)
+    feed = read_checked(spark, source, BEST_SELLERS)
+    warehouse = open_warehouse(spark, source, output_dir)
     gated = gate_batches(feed, loaded_at)
-    warehouse.commit(Write(ACCEPTED_LIST_ROWS, accepted(gated)), quarantine_rejected(warehouse, gated))
+    warehouse.commit(
+        Write(ACCEPTED_LIST_ROWS, accepted(gated)), quarantine_rejected(warehouse, gated)
+    )
     return batch_verdicts(feed, loaded_at)
 
 
@@ -57,8 +70,8 @@ def rank_feed_dispositions(
     loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Tell what a load would do with every row of the list feed, and set the late ones aside."""
-    warehouse = open_warehouse(spark, source, output_dir, BEST_SELLERS, RANK_HISTORY)
-    gated = gate_batches(warehouse.read(BEST_SELLERS), loaded_at).select(*RANK_COLUMNS, "reason")
+    warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
+    gated = _gated_feed(spark, source, loaded_at).select(*RANK_COLUMNS, "reason")
     judged = materialize(with_dispositions(gated, warehouse.read(RANK_HISTORY)))
     warehouse.commit(quarantine_late(warehouse, judged))
     return judged.select("id", *PRODUCT_DAY, "previous_date", "disposition")
@@ -71,8 +84,8 @@ def product_master_upsert(
     loaded_at: datetime = LOADED_AT,
 ) -> DataFrame:
     """Insert and refresh products from the list feed; return the master with each one's action."""
-    warehouse = open_warehouse(spark, source, output_dir, BEST_SELLERS, PRODUCTS)
-    rows = accepted(gate_batches(warehouse.read(BEST_SELLERS), loaded_at))
+    warehouse = open_warehouse(spark, source, output_dir, PRODUCTS)
+    rows = accepted(_gated_feed(spark, source, loaded_at))
     merged = materialize(upsert_products(warehouse.read(PRODUCTS), rows))
     warehouse.commit(Write(PRODUCTS, merged))
     return merged.select(*LISTING_COLUMNS, "action")
@@ -111,10 +124,29 @@ def rank_price_backfill(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Fill the stored ranks that lack a price; return the history, marking the rows filled."""
-    warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY, PRODUCT_DETAILS)
-    history, details = warehouse.read(RANK_HISTORY), warehouse.read(PRODUCT_DETAILS)
-    warehouse.commit(backfill_write(warehouse, details))
-    return backfill_prices(history, details).select(*BACKFILL_COLUMNS)
+    warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
+    details = read_checked(spark, source, PRODUCT_DETAILS)
+    history = materialize(backfill_prices(warehouse.read(RANK_HISTORY), details))
+    is_touched = month_label("scraped_at").isin(months_of(history.where("filled"), "scraped_at"))
+    warehouse.commit(Write(RANK_HISTORY, history.where(is_touched), "replace_months"))
+    return history.select(*BACKFILL_COLUMNS)
+
+
+def rank_history_repair(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Move all but the first rank of a product's day to quarantine, and return those moved.
+
+    Loads that raced each other leave such repeats, and every count over the history includes them.
+    """
+    warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
+    surplus = materialize(surplus_ranks(warehouse.read(RANK_HISTORY)))
+    affected = warehouse.read(RANK_HISTORY, months_of(surplus, "scraped_at"))
+    warehouse.commit(
+        Write(RANK_HISTORY, affected.join(surplus, "id", "left_anti"), "replace_months"),
+        Write(SURPLUS_RANKS, surplus, "append"),
+    )
+    return surplus.select("id", *PRODUCT_DAY, "category", "rank_position", "kept_id")
 
 
 def raw_to_core_load(
@@ -127,22 +159,15 @@ def raw_to_core_load(
 
     New ranks and stored ones that still lack a price are priced in the same pass over the details.
     """
-    warehouse = open_warehouse(
-        spark, source, output_dir, BEST_SELLERS, PRODUCT_DETAILS, PRODUCTS, RANK_HISTORY
+    warehouse = open_warehouse(spark, source, output_dir, PRODUCTS, RANK_HISTORY)
+    details = read_checked(spark, source, PRODUCT_DETAILS)
+    gated = _gated_feed(spark, source, loaded_at)
+    changed, products = in_parallel(
+        spark,
+        lambda: materialize(_new_and_newly_priced_ranks(warehouse, accepted(gated), details)),
+        lambda: materialize(upsert_products(warehouse.read(PRODUCTS), accepted(gated))),
     )
-    history = warehouse.read(RANK_HISTORY)
-    gated = gate_batches(warehouse.read(BEST_SELLERS), loaded_at)
-    rows = accepted(gated)
-
-    added = with_new_ids(warehouse, RANK_HISTORY, new_daily_ranks(rows, history), "id")
-    unpriced = added.selectExpr(*RANK_COLUMNS, "true AS is_new").union(
-        history.where(LACKS_PRICE).selectExpr(*RANK_COLUMNS, "false")
-    )
-    priced = with_same_day_price(unpriced, warehouse.read(PRODUCT_DETAILS))
-    changed = materialize(priced.where("is_new OR has_price_this_date"))
-    products = materialize(upsert_products(warehouse.read(PRODUCTS), rows))
-    _require_products(added, products)
-
+    _require_products(changed.where("is_new"), products)
     warehouse.commit(
         Write(PRODUCTS, products),
         upsert(warehouse, RANK_HISTORY, changed, ["id"]),
@@ -169,20 +194,23 @@ def core_rebuild_from_raw(
 
     Returns the new master with the number of days each product is ranked on.
     """
-    warehouse = open_warehouse(spark, source, output_dir, BEST_SELLERS, PRODUCT_DETAILS, PRICE_HISTORY)
-    rows = accepted(gate_batches(warehouse.read(BEST_SELLERS), loaded_at))
-    details = warehouse.read(PRODUCT_DETAILS).where("scraped_at IS NOT NULL")
+    warehouse = open_warehouse(spark, source, output_dir)
+    rows = accepted(_gated_feed(spark, source, loaded_at))
+    details = read_checked(spark, source, PRODUCT_DETAILS).where("scraped_at IS NOT NULL")
+    prices = read_checked(spark, source, PRICE_HISTORY)
     ranks = materialize(new_daily_ranks(rows, warehouse.read(RANK_HISTORY).limit(0)))
     listed = upsert_products(warehouse.read(PRODUCTS).limit(0), rows)
     warehouse.commit(
-        Write(PRODUCTS, record_saves(listed, details, warehouse.read(PRICE_HISTORY))),
+        Write(PRODUCTS, record_saves(listed, details, prices)),
         Write(RANK_HISTORY, with_same_day_price(ranks, details)),
     )
     rank_days = warehouse.read(RANK_HISTORY).groupBy("asin").agg(*named(rank_days="count(*)"))
     return warehouse.read(PRODUCTS).join(rank_days, "asin")
 
 
-def fold_into_core(warehouse: Warehouse, rows: DataFrame, attach_prices: bool = True) -> list[Write]:
+def fold_into_core(warehouse: Warehouse, rows: DataFrame, attach_prices: bool = True) -> list[
+    Write
+]:
     """The changes that accepted list `rows` make to the product master and the rank history."""
     ranks = new_daily_ranks(rows, recent_history(warehouse, rows))
     return [
@@ -202,8 +230,8 @@ def append_ranks(warehouse: Warehouse, ranks: DataFrame, attach_prices: bool = T
     if attach_prices and warehouse.has(PRODUCT_DETAILS):
         details = warehouse.read(PRODUCT_DETAILS, months_of(ranks, "scraped_at"))
         return Write(RANK_HISTORY, with_same_day_price(ranks, details), "append")
-    no_price = {"has_price_this_date": F.lit(False), "price_on_date": F.lit(None).cast("decimal(10,2)")}
-    return Write(RANK_HISTORY, ranks.withColumns(no_price), "append")
+    no_price = named(has_price_this_date="false", price_on_date="CAST(NULL AS decimal(10,2))")
+    return Write(RANK_HISTORY, ranks.select("*", *no_price), "append")
 
 
 def backfill_write(warehouse: Warehouse, details: DataFrame) -> Write:
@@ -222,7 +250,22 @@ def quarantine_late(warehouse: Warehouse, judged: DataFrame) -> Write:
     return append_new(warehouse, LATE_LIST_ROWS, late, ["id"])
 
 
+def _gated_feed(spark: SparkSession, source: Source, loaded_at: datetime) -> DataFrame:
+    return gate_batches(read_checked(spark, source, BEST_SELLERS), loaded_at)
+
+
+def _new_and_newly_priced_ranks(
+    warehouse: Warehouse, rows: DataFrame, details: DataFrame
+) -> DataFrame:
+    history = warehouse.read(RANK_HISTORY)
+    added = with_new_ids(warehouse, RANK_HISTORY, new_daily_ranks(rows, history), "id")
+    unpriced = added.selectExpr(*RANK_COLUMNS, "true AS is_new").union(
+        history.where(LACKS_PRICE).selectExpr(*RANK_COLUMNS, "false")
+    )
+    return with_same_day_price(unpriced, details).where("is_new OR has_price_this_date")
+
+
 def _require_products(ranks: DataFrame, products: DataFrame) -> None:
     orphan = ranks.join(products, "asin", "left_anti").select("asin").first()
     if orphan:
-        raise ValueError(f"A new rank refers to {orphan.asin!r}, which is not in the product master")
+        raise ValueError(f"A new rank refers to the unknown product {orphan.asin!r}")

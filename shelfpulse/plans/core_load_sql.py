@@ -62,6 +62,12 @@ LEFT JOIN (SELECT * FROM product_details WHERE price IS NOT NULL) d
 QUALIFY row_number() OVER (PARTITION BY h.id ORDER BY d.id) = 1
 """
 
+RANK_HISTORY_REPAIR_SQL = """
+SELECT id, asin, CAST(scraped_at AS DATE) AS rank_date, category, rank_position,
+    min(id) OVER (PARTITION BY asin, rank_date) AS kept_id
+FROM product_rank_history QUALIFY id <> kept_id
+"""
+
 RAW_TO_CORE_LOAD_SQL = f"""
 WITH {FEED_BY_BATCH}, {judged_feed(stored=True)}
 SELECT asin, rank_date, category, rank_position, scraped_at,

@@ -1,6 +1,6 @@
 """The detail loads. They differ in which visits they choose; all save them in the same way."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from shelfpulse.functions import status
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.dates import timestamp_literal
 from shelfpulse.functions.numbers import parse_price
-from shelfpulse.functions.text import null_if_not_found
 from shelfpulse.operators.joins import narrowed_to
 from shelfpulse.operators.picks import first_per_key, last_per_key, top_rows_per_key
 from shelfpulse.plans.changes import upsert
 from shelfpulse.plans.queues import due_products, latest_list_queue, most_urgent
-from shelfpulse.plans.scrape_load import VISIT_TABLES, visit_writes
+from shelfpulse.plans.scrape_load import SAVED_VISITS, VISIT_TABLES, visit_writes
 from shelfpulse.settings import AS_OF
 from shelfpulse.sources.schemas import (
     BEST_SELLERS,
@@ -33,12 +32,7 @@ DETAIL_ATTEMPTS = Table("reports", "detail_attempts")
 DETAIL_STATUS_COUNTS = Table("reports", "detail_status_counts")
 RETRY_PASSES = Table("reports", "retry_passes")
 STILL_FAILING = Table("reports", "still_failing")
-SAVED_SCRAPES = Table(
-    "reports",
-    "saved_scrapes",
-    "asin string, scrape_date date, scrape_id bigint, scraped_at timestamp_ntz, brand string",
-)
-BACKLOG_RUNS = Table("reports", "backlog_runs", "run int, saved_through date, outcome string")
+BACKLOG_RUNS = Table("reports", "backlog_runs", "run int, parts_left int, outcome string")
 
 
 def product_details_load(
@@ -108,7 +102,9 @@ def latest_list_details_load(
     queue = latest_list_queue(warehouse.read(BEST_SELLERS), warehouse.read(PRODUCTS), as_of, limit)
     queue = materialize(queue)
     scrapes = narrowed_to(_scrapes_since(spark, source, as_of), queue, ["asin"])
-    attempts = materialize(queue.join(first_per_key(scrapes, ["asin"], "scrape_id"), "asin", "left"))
+    attempts = materialize(
+        queue.join(first_per_key(scrapes, ["asin"], "scrape_id"), "asin", "left")
+    )
     is_scraped = F.isnotnull("scrape_id")
     reported = attempts.withColumns(
         {
@@ -162,29 +158,26 @@ def details_backlog_load(
     parts: int = 2,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Save one scrape per product and day that is not done yet; return all saved so far.
+    """Save one scrape per product and day that is not done yet; return all visits saved so far.
 
-    The days are committed in `parts`, oldest first. Whether the load is killed or told to
-    `stop_after` some parts, starting it again carries on where it left off.
+    The products are committed in `parts`. No rule looks across products, so whether the load is
+    killed or told to `stop_after` some parts, starting it again ends in the same tables.
     """
     warehouse = open_warehouse(spark, source, output_dir, *VISIT_TABLES)
     backlog = _backlog(read_checked(spark, source, SCRAPED_PRODUCTS), warehouse.read(PRODUCTS))
-    backlog = materialize(backlog)
-    days = sorted(row.scrape_date for row in backlog.select("scrape_date").distinct().collect())
-    stretches = [days[len(days) * i // parts : len(days) * (i + 1) // parts] for i in range(parts)]
+    backlog = materialize(backlog.withColumn("part", F.pmod(F.xxhash64("asin"), F.lit(parts))))
+    waiting = sorted(row.part for row in backlog.select("part").distinct().collect())
     run = warehouse.mark("backlog_run", 0) + 1
 
-    for stretch in list(filter(None, stretches))[:stop_after]:
-        visits = backlog.where(F.col("scrape_date").between(stretch[0], stretch[-1]))
-        # Until its last commit a run is on record as interrupted, which stays true if it dies.
-        outcome = "completed" if stretch[-1] == days[-1] else "interrupted"
+    for saved, part in enumerate(waiting[:stop_after], 1):
         warehouse.commit(
-            *visit_writes(warehouse, visits),
-            Write(SAVED_SCRAPES, visits.withColumn("brand", null_if_not_found("brand")), "append"),
-            _record_run(warehouse, run, stretch[-1], outcome),
+            *visit_writes(warehouse, backlog.where(F.col("part") == part)),
+            _record_run(warehouse, run, parts_left=len(waiting) - saved),
             marks={"backlog_run": run},
         )
-    return warehouse.read(SAVED_SCRAPES)
+    return warehouse.read(SAVED_VISITS).selectExpr(
+        "asin", "date(scraped_at) AS scrape_date", "scrape_id", "scraped_at", "brand"
+    )
 
 
 def details_load_resume(
@@ -208,7 +201,9 @@ def as_scrapes(parsed_pages: DataFrame) -> DataFrame:
 def report_writes(attempts: DataFrame) -> list[Write]:
     """The report of the latest detail load: every attempt's `status` and `message`, and totals."""
     return [
-        Write(DETAIL_ATTEMPTS, attempts.select("asin", "scrape_id", "scraped_at", "status", "message")),
+        Write(
+            DETAIL_ATTEMPTS, attempts.select("asin", "scrape_id", "scraped_at", "status", "message")
+        ),
         Write(DETAIL_STATUS_COUNTS, attempts.groupBy("status").agg(*named(attempts="count(*)"))),
     ]
 
@@ -224,7 +219,7 @@ def _rows_by_id(landed: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _turns(due: DataFrame, scrapes: DataFrame, max_passes: int) -> DataFrame:
-    """One row per product and pass that it is queued for, with that pass's attempt if it has one."""
+    """One row per product and pass that it is queued for, with that pass's attempt, if any."""
     attempts = scrapes.select(
         "asin",
         "scrape_id",
@@ -236,7 +231,8 @@ def _turns(due: DataFrame, scrapes: DataFrame, max_passes: int) -> DataFrame:
         .groupBy("asin")
         .agg(*named(attempts="array_sort(collect_list(struct(scrape_id, status, message)))"))
     )
-    passes = f"coalesce(nullif(array_position(attempts.status, '{status.SUCCESS}'), 0), {max_passes})"
+    first_success = f"nullif(array_position(attempts.status, '{status.SUCCESS}'), 0)"
+    passes = f"coalesce({first_success}, {max_passes})"
     return (
         due.join(series, "asin", "left")
         .selectExpr("asin", "attempts", f"explode(sequence(1, int({passes}))) AS pass_number")
@@ -274,9 +270,10 @@ def _backlog(scrapes: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _record_run(warehouse: Warehouse, run: int, saved_through: date, outcome: str) -> Write:
+def _record_run(warehouse: Warehouse, run: int, parts_left: int) -> Write:
+    """Until its last commit a run is on record as interrupted, which stays true if it dies."""
+    outcome = "interrupted" if parts_left else "completed"
     row = warehouse.spark.sql(
-        "SELECT :run AS run, :saved_through AS saved_through, :outcome AS outcome",
-        {"run": run, "saved_through": saved_through, "outcome": outcome},
+        "SELECT ? AS run, ? AS parts_left, ? AS outcome", [run, parts_left, outcome]
     )
     return upsert(warehouse, BACKLOG_RUNS, row, ["run"])

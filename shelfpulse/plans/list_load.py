@@ -90,7 +90,9 @@ def read_lists(
     pages = materialize(_judge_items(parse_list_pages(landed, site_url)))
     runs = materialize(_judge_runs(pages, read_checked(warehouse.spark, source, CATEGORY_LISTS)))
     arrival = ("scraped_at", "list_id", "rank_position")
-    return ListLoad(pages, runs, with_new_ids(warehouse, BEST_SELLERS, _rank(pages, runs), *arrival))
+    return ListLoad(
+        pages, runs, with_new_ids(warehouse, BEST_SELLERS, _rank(pages, runs), *arrival)
+    )
 
 
 def raw_list_writes(warehouse: Warehouse, load: ListLoad) -> list[Write]:

@@ -3,7 +3,6 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfpulse.analytics import catalog, charts, views
 from shelfpulse.concurrency import in_parallel
@@ -13,16 +12,17 @@ from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse, read_table, read_tables, resolve
 from shelfpulse.sources.warehouse import Write
 
-VIEWS = (
-    views.product_rank_timeseries,
-    views.product_price_timeseries,
-    views.product_snapshot,
+_CATALOG_TABLES = (
     views.category_metrics,
-    views.latest_product_rank,
-    views.times_in_top,
-    views.top_ranked_products_reviews,
+    catalog.category_coverage,
+    catalog.product_rank_stats,
+    catalog.most_volatile_products,
+    charts.all_products_review_countries,
 )
 
+# Folder names that every file system takes; the rows keep the category as it is spelled.
+_FOLDERS = {"price_histogram_by_brand": r"left(regexp_replace(category, '\\W', '_'), 80)"}
+
 
 def analytics_views_publish(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -34,8 +34,8 @@ def analytics_views_publish(
     """
     source = resolve(spark, source)
     warehouse = open_warehouse(spark, source, output_dir)
-    tables = [Table("analytics", view.__name__) for view in VIEWS]
-    rows = in_parallel(spark, *(partial(view, spark, source) for view in VIEWS))
+    tables = [Table("analytics", view.__name__) for view in views.PUBLISHED]
+    rows = in_parallel(spark, *(partial(view, spark, source) for view in views.PUBLISHED))
     warehouse.commit(*map(Write, tables, rows))
 
     counts = []
@@ -56,9 +56,8 @@ def exploration_report(
     source = resolve(spark, source)
     warehouse = open_warehouse(spark, source, output_dir)
     overview = catalog.catalog_overview(spark, source)
-    folders = {"price_histogram_by_brand": F.expr(r"left(regexp_replace(category, '\\W', '_'), 80)")}
     writes = [
-        Write(Table("exploration", name), rows, split_by=folders.get(name))
+        Write(Table("exploration", name), rows, split_by=_FOLDERS.get(name))
         for name, rows in _chart_tables(spark, source).items()
     ]
     warehouse.commit(*writes)
@@ -71,26 +70,29 @@ def exploration_report(
 def _chart_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The charts share two bases, which are computed once."""
     tables = read_tables(spark, source, *charts.VIEW_TABLES)
-    latest, top, coverage = in_parallel(
-        spark,
-        lambda: materialize(charts.weighted_latest_ranks(*tables)),
-        lambda: materialize(charts.weighted_top_products(*tables)),
-        lambda: catalog.category_coverage(spark, source),
-    )
-    boxes, outliers = charts.boxes_and_outliers(latest)
     reviews = read_table(spark, source, REVIEWS)
-    return {
-        "category_metrics": views.category_metrics(spark, source),
-        "category_coverage": coverage,
-        "latest_rank_summary": charts.summarize_latest(latest),
-        "price_histogram_by_brand": charts.histogram_by_brand(latest),
-        "price_histogram_by_category": charts.histogram_by_category(latest),
-        "price_boxplot": boxes,
-        "price_outliers": outliers,
-        "product_rank_stats": catalog.product_rank_stats(spark, source),
-        "most_volatile_products": catalog.most_volatile_products(spark, source),
-        "top_ten_price_histogram": charts.histogram_by_category(top),
-        "top_ten_brand_frequency": charts.brand_frequency(top),
-        "top_products_review_countries": charts.top_review_countries(top, reviews),
-        "all_products_review_countries": charts.all_products_review_countries(spark, source),
-    }
+
+    def of_latest_ranks() -> dict[str, DataFrame]:
+        latest = materialize(charts.weighted_latest_ranks(*tables))
+        boxes, outliers = charts.boxes_and_outliers(latest)
+        return {
+            "latest_rank_summary": charts.summarize_latest(latest),
+            "price_histogram_by_brand": charts.histogram_by_brand(latest),
+            "price_histogram_by_category": charts.histogram_by_category(latest),
+            "price_boxplot": boxes,
+            "price_outliers": outliers,
+        }
+
+    def of_top_products() -> dict[str, DataFrame]:
+        top = materialize(charts.weighted_top_products(*tables))
+        return {
+            "top_ten_price_histogram": charts.histogram_by_category(top),
+            "top_ten_brand_frequency": charts.brand_frequency(top),
+            "top_products_review_countries": charts.top_review_countries(top, reviews),
+        }
+
+    def of_the_catalog() -> dict[str, DataFrame]:
+        return {job.__name__: job(spark, source) for job in _CATALOG_TABLES}
+
+    parts = in_parallel(spark, of_the_catalog, of_latest_ranks, of_top_products)
+    return {name: rows for part in parts for name, rows in part.items()}

@@ -48,8 +48,10 @@ def details_due_queue(
     return queue.select("asin", "queue_position", *columns, done_today.alias("done_today"))
 
 
-def latest_list_queue(feed: DataFrame, products: DataFrame, as_of: datetime, limit: int) -> DataFrame:
-    """Up to `limit` products of the newest list as of `as_of` that have no details from that day."""
+def latest_list_queue(
+    feed: DataFrame, products: DataFrame, as_of: datetime, limit: int
+) -> DataFrame:
+    """Up to `limit` products of the newest list at `as_of` that lack details from that day."""
     listed = feed.where(F.col("scraped_at") <= timestamp_literal(as_of))
     newest = listed.where(F.col("scraped_at") == listed.agg(F.max("scraped_at")).scalar())
     midnight = datetime.combine(as_of.date(), datetime.min.time())
@@ -78,8 +80,9 @@ def retry_queue(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(F.col("latest.status").isin(*status.WORTH_A_RETRY))
     )
+    distinct = attempts.select("asin", "scrape_id").distinct()
     return (
-        spread_join(attempts.select("asin", "scrape_id").distinct(), failing, ["asin"], salt="scrape_id")
+        spread_join(distinct, failing, ["asin"], salt="scrape_id")
         .where("last_success IS NULL OR scrape_id > last_success")
         .groupBy("asin", "latest")
         .agg(*named(failures="count(*)"))

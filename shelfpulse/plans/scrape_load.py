@@ -7,7 +7,7 @@ from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.numbers import parse_price
 from shelfpulse.functions.status import is_valid
-from shelfpulse.operators.joins import narrowed_to, spread_join
+from shelfpulse.operators.joins import absent_from, narrowed_to
 from shelfpulse.plans.changes import append_new, months_of, upsert, with_new_ids
 from shelfpulse.plans.core_load import backfill_write
 from shelfpulse.rules.details import overflows, typed_details
@@ -35,13 +35,20 @@ from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse, read_checked
 from shelfpulse.sources.warehouse import Warehouse, Write
 
+SAVED_VISITS = Table(
+    "reports",
+    "saved_visits",
+    "scrape_id bigint, asin string, scraped_at timestamp_ntz, brand string",
+    monthly_by="scraped_at",
+)
 OVERFLOWING_DETAILS = Table("quarantine", "product_details")
 REFUSED_REVIEWS = Table("quarantine", "reviews")
 
 # The stored tables that `visit_writes` changes.
 VISIT_TABLES = (PRODUCTS, PRODUCT_DETAILS, PRICE_HISTORY, REVIEWS)
 
-_VISIT = ["asin", "scraped_at"]
+# Page ids and scrape ids count separately, so an id alone does not identify a visit.
+_VISIT = ["scrape_id", "asin", "scraped_at"]
 
 
 def details_normalize(
@@ -56,7 +63,7 @@ def details_normalize(
     typed = typed_details(valid).dropDuplicates(["scrape_id"])
     typed = with_new_ids(warehouse, PRODUCT_DETAILS, typed, "scrape_id")
     fitting = typed.where("reason IS NULL")
-    warehouse.commit(_append_details(warehouse, fitting), _quarantine_overflows(warehouse, typed))
+    warehouse.commit(*_detail_writes(warehouse, fitting, overflows(typed)))
     return fitting.select(
         "scrape_id", "asin", "brand", "price", "avg_rating", "total_reviews", "scraped_at"
     )
@@ -77,7 +84,8 @@ def price_history_upsert(
 def review_rejects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quarantine the scraped reviews that the review table would refuse; return them and why."""
     warehouse = open_warehouse(spark, source, output_dir)
-    refused = materialize(refused_offers(review_offers(read_checked(spark, source, SCRAPED_PRODUCTS))))
+    offers = review_offers(read_checked(spark, source, SCRAPED_PRODUCTS))
+    refused = materialize(refused_offers(offers))
     warehouse.commit(_quarantine_reviews(warehouse, refused))
     return refused.select(*OFFER_ORDER, *REVIEW_KEY, "reason")
 
@@ -104,7 +112,9 @@ def reviews_overwrite_upsert(
     warehouse = open_warehouse(spark, source, output_dir, REVIEWS)
     offers = materialize(review_offers(read_checked(spark, source, SCRAPED_PRODUCTS)))
     stored_ids = warehouse.read(REVIEWS).selectExpr(*REVIEW_KEY, "id AS stored_id")
-    latest = latest_reviews(offers).join(narrowed_to(stored_ids, offers, REVIEW_KEY), REVIEW_KEY, "left")
+    latest = latest_reviews(offers).join(
+        narrowed_to(stored_ids, offers, REVIEW_KEY), REVIEW_KEY, "left"
+    )
     written = with_new_ids(warehouse, REVIEWS, latest, *OFFER_ORDER).withColumn(
         "id", F.coalesce("stored_id", "id")
     )
@@ -125,7 +135,7 @@ def visit_writes(warehouse: Warehouse, visits: DataFrame) -> list[Write]:
 
     def details() -> list[Write]:
         typed = with_new_ids(warehouse, PRODUCT_DETAILS, typed_details(visits), "scrape_id")
-        return [_append_details(warehouse, typed), _quarantine_overflows(warehouse, typed)]
+        return _detail_writes(warehouse, typed, overflows(typed))
 
     def prices() -> list[Write]:
         return [price_write(warehouse, with_new_ids(warehouse, PRICE_HISTORY, offers, "scrape_id"))]
@@ -158,18 +168,17 @@ def review_writes(warehouse: Warehouse, offers: DataFrame) -> tuple[DataFrame, l
     return added, [Write(REVIEWS, added, "append"), refused]
 
 
-def _append_details(warehouse: Warehouse, typed: DataFrame) -> Write:
-    """Append the rows, except those of a product and time that an earlier run saved."""
-    if warehouse.has(PRODUCT_DETAILS):
-        stored = warehouse.read(PRODUCT_DETAILS, months_of(typed, "scraped_at")).select(*_VISIT)
-        saved = narrowed_to(stored, typed, _VISIT).distinct()
-        typed = spread_join(typed, saved, _VISIT, "left_anti", salt="id")
-    return Write(PRODUCT_DETAILS, typed, "append")
-
-
-def _quarantine_overflows(warehouse: Warehouse, typed: DataFrame) -> Write:
-    return append_new(warehouse, OVERFLOWING_DETAILS, overflows(typed), ["scrape_id", *_VISIT])
+def _detail_writes(warehouse: Warehouse, saved: DataFrame, unfit: DataFrame) -> list[Write]:
+    """Append the `saved` rows that no earlier run appended, and quarantine the `unfit` ones."""
+    if warehouse.has(SAVED_VISITS):
+        saved_before = warehouse.read(SAVED_VISITS, months_of(saved, "scraped_at"))
+        saved = absent_from(saved, saved_before, _VISIT)
+    return [
+        Write(PRODUCT_DETAILS, saved, "append"),
+        Write(SAVED_VISITS, saved, "append"),
+        append_new(warehouse, OVERFLOWING_DETAILS, unfit, _VISIT),
+    ]
 
 
 def _quarantine_reviews(warehouse: Warehouse, refused: DataFrame) -> Write:
-    return append_new(warehouse, REFUSED_REVIEWS, refused, [*OFFER_ORDER, *_VISIT])
+    return append_new(warehouse, REFUSED_REVIEWS, refused, [*_VISIT, "position"])

@@ -25,7 +25,7 @@ from shelfpulse.sources.tables import Source, read_table, read_tables
 
 
 def price_text_parse(spark: SparkSession, source: Source) -> DataFrame:
-    """Every scrape's price text, its value, and if it has none: `missing`, `invalid` or `overflow`."""
+    """Every scrape's price as text and as a number: `ok`, `missing`, `invalid` or `overflow`."""
     scrapes = read_table(spark, source, SCRAPED_PRODUCTS)
     outcome = (
         F.when(F.isnotnull("price"), "ok")
@@ -42,7 +42,7 @@ def price_text_parse(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def review_dates_parse(spark: SparkSession, source: Source) -> DataFrame:
-    """Every scraped review's date text, its day, and if it has none: `none` or `impossible`."""
+    """Every scraped review's date as text and as a day: `ok`, `none` or `impossible`."""
     outcome = """CASE
         WHEN stated_date IS NULL THEN 'none'
         WHEN review_date IS NULL THEN 'impossible'
@@ -55,7 +55,7 @@ def review_dates_parse(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def scrape_status_classify(spark: SparkSession, source: Source) -> DataFrame:
-    """Every scrape's status, and whether its cause is likely to pass so that a retry is worth it."""
+    """Every scrape's status, and whether it failed for a passing reason, worth a retry."""
     return (
         read_table(spark, source, SCRAPED_PRODUCTS)
         .select("scrape_id", "asin", status.scrape_status().alias("status"))

@@ -38,7 +38,8 @@ def typed_details(scrapes: DataFrame) -> DataFrame:
         "scraped_at",
         overflow.alias("reason"),
         *named(
-            rating_distribution=_HISTOGRAM_AS_JSON, as_scraped="struct(price, rating, total_reviews)"
+            rating_distribution=_HISTOGRAM_AS_JSON,
+            as_scraped="struct(price, rating, total_reviews)",
         ),
     )
 

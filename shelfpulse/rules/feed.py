@@ -15,16 +15,17 @@ from shelfpulse.operators.joins import measured, spread_join
 BATCH = ["category", "scraped_at"]
 
 _DEFECT = """CASE
-    WHEN asin = '' THEN 'empty_asin'
+    WHEN asin IS NULL OR asin = '' THEN 'empty_asin'
     WHEN product_name IS NULL OR product_name = '' THEN 'missing_name'
 END"""
 
 
 def gate_rows(feed: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Give untimed rows the time of the load, and each bad row the `reason` for refusing it."""
+    """Fill in a missing time or category, and give each bad row the `reason` for refusing it."""
     return feed.withColumns(
         {
             "scraped_at": F.coalesce("scraped_at", timestamp_literal(loaded_at)),
+            "category": F.coalesce("category", F.lit("unknown")),
             "reason": F.expr(_DEFECT),
         }
     )

@@ -32,7 +32,11 @@ def price_offers(scrapes: DataFrame) -> DataFrame:
 def upsert_prices(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """`stored` after `offers`, with the `action` per row. Stored rows keep their id and source."""
     offered = offers.selectExpr(*PRICE_KEY, "struct(id, price, inserted_at) AS offer")
-    action = "CASE WHEN offer IS NULL THEN 'unchanged' WHEN id IS NULL THEN 'inserted' ELSE 'updated' END"
+    action = """CASE
+        WHEN offer IS NULL THEN 'unchanged'
+        WHEN id IS NULL THEN 'inserted'
+        ELSE 'updated'
+    END"""
     return stored.join(offered, PRICE_KEY, "full").select(
         *PRICE_KEY,
         *named(

@@ -70,7 +70,8 @@ def record_saves(products: DataFrame, details: DataFrame, prices: DataFrame) ->
         "has_price_history": "has_price_history OR any_price IS TRUE",
         "last_details_scrape": "greatest(last_details_scrape, detail_at)",
         "last_price_scrape": "greatest(last_price_scrape, price_at)",
-        "updated_at": "greatest(updated_at, last_details_scrape, last_price_scrape, detail_at, price_at)",
+        "updated_at": """greatest(
+            updated_at, last_details_scrape, last_price_scrape, detail_at, price_at)""",
     }
     columns = {name: advanced.get(name, name) for name in products.columns}
     return products.join(saves, "asin", "left").select(*named(**columns))

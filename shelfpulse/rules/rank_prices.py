@@ -37,7 +37,7 @@ def with_neighbouring_details(rows: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def with_same_day_price(ranks: DataFrame, details: DataFrame) -> DataFrame:
-    """Price rank rows by the last visit before them, or failing that the next visit with a price."""
+    """Price rank rows by the last visit before them, else by the next visit with a price."""
     price = F.expr("coalesce(before.price, onward.price)")
     return (
         with_neighbouring_details(ranks, details)
@@ -47,7 +47,7 @@ def with_same_day_price(ranks: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def backfill_prices(history: DataFrame, details: DataFrame) -> DataFrame:
-    """Give rank rows that lack a price the first one to arrive for their day; `filled` marks them."""
+    """Give unpriced rank rows the first price to arrive for their day; `filled` marks them."""
     first_prices = (
         with_rank_date(details.where("price IS NOT NULL"))
         .groupBy(*PRODUCT_DAY)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import measured, spread_join
 from shelfpulse.operators.picks import first_per_key
 from shelfpulse.operators.running import Running, id_block, with_running
 
@@ -66,10 +66,20 @@ def with_dispositions(rows: DataFrame, history: DataFrame) -> DataFrame:
     END"""
     return (
         spread_join(seen, _last_stored_days(history), ["asin"], "left", salt="id")
-        .withColumn("previous_date", F.when(F.isnull("reason"), F.greatest("seen_date", "stored_date")))
+        .withColumn(
+            "previous_date", F.when(F.isnull("reason"), F.greatest("seen_date", "stored_date"))
+        )
         .select(*rows.columns, "rank_date", "previous_date", *named(disposition=disposition))
     )
 
 
+def surplus_ranks(history: DataFrame) -> DataFrame:
+    """The stored ranks that repeat a product's day, with the id of the first as `kept_id`."""
+    ranks = with_rank_date(history)
+    days = ranks.groupBy(*PRODUCT_DAY).agg(*named(kept_id="min(id)", copies="count(*)"))
+    repeated = measured(days.where("copies > 1").drop("copies"))
+    return spread_join(ranks, repeated, PRODUCT_DAY, salt="id").where("id > kept_id")
+
+
 def _last_stored_days(history: DataFrame) -> DataFrame:
     return history.groupBy("asin").agg(*named(stored_date="date(max(scraped_at))"))

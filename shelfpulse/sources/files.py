@@ -49,7 +49,8 @@ class Location:
     def move_to(self, target: "Location") -> None:
         """Rename to `target`, which must not exist."""
         if target.exists() or not self._system.rename(self._path, target._path):
-            raise FileExistsError(str(target))
+            failure = FileExistsError if target.exists() else OSError
+            raise failure(f"Could not move {self} to {target}")
 
 
 class ScratchFolder(Location):

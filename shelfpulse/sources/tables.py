@@ -89,7 +89,9 @@ def open_warehouse(
 
     paths = {table: table_path(source, table) for table in lacking}
     found = {table: path for table, path in paths.items() if Location(spark, path).exists()}
-    in_parallel(spark, *(partial(check_schema, spark, path, table) for table, path in found.items()))
+    in_parallel(
+        spark, *(partial(check_schema, spark, path, table) for table, path in found.items())
+    )
     for table, path in found.items():
         warehouse.adopt(table, path)
     if found:

@@ -10,6 +10,7 @@ Nothing is overwritten or deleted, so a DataFrame keeps showing the state it was
 """
 
 import json
+import logging
 from collections.abc import Collection
 from copy import deepcopy
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from functools import partial, reduce
 from typing import Any, Literal
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,8 @@ from shelfpulse.functions.dates import month_label
 from shelfpulse.sources.files import Location
 from shelfpulse.sources.schemas import Table
 
+_log = logging.getLogger(__name__)
+
 _WHOLE_TABLE = "all"
 
 
@@ -38,13 +41,13 @@ class Write:
     """Rows on their way into a table.
 
     They are added to it ("append"), become all of it ("replace"), or become all of the months
-    they fall in ("replace_months"). `split_by` gives each of its values a subfolder.
+    they fall in ("replace_months"). Each value of the SQL expression `split_by` gets a subfolder.
     """
 
     table: Table
     rows: DataFrame
     mode: Literal["append", "replace", "replace_months"] = "replace"
-    split_by: Column | None = None
+    split_by: str | None = None
 
 
 class Warehouse:
@@ -117,16 +120,24 @@ class Warehouse:
             if name in self._last_ids:
                 tables[name]["last_id"] = self._last_ids[name]
 
-        version, manifest = self._newest_manifest()
-        for name, entry in tables.items():
-            as_read = self._committed["tables"].get(name)
-            if entry != as_read:
-                if manifest["tables"].get(name) != as_read:
-                    raise ConcurrentChange(name)
-                manifest["tables"][name] = entry
-        manifest["marks"] |= marks or {}
-        (self._commits / f"{version + 1:010d}.json").create_text(json.dumps(manifest, indent=1))
+        as_read = self._committed["tables"]
+        changed = {name: entry for name, entry in tables.items() if entry != as_read.get(name)}
+        while not self._try_to_publish(changed, marks or {}):
+            _log.info("Another job took the next version of %s first", self.root)
         self.refresh()
+        _log.info("Committed %s to %s", ", ".join(changed) or "no table", self.root)
+
+    def _try_to_publish(self, changed: dict[str, dict], marks: dict[str, Any]) -> bool:
+        version, manifest = self._newest_manifest()
+        for name in changed:
+            if manifest["tables"].get(name) != self._committed["tables"].get(name):
+                raise ConcurrentChange(name)
+        manifest = {"tables": manifest["tables"] | changed, "marks": manifest["marks"] | marks}
+        try:
+            (self._commits / f"{version + 1:010d}.json").create_text(json.dumps(manifest, indent=1))
+        except FileExistsError:
+            return False
+        return True
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table) and table.columns is None:
@@ -169,7 +180,8 @@ class Warehouse:
         if write.split_by is None:
             rows.write.parquet(str(target))
         else:
-            rows.withColumn("part", write.split_by).write.partitionBy("part").parquet(str(target))
+            split = rows.withColumn("part", F.expr(write.split_by))
+            split.write.partitionBy("part").parquet(str(target))
         return {_WHOLE_TABLE: folder}
 
 

@@ -71,7 +71,9 @@ def rank_history_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
             quarantine_rejected(warehouse, gated),
         ]
 
-    return StreamJob("rank_history", (BEST_SELLERS,), partial(gate_rows, loaded_at=loaded_at), writes)
+    return StreamJob(
+        "rank_history", (BEST_SELLERS,), partial(gate_rows, loaded_at=loaded_at), writes
+    )
 
 
 def product_master_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
@@ -107,7 +109,9 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
 
     def prepare(feed: DataFrame, details: DataFrame) -> DataFrame:
         listed = gate_rows(feed, loaded_at).selectExpr("struct(*) AS listed")
-        return listed.unionByName(details.selectExpr("struct(*) AS visit"), allowMissingColumns=True)
+        return listed.unionByName(
+            details.selectExpr("struct(*) AS visit"), allowMissingColumns=True
+        )
 
     def writes(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
         gated = batch.where("listed IS NOT NULL").select("listed.*")
@@ -115,7 +119,9 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
         times = batch.selectExpr("coalesce(listed.scraped_at, visit.scraped_at) AS scraped_at")
         months = months_of(times, "scraped_at")
         recent = warehouse.read(RANK_HISTORY, since=min(months, default=""))
-        added = with_new_ids(warehouse, RANK_HISTORY, new_daily_ranks(accepted(gated), recent), "id")
+        added = with_new_ids(
+            warehouse, RANK_HISTORY, new_daily_ranks(accepted(gated), recent), "id"
+        )
 
         visited_days = with_rank_date(visits).select(*PRODUCT_DAY).distinct()
         stored_ranks = with_rank_date(warehouse.read(RANK_HISTORY, months))
@@ -199,7 +205,9 @@ def stream_price_backfill(
 ) -> DataFrame:
     """Stream the detail feed against the rank history; return it, marking the rows filled."""
     warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
-    unpriced = warehouse.read(RANK_HISTORY).where(LACKS_PRICE).selectExpr("id", "true AS was_unpriced")
+    unpriced = warehouse.read(RANK_HISTORY).where(LACKS_PRICE).selectExpr(
+        "id", "true AS was_unpriced"
+    )
     price_backfill_job().replay(warehouse, source, batches)
     return (
         with_rank_date(warehouse.read(RANK_HISTORY))

@@ -33,7 +33,9 @@ def remembering(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> Data
     being the same throughout a micro-batch, also when the batch is repeated.
     """
     timed = rows.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(*named(**aggregates, is_new="min(batch_time) = max(batch_time)"))
+    return timed.groupBy(*keys).agg(
+        *named(**aggregates, is_new="min(batch_time) = max(batch_time)")
+    )
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,13 @@ from shelfpulse.plans.scrape_load import price_write, review_writes
 from shelfpulse.rules.prices import PRICE_COLUMNS, price_offers
 from shelfpulse.rules.reviews import REVIEW_KEY, review_offers
 from shelfpulse.settings import REPLAY_BATCHES
-from shelfpulse.sources.schemas import PRICE_HISTORY, PRODUCT_PAGES, REVIEWS, SCRAPED_PRODUCTS, Table
+from shelfpulse.sources.schemas import (
+    PRICE_HISTORY,
+    PRODUCT_PAGES,
+    REVIEWS,
+    SCRAPED_PRODUCTS,
+    Table,
+)
 from shelfpulse.sources.tables import Source, open_warehouse
 from shelfpulse.sources.warehouse import Warehouse, Write
 from shelfpulse.streaming.runner import StreamJob, remembering
@@ -62,7 +68,7 @@ def page_ingest_job() -> StreamJob:
 
 
 def price_upsert_job() -> StreamJob:
-    """Upsert prices in any order of arrival: the state keeps each day's highest scrape per product."""
+    """Upsert prices in any order: the state keeps the highest scrape of each product and day."""
 
     def writes(warehouse: Warehouse, offers: DataFrame) -> list[Write]:
         return [price_write(warehouse, with_new_ids(warehouse, PRICE_HISTORY, offers, "scrape_id"))]

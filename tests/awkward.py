@@ -10,13 +10,17 @@ from random import Random
 
 from shelfpulse.settings import AS_OF, LOADED_AT, SITE_URL
 
-KNOWN = [*(f"P{number}" for number in range(14)), "p1", "Ünï", "￮", "😀"]
+KNOWN = [*(f"P{number}" for number in range(14)), "p1", "Ünï", "\uffee", "😀"]
 ASINS = [*KNOWN, *["P0"] * 8, " P1", "stray"]
 CATEGORIES = ["audio", "audio", "Audio", "jardín/outdoor", ""]
-BRANDS = [None, "", "Acme", "Acme", "ACME", "‎Acme", "Bolt"]
+BRANDS = [None, "", "Acme", "Acme", "ACME", "\u200eAcme", "Bolt"]
 COUNTRIES = [None, "", "Mexico", "México", "MEXICO", "Spain", "Japan", "Chile", "Peru"]
 NAMES = ["Lamp, red, 2 m", "Lamp", ", nameless", " ", "N/A", "軽量, small"]
-PRICES = [None, None, *map(Decimal, "0 0.01 9 9.99 10 10 11.10 25 999.99 1000 1000.01 99999999.99".split())]
+PRICES = [
+    None,
+    None,
+    *map(Decimal, "0 0.01 9 9.99 10 10 11.10 25 999.99 1000 1000.01 99999999.99".split()),
+]
 CLOCK = [time(0), time(2, 30), time(2, 30, 0, 1), time(2, 31), time(18), time(23, 59, 59, 999999)]
 DAYS = [date(2025, 12, 31), date(2026, 2, 1), date(2026, 3, 8)]
 DAYS += [date(2026, 3, 24) + timedelta(days) for days in (0, 1, 5, 6, 7, 8, 9, 12)]
@@ -65,6 +69,7 @@ PAGE_PARTS = [
     "<table><tr><th> Brand </th><td> A&AMP;B </td></tr><tr><th>ASIN</th><td>P0</td></tr></table>",
     "<table><tr><th>Brand Name</th></tr><tr><th>Brand</th><td>second</td></tr></table>",
     "<table><tr><th>Brand</th><td></td><th><b>ASIN</b> no.</th><td>x</td></tr></table>",
+    "<tr><th><img>Brand</th><td>logo</td><th><b>Brand</b></th><td>bold</td></tr>",
     """<table id=productDetails_detailBullets_sections1><tr><th><i>ASIN</i>?</th></tr>
     <tr><th><b>ASIN</b> code</th><td> P1 </td></tr></table>""",
     '<tr class="po-brand"><td class="a-span3">Maker</td><td class="a-span9">&lrm;Bolt</td></tr>',
@@ -261,7 +266,8 @@ def _list_pages(dice: _Dice) -> list[dict]:
             items = "".join(_list_item(dice) for _ in range(dice.randrange(4)))
             html = f'<div>{items}</div><ul><li class="off a-last">{link}</li></ul>'
             url = f"{SITE_URL}/top/{list_id}?a=1&pg={place}"
-            pages.append({"list_id": list_id, "started_at": started_at, "url": url, "html": dice.rarely(None, html, 0.04)})
+            html = dice.rarely(None, html, 0.04)
+            pages.append({"list_id": list_id, "started_at": started_at, "url": url, "html": html})
     dice.shuffle(pages)
     return [page | {"page_id": 20_000 * number} for number, page in enumerate(pages)]
 
@@ -271,7 +277,9 @@ def _list_item(dice: _Dice) -> str:
     name = dice.choice(["Lamp, red", " A &amp; <b>B</b>&nbsp;\n", "Fan", "Mug", "", " N/A "])
     parts = [
         dice.rarely("<div>", f'<div data-asin="{asin}">'),
-        dice.choice(['<a class="x a-link-normal" href="/dp?a=1&amp;b">', "<a class=a-link-normal>", ""]),
+        dice.choice(
+            ['<a class="x a-link-normal" href="/dp?a=1&amp;b">', "<a class=a-link-normal>", ""]
+        ),
         dice.choice(["<img src=a/b.jpg>", '<IMG SRC="" />', '<img data-src="c.jpg">', ""]),
         dice.rarely("", f'<div class="{NAME_CLASS} wide">{name}</div>'),
     ]
@@ -287,7 +295,7 @@ def _product_page(dice: _Dice, number: int) -> dict:
         reviews = "".join(_page_review(dice) for _ in range(dice.randrange(4)))
         parts.insert(dice.randint(0, len(parts)), f'<ul id="{name}">{reviews}</ul>')
     html = "".join(parts)
-    cut_off = html[: html.rfind("</li>", 0, len(html) * 2 // 3) + 5] if "</li>" in html[: len(html) // 2] else ""
+    cut_off = html[: len(html) * 2 // 3].rpartition("</li>")[0]
     return {
         "page_id": number,
         "asin": dice.choice(ASINS),
@@ -302,8 +310,17 @@ def _product_page(dice: _Dice, number: int) -> dict:
 def _page_review(dice: _Dice) -> str:
     own = '<span class="cr-original-review-content"> Útil <br> sí </span>'
     icon = '<i data-hook="review-star-rating"><span class="a-icon-alt">4.0 de 5</span></i>'
-    titles = [icon + "<span> </span><span>Solid</span>", f"<span>Useful</span>{own}", "<span>3 Stars</span>"]
-    bodies = [f"translated {own}", '<div class="reviewText a">One<br>\n two </div>More', " x &lt; y ", ""]
+    titles = [
+        icon + "<span> </span><span>Solid</span>",
+        f"<span>Useful</span>{own}",
+        "<span>3 Stars</span>",
+    ]
+    bodies = [
+        f"translated {own}",
+        '<div class="reviewText a">One<br>\n two </div>More',
+        " x &lt; y ",
+        "",
+    ]
     parts = [
         f'<a data-hook="review-title">{dice.choice(titles)}</a>',
         f'<span data-hook="review-date"> {dice.choice(DATE_LINES)} </span>',
@@ -312,4 +329,5 @@ def _page_review(dice: _Dice) -> str:
         '<span data-hook="helpful-vote-statement"> 2 readers </span>',
     ]
     identity = dice.choice(["", 'id=""', "id=R1", "id=R2", "id='R3'", 'id="r1"', 'id="R9"'])
-    return f'<li {identity} data-hook="review">{"".join(dice.sample(parts, dice.randint(2, 5)))}</li>'
+    content = "".join(dice.sample(parts, dice.randint(2, 5)))
+    return f'<li {identity} data-hook="review">{content}</li>'

@@ -154,8 +154,9 @@ def price(text: str) -> Decimal | None:
 
 
 def _sole_piece(element: Element) -> list[str]:
-    found = list(element.itertext())
-    return found if len(found) == 1 else []
+    if element.tag == "piece":
+        return [element.text]
+    return _sole_piece(element[0]) if len(element) == 1 else []
 
 
 def _cell_beside(page: Element, label: str) -> list[str]:
@@ -174,7 +175,8 @@ def _reviews(page: Element) -> list[dict]:
     def identified(*steps: str) -> list[Element]:
         return [item for item in every(page, *steps, "li[@data-hook='review']") if item.get("id")]
 
-    shown = identified("ul[@id='cm-cr-dp-review-list']") + identified("ul[@id='cm-cr-global-review-list']")
+    shown = identified("ul[@id='cm-cr-dp-review-list']")
+    shown += identified("ul[@id='cm-cr-global-review-list']")
     distinct = {}
     for item in shown or identified():
         distinct.setdefault(item.get("id"), _review(item))

@@ -68,7 +68,9 @@ def product_offer_extract(folder: str) -> Rows:
 
 def product_rating_extract(folder: str) -> Rows:
     for page in _product_pages(folder):
-        yield _pick(page, "page_id", "asin", rating_text="rating", total_reviews_text="total_reviews")
+        yield _pick(
+            page, "page_id", "asin", rating_text="rating", total_reviews_text="total_reviews"
+        )
 
 
 def star_histogram_extract(folder: str) -> Rows:
@@ -149,7 +151,9 @@ def _judged_runs(folder: str) -> Iterator[tuple[dict, list[dict]]]:
     categories = {row["list_id"]: row["category"] for row in stored_rows(folder, "category_lists")}
     for (started_at, list_id), pages in _runs(folder).items():
         items = [item for page in pages for item in model.list_items(page["html"])]
-        valid = [item for item in items if not {item["asin"], item["product_name"]} & {"", model.NA}]
+        valid = [
+            item for item in items if not {item["asin"], item["product_name"]} & {"", model.NA}
+        ]
         faults = {
             "unknown_list": list_id not in categories,
             "failed": any(len(item["asin"]) > 20 for item in valid),

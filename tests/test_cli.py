@@ -1,19 +1,27 @@
+"""The command line and ad hoc SQL."""
+
 from datetime import date, datetime
 
 from shelfpulse import cli
+from shelfpulse.analytics.ad_hoc import sql
+from shelfpulse.analytics.views_sql import TIMES_IN_TOP_SQL
 from shelfpulse.jobs import all_jobs
+from tests.support import assert_same_rows, run_sql
 
 
 def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
     for name, job in all_jobs().items():
-        assert parser.parse_args([name, "folder"]).job is job
+        required = ["folder", "SELECT 1"] if job is sql else ["folder"]
+        assert parser.parse_args([name, *required]).job is job
         assert name in parser.format_help()
 
 
 def test_options_take_the_types_of_the_arguments():
     parse = cli.build_parser().parse_args
-    load = parse("product_details_load in --as-of 2026-04-01T06:00 --max-age-days 3 --limit 10".split())
+    load = parse(
+        "product_details_load in --as-of 2026-04-01T06:00 --max-age-days 3 --limit 10".split()
+    )
     assert (load.as_of, load.max_age_days, load.limit) == (datetime(2026, 4, 1, 6), 3, 10)
     view = parse("dashboard_product_evolution in --brands A B --first-day 2026-03-01".split())
     assert (view.brands, view.categories, view.first_day) == (["A", "B"], None, date(2026, 3, 1))
@@ -31,3 +39,13 @@ def test_results_are_shown_or_saved(spark, awkward, tmp_path, monkeypatch, capsy
     assert {row.category for row in rows} == {"audio"}
     assert {row.brand for row in rows} <= {"Acme", "Bolt"}
     assert all(date(2026, 3, 24) <= row.rank_date <= date(2026, 3, 30) for row in rows)
+
+
+def test_sql_names_tables_and_views_with_their_layer(spark, awkward):
+    statement = """
+        SELECT 'core.products' AS label, core.products.category, count(*) AS leaders
+        FROM analytics.times_in_top JOIN core.products USING (asin) GROUP BY 2"""
+    expected = f"""
+        SELECT 'core.products' AS label, products.category, count(*) AS leaders
+        FROM ({TIMES_IN_TOP_SQL}) JOIN products USING (asin) GROUP BY 2"""
+    assert_same_rows(sql(spark, awkward, statement), run_sql(awkward, expected))

@@ -69,7 +69,9 @@ def uniform(spark, awkward, tmp_path_factory) -> str:
         "price_history": {"price": Decimal(7)},
         "product_rank_history": {"asin": "P0", "rank_position": 3, "price_on_date": None},
     }
-    tables = {name: [row | same for row in stored_rows(awkward, name)] for name, same in constants.items()}
+    tables = {
+        name: [row | same for row in stored_rows(awkward, name)] for name, same in constants.items()
+    }
     return write_tables(tmp_path_factory.mktemp("uniform"), **tables)
 
 
@@ -128,7 +130,8 @@ def test_price_intervals_cover_about_four_prices_in_five(trained):
     assert ((0 < rows.low) & (rows.low <= rows.forecast) & (rows.forecast <= rows.high)).all()
     known = rows.dropna().astype({"actual_price": float, "last_price": float})
     coverage = known.actual_price.between(known.low, known.high).mean()
-    model, baseline = np.log(known[["forecast", "last_price"]].div(known.actual_price, axis=0)).abs().mean()
+    ratios = known[["forecast", "last_price"]].div(known.actual_price, axis=0)
+    model, baseline = np.log(ratios).abs().mean()
     assert 0.7 <= coverage <= 0.92
     assert model <= 1.1 * baseline
     saved = warehouse.read("models.price_forecast_error").first()
@@ -150,8 +153,13 @@ def test_forecasts_do_not_look_ahead(spark, awkward, tmp_path):
             for row in stored_rows(awkward, "price_history")
         ],
     )
-    for job, predictions in ((rank_forecast, ["predicted_rank"]), (price_forecast, ["low", "forecast", "high"])):
-        before, after = (job(spark, folder).orderBy(1, 2).toPandas() for folder in (awkward, altered))
+    for job, predictions in (
+        (rank_forecast, ["predicted_rank"]),
+        (price_forecast, ["low", "forecast", "high"]),
+    ):
+        before, after = (
+            job(spark, folder).orderBy(1, 2).toPandas() for folder in (awkward, altered)
+        )
         assert np.allclose(before[predictions], after[predictions])
 
 
@@ -161,7 +169,8 @@ def test_top_performers_are_told_from_the_rest(trained):
     unseen = rows[rows.held_out]
     area = area_under_roc(unseen.is_top_performer, unseen.score)
     assert area >= 0.62
-    assert warehouse.read("models.top_performer_quality").first().area_under_roc == pytest.approx(area)
+    saved = warehouse.read("models.top_performer_quality").first()
+    assert saved.area_under_roc == pytest.approx(area)
 
 
 def test_sentiment_is_learned_and_the_saved_model_scores_new_text(spark, trained):
@@ -170,14 +179,21 @@ def test_sentiment_is_learned_and_the_saved_model_scores_new_text(spark, trained
     area = area_under_roc(unseen.is_positive, unseen.score)
     assert area >= 0.8
     assert rows.score.between(0, 1).all()
-    assert warehouse.read("models.review_sentiment_quality").first().area_under_roc == pytest.approx(area)
+    saved = warehouse.read("models.review_sentiment_quality").first()
+    assert saved.area_under_roc == pytest.approx(area)
 
     texts = [(None, "The lid never let me down."), (None, "The lid never worked as shown.")]
     model = load_model(warehouse, "review_sentiment", NaiveBayesModel)
-    praise, blame = score_reviews(model, frame(spark, "title string, review_text string", texts)).collect()
+    reviews = frame(spark, "title string, review_text string", texts)
+    praise, blame = score_reviews(model, reviews).collect()
     assert praise.score > blame.score
 
 
+def test_sentiment_is_learned_from_few_reviews_too(spark, sample):
+    unseen = review_sentiment(spark, sample).where("held_out").dropna().toPandas()
+    assert area_under_roc(unseen.is_positive, unseen.score) >= 0.8
+
+
 def test_segments_are_compact_and_numbered_by_rank(trained):
     rows, warehouse = trained(product_rank_segments)
     points = rows[["avg_rank", "std_rank"]].assign(seen=np.log(rows.observations))

@@ -61,7 +61,7 @@ def test_review_dates(spark):
     no_day = [None, "N/A", "4 January 2026", "Jan 4, 2026", "31 de febrero de 2026", "20/13/2026"]
     examples = dict.fromkeys(same_day, date(2026, 1, 4)) | dict.fromkeys(no_day)
     examples["4 de foo de 2026, march 5, 2026"] = date(2026, 3, 5)
-    check(spark, dates.parse_review_date, examples)
+    check(spark, lambda given: dates.calendar_date(dates.stated_date(given)), examples)
 
 
 def test_an_hour_that_the_session_zone_skips_is_kept(spark):
@@ -71,7 +71,7 @@ def test_an_hour_that_the_session_zone_skips_is_kept(spark):
 
 def test_text_helpers(spark):
     check(spark, text.short_name, {"a, b,c": "a", "abc": "abc", ",a": "", " a ,": " a "})
-    check(spark, text.trim_white_space, {"\xa0 a  b\n　": "a  b", " ": ""})
+    check(spark, text.trim_white_space, {"\xa0 a  b\n\u3000": "a  b", " ": ""})
     check(spark, text.last_code_point, {"ab": 98, "é": 233, "a😀": 0x1F600, "": None})
 
 

@@ -67,7 +67,9 @@ def test_unsupported_selectors_are_refused():
 def test_selection_as_a_column(spark):
     pages = frame(spark, "html string", [("<h1>Hi</h1><a href=1></a><a></a>",), (None,)])
     links = html.each("a", target=html.attribute("", "href"))
-    found = pages.select(html.select_html("html", title=html.text("h1"), links=links).alias("found"))
+    found = pages.select(
+        html.select_html("html", title=html.text("h1"), links=links).alias("found")
+    )
     rows = found.select("found.title", "found.links.target").collect()
     assert list(map(tuple, rows)) == [("Hi", ["1", None]), (None, [])]
 

@@ -8,10 +8,19 @@ from functools import partial
 import pytest
 
 from shelfpulse.analytics.views import product_snapshot_latest
-from shelfpulse.plans import core_load, detail_load, list_load, publish, queues, refresh, scrape_load
+from shelfpulse.plans import (
+    core_load,
+    detail_load,
+    list_load,
+    publish,
+    queues,
+    refresh,
+    scrape_load,
+)
 from shelfpulse.settings import AS_OF, LOADED_AT
 from shelfpulse.sources.schemas import (
     BEST_SELLERS,
+    PRICE_HISTORY,
     PRODUCT_DETAILS,
     PRODUCTS,
     RANK_HISTORY,
@@ -41,6 +50,7 @@ LOADS = [
     core_load.product_master_upsert,
     core_load.product_status_refresh,
     core_load.rank_price_backfill,
+    core_load.rank_history_repair,
     scrape_load.details_normalize,
     scrape_load.price_history_upsert,
     scrape_load.reviews_insert_new,
@@ -86,14 +96,18 @@ def test_the_core_load_equals_a_replay_of_the_feed_row_by_row(loaded, awkward):
         row | {"scraped_at": row["scraped_at"] or LOADED_AT}
         for row in sorted(stored_rows(awkward, "best_sellers"), key=lambda row: row["id"])
     ]
-    spoiled = {(r["category"], r["scraped_at"]) for r in feed if not (r["asin"] and r["product_name"])}
+    spoiled = {
+        (r["category"], r["scraped_at"]) for r in feed if not (r["asin"] and r["product_name"])
+    }
     history = stored_rows(awkward, "product_rank_history")
     for row in feed:
         days = [rank["scraped_at"].date() for rank in history if rank["asin"] == row["asin"]]
         if (row["category"], row["scraped_at"]) in spoiled:
             continue
         if all(day < row["scraped_at"].date() for day in days):
-            history.append({name: row.get(name) for name in history[0]} | {"has_price_this_date": False})
+            history.append(
+                {name: row.get(name) for name in history[0]} | {"has_price_this_date": False}
+            )
 
     visits = [visit for visit in stored_rows(awkward, "product_details") if visit["scraped_at"]]
     visits.sort(key=lambda visit: (visit["scraped_at"], visit["id"]))
@@ -111,16 +125,48 @@ def test_the_core_load_equals_a_replay_of_the_feed_row_by_row(loaded, awkward):
     assert {row.id for row in warehouse.read(core_load.REJECTED_LIST_ROWS).collect()} == rejected
 
 
+@pytest.mark.parametrize(
+    ("load", "table"),
+    [
+        (core_load.rank_price_backfill, RANK_HISTORY),
+        (core_load.product_master_upsert, PRODUCTS),
+        (scrape_load.price_history_upsert, PRICE_HISTORY),
+    ],
+    ids=["backfill", "products", "prices"],
+)
+def test_a_merge_writes_what_it_returns(loaded, load, table):
+    result, warehouse, _ = loaded(load)
+    written = warehouse.read(table)
+    shared = [name for name in result[0] if name in written.columns]
+    assert_same_rows(
+        written.select(*shared), ({name: row[name] for name in shared} for row in result)
+    )
+
+
+def test_a_repair_removes_exactly_the_rows_it_returns(loaded, awkward):
+    result, warehouse, _ = loaded(core_load.rank_history_repair)
+    moved = {row["id"] for row in result}
+    kept = [row for row in stored_rows(awkward, RANK_HISTORY.name) if row["id"] not in moved]
+    assert_same_rows(warehouse.read(RANK_HISTORY), kept)
+    assert warehouse.read(core_load.SURPLUS_RANKS).count() == len(moved) > 0
+
+
 def test_a_list_load_accounts_for_every_item_and_run(loaded, awkward):
     result, warehouse, _ = loaded(list_load.best_sellers_load)
     runs = list(page_results.all_categories_load(awkward))
     raw = records(warehouse.read(BEST_SELLERS).orderBy("id"))
-    assert [row["asin"] for row in raw] == [i["asin"] for i in page_results.best_sellers_load(awkward)]
+    assert [row["asin"] for row in raw] == [
+        i["asin"] for i in page_results.best_sellers_load(awkward)
+    ]
     assert_same_rows(warehouse.read(list_load.LIST_RUNS), runs)
     dropped = sum(run["products_scraped"] - run["products_valid"] for run in runs)
     assert warehouse.read(list_load.DROPPED_ITEMS).count() == dropped
-    assert warehouse.read(list_load.REJECTED_RUNS).count() == sum(r["outcome"] != "loaded" for r in runs)
-    assert {row["asin"] for row in result} <= {row.asin for row in warehouse.read(PRODUCTS).collect()}
+    assert warehouse.read(list_load.REJECTED_RUNS).count() == sum(
+        r["outcome"] != "loaded" for r in runs
+    )
+    assert {row["asin"] for row in result} <= {
+        row.asin for row in warehouse.read(PRODUCTS).collect()
+    }
 
 
 def test_one_list_can_be_loaded_alone(spark, awkward):
@@ -163,7 +209,9 @@ def test_a_stopped_backlog_load_ends_like_an_unbroken_one(spark, loaded, awkward
 
 def test_a_refresh_restarted_after_its_list_step_ends_the_same(spark, loaded, awkward, tmp_path):
     result, unbroken, _ = loaded(refresh.weekly_refresh)
-    refresh.refresh_lists(open_warehouse(spark, awkward, str(tmp_path), PRODUCTS, RANK_HISTORY), awkward)
+    refresh.refresh_lists(
+        open_warehouse(spark, awkward, str(tmp_path), PRODUCTS, RANK_HISTORY), awkward
+    )
     assert_same_rows(refresh.weekly_refresh(spark, awkward, str(tmp_path)), result)
     restarted = Warehouse(spark, tmp_path)
     assert contents(restarted, *STORED_TABLES) == contents(unbroken, *STORED_TABLES)
@@ -204,7 +252,8 @@ class TestDetailLoad:
         return write_tables(
             tmp_path / "source",
             products=[
-                unvisited | {"asin": asin, "last_details_scrape": AS_OF if asin == "D-done" else None}
+                unvisited
+                | {"asin": asin, "last_details_scrape": AS_OF if asin == "D-done" else None}
                 for asin in fetches
             ],
             product_pages=[
@@ -243,7 +292,11 @@ class TestDetailLoad:
         brands = product_snapshot_latest(spark, str(tmp_path)).select("asin", "brand").dropna()
         assert dict(brands.collect()) == {"A-good": "Acme"}
 
-    @pytest.mark.parametrize(("choice", "asin"), [({"limit": 1}, "A-good"), ({"asin": "D-done"}, "D-done")])
+    @pytest.mark.parametrize(
+        ("choice", "asin"), [({"limit": 1}, "A-good"), ({"asin": "D-done"}, "D-done")]
+    )
     def test_a_limit_or_one_product_can_be_chosen(self, spark, source, choice, asin):
-        outcomes = detail_load.product_details_load(spark, source, **choice).select("asin", "outcome")
+        outcomes = detail_load.product_details_load(spark, source, **choice).select(
+            "asin", "outcome"
+        )
         assert dict(outcomes.collect()) == {asin: "valid"}

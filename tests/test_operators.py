@@ -78,7 +78,9 @@ def test_distributions_agree_with_numpy(spark, size):
     repeated = [float(value) for _, value, weight in data for _ in range(weight)]
 
     summary = describe(values, ["hue"]).first()
-    five_numbers = [float(summary[name]) for name in ("min_value", "q1", "median", "q3", "max_value")]
+    five_numbers = [
+        float(summary[name]) for name in ("min_value", "q1", "median", "q3", "max_value")
+    ]
     assert five_numbers == pytest.approx(np.percentile(repeated, [0, 25, 50, 75, 100]))
 
     bins = max(len(np.histogram_bin_edges(repeated, rule)) - 1 for rule in ("sturges", "fd"))

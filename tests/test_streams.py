@@ -46,13 +46,19 @@ def test_order_of_arrival_does_not_matter(scattered_runs, awkward, job):
 def test_one_batch_gives_the_same_history_and_a_replay_adds_nothing(spark, awkward, tmp_path):
     expected = run_sql(awkward, lists_sql.STREAM_RANK_HISTORY_SQL)
     for batches in (1, 4):
-        assert_same_rows(lists.stream_rank_history(spark, awkward, str(tmp_path), batches), expected)
+        assert_same_rows(
+            lists.stream_rank_history(spark, awkward, str(tmp_path), batches), expected
+        )
     warehouse = Warehouse(spark, tmp_path)
     stored = len(stored_rows(awkward, RANK_HISTORY.name))
     assert warehouse.read(RANK_HISTORY).select("id").distinct().count() == stored + len(expected)
     late = records(warehouse.read("quarantine.late_list_rows"))
     assert late and all(row["scraped_at"].date() < row["previous_date"] for row in late)
-    bad = [row for row in stored_rows(awkward, "best_sellers") if not (row["asin"] and row["product_name"])]
+    bad = [
+        row
+        for row in stored_rows(awkward, "best_sellers")
+        if not (row["asin"] and row["product_name"])
+    ]
     assert warehouse.read("quarantine.list_rows").count() == len(bad)
 
 
