@@ -1,4 +1,8 @@
-"""Intermediate tables that several analyses start from."""
+"""Intermediate tables that several analyses start from.
+
+The `daily_*` tables have one row per product and day, so a window over a product's rows is no
+longer than the calendar, however often the product was scraped.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +22,12 @@ def daily_ranks(history: DataFrame, *columns: str) -> DataFrame:
     return first_of_each_day(history, "category", "rank_position", *columns)
 
 
+def daily_prices(prices: DataFrame) -> DataFrame:
+    """One price above zero per product and `price_date`: should there be two, the last counts."""
+    priced = prices.where("price > 0")
+    return priced.groupBy("asin", "price_date").agg(*named(price="max_by(price, id)"))
+
+
 def latest_details(details: DataFrame, *columns: str) -> DataFrame:
     """`columns` of each product's one newest detail row; untimed rows are the oldest."""
     rows = details.select(*dict.fromkeys(["asin", "scraped_at", "id", *columns]))
@@ -34,21 +44,15 @@ def short_names(products: DataFrame) -> DataFrame:
     return products.select("asin", short_name("product_name").alias("product_name"))
 
 
-def top_products(history: DataFrame, products: DataFrame) -> DataFrame:
-    """The known products that reached the top of a category, and how many times they did."""
-    return (
-        history.where(IN_TOP)
-        .groupBy("asin", "category")
-        .agg(*named(times_top_10="count(*)"))
-        .join(short_names(products), "asin")
-    )
+def top_products(history: DataFrame) -> DataFrame:
+    """The products that reached the top of a category, and how many times they did."""
+    return history.where(IN_TOP).groupBy("asin", "category").agg(*named(times_top_10="count(*)"))
 
 
 def daily_timeline(history: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per product and `day` on which it was ranked or had a price above zero.
 
     `listing` holds that day's rank, if any, and `last_price` the newest price up to that day.
-    Both tables are first reduced to days, so a product's window is no longer than the calendar.
     """
     listings = history.selectExpr(
         "asin",
@@ -93,10 +97,7 @@ def exact_rank_moments(times: str = "1") -> dict[str, str]:
 
 
 def with_usual_price(prices: DataFrame) -> DataFrame:
-    """The prices above zero, each with its product's exact median as `usual_price`.
-
-    The history holds one price per product and day, which bounds the window by the calendar.
-    """
+    """The `daily_prices`, each with its product's exact median as `usual_price`."""
     median_cents = "percentile(bigint(100 * price), 0.5) OVER (PARTITION BY asin)"
     usual_price = f"CAST(bigint(10 * {median_cents}) * 0.001 AS decimal(11,3))"
-    return prices.where("price > 0").select("*", *named(usual_price=usual_price))
+    return daily_prices(prices).select("*", *named(usual_price=usual_price))

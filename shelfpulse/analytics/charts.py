@@ -1,7 +1,7 @@
 """The tables behind the exploratory charts of prices, brands and review countries.
 
-They summarise the views `latest_product_rank` and `times_in_top`. Where a view repeats a row for
-many visits, the row is kept once here with the number of repeats as its `weight`.
+They summarise the views `latest_product_rank` and `times_in_top`, which pair a product's ranks with
+its visits. The pairs are never formed here: a row is kept once, with their number as its `weight`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,11 @@ from shelfpulse.analytics.bases import (
 )
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.distributions import box_plot, describe, flag_outliers, histogram
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import measured, spread_join
 from shelfpulse.operators.picks import top_rows
 from shelfpulse.sources.schemas import PRODUCT_DETAILS, PRODUCTS, RANK_HISTORY, REVIEWS, Table
 from shelfpulse.sources.scratch import materialize
-from shelfpulse.sources.tables import Source, publish, read_table, read_tables, resolve
+from shelfpulse.sources.tables import Source, publish, read_tables
 
 PRICE_OUTLIERS = Table("analytics", "price_outliers")
 
@@ -32,63 +32,44 @@ _SUMMARY_KEYS = ["scope", "category", "measure"]
 _STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 
-def weighted_latest_ranks(history: DataFrame, products: DataFrame, details: DataFrame) -> DataFrame:
-    """`latest_product_rank` with one row per brand instead of per visit; `value` is the price."""
-    visits = details.groupBy("asin", "brand").agg(*named(weight="count(*)"))
-    latest = rows_at_latest_time(history, "asin", "category")
-    rows = spread_join(latest, visits.join(products, "asin", "left_semi"), ["asin"], salt="id")
-    return rows.selectExpr(
-        "asin", "category", "brand", "rank_position", "price_on_date AS value", "weight"
-    )
-
-
-def weighted_top_products(history: DataFrame, products: DataFrame, details: DataFrame) -> DataFrame:
-    """`times_in_top` with equal rows counted instead of repeated; `value` is the price."""
-    last_visits = (
-        rows_at_latest_time(details.select("id", "asin", "scraped_at", "brand", "price"), "asin")
-        .groupBy("asin", "brand", *named(value="price"))
-        .agg(*named(weight="count(*)"))
-    )
-    leaders = top_products(history, products).drop("product_name")
-    return spread_join(last_visits, leaders, ["asin"], salt="brand, value")
-
-
 def latest_rank_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Mean, deviation and quartiles of the latest ranks and prices, in all and by category."""
-    return summarize_latest(_latest(spark, source))
+    return summarize_latest(weighted_latest_ranks(*read_tables(spark, source, *VIEW_TABLES)))
 
 
 def price_histogram_by_brand(spark: SparkSession, source: Source) -> DataFrame:
     """The latest prices of each category, counted by brand on that category's own bins."""
-    return histogram_by_brand(_latest(spark, source))
+    history, products, details = read_tables(spark, source, *VIEW_TABLES)
+    return histogram_by_brand(weighted_latest_ranks(history, products, details), details)
 
 
 def price_histogram_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The latest prices, counted by category on bins that all categories share."""
-    return histogram_by_category(_latest(spark, source))
-
-
-def top_ten_price_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """The current prices of products that reached a top 10, counted by category on shared bins."""
-    return histogram_by_category(materialize(_top(spark, source)))
+    return histogram_by_category(weighted_latest_ranks(*read_tables(spark, source, *VIEW_TABLES)))
 
 
 def price_boxplot(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quartiles and whiskers of each category's latest prices; also writes the outliers."""
-    boxes, outliers = boxes_and_outliers(_latest(spark, source))
+    latest = weighted_latest_ranks(*read_tables(spark, source, *VIEW_TABLES))
+    boxes, outliers = boxes_and_outliers(latest)
     publish(source, output_dir, PRICE_OUTLIERS, outliers)
     return boxes
 
 
+def top_ten_price_histogram(spark: SparkSession, source: Source) -> DataFrame:
+    """The current prices of products that reached a top 10, counted by category on shared bins."""
+    return TopProducts(*read_tables(spark, source, *VIEW_TABLES)).price_histogram()
+
+
 def top_ten_brand_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Per brand, how many of its products were in a top 10 how many times."""
-    return brand_frequency(_top(spark, source))
+    return TopProducts(*read_tables(spark, source, *VIEW_TABLES)).brand_frequency()
 
 
 def top_products_review_countries(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews of products that reached a top 10, by category, for the leading countries."""
-    source = resolve(spark, source)
-    return top_review_countries(_top(spark, source), read_table(spark, source, REVIEWS))
+    *tables, reviews = read_tables(spark, source, *VIEW_TABLES, REVIEWS)
+    return TopProducts(*tables).review_countries(reviews)
 
 
 def all_products_review_countries(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,6 +78,19 @@ def all_products_review_countries(spark: SparkSession, source: Source) -> DataFr
     return _leading_countries(with_category(reviews_by_country(reviews), products, salt="country"))
 
 
+def weighted_latest_ranks(history: DataFrame, products: DataFrame, details: DataFrame) -> DataFrame:
+    """The ranks of `latest_product_rank` with their price as `value`, computed once.
+
+    `weight` counts the product's visits and `branded_visits` those that saw a brand.
+    """
+    visits = details.groupBy("asin").agg(*named(weight="count(*)", branded_visits="count(brand)"))
+    latest = rows_at_latest_time(history, "asin", "category")
+    rows = spread_join(latest, visits.join(products, "asin", "left_semi"), ["asin"], salt="id")
+    return materialize(
+        rows.selectExpr(*visits.columns, "category", "rank_position", "price_on_date AS value")
+    )
+
+
 def summarize_latest(latest: DataFrame) -> DataFrame:
     """Every group has its row, with `n` 0 if it has no values, so that no category goes missing."""
     values = latest.selectExpr(
@@ -105,10 +99,8 @@ def summarize_latest(latest: DataFrame) -> DataFrame:
         """stack(2, 'rank_position', CAST(rank_position AS decimal(12,2)),
             'price_on_date', CAST(value AS decimal(12,2))) AS (measure, value)""",
     )
-    overall = latest.sparkSession.sql(
-        "VALUES ('all', '', 'rank_position'), ('all', '', 'price_on_date')"
-    )
-    groups = values.select(*_SUMMARY_KEYS).union(overall).distinct()
+    overall = "VALUES ('all', '', 'rank_position'), ('all', '', 'price_on_date')"
+    groups = values.select(*_SUMMARY_KEYS).union(latest.sparkSession.sql(overall)).distinct()
     return groups.join(describe(values, _SUMMARY_KEYS), _SUMMARY_KEYS, "left").select(
         "scope",
         *named(category="if(scope = 'all', NULL, category)", measure="measure", n="coalesce(n, 0)"),
@@ -116,8 +108,21 @@ def summarize_latest(latest: DataFrame) -> DataFrame:
     )
 
 
-def histogram_by_brand(prices: DataFrame) -> DataFrame:
-    return histogram(prices.where("brand IS NOT NULL"), ["category"], hue="brand")
+def histogram_by_brand(latest: DataFrame, details: DataFrame) -> DataFrame:
+    """Each product is binned first, and its counts are then shared out among its visits' brands."""
+    branded = latest.where("branded_visits > 0").selectExpr(
+        "category", "struct(asin, branded_visits) AS product", "value", "branded_visits AS weight"
+    )
+    bins = ["bin", "bin_low", "bin_high"]
+    ranks = histogram(branded, ["category"], hue="product").selectExpr(
+        "category", "product.asin", *bins, "row_count div product.branded_visits AS ranks"
+    )
+    brands = details.where("brand IS NOT NULL").groupBy("asin", "brand").count()
+    return (
+        spread_join(measured(ranks), brands, ["asin"], salt="category, bin")
+        .groupBy("category", "brand", *bins)
+        .agg(*named(row_count="sum(ranks * count)"))
+    )
 
 
 def histogram_by_category(prices: DataFrame) -> DataFrame:
@@ -125,38 +130,44 @@ def histogram_by_category(prices: DataFrame) -> DataFrame:
 
 
 def boxes_and_outliers(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    prices = latest.select("category", "asin", "value", "weight")
-    flagged = materialize(flag_outliers(prices, ["category"], salt="asin, value"))
+    prices = latest.groupBy("category", "asin", "value").agg(*named(weight="sum(weight)"))
+    flagged = flag_outliers(prices, ["category"], salt="asin, value")
     outliers = flagged.where("is_outlier").selectExpr("category", "asin", "value AS price")
-    return box_plot(flagged, ["category"]), outliers.distinct()
+    return box_plot(flagged, ["category"]), outliers
 
 
-def brand_frequency(top: DataFrame) -> DataFrame:
-    branded = top.where("brand IS NOT NULL")
-    return branded.groupBy("brand", "times_top_10").agg(*named(row_count="sum(weight)"))
+class TopProducts:
+    """The charts over `times_in_top`, which share its two sides."""
 
+    def __init__(self, history: DataFrame, products: DataFrame, details: DataFrame):
+        self._leaders = top_products(history).join(products, "asin", "left_semi")
+        visits = details.select("id", "asin", "scraped_at", "brand", *named(value="price"))
+        self._last_visits = rows_at_latest_time(visits, "asin")
 
-def top_review_countries(top: DataFrame, reviews: DataFrame) -> DataFrame:
-    repeats = top.groupBy("asin", "category").agg(*named(weight="sum(weight)"))
-    paired = spread_join(reviews_by_country(reviews), repeats, ["asin"], salt="country")
-    return _leading_countries(paired.withColumn("reviews", F.expr("reviews * weight")))
+    def price_histogram(self) -> DataFrame:
+        return histogram_by_category(materialize(self._weighted_by("value")))
 
+    def brand_frequency(self) -> DataFrame:
+        branded = self._weighted_by("brand").where("brand IS NOT NULL")
+        return branded.groupBy("brand", "times_top_10").agg(*named(row_count="sum(weight)"))
 
-def _latest(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(weighted_latest_ranks(*read_tables(spark, source, *VIEW_TABLES)))
+    def review_countries(self, reviews: DataFrame) -> DataFrame:
+        counts = reviews_by_country(reviews)
+        paired = spread_join(counts, self._weighted_by(), ["asin"], salt="country")
+        return _leading_countries(paired.withColumn("reviews", F.expr("reviews * weight")))
 
-
-def _top(spark: SparkSession, source: Source) -> DataFrame:
-    return weighted_top_products(*read_tables(spark, source, *VIEW_TABLES))
+    def _weighted_by(self, *columns: str) -> DataFrame:
+        visits = self._last_visits.groupBy("asin", *columns).agg(*named(weight="count(*)"))
+        return spread_join(self._leaders, visits, ["asin"], salt="category")
 
 
 def _leading_countries(counts: DataFrame) -> DataFrame:
-    cells = counts.groupBy("country", "category").agg(*named(review_count="sum(reviews)"))
-    cells = materialize(cells)
-    totals = cells.groupBy("country").agg(*named(total="sum(review_count)"))
-    leaders = top_rows(
-        totals, LEADING_COUNTRIES, F.desc("total"), "country", position="country_position"
+    cells = materialize(
+        counts.groupBy("country", "category").agg(*named(review_count="sum(reviews)"))
     )
+    totals = cells.groupBy("country").agg(*named(total="sum(review_count)"))
+    order = (F.desc("total"), "country")
+    leaders = top_rows(totals, LEADING_COUNTRIES, *order, position="country_position")
     return cells.join(F.broadcast(leaders), "country").select(
         "country", "category", "country_position", "review_count"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.analytics.bases import daily_ranks, with_category, with_usual_price
+from shelfpulse.analytics.bases import daily_prices, daily_ranks, with_category, with_usual_price
 from shelfpulse.analytics.rank_series import SERIES
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.distributions import describe
@@ -11,15 +11,11 @@ from shelfpulse.sources.tables import Source, read_table, read_tables
 
 
 def price_change_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Every price that differs from the product's one before, and whether it is the lowest yet.
-
-    The history holds one price per product and day, which bounds the window by the calendar.
-    """
-    series = "PARTITION BY asin ORDER BY price_date, id"
+    """Every price that differs from the product's one before, and whether it is the lowest yet."""
+    series = "PARTITION BY asin ORDER BY price_date"
     earlier = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        read_table(spark, source, PRICE_HISTORY)
-        .where("price > 0")
+        daily_prices(read_table(spark, source, PRICE_HISTORY))
         .select(
             "asin",
             "price_date",
@@ -48,7 +44,7 @@ def discount_episodes(spark: SparkSession, source: Source, min_cut_pct: int = 10
     A spell lasts until a price is seen that is not so low; it is `ongoing` if none has been.
     """
     is_cut = f"100 * price < {100 - min_cut_pct:d} * usual_price"
-    so_far = "PARTITION BY asin ORDER BY price_date, id ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY asin ORDER BY price_date ROWS UNBOUNDED PRECEDING"
     return (
         with_usual_price(read_table(spark, source, PRICE_HISTORY))
         .select(

@@ -92,7 +92,8 @@ def times_in_top(spark: SparkSession, source: Source) -> DataFrame:
     """How often each product was in a category's top 10, with the details of its last visit."""
     history, products, details = read_tables(spark, source, RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
     last_visits = rows_at_latest_time(details, "asin")
-    return spread_join(last_visits, top_products(history, products), ["asin"], salt="id").select(
+    leaders = top_products(history).join(short_names(products), "asin")
+    return spread_join(last_visits, leaders, ["asin"], salt="id").select(
         "asin", "product_name", "times_top_10", "category", *_OBSERVED, "rating_distribution"
     )
 

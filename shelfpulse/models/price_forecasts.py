@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.analytics.bases import daily_prices
 from shelfpulse.functions.columns import named
 from shelfpulse.sources.schemas import PRICE_HISTORY, Table
 from shelfpulse.sources.scratch import materialize
@@ -43,13 +44,8 @@ def price_forecast(
     The interval from `low` to `high` is meant to hold the price with the chance `coverage`. Writes
     the forecasts and, over the days whose actual price is known, their error and coverage.
     """
-    prices = (
-        read_table(spark, source, PRICE_HISTORY)
-        .where("price > 0")
-        .groupBy("asin", "price_date")
-        .agg(*named(price="max_by(price, id)"))
-        .withColumn("week", F.floor(F.datediff("price_date", F.lit(cutoff)) / _HORIZON_DAYS))
-    )
+    week = F.floor(F.datediff("price_date", F.lit(cutoff)) / _HORIZON_DAYS)
+    prices = daily_prices(read_table(spark, source, PRICE_HISTORY)).withColumn("week", week)
     past = materialize(_with_states(prices.where("week < 0")))
     days = f"sequence(DATE '{cutoff}', DATE '{cutoff}' + {_HORIZON_DAYS - 1})"
     targets = (

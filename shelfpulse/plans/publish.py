@@ -8,8 +8,7 @@ from shelfpulse.analytics import catalog, charts, views
 from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
 from shelfpulse.sources.schemas import REVIEWS, Table
-from shelfpulse.sources.scratch import materialize
-from shelfpulse.sources.tables import Source, open_warehouse, read_table, read_tables, resolve
+from shelfpulse.sources.tables import Source, open_warehouse, read_tables, resolve
 from shelfpulse.sources.warehouse import Write
 
 _CATALOG_TABLES = (
@@ -69,26 +68,25 @@ def exploration_report(
 
 def _chart_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The charts share two bases, which are computed once."""
-    tables = read_tables(spark, source, *charts.VIEW_TABLES)
-    reviews = read_table(spark, source, REVIEWS)
+    history, products, details, reviews = read_tables(spark, source, *charts.VIEW_TABLES, REVIEWS)
 
     def of_latest_ranks() -> dict[str, DataFrame]:
-        latest = materialize(charts.weighted_latest_ranks(*tables))
+        latest = charts.weighted_latest_ranks(history, products, details)
         boxes, outliers = charts.boxes_and_outliers(latest)
         return {
             "latest_rank_summary": charts.summarize_latest(latest),
-            "price_histogram_by_brand": charts.histogram_by_brand(latest),
+            "price_histogram_by_brand": charts.histogram_by_brand(latest, details),
             "price_histogram_by_category": charts.histogram_by_category(latest),
             "price_boxplot": boxes,
             "price_outliers": outliers,
         }
 
     def of_top_products() -> dict[str, DataFrame]:
-        top = materialize(charts.weighted_top_products(*tables))
+        top = charts.TopProducts(history, products, details)
         return {
-            "top_ten_price_histogram": charts.histogram_by_category(top),
-            "top_ten_brand_frequency": charts.brand_frequency(top),
-            "top_products_review_countries": charts.top_review_countries(top, reviews),
+            "top_ten_price_histogram": top.price_histogram(),
+            "top_ten_brand_frequency": top.brand_frequency(),
+            "top_products_review_countries": top.review_countries(reviews),
         }
 
     def of_the_catalog() -> dict[str, DataFrame]:

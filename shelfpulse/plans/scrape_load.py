@@ -111,10 +111,9 @@ def reviews_overwrite_upsert(
     """
     warehouse = open_warehouse(spark, source, output_dir, REVIEWS)
     offers = materialize(review_offers(read_checked(spark, source, SCRAPED_PRODUCTS)))
-    stored_ids = warehouse.read(REVIEWS).selectExpr(*REVIEW_KEY, "id AS stored_id")
-    latest = latest_reviews(offers).join(
-        narrowed_to(stored_ids, offers, REVIEW_KEY), REVIEW_KEY, "left"
-    )
+    stored = narrowed_to(warehouse.read(REVIEWS), offers, REVIEW_KEY)
+    stored_ids = stored.groupBy(*REVIEW_KEY).agg(*named(stored_id="min(id)"))
+    latest = latest_reviews(offers).join(stored_ids, REVIEW_KEY, "left")
     written = with_new_ids(warehouse, REVIEWS, latest, *OFFER_ORDER).withColumn(
         "id", F.coalesce("stored_id", "id")
     )

@@ -81,7 +81,7 @@ def _on_ordinary_days(events: DataFrame) -> DataFrame:
 
 
 def _on_crowded_days(events: DataFrame) -> DataFrame:
-    """The day is reduced to its distinct instants and worked through minute by minute."""
+    """The day is reduced to its distinct instants and worked through second by second."""
     instants = events.groupBy(*_INSTANT).agg(
         *named(last_visit="max(visit)", first_priced=f"min({_PRICED_VISIT})")
     )
@@ -89,7 +89,7 @@ def _on_crowded_days(events: DataFrame) -> DataFrame:
         materialize(instants),
         PRODUCT_DAY,
         "scraped_at",
-        "hour(scraped_at) * 60 + minute(scraped_at)",
+        "hour(scraped_at) * 3600 + minute(scraped_at) * 60 + second(scraped_at)",
         before=Running("max", "last_visit"),
         onward=Running("min", "first_priced", "onward"),
     )

@@ -3,6 +3,8 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +12,8 @@ from shelfpulse.analytics import charts, dashboards, opinions, sketches, views
 from shelfpulse.extract.reviews import review_text_extract
 from shelfpulse.quality.scrapes import review_dates_parse
 from shelfpulse.sources.schemas import PRODUCT_PAGES
-from tests.support import write_file
+from shelfpulse.sources.tables import read_tables
+from tests.support import write_file, write_tables
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:
@@ -50,3 +53,17 @@ def test_the_master_is_broadcast_only_while_it_is_small(spark, as_if_huge, awkwa
 def test_overall_figures_are_attached_without_a_cross_join(spark, awkward):
     for job in (charts.price_histogram_by_category, sketches.approx_most_reviewed):
         assert not re.search("Cartesian|NestedLoop", plan(job(spark, awkward)))
+
+
+def test_charts_never_pair_the_ranks_of_a_product_with_its_visits(spark, tmp_path):
+    size, same = 30_000, {"asin": "P", "category": "c", "scraped_at": datetime(2026, 3, 1)}
+    source = write_tables(
+        tmp_path,
+        products=[same],
+        product_rank_history=[same | {"id": n, "price_on_date": Decimal(n)} for n in range(size)],
+        product_details=[same | {"id": n, "brand": f"brand {n}"} for n in range(size)],
+    )
+    latest = charts.weighted_latest_ranks(*read_tables(spark, source, *charts.VIEW_TABLES))
+    assert latest.count() == size
+    bins = charts.price_histogram_by_brand(spark, source)
+    assert bins.groupBy().sum("row_count").first()[0] == size**2
