@@ -6,6 +6,7 @@ from shelfpulse.analytics.bases import daily_prices, daily_ranks, with_category,
 from shelfpulse.analytics.rank_series import SERIES
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.distributions import describe
+from shelfpulse.operators.joins import measured
 from shelfpulse.sources.schemas import PRICE_HISTORY, PRODUCTS, RANK_HISTORY
 from shelfpulse.sources.tables import Source, read_table, read_tables
 
@@ -74,10 +75,11 @@ def category_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's mean and median price by week, and the median against the week before."""
     prices, products = read_tables(spark, source, PRICE_HISTORY, PRODUCTS)
     week = ["category", "week_start"]
-    values = with_category(prices.where("price > 0"), products).select(
-        "category", "asin", *named(
-            week_start="trunc(price_date, 'week')", value="price", weight="1L"
-        )
+    priced = with_category(prices.where("price > 0"), products)
+    values = measured(
+        priced.groupBy("category", "asin", *named(week_start="trunc(price_date, 'week')"), "price")
+        .agg(*named(weight="count(*)"))
+        .withColumnRenamed("price", "value")
     )
     reach = values.groupBy(*week).agg(*named(products="count(DISTINCT asin)"))
     week_before = """PARTITION BY category ORDER BY week_start

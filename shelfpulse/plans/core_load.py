@@ -234,11 +234,10 @@ def append_ranks(warehouse: Warehouse, ranks: DataFrame, attach_prices: bool = T
     return Write(RANK_HISTORY, ranks.select("*", *no_price), "append")
 
 
-def backfill_write(warehouse: Warehouse, details: DataFrame) -> Write:
-    """Price stored ranks from `details`, rewriting only the months in which a row is filled."""
+def backfilled_ranks(warehouse: Warehouse, details: DataFrame) -> DataFrame:
+    """The stored ranks that take a price from `details`. Only their months are read."""
     unpriced = warehouse.read(RANK_HISTORY, months_of(details, "scraped_at")).where(LACKS_PRICE)
-    filled = materialize(backfill_prices(unpriced, details).where("filled"))
-    return upsert(warehouse, RANK_HISTORY, filled, ["id"])
+    return materialize(backfill_prices(unpriced, details).where("filled"))
 
 
 def quarantine_rejected(warehouse: Warehouse, gated: DataFrame) -> Write:

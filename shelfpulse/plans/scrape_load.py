@@ -9,7 +9,7 @@ from shelfpulse.functions.numbers import parse_price
 from shelfpulse.functions.status import is_valid
 from shelfpulse.operators.joins import absent_from, narrowed_to
 from shelfpulse.plans.changes import append_new, months_of, upsert, with_new_ids
-from shelfpulse.plans.core_load import backfill_write
+from shelfpulse.plans.core_load import backfilled_ranks
 from shelfpulse.rules.details import overflows, typed_details
 from shelfpulse.rules.prices import PRICE_COLUMNS, price_offers, upsert_prices
 from shelfpulse.rules.products import record_saves
@@ -146,8 +146,10 @@ def visit_writes(warehouse: Warehouse, visits: DataFrame) -> list[Write]:
         return [Write(PRODUCTS, record_saves(warehouse.read(PRODUCTS), visits, offers))]
 
     def ranks() -> list[Write]:
+        if not warehouse.has(RANK_HISTORY):
+            return []
         seen = visits.select(*_VISIT, *named(id="scrape_id"), parse_price("price").alias("price"))
-        return [backfill_write(warehouse, seen)] if warehouse.has(RANK_HISTORY) else []
+        return [upsert(warehouse, RANK_HISTORY, backfilled_ranks(warehouse, seen), ["id"])]
 
     parts = in_parallel(warehouse.spark, reviews, details, prices, status, ranks)
     return [write for part in parts for write in part]

@@ -5,17 +5,20 @@ product, in any category. A dropped row is never later than what is recorded, so
 well be "seen": the rule needs no replay, only a running maximum.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import measured, spread_join
+from shelfpulse.operators.joins import hot_keys, measured, spread_join
 from shelfpulse.operators.picks import first_per_key
 from shelfpulse.operators.running import Running, id_block, with_running
+from shelfpulse.sources.scratch import materialize
 
 PRODUCT_DAY = ["asin", "rank_date"]
 RANK_COLUMNS = ["id", "asin", "category", "rank_position", "scraped_at"]
 
+_EARLIER_ARRIVALS = "PARTITION BY asin ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def with_rank_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank_date", F.expr("date(scraped_at)"))
@@ -34,8 +37,7 @@ def new_daily_ranks(rows: DataFrame, history: DataFrame) -> DataFrame:
     Only the first row of a day can be kept, so the window sees one row per product and day however
     often a list is polled.
     """
-    earlier = Window.partitionBy("asin").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    previous_date = F.greatest("stored_date", F.max("rank_date").over(earlier))
+    previous_date = F.expr(f"greatest(stored_date, max(rank_date) OVER ({_EARLIER_ARRIVALS}))")
     return (
         first_of_each_day(rows, *RANK_COLUMNS)
         .join(_last_stored_days(history), "asin", "left")
@@ -51,25 +53,15 @@ def with_dispositions(rows: DataFrame, history: DataFrame) -> DataFrame:
     `previous_date` is the latest day its product had when the row arrived. Rejected rows have
     none and leave no trace on the others.
     """
-    seen = with_running(
-        with_rank_date(rows),
-        ["asin"],
-        "id",
-        id_block("id"),
-        seen_date=Running("max", "if(reason IS NULL, rank_date, NULL)"),
-    )
+    previous_date = "if(reason IS NULL, greatest(seen_date, stored_date), NULL)"
     disposition = """CASE
         WHEN reason IS NOT NULL THEN 'rejected'
         WHEN previous_date > rank_date THEN 'late'
         WHEN previous_date = rank_date THEN 'same_day'
         ELSE 'kept'
     END"""
-    return (
-        spread_join(seen, _last_stored_days(history), ["asin"], "left", salt="id")
-        .withColumn(
-            "previous_date", F.when(F.isnull("reason"), F.greatest("seen_date", "stored_date"))
-        )
-        .select(*rows.columns, "rank_date", "previous_date", *named(disposition=disposition))
+    return _with_earlier_days(with_rank_date(rows), _last_stored_days(history)).select(
+        *rows.columns, "rank_date", *named(previous_date=previous_date, disposition=disposition)
     )
 
 
@@ -81,5 +73,18 @@ def surplus_ranks(history: DataFrame) -> DataFrame:
     return spread_join(ranks, repeated, PRODUCT_DAY, salt="id").where("id > kept_id")
 
 
+def _with_earlier_days(rows: DataFrame, stored_days: DataFrame) -> DataFrame:
+    """Add `stored_date`, and as `seen_date` the latest day among the product's earlier good rows.
+
+    One window per product does it in one shuffle, unless some product is too much for a task.
+    """
+    good_day = "if(reason IS NULL, rank_date, NULL)"
+    if hot_keys(rows, ["asin"]) is None:
+        seen = rows.withColumn("seen_date", F.expr(f"max({good_day}) OVER ({_EARLIER_ARRIVALS})"))
+        return seen.join(stored_days, "asin", "left")
+    rows = materialize(spread_join(rows, stored_days, ["asin"], "left", salt="id"))
+    return with_running(rows, ["asin"], "id", id_block("id"), seen_date=Running("max", good_day))
+
+
 def _last_stored_days(history: DataFrame) -> DataFrame:
     return history.groupBy("asin").agg(*named(stored_date="date(max(scraped_at))"))

@@ -15,14 +15,14 @@ from shelfpulse.plans.changes import months_of, upsert, with_new_ids
 from shelfpulse.plans.core_load import (
     BACKFILL_COLUMNS,
     append_ranks,
-    backfill_write,
+    backfilled_ranks,
     quarantine_late,
     quarantine_rejected,
     recent_history,
 )
 from shelfpulse.rules.feed import accepted, gate_rows
 from shelfpulse.rules.products import LISTING_COLUMNS, upsert_products
-from shelfpulse.rules.rank_prices import LACKS_PRICE, with_same_day_price
+from shelfpulse.rules.rank_prices import with_same_day_price
 from shelfpulse.rules.ranks import (
     PRODUCT_DAY,
     RANK_COLUMNS,
@@ -43,6 +43,7 @@ KEPT_LIST_ROWS = Table(
     """asin string, rank_date date, id bigint, category string, rank_position int,
     scraped_at timestamp_ntz""",
 )
+FILLED_RANKS = Table("reports", "filled_ranks", "id bigint, filled boolean")
 CURRENT_RANKS = Table(
     "analytics",
     "current_ranks",
@@ -95,7 +96,11 @@ def price_backfill_job() -> StreamJob:
         return details.select("id", "asin", "price", "scraped_at").dropna()
 
     def writes(warehouse: Warehouse, details: DataFrame) -> list[Write]:
-        return [backfill_write(warehouse, details)]
+        filled = backfilled_ranks(warehouse, details)
+        return [
+            upsert(warehouse, RANK_HISTORY, filled, ["id"]),
+            Write(FILLED_RANKS, filled, "append"),
+        ]
 
     return StreamJob("price_backfill", (PRODUCT_DETAILS,), prepare, writes)
 
@@ -205,16 +210,10 @@ def stream_price_backfill(
 ) -> DataFrame:
     """Stream the detail feed against the rank history; return it, marking the rows filled."""
     warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
-    unpriced = warehouse.read(RANK_HISTORY).where(LACKS_PRICE).selectExpr(
-        "id", "true AS was_unpriced"
-    )
     price_backfill_job().replay(warehouse, source, batches)
-    return (
-        with_rank_date(warehouse.read(RANK_HISTORY))
-        .join(unpriced, "id", "left")
-        .select("*", *named(filled=f"was_unpriced IS TRUE AND NOT {LACKS_PRICE}"))
-        .select(*BACKFILL_COLUMNS)
-    )
+    history = with_rank_date(warehouse.read(RANK_HISTORY))
+    marked = history.join(warehouse.read(FILLED_RANKS), "id", "left").fillna({"filled": False})
+    return marked.select(*BACKFILL_COLUMNS)
 
 
 def stream_rank_with_prices(

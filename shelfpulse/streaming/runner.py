@@ -59,6 +59,9 @@ class StreamJob:
         again after a failure it is recognised and passed over, so it takes effect exactly once.
         """
         last_batch = f"last_batch_of_{self.name}"
+        checkpoint = self._folder(warehouse) / "checkpoint"
+        if warehouse.mark(last_batch) is not None and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would pass for old ones")
 
         def apply(batch: DataFrame, number: int) -> None:
             current = Warehouse(warehouse.spark, warehouse.root)
@@ -71,7 +74,7 @@ class StreamJob:
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", str(self._folder(warehouse) / "checkpoint"))
+            .option("checkpointLocation", str(checkpoint))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(apply)
             .start()
@@ -83,15 +86,16 @@ class StreamJob:
         Rows fed earlier are not fed again. Where order does not matter, a table of many files is
         streamed where it lies; otherwise it is handed to the job one range of ids at a time.
         """
-        spark, table = warehouse.spark, self.inputs[0]
+        spark = warehouse.spark
         source = resolve(spark, source)
         stored = [read_checked(spark, source, table) for table in self.inputs]
-        files_per_batch = len(stored[0].inputFiles()) // batches
-        if self.ordered or isinstance(source, Warehouse) or files_per_batch * batches < 2:
+        file_count = len(stored[0].inputFiles())
+        if self.ordered or isinstance(source, Warehouse) or file_count < max(batches, 2):
             self._replay_in_order(warehouse, stored, batches)
         else:
+            (table,) = self.inputs
             path = table_path(source, table)
-            files = read_stream(spark, path, table, maxFilesPerTrigger=files_per_batch)
+            files = read_stream(spark, path, table, maxFilesPerTrigger=file_count // batches)
             self.start(warehouse, files).awaitTermination()
         warehouse.refresh()
 

@@ -93,3 +93,9 @@ def test_a_crash_loses_and_repeats_nothing(spark, awkward, tmp_path, monkeypatch
         scrapes.stream_quality_monitor(spark, awkward, str(tmp_path))
     resumed = scrapes.stream_quality_monitor(spark, awkward, str(tmp_path))
     assert_same_rows(resumed, run_sql(awkward, scrapes_sql.STREAM_QUALITY_MONITOR_SQL))
+
+
+def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, awkward, tmp_path):
+    Warehouse(spark, tmp_path).commit(marks={"last_batch_of_product_master": 4})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        lists.stream_product_master(spark, awkward, str(tmp_path))
