@@ -15,6 +15,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tests are over before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Without Hadoop's native library each local file, checksums included, costs a process.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the zone; this one even skips an hour on 2026-03-08.
         "spark.sql.session.timeZone": "America/New_York",

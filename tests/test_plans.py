@@ -60,7 +60,9 @@ def test_charts_never_pair_the_ranks_of_a_product_with_its_visits(spark, tmp_pat
     source = write_tables(
         tmp_path,
         products=[same],
-        product_rank_history=[same | {"id": n, "price_on_date": Decimal(n)} for n in range(size)],
+        product_rank_history=[
+            same | {"id": n, "price_on_date": Decimal(n % 2)} for n in range(size)
+        ],
         product_details=[same | {"id": n, "brand": f"brand {n}"} for n in range(size)],
     )
     latest = charts.weighted_latest_ranks(*read_tables(spark, source, *charts.VIEW_TABLES))
