@@ -1,5 +1,14 @@
 """What the jobs of `catalog` return, in plain DuckDB SQL."""
 
+CATALOG_OVERVIEW_SQL = """
+SELECT count(*) AS products, count(DISTINCT category) AS categories,
+    100 * count(*) FILTER (has_details) / nullif(count(*), 0) AS pct_with_details,
+    100 * count(*) FILTER (has_price_history) / nullif(count(*), 0) AS pct_with_price_history,
+    100 * count(*) FILTER (asin IN (SELECT asin FROM reviews)) / nullif(count(*), 0)
+        AS pct_with_reviews
+FROM products
+"""
+
 CATEGORY_COVERAGE_SQL = """
 SELECT category, row_number() OVER (ORDER BY count(*) DESC, category) AS position,
     count(*) AS products, 100 * count(*) FILTER (has_details) / count(*) AS pct_with_details,

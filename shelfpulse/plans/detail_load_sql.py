@@ -55,7 +55,7 @@ WHERE NOT EXISTS (
     WHERE e.pass_number < p.pass_number AND e.server_error + e.network_error + e.unknown_error = 0)
 """
 
-DETAILS_LOAD_RESUME_SQL = f"""
+DETAILS_BACKLOG_LOAD_SQL = f"""
 WITH {SCRAPES}
 SELECT asin, CAST(scraped_at AS DATE) AS scrape_date, scrape_id, scraped_at,
     nullif(brand, 'N/A') AS brand
@@ -64,3 +64,5 @@ WHERE status = 'success'
     AND (last_details_scrape IS NULL OR scrape_date > CAST(last_details_scrape AS DATE))
 QUALIFY row_number() OVER (PARTITION BY asin, scrape_date ORDER BY scrape_id) = 1
 """
+
+DETAILS_LOAD_RESUME_SQL = DETAILS_BACKLOG_LOAD_SQL

@@ -1,6 +1,6 @@
 """What the jobs of `publish` return, in plain DuckDB SQL."""
 
-from shelfpulse.analytics import views_sql
+from shelfpulse.analytics import catalog_sql, views_sql
 
 _VIEWS = {
     "product_rank_timeseries": views_sql.PRODUCT_RANK_TIMESERIES_SQL,
@@ -17,11 +17,4 @@ ANALYTICS_VIEWS_PUBLISH_SQL = "\nUNION ALL\n".join(
     for name, sql in _VIEWS.items()
 )
 
-EXPLORATION_REPORT_SQL = """
-SELECT count(*) AS products, count(DISTINCT category) AS categories,
-    100 * count(*) FILTER (has_details) / nullif(count(*), 0) AS pct_with_details,
-    100 * count(*) FILTER (has_price_history) / nullif(count(*), 0) AS pct_with_price_history,
-    100 * count(*) FILTER (asin IN (SELECT asin FROM reviews)) / nullif(count(*), 0)
-        AS pct_with_reviews
-FROM products
-"""
+EXPLORATION_REPORT_SQL = catalog_sql.CATALOG_OVERVIEW_SQL

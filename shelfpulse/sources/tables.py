@@ -75,7 +75,7 @@ def open_warehouse(
 
     That is `output_dir` if given, else `source` if it is a warehouse, else a new folder inside the
     cluster's shared one. Those of the `stored` tables that it lacks are adopted from `source`
-    without copying, so a load costs what it changes; tables found in neither start empty.
+    without copying, so a load writes only its changes; tables found in neither start empty.
     """
     source = resolve(spark, source)
     if isinstance(source, Warehouse) and output_dir is None:

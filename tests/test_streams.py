@@ -10,6 +10,7 @@ from shelfpulse.sources.schemas import (
     PRICE_HISTORY,
     PRODUCT_DETAILS,
     PRODUCT_PAGES,
+    PRODUCTS,
     RANK_HISTORY,
     SCRAPED_PRODUCTS,
 )
@@ -99,3 +100,23 @@ def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, awkward, tmp_
     Warehouse(spark, tmp_path).commit(marks={"last_batch_of_product_master": 4})
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         lists.stream_product_master(spark, awkward, str(tmp_path))
+
+
+def test_a_live_stream_keeps_its_table_current_as_files_arrive(spark, awkward, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "warehouse"
+    inbox.mkdir()
+    feed = sorted(stored_rows(awkward, BEST_SELLERS.name), key=lambda row: row["id"])
+    query = lists.product_master_job().start(
+        Warehouse(spark, root), read_stream(spark, inbox, BEST_SELLERS), processingTime="1 second"
+    )
+    try:
+        for start, end in ((0, 5), (5, len(feed))):
+            write_file(tmp_path / "upload", BEST_SELLERS, feed[start:end])
+            (tmp_path / "upload").rename(inbox / f"{start}.parquet")
+            # The first call may be answered by a listing from just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            listed = {row["asin"] for row in feed[:end] if row["asin"] and row["product_name"]}
+            assert {row.asin for row in Warehouse(spark, root).read(PRODUCTS).collect()} == listed
+    finally:
+        query.stop()
