@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The location with special characters escaped, for libraries other than Spark."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -40,10 +44,13 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
-        """Make a new file appear with all of `text` at once."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Make a new file appear with all of `content` at once."""
         draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
