@@ -92,7 +92,8 @@ def fit_quality(
         widths = bandwidth * np.maximum(spread.toArray(), 0.01)
         features = FourierFeatures.draw(centre.toArray(), widths, n_features, seed)
         gram, moments = _normal_equations(examples, features, prior)
-        inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+        eigenvalues, basis = np.linalg.eigh(gram)
+        inverse = basis / (eigenvalues + ridge) @ basis.T
         weights = inverse @ moments
         scores, shares, counts = _left_out_scores(examples, features, prior, weights, inverse)
     probabilities = np.clip(isotonic(shares, counts), 0, 1)
