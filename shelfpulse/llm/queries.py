@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import named
 from shelfpulse.llm.block_search import nearest_neighbours
 from shelfpulse.llm.bpe import BytePairCodec
 from shelfpulse.llm.corpus import held_out, read_corpus, read_documents
 from shelfpulse.llm.language import fit_languages
+from shelfpulse.llm.near_dedup import duplicate_classes
 from shelfpulse.llm.packing import cut_pieces, pack_pieces
+from shelfpulse.llm.passage_dedup import repeated_passages
 from shelfpulse.llm.quality import fit_quality
+from shelfpulse.llm.suffix_dedup import remove_repeats
 from shelfpulse.llm.tasks import map_texts
 from shelfpulse.llm.tokenizing import ENCODING_SLICE_BYTES, loaded_per_worker, tokenizer_file
 from shelfpulse.llm.vectors import is_finite
@@ -31,6 +35,19 @@ END_OF_DOCUMENT = 2
 GOOD_FROM_SCORE = 0.5
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much goes with the 50-byte strings that earlier documents hold."""
+    return remove_repeats(read_corpus(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *named(
+            n_bytes="bigint(nvl(octet_length(text), 0))",
+            n_removed="aggregate(removed, 0L, (total, span) -> total + span.end - span.start)",
+            n_spans="bigint(size(removed))",
+            kept_sha256="sha2(kept, 256)",
+        ),
+    )
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and index what the archives then hold."""
     archives = ScratchFolder(spark, shared_folder(spark))
@@ -100,6 +117,16 @@ def fixed_point_top_scores(spark: SparkSession, folder: str) -> DataFrame:
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return duplicate_classes(read_documents(spark, folder))
+
+
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of 50 words or more that nearly repeat an earlier document."""
+    return repeated_passages(read_corpus(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the labels that are not held out."""
     docs = read_documents(spark, folder)

@@ -46,7 +46,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     length = per_word(words.byte_lengths)
     spread = np.sqrt(np.maximum(per_word(words.byte_lengths**2) - length**2, 0))
     word_text, repeats = _distinct(words.hashes, text)
-    trigrams, trigram_offsets = shingles(words, 3)
+    trigrams, trigram_offsets = shingles(words.hashes, words.offsets, 3)
     trigram_text, _ = _distinct(trigrams, owners(trigram_offsets))
     return np.column_stack(
         [

@@ -44,11 +44,11 @@ def hash_words(texts: pa.Array) -> Words:
     return Words(hashes, lengths, np.searchsorted(present, split.offsets.to_numpy()))
 
 
-def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and offsets of every `size` consecutive words. A shorter text is one shingle."""
-    counts = np.diff(words.offsets)
+    counts = np.diff(offsets)
     padding = np.maximum(size - counts, 0)
-    padded = np.insert(words.hashes, np.repeat(words.offsets[1:], padding), 0)
+    padded = np.insert(words, np.repeat(offsets[1:], padding), 0)
     per_text = counts + padding - size + 1
     _, starts = expand(offsets_of(counts + padding)[:-1], per_text)
     return gram_hashes(padded, size)[starts], offsets_of(per_text)
