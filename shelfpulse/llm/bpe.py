@@ -97,20 +97,19 @@ class BytePairCodec:
         untried: list[list[str]] = [[] for _ in piece]
         for end, token in self._automaton.iter(piece):
             untried[end + 1 - len(token)].append(token)
-        tokens: list[str] = []
-        position = 0
+        tokens, position = [""], 0
         while position < len(piece):
             if not untried[position]:
                 position -= len(tokens.pop())
                 continue
             token = untried[position].pop()
-            if not tokens or self._compatible(tokens[-1], token):
+            if self._compatible(tokens[-1], token):
                 tokens.append(token)
                 position += len(token)
-        return tokens
+        return tokens[1:]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of both, lowest rank first, ends in these two tokens."""
+        """Whether merging the bytes of both, lowest rank first, ends in just these tokens."""
         parts = list(left + right)
         while merges := [
             (self._ranks[first + second], at)
@@ -119,4 +118,4 @@ class BytePairCodec:
         ]:
             _, at = min(merges)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
