@@ -159,7 +159,7 @@ def _write_archive(folder_uri: str, members: Iterator[bytes]) -> int:
 
 def _read_archives(incoming: Iterator[pa.RecordBatch], with_payloads: bool):
     for (uri,) in each_row(incoming):
-        system, path = FileSystem.from_uri(uri)
+        system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
         rows, size = [], 0
         with system.open_input_file(path) as archive:
             for record in read_records(archive):

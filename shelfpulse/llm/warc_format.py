@@ -1,5 +1,6 @@
 """WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own."""
 
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
@@ -111,7 +112,7 @@ def _next_member(stream: BinaryIO, start: int) -> bytes:
 
 
 def _parse_headers(head: str) -> dict[str, str]:
-    version, *lines = head.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head).split("\r\n")
     if not version.startswith("WARC/"):
         raise DamagedRecord("not a WARC record")
     fields = (line.partition(":") for line in lines)
