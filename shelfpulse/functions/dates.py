@@ -17,6 +17,8 @@ ENGLISH_MONTHS = (
     "january,february,march,april,may,june,july,august,september,october,november,december"
 )
 
+UNDATED = "undated"
+
 _DAY, _YEAR = "(?<day>[0-9]{1,2})", "(?<year>[0-9]{4})"
 
 # The forms of a date in the order they are tried, each with its month names.
@@ -48,7 +50,7 @@ def timestamp_literal(moment: datetime) -> Column:
 
 def month_label(moment: ColumnOrName) -> Column:
     """The `YYYY-MM` under which a row is stored; rows without a time are `undated`."""
-    return F.coalesce(F.date_format(column(moment).cast("date"), "yyyy-MM"), F.lit("undated"))
+    return F.coalesce(F.date_format(column(moment).cast("date"), "yyyy-MM"), F.lit(UNDATED))
 
 
 def hour_start(moment: ColumnOrName) -> Column:

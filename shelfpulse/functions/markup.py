@@ -1,4 +1,4 @@
-"""Find the elements of one HTML page. This is the only code that runs in Python workers.
+"""Find the elements of one HTML page. This runs in Python workers.
 
 Spark has no function that knows where a nested element ends, so one pass over the tags notes
 that for every element. Attributes and entities are decoded only for the few that are asked for.

@@ -1,5 +1,8 @@
 """Scraped text and the marker that stands for a field a page does not have."""
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +43,19 @@ def short_name(name: ColumnOrName) -> Column:
 def last_code_point(text: ColumnOrName) -> Column:
     """The code point of the last character; null for empty text."""
     return F.when(column(text) != "", F.ascii(F.substring(text, -1, 1)))
+
+
+def single_spaced(text: ColumnOrName) -> Column:
+    """Trimmed, with every run of Unicode white space as one space."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+
+
+def unicode_form(text: ColumnOrName, form: str) -> Column:
+    """Text in a normal form such as NFC. This runs in Python, so use it on distinct values."""
+
+    def normalize(texts: pa.Array) -> pa.Array:
+        normal = [value and unicodedata.normalize(form, value) for value in texts.to_pylist()]
+        return pa.array(normal, pa.string())
+
+    # Declared nondeterministic only so that no filter is pushed below it with a copy of the call.
+    return F.arrow_udf(normalize, "string").asNondeterministic()(text)

@@ -12,7 +12,7 @@ Model = TypeVar("Model", bound=MLReadable)
 
 def save_model(warehouse: Warehouse, name: str, model: MLWritable, *writes: Write) -> None:
     """Save `model` to a new folder and make it the current one in the same commit as `writes`."""
-    folder = f"models/{name}/{uuid4().hex[:12]}"
+    folder = f"trained/{name}/{uuid4().hex[:12]}"
     model.save(f"{warehouse.root}/{folder}")
     warehouse.commit(*writes, marks={f"model_{name}": folder})
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.joins import spread_join
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.sources.scratch import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(*named(high="greatest(a, b)", low="least(a, b)"))
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_rehang_smaller(materialize(_rehang_larger(links))))
+        links = supersede(links, _rehang_larger(links))
+        links = supersede(links, _rehang_smaller(links))
     return links.select(*named(node="high", component="low"))
 
 
@@ -32,7 +33,7 @@ def steps_from_start(nodes: DataFrame) -> DataFrame:
     )
     stride = 1
     while not state.where(f"steps = {stride - 1}").isEmpty():
-        state = materialize(_double_stride(state, stride))
+        state = supersede(state, _double_stride(state, stride))
         stride *= 2
     return state.where("steps IS NOT NULL").select("node", "steps")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import named
+from shelfpulse.operators.parallelism import estimated_bytes
 from shelfpulse.sources.scratch import materialize
 
 ROWS_PER_LANE_SETTING = "spark.shelfpulse.join.rowsPerLane"
@@ -16,13 +18,14 @@ _COUNTED_PER_LANE = 100
 # Any key beyond the heaviest thousand holds under a thousandth of the rows, and is joined as usual.
 _MOST_HOT_KEYS = 1000
 
+# The size of a Bloom filter. With ten million keys it still turns away nine rows in ten.
+_FILTER_WORDS = 1 << 20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return threshold >= 0 and estimated_bytes(rows) <= threshold
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -36,22 +39,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Sizes are estimated from a share of the rows. They decide only which task gets a row, never
     whether it is processed, so a wrong estimate cannot change a result.
     """
-    spark = rows.sparkSession
-    rows_per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
-    most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_lane, most_lanes = _lane_limits(rows)
     counted = min(rows_per_lane, _COUNTED_PER_LANE)
-    heaviest = (
+    return _heaviest(
         rows.select(*keys)
         .sample(counted / rows_per_lane, seed=0)
         .groupBy(*keys)
-        .count()
-        .where(f"count > {counted}")
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(count / {counted}), {most_lanes}) AS _lanes")
+        .agg(*named(_load=f"count(*) / {counted}"))
+        .select("*", *named(_lanes=f"least(ceil(_load), {most_lanes})"))
     )
-    found = heaviest.toArrow()
-    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
 
 
 def spread_join(
@@ -80,6 +76,49 @@ def spread_join(
     return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, salts: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key is hot by the product of its two counts. Its pairs are then laid out as a grid of lanes,
+    shaped like the two sides, and each row goes to one line of that grid by a hash of its salt.
+    """
+    keys = list(keys)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys)
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, keys)
+    rows_per_lane, most_lanes = _lane_limits(left)
+    hot = _heaviest(
+        left.groupBy(*keys)
+        .agg(*named(_left="double(count(*))"))
+        .join(right.groupBy(*keys).agg(*named(_right="count(*)")), keys)
+        .select(
+            *keys,
+            *named(
+                _load=f"_left * _right / {rows_per_lane}",
+                _lanes=f"least(ceil(_load), {most_lanes})",
+                _lines="least(ceil(sqrt(_lanes * _left / _right)), _lanes)",
+                _columns="ceil(_lanes / _lines)",
+            ),
+        )
+    )
+    if hot is None:
+        return left.join(right, keys)
+
+    def dealt(rows: DataFrame, salt: str, own: str, other: str) -> DataFrame:
+        return rows.join(hot, keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({salt}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
+    cell = ["_line", "_column"]
+    lines, columns = dealt(left, salts[0], *cell), dealt(right, salts[1], *reversed(cell))
+    return lines.join(columns, [*keys, *cell]).drop(*cell)
+
+
 def with_group_values(
     rows: DataFrame, values: DataFrame, keys: Sequence[str], *, salt: str
 ) -> DataFrame:
@@ -100,16 +139,38 @@ def with_share(
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored`, thinned to the keys of `batch` during the scan if those fit a broadcast.
+    """`stored`, thinned during the scan to the keys of `batch` and perhaps a few more.
 
-    A small batch then meets a huge table without shuffling it. The caller still does the join.
+    A batch then meets a huge table without shuffling it. Keys that do not fit a broadcast are sent
+    as a Bloom filter of fixed size, so the caller still does the join.
     """
-    wanted = batch.select(*keys)
+    wanted = batch.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
     if fits_broadcast(wanted):
         return stored.join(F.broadcast(wanted), list(keys), "left_semi")
-    return stored
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40, 48))
+    words = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    may_be_wanted = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+    return stored.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch`, which has one row per key, whose key `stored` does not hold."""
     return batch.join(narrowed_to(stored.select(*keys), batch, keys), list(keys), "left_anti")
+
+
+def _lane_limits(rows: DataFrame) -> tuple[int, int]:
+    """The rows that one lane should get, and the most lanes that one key may have."""
+    settings = rows.sparkSession.conf
+    rows_per_lane = int(settings.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
+    return rows_per_lane, 4 * int(settings.get("spark.sql.shuffle.partitions"))
+
+
+def _heaviest(keys: DataFrame) -> DataFrame | None:
+    """The keys with the greatest `_load` above one lane's, ready to be broadcast."""
+    heaviest = keys.where("_load > 1").orderBy(F.desc("_load")).limit(_MOST_HOT_KEYS).drop("_load")
+    found = heaviest.toArrow()
+    if not found.num_rows:
+        return None
+    return F.broadcast(keys.sparkSession.createDataFrame(found, heaviest.schema))

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+# From this much per core on, even a single file has enough row groups to be read by all of them.
+_SPLIT_BYTES = 128 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer assumes for `rows`."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal `rows` out evenly if they come from fewer files than there are cores."""
+    """Deal `rows` out evenly if their files are too few and too small to occupy all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores)
+    return rows if estimated_bytes(rows) >= cores * _SPLIT_BYTES else rows.repartition(cores)

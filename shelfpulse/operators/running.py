@@ -72,12 +72,13 @@ def with_running(
 
 
 def number_rows(rows: DataFrame, *order: ColumnOrName, number: str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in `order`, without gaps; also return how many there are.
+    """Number all rows from 1 without gaps, in `order` if given; also return how many there are.
 
-    The rows are range-sorted and saved with their place in their partition, so a retried task
-    cannot renumber them. Only the size of each partition is collected.
+    The rows are saved with their place in their partition, so a retried task cannot renumber them.
+    Only the size of each partition is collected.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+    arranged = rows.orderBy(*order) if order else rows
+    placed = materialize(arranged.withColumn(number, F.monotonically_increasing_id()))
     partition = F.expr(f"int({number} div {_IDS_PER_PARTITION})")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -1,25 +1,26 @@
 """Turn rows into writes that are safe to repeat and touch as little of a table as they can."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.dates import month_label
-from shelfpulse.operators.joins import absent_from
+from shelfpulse.operators.joins import absent_from, narrowed_to
 from shelfpulse.operators.running import number_rows
 from shelfpulse.sources.schemas import Table
 from shelfpulse.sources.warehouse import Warehouse, Write
 
 
 def months_of(rows: DataFrame, column: str) -> list[str]:
-    """The calendar months that `rows` fall in, which decide what a load must read and rewrite."""
+    """The calendar months that `rows` fall in, which decide what a load must read."""
     return sorted(row[0] for row in rows.select(month_label(column)).distinct().collect())
 
 
 def with_new_ids(warehouse: Warehouse, table: Table, rows: DataFrame, *order: str) -> DataFrame:
-    """`rows`, computed once, with the next ids of `table` as `id`, counting up in `order`."""
+    """`rows`, computed once, with the next ids of `table` as `id`. An `order` costs a sort."""
     (numbered, count), last = in_parallel(
         warehouse.spark,
         lambda: number_rows(rows, *order, number="_number"),
@@ -29,23 +30,42 @@ def with_new_ids(warehouse: Warehouse, table: Table, rows: DataFrame, *order: st
     return numbered.withColumn("id", F.col("_number") + last).drop("_number")
 
 
+def same_months(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that can share a key with `rows`: a key never changes its month."""
+    return warehouse.read(table, months_of(rows, table.monthly_by) if table.monthly_by else None)
+
+
 def append_new(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
     """Append those `rows` whose key the table does not hold yet."""
     if warehouse.has(table):
-        rows = absent_from(rows, _neighbours(warehouse, table, rows), keys)
+        rows = absent_from(rows, same_months(warehouse, table, rows), keys)
     return Write(table, rows, "append")
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
-    """Add `rows`, displacing stored rows with their keys. Other months are not rewritten."""
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    displaced: DataFrame | None = None,
+) -> Write:
+    """Add `rows` and take out the stored rows with their keys, or with those of `displaced`.
+
+    Only the files that hold such a row are rewritten.
+    """
     if not warehouse.has(table):
         return Write(table, rows)
-    stored = _neighbours(warehouse, table, rows)
-    kept = stored.join(rows.select(*keys), list(keys), "left_anti")
-    merged = rows.select(*stored.columns).unionByName(kept)
-    return Write(table, merged, "replace_months" if table.monthly_by else "replace")
+    displaced, keys = rows if displaced is None else displaced, list(keys)
 
+    def merged_into(stored: DataFrame) -> DataFrame:
+        kept = stored.join(displaced.select(*keys), keys, "left_anti")
+        return rows.select(*stored.columns).unionByName(kept)
 
-def _neighbours(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows that can share a key with `rows`: a key never changes its month."""
-    return warehouse.read(table, months_of(rows, table.monthly_by) if table.monthly_by else None)
+    if not warehouse.holds(table):
+        return Write(table, merged_into(warehouse.read(table)))
+    nearby = same_months(warehouse, table, displaced)
+    located = narrowed_to(nearby.select(*keys, "_metadata.file_path"), displaced, keys)
+    touched = located.join(displaced.select(*keys), keys, "left_semi")
+    files = [unquote(uri) for (uri,) in touched.select("file_path").distinct().collect()]
+    stored = warehouse.read_files(table, files) if files else nearby.limit(0)
+    return Write(table, merged_into(stored), "append", instead_of=files)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
-from shelfpulse.functions.dates import month_label
-from shelfpulse.plans.changes import append_new, months_of, upsert, with_new_ids
+from shelfpulse.operators.joins import narrowed_to
+from shelfpulse.plans.changes import append_new, months_of, same_months, upsert, with_new_ids
 from shelfpulse.rules.feed import accepted, batch_verdicts, gate_batches, refused
 from shelfpulse.rules.products import LISTING_COLUMNS, record_saves, upsert_products
 from shelfpulse.rules.rank_prices import (
@@ -25,6 +25,7 @@ from shelfpulse.rules.ranks import (
     new_daily_ranks,
     surplus_ranks,
     with_dispositions,
+    with_rank_date,
 )
 from shelfpulse.settings import LOADED_AT
 from shelfpulse.sources.schemas import (
@@ -40,8 +41,13 @@ from shelfpulse.sources.tables import Source, open_warehouse, read_checked, read
 from shelfpulse.sources.warehouse import Warehouse, Write
 
 ACCEPTED_LIST_ROWS = Table("raw", "accepted_list_rows")
-REJECTED_LIST_ROWS = Table("quarantine", "list_rows")
-LATE_LIST_ROWS = Table("quarantine", "late_list_rows")
+REJECTED_LIST_ROWS = Table("quarantine", "list_rows", f"{BEST_SELLERS.columns}, reason string")
+LATE_LIST_ROWS = Table(
+    "quarantine",
+    "late_list_rows",
+    """id bigint, asin string, category string, rank_position int, scraped_at timestamp_ntz,
+    previous_date date""",
+)
 SURPLUS_RANKS = Table("quarantine", "surplus_ranks")
 
 BACKFILL_COLUMNS = ["id", *PRODUCT_DAY, "has_price_this_date", "price_on_date", "filled"]
@@ -127,8 +133,7 @@ def rank_price_backfill(
     warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
     details = read_checked(spark, source, PRODUCT_DETAILS)
     history = materialize(backfill_prices(warehouse.read(RANK_HISTORY), details))
-    is_touched = month_label("scraped_at").isin(months_of(history.where("filled"), "scraped_at"))
-    warehouse.commit(Write(RANK_HISTORY, history.where(is_touched), "replace_months"))
+    warehouse.commit(upsert(warehouse, RANK_HISTORY, history.where("filled"), ["id"]))
     return history.select(*BACKFILL_COLUMNS)
 
 
@@ -141,9 +146,8 @@ def rank_history_repair(
     """
     warehouse = open_warehouse(spark, source, output_dir, RANK_HISTORY)
     surplus = materialize(surplus_ranks(warehouse.read(RANK_HISTORY)))
-    affected = warehouse.read(RANK_HISTORY, months_of(surplus, "scraped_at"))
     warehouse.commit(
-        Write(RANK_HISTORY, affected.join(surplus, "id", "left_anti"), "replace_months"),
+        upsert(warehouse, RANK_HISTORY, surplus.limit(0), ["id"], displaced=surplus),
         Write(SURPLUS_RANKS, surplus, "append"),
     )
     return surplus.select("id", *PRODUCT_DAY, "category", "rank_position", "kept_id")
@@ -157,7 +161,8 @@ def raw_to_core_load(
 ) -> DataFrame:
     """Fold the list feed into both core tables in one commit; return the ranks it added.
 
-    New ranks and stored ones that still lack a price are priced in the same pass over the details.
+    New ranks are priced in one pass with the stored ones that lack a price although the feed of
+    details has one for their day.
     """
     warehouse = open_warehouse(spark, source, output_dir, PRODUCTS, RANK_HISTORY)
     details = read_checked(spark, source, PRODUCT_DETAILS)
@@ -165,11 +170,11 @@ def raw_to_core_load(
     changed, products = in_parallel(
         spark,
         lambda: materialize(_new_and_newly_priced_ranks(warehouse, accepted(gated), details)),
-        lambda: materialize(upsert_products(warehouse.read(PRODUCTS), accepted(gated))),
+        lambda: refresh_products(warehouse, accepted(gated)),
     )
-    _require_products(changed.where("is_new"), products)
+    _require_products(changed.where("is_new"), products.rows, warehouse.read(PRODUCTS))
     warehouse.commit(
-        Write(PRODUCTS, products),
+        products,
         upsert(warehouse, RANK_HISTORY, changed, ["id"]),
         quarantine_rejected(warehouse, gated),
     )
@@ -208,36 +213,52 @@ def core_rebuild_from_raw(
     return warehouse.read(PRODUCTS).join(rank_days, "asin")
 
 
-def fold_into_core(warehouse: Warehouse, rows: DataFrame, attach_prices: bool = True) -> list[
-    Write
-]:
+def fold_into_core(warehouse: Warehouse, rows: DataFrame) -> list[Write]:
     """The changes that accepted list `rows` make to the product master and the rank history."""
-    ranks = new_daily_ranks(rows, recent_history(warehouse, rows))
-    return [
-        Write(PRODUCTS, upsert_products(warehouse.read(PRODUCTS), rows)),
-        append_ranks(warehouse, ranks, attach_prices),
-    ]
+
+    def ranks() -> Write:
+        added = new_daily_ranks(rows, recent_history(warehouse, rows))
+        return append_ranks(warehouse, with_new_ids(warehouse, RANK_HISTORY, added))
+
+    return in_parallel(warehouse.spark, lambda: refresh_products(warehouse, rows), ranks)
+
+
+def refresh_products(warehouse: Warehouse, rows: DataFrame) -> Write:
+    """Write the products that accepted list `rows` insert or update, and no others."""
+    listed = upsert_products(narrowed_to(warehouse.read(PRODUCTS), rows, ["asin"]), rows)
+    return upsert(warehouse, PRODUCTS, materialize(listed.where("action <> 'unchanged'")), ["asin"])
 
 
 def recent_history(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The stored ranks that could keep one of `rows` out: none from before their first month."""
-    return warehouse.read(RANK_HISTORY, since=min(months_of(rows, "scraped_at"), default=""))
+    """The stored ranks that could keep one of `rows` out: their products', from their months on."""
+    recent = warehouse.read(RANK_HISTORY, since=min(months_of(rows, "scraped_at"), default=""))
+    return narrowed_to(recent, rows, ["asin"])
 
 
-def append_ranks(warehouse: Warehouse, ranks: DataFrame, attach_prices: bool = True) -> Write:
+def append_ranks(warehouse: Warehouse, ranks: DataFrame) -> Write:
     """Add new daily ranks, priced from the details that the warehouse holds, if it holds any."""
-    ranks = with_new_ids(warehouse, RANK_HISTORY, ranks.select(*RANK_COLUMNS), "id")
-    if attach_prices and warehouse.has(PRODUCT_DETAILS):
-        details = warehouse.read(PRODUCT_DETAILS, months_of(ranks, "scraped_at"))
+    ranks = ranks.select(*RANK_COLUMNS)
+    if warehouse.has(PRODUCT_DETAILS):
+        details = on_days_of(same_months(warehouse, PRODUCT_DETAILS, ranks), ranks)
         return Write(RANK_HISTORY, with_same_day_price(ranks, details), "append")
     no_price = named(has_price_this_date="false", price_on_date="CAST(NULL AS decimal(10,2))")
     return Write(RANK_HISTORY, ranks.select("*", *no_price), "append")
 
 
+def on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """`stored`, thinned during the scan to the products and days of `batch`."""
+    return narrowed_to(with_rank_date(stored), with_rank_date(batch), PRODUCT_DAY).drop("rank_date")
+
+
+def ranks_awaiting(warehouse: Warehouse, details: DataFrame) -> DataFrame:
+    """The stored ranks without a price for whose day `details` may have one."""
+    priced = details.where("price IS NOT NULL")
+    return on_days_of(same_months(warehouse, RANK_HISTORY, priced).where(LACKS_PRICE), priced)
+
+
 def backfilled_ranks(warehouse: Warehouse, details: DataFrame) -> DataFrame:
-    """The stored ranks that take a price from `details`. Only their months are read."""
-    unpriced = warehouse.read(RANK_HISTORY, months_of(details, "scraped_at")).where(LACKS_PRICE)
-    return materialize(backfill_prices(unpriced, details).where("filled"))
+    """The stored ranks that take a price from `details`."""
+    return materialize(backfill_prices(ranks_awaiting(warehouse, details), details).where("filled"))
 
 
 def quarantine_rejected(warehouse: Warehouse, gated: DataFrame) -> Write:
@@ -256,15 +277,21 @@ def _gated_feed(spark: SparkSession, source: Source, loaded_at: datetime) -> Dat
 def _new_and_newly_priced_ranks(
     warehouse: Warehouse, rows: DataFrame, details: DataFrame
 ) -> DataFrame:
-    history = warehouse.read(RANK_HISTORY)
-    added = with_new_ids(warehouse, RANK_HISTORY, new_daily_ranks(rows, history), "id")
+    def new_ranks() -> DataFrame:
+        ranks = new_daily_ranks(rows, recent_history(warehouse, rows))
+        return with_new_ids(warehouse, RANK_HISTORY, ranks)
+
+    added, stored = in_parallel(
+        warehouse.spark, new_ranks, lambda: ranks_awaiting(warehouse, details)
+    )
     unpriced = added.selectExpr(*RANK_COLUMNS, "true AS is_new").union(
-        history.where(LACKS_PRICE).selectExpr(*RANK_COLUMNS, "false")
+        stored.selectExpr(*RANK_COLUMNS, "false")
     )
     return with_same_day_price(unpriced, details).where("is_new OR has_price_this_date")
 
 
-def _require_products(ranks: DataFrame, products: DataFrame) -> None:
-    orphan = ranks.join(products, "asin", "left_anti").select("asin").first()
+def _require_products(ranks: DataFrame, written: DataFrame, stored: DataFrame) -> None:
+    known = written.select("asin").union(narrowed_to(stored.select("asin"), ranks, ["asin"]))
+    orphan = ranks.join(known, "asin", "left_anti").select("asin").first()
     if orphan:
         raise ValueError(f"A new rank refers to the unknown product {orphan.asin!r}")

@@ -5,16 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.extract.pages import once_per_page
 from shelfpulse.extract.products import parse_product_pages
 from shelfpulse.functions import status
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.dates import timestamp_literal
 from shelfpulse.functions.numbers import parse_price
-from shelfpulse.operators.joins import narrowed_to
+from shelfpulse.operators.joins import narrowed_to, spread_join
 from shelfpulse.operators.picks import first_per_key, last_per_key, top_rows_per_key
 from shelfpulse.plans.changes import upsert
 from shelfpulse.plans.queues import due_products, latest_list_queue, most_urgent
-from shelfpulse.plans.scrape_load import SAVED_VISITS, VISIT_TABLES, visit_writes
+from shelfpulse.plans.scrape_load import SAVED_VISITS, VISIT_TABLES, Saves, save_visits
+from shelfpulse.rules.details import SAVE_FLAGS, SAVES_ANYTHING, with_save_flags
 from shelfpulse.settings import AS_OF
 from shelfpulse.sources.schemas import (
     BEST_SELLERS,
@@ -24,7 +26,7 @@ from shelfpulse.sources.schemas import (
     SCRAPED_PRODUCTS,
     Table,
 )
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.sources.scratch import materialize, scratch_scope
 from shelfpulse.sources.tables import Source, open_warehouse, read_checked
 from shelfpulse.sources.warehouse import Warehouse, Write
 
@@ -34,6 +36,8 @@ RETRY_PASSES = Table("reports", "retry_passes")
 STILL_FAILING = Table("reports", "still_failing")
 BACKLOG_RUNS = Table("reports", "backlog_runs", "run int, parts_left int, outcome string")
 
+_DONE_MESSAGE = "done on that day"
+
 
 def product_details_load(
     spark: SparkSession,
@@ -62,19 +66,17 @@ def product_details_load(
     first_fetches = pages.groupBy("asin").agg(*named(page_id="min(page_id)"))
     wanted = materialize(first_fetches.join(queue, "asin").select("page_id", "last_details_scrape"))
     done = F.lit(asin is None) & F.expr("date(last_details_scrape) <=> date(fetched_at)")
-    chosen = _rows_by_id(pages, wanted, "page_id").withColumns(
-        {"done": done, "html": F.when(~done, F.col("html"))}
-    )
-    attempts = materialize(as_scrapes(parse_product_pages(chosen)))
+    parsed = once_per_page(parse_product_pages(narrowed_to(pages, wanted, ["page_id"])))
+    attempts = materialize(as_scrapes(parsed.join(wanted, "page_id").withColumn("done", done)))
 
     is_saved = ~F.col("done") & status.is_valid()
     reported = attempts.withColumns(
         {
             "status": F.when(F.col("done"), status.SKIPPED).otherwise(status.scrape_status()),
-            "message": F.when(F.col("done"), "done on that day").otherwise(status.status_message()),
+            "message": F.when(F.col("done"), _DONE_MESSAGE).otherwise(status.status_message()),
         }
     )
-    warehouse.commit(*visit_writes(warehouse, attempts.where(is_saved)), *report_writes(reported))
+    warehouse.commit(*reported_writes(reported, save_visits(warehouse, attempts.where(is_saved))))
     outcome = (
         F.when(F.col("done"), "skipped")
         .when(F.isnotnull("error_kind"), "error")
@@ -113,7 +115,7 @@ def latest_list_details_load(
         }
     )
     successes = attempts.where(status.is_valid())
-    warehouse.commit(*visit_writes(warehouse, successes), *report_writes(reported))
+    warehouse.commit(*reported_writes(reported, save_visits(warehouse, successes)))
     return reported.select("asin", "queue_position", "category", "scrape_id", "status")
 
 
@@ -144,7 +146,7 @@ def details_retry_load(
 
     succeeded = turns.where(F.col("status") == status.SUCCESS).select("scrape_id")
     warehouse.commit(
-        *visit_writes(warehouse, materialize(_rows_by_id(scrapes, succeeded, "scrape_id"))),
+        *save_visits(warehouse, _whole_scrapes(scrapes, succeeded)).writes,
         Write(RETRY_PASSES, _pass_counts(turns)),
         Write(STILL_FAILING, _still_failing(turns)),
     )
@@ -158,23 +160,27 @@ def details_backlog_load(
     parts: int = 2,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Save one scrape per product and day that is not done yet; return all visits saved so far.
+    """Save the scrapes of each product's days that are not done; return all successes so far.
 
+    A day is done with its first scrape that saves details or a price; see `details_save_report`.
     The products are committed in `parts`. No rule looks across products, so whether the load is
     killed or told to `stop_after` some parts, starting it again ends in the same tables.
     """
     warehouse = open_warehouse(spark, source, output_dir, *VISIT_TABLES)
-    backlog = _backlog(read_checked(spark, source, SCRAPED_PRODUCTS), warehouse.read(PRODUCTS))
+    scrapes = read_checked(spark, source, SCRAPED_PRODUCTS)
+    backlog = _backlog(scrapes, warehouse.read(PRODUCTS)).where("is_loaded")
     backlog = materialize(backlog.withColumn("part", F.pmod(F.xxhash64("asin"), F.lit(parts))))
     waiting = sorted(row.part for row in backlog.select("part").distinct().collect())
     run = warehouse.mark("backlog_run", 0) + 1
 
     for saved, part in enumerate(waiting[:stop_after], 1):
-        warehouse.commit(
-            *visit_writes(warehouse, backlog.where(F.col("part") == part)),
-            _record_run(warehouse, run, parts_left=len(waiting) - saved),
-            marks={"backlog_run": run},
-        )
+        with scratch_scope():
+            visits = _whole_scrapes(scrapes, backlog.where(F.col("part") == part))
+            warehouse.commit(
+                *save_visits(warehouse, visits, refuse_overflows=True).writes,
+                _record_run(warehouse, run, parts_left=len(waiting) - saved),
+                marks={"backlog_run": run},
+            )
     return warehouse.read(SAVED_VISITS).selectExpr(
         "asin", "date(scraped_at) AS scrape_date", "scrape_id", "scraped_at", "brand"
     )
@@ -193,17 +199,39 @@ def details_load_resume(
     return details_backlog_load(spark, source, output_dir, parts=1)
 
 
+def details_save_report(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Load all scrapes of known products, and tell for each what it really saved.
+
+    Details, price and new reviews are each saved even if another is refused. A scrape that saves
+    details or a price is a success and ends its product's day; later ones of that day are skipped.
+    """
+    warehouse = open_warehouse(spark, source, output_dir, *VISIT_TABLES)
+    scrapes = read_checked(spark, source, SCRAPED_PRODUCTS)
+    attempts = materialize(_backlog(scrapes, warehouse.read(PRODUCTS)))
+    visits = _whole_scrapes(scrapes, attempts.where("is_loaded"))
+    saves = save_visits(warehouse, visits, refuse_overflows=True)
+    warehouse.commit(*reported_writes(attempts, saves))
+    report = warehouse.read(DETAIL_ATTEMPTS)
+    return report.select("scrape_id", "asin", "status", *SAVE_FLAGS, "reviews_added")
+
+
 def as_scrapes(parsed_pages: DataFrame) -> DataFrame:
     """Parsed product pages under the column names of scraped products."""
     return parsed_pages.withColumnsRenamed({"page_id": "scrape_id", "fetched_at": "scraped_at"})
 
 
-def report_writes(attempts: DataFrame) -> list[Write]:
-    """The report of the latest detail load: every attempt's `status` and `message`, and totals."""
+def reported_writes(attempts: DataFrame, saves: Saves) -> list[Write]:
+    """The writes of a detail load and its report: each attempt's status, message and saves."""
+    report = (
+        attempts.select("scrape_id", "asin", "scraped_at", "status", "message")
+        .join(saves.outcomes, "scrape_id", "left")
+        .fillna(dict.fromkeys(SAVE_FLAGS, False) | {"reviews_added": 0})
+    )
     return [
-        Write(
-            DETAIL_ATTEMPTS, attempts.select("asin", "scrape_id", "scraped_at", "status", "message")
-        ),
+        *saves.writes,
+        Write(DETAIL_ATTEMPTS, report),
         Write(DETAIL_STATUS_COUNTS, attempts.groupBy("status").agg(*named(attempts="count(*)"))),
     ]
 
@@ -213,9 +241,10 @@ def _scrapes_since(spark: SparkSession, source: Source, as_of: datetime) -> Data
     return scrapes.where(F.col("scraped_at") >= timestamp_literal(as_of))
 
 
-def _rows_by_id(landed: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """One copy of each wanted landed row, with the other columns of `wanted`."""
-    return narrowed_to(landed, wanted, [key]).dropDuplicates([key]).join(wanted, key)
+def _whole_scrapes(scrapes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One copy of each wanted scrape. The reviews of the others do not leave the scan."""
+    chosen = narrowed_to(scrapes, wanted, ["scrape_id"]).dropDuplicates(["scrape_id"])
+    return materialize(chosen.join(wanted, "scrape_id", "left_semi"))
 
 
 def _turns(due: DataFrame, scrapes: DataFrame, max_passes: int) -> DataFrame:
@@ -260,13 +289,44 @@ def _still_failing(turns: DataFrame) -> DataFrame:
 
 
 def _backlog(scrapes: DataFrame, products: DataFrame) -> DataFrame:
-    """The first valid scrape of each known product on each day after its last saved visit."""
-    valid = scrapes.where(status.is_valid()).select("*", *named(scrape_date="date(scraped_at)"))
-    done_through = products.selectExpr("asin", "date(last_details_scrape) AS done_through")
-    return (
-        first_per_key(valid, ["asin", "scrape_date"], "scrape_id")
-        .join(done_through, "asin")
-        .where("done_through IS NULL OR scrape_date > done_through")
+    """Each distinct scrape of a known product: its status, message and whether it `is_loaded`."""
+    day = ["asin", "scrape_date"]
+    is_unfit = status.is_valid() & ~F.col("details_saved")
+    attempts = materialize(
+        with_save_flags(scrapes, refuse_overflows=True)
+        .select(
+            "scrape_id",
+            "asin",
+            "scraped_at",
+            *named(scrape_date="date(scraped_at)", saves=SAVES_ANYTHING),
+            status.is_valid().alias("is_valid"),
+            status.scrape_status().alias("status"),
+            F.when(is_unfit, "a number is too large to store")
+            .otherwise(status.status_message())
+            .alias("message"),
+        )
+        .distinct()
+    )
+    days = (
+        attempts.groupBy(*day)
+        .agg(*named(first_success="min(if(saves, scrape_id, NULL))"))
+        .join(products.selectExpr("asin", "date(last_details_scrape) AS done_through"), "asin")
+    )
+    is_skipped = "(scrape_date <= done_through OR scrape_id > first_success) IS TRUE"
+    outcome = f"""CASE
+        WHEN {is_skipped} THEN '{status.SKIPPED}'
+        WHEN is_valid AND NOT saves THEN '{status.NO_DATA}'
+        ELSE status
+    END"""
+    return spread_join(attempts, days, day, salt="scrape_id").select(
+        "scrape_id",
+        "asin",
+        "scraped_at",
+        *named(
+            status=outcome,
+            message=f"if({is_skipped}, '{_DONE_MESSAGE}', message)",
+            is_loaded=f"is_valid AND NOT ({is_skipped})",
+        ),
     )
 
 

@@ -1,6 +1,7 @@
 """What the jobs of `detail_load` that read no HTML return, in plain DuckDB SQL."""
 
-from shelfpulse.rules.rules_sql import IS_DUE, SCRAPES
+from shelfpulse.plans.scrape_load_sql import TYPED_DETAILS
+from shelfpulse.rules.rules_sql import IS_DUE, SCRAPED_REVIEWS, SCRAPES
 from shelfpulse.settings import AS_OF
 
 LATEST_LIST_DETAILS_LOAD_SQL = f"""
@@ -55,14 +56,40 @@ WHERE NOT EXISTS (
     WHERE e.pass_number < p.pass_number AND e.server_error + e.network_error + e.unknown_error = 0)
 """
 
+_ATTEMPTS = f"""{TYPED_DETAILS},
+flagged AS (
+    SELECT s.*, CAST(scraped_at AS DATE) AS scrape_date, last_details_scrape,
+        scrape_id IN (SELECT scrape_id FROM typed_details) AS gives_details,
+        (error_kind IS NULL AND amount > 0) IS TRUE AS gives_price
+    FROM scrapes s JOIN products USING (asin)
+),
+attempts AS (
+    SELECT *, (scrape_date <= CAST(last_details_scrape AS DATE)) IS TRUE OR EXISTS (
+        SELECT 1 FROM flagged e WHERE e.asin = f.asin AND e.scrape_date = f.scrape_date
+            AND e.scrape_id < f.scrape_id AND (e.gives_details OR e.gives_price)) AS skipped
+    FROM flagged f
+)"""
+
+DETAILS_SAVE_REPORT_SQL = f"""
+WITH {_ATTEMPTS}, {SCRAPED_REVIEWS},
+added AS (
+    SELECT scrape_id FROM offers ANTI JOIN reviews USING (asin, review_id)
+    WHERE reason IS NULL AND scrape_id IN (SELECT scrape_id FROM attempts WHERE NOT skipped)
+    QUALIFY row_number() OVER (PARTITION BY asin, review_id ORDER BY scrape_id, position) = 1
+)
+SELECT scrape_id, asin,
+    CASE WHEN skipped THEN 'skipped'
+        WHEN status = 'success' AND NOT (gives_details OR gives_price) THEN 'no_data'
+        ELSE status END AS status,
+    gives_details AND NOT skipped AS details_saved, gives_price AND NOT skipped AS price_saved,
+    (SELECT count(*) FROM added WHERE added.scrape_id = a.scrape_id) AS reviews_added
+FROM attempts a
+"""
+
 DETAILS_BACKLOG_LOAD_SQL = f"""
-WITH {SCRAPES}
-SELECT asin, CAST(scraped_at AS DATE) AS scrape_date, scrape_id, scraped_at,
-    nullif(brand, 'N/A') AS brand
-FROM scrapes JOIN products USING (asin)
-WHERE status = 'success'
-    AND (last_details_scrape IS NULL OR scrape_date > CAST(last_details_scrape AS DATE))
-QUALIFY row_number() OVER (PARTITION BY asin, scrape_date ORDER BY scrape_id) = 1
+WITH {_ATTEMPTS}
+SELECT asin, scrape_date, scrape_id, scraped_at, nullif(brand, 'N/A') AS brand
+FROM attempts WHERE NOT skipped AND (gives_details OR gives_price)
 """
 
 DETAILS_LOAD_RESUME_SQL = DETAILS_BACKLOG_LOAD_SQL

@@ -1,16 +1,22 @@
-"""From landed top-list pages to ranked raw rows, and on into the core tables."""
+"""From landed top-list pages to ranked raw rows, and on into the core tables.
+
+The pages of a run may come in several deliveries. All parsed pages are kept, so a run that gains
+one is judged and ranked again as a whole, and its rows are replaced.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.concurrency import in_parallel
 from shelfpulse.extract.lists import RUN, parse_list_pages
+from shelfpulse.extract.pages import once_per_page
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import is_present
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import absent_from, narrowed_to, spread_join
 from shelfpulse.operators.running import Running, id_block, with_running
-from shelfpulse.plans.changes import append_new, upsert, with_new_ids
+from shelfpulse.plans.changes import append_new, same_months, upsert, with_new_ids
 from shelfpulse.plans.core_load import fold_into_core
 from shelfpulse.rules.products import MAX_ASIN_LENGTH
 from shelfpulse.settings import SITE_URL
@@ -26,6 +32,8 @@ from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse, read_checked
 from shelfpulse.sources.warehouse import Warehouse, Write
 
+PARSED_PAGES = Table("raw", "list_page_items", monthly_by="started_at")
+RUN_IDS = Table("reports", "list_run_ids")
 LIST_RUNS = Table("reports", "list_runs")
 DROPPED_ITEMS = Table("quarantine", "list_items")
 REJECTED_RUNS = Table("quarantine", "list_runs")
@@ -33,10 +41,10 @@ REJECTED_RUNS = Table("quarantine", "list_runs")
 
 @dataclass(frozen=True)
 class ListLoad:
-    """What a delivery of list pages holds.
+    """The runs that a delivery of list pages belongs to.
 
-    `pages` has each page's items with the `reason` for dropping them, `runs` has the counts and
-    the outcome of each run, and `ranked` the raw list rows of the runs that load.
+    `pages` has all their pages so far, each item with the `reason` for dropping it. `runs` has the
+    counts and the outcome of each run, and `ranked` the raw list rows of the runs that load.
     """
 
     pages: DataFrame
@@ -55,7 +63,7 @@ def all_categories_load(
 
     A run is loaded whole or not at all, and a bad one is merely reported: it stops no other.
     """
-    warehouse = open_warehouse(spark, source, output_dir)
+    warehouse = open_warehouse(spark, source, output_dir, BEST_SELLERS)
     load = read_lists(warehouse, source, list_id, site_url)
     warehouse.commit(*raw_list_writes(warehouse, load))
     return load.runs
@@ -72,7 +80,7 @@ def best_sellers_load(
 
     Returns the ranked items. Loading the same pages again changes nothing.
     """
-    warehouse = open_warehouse(spark, source, output_dir, PRODUCTS, RANK_HISTORY)
+    warehouse = open_warehouse(spark, source, output_dir, BEST_SELLERS, PRODUCTS, RANK_HISTORY)
     load = read_lists(warehouse, source, list_id, site_url)
     warehouse.commit(*raw_list_writes(warehouse, load), *fold_into_core(warehouse, load.ranked))
     return load.ranked.select(
@@ -88,6 +96,11 @@ def read_lists(
     if list_id is not None:
         landed = landed.where(F.col("list_id") == list_id)
     pages = materialize(_judge_items(parse_list_pages(landed, site_url)))
+    if warehouse.has(PARSED_PAGES):
+        stored = narrowed_to(same_months(warehouse, PARSED_PAGES, pages), pages, RUN)
+        delivered = pages.select(*RUN).distinct()
+        earlier = spread_join(stored, delivered, RUN, "left_semi", salt="page_id")
+        pages = materialize(once_per_page(pages.unionByName(earlier)))
     runs = materialize(_judge_runs(pages, read_checked(warehouse.spark, source, CATEGORY_LISTS)))
     arrival = ("scraped_at", "list_id", "rank_position")
     return ListLoad(
@@ -96,24 +109,56 @@ def read_lists(
 
 
 def raw_list_writes(warehouse: Warehouse, load: ListLoad) -> list[Write]:
-    """Save the rows of runs not loaded before, the run report, and all that was set aside."""
+    """Save the runs that are new or have changed, their report, and all that was set aside."""
     runs, ranked = load.runs, load.ranked
     if warehouse.has(LIST_RUNS):
-        loaded_before = warehouse.read(LIST_RUNS).where("outcome = 'loaded'").select(*RUN)
-        runs = runs.join(loaded_before, RUN, "left_anti")
-        ranked = spread_join(ranked, loaded_before, RUN, "left_anti", salt="id")
+        state = [*RUN, "pages_processed", "outcome"]
+        runs = materialize(absent_from(runs, warehouse.read(LIST_RUNS), state))
+        ranked = spread_join(ranked, runs.select(*RUN), RUN, "left_semi", salt="id")
+    ids = ranked.groupBy(*RUN).agg(*named(first_id="min(id)", last_id="max(id)"))
     dropped = (
         load.pages.select("page_id", *RUN, F.posexplode("items"))
         .where("col.reason IS NOT NULL")
         .selectExpr("page_id", "pos + 1 AS position", *RUN, "col.*")
     )
     rejected = runs.where("outcome <> 'loaded'").selectExpr(*RUN, "outcome AS reason")
-    return [
-        Write(BEST_SELLERS, ranked, "append"),
-        upsert(warehouse, LIST_RUNS, runs, RUN),
-        append_new(warehouse, DROPPED_ITEMS, dropped, ["page_id", "position"]),
-        append_new(warehouse, REJECTED_RUNS, rejected, RUN),
-    ]
+    rows, *others = in_parallel(
+        warehouse.spark,
+        lambda: _row_writes(warehouse, runs, ranked),
+        lambda: upsert(warehouse, LIST_RUNS, runs, RUN),
+        lambda: upsert(warehouse, RUN_IDS, ids, RUN, displaced=runs),
+        lambda: upsert(warehouse, REJECTED_RUNS, rejected, RUN, displaced=runs),
+        lambda: append_new(warehouse, PARSED_PAGES, load.pages, ["page_id"]),
+        lambda: append_new(warehouse, DROPPED_ITEMS, dropped, ["page_id", "position"]),
+    )
+    return [*rows, *others]
+
+
+def _row_writes(warehouse: Warehouse, runs: DataFrame, ranked: DataFrame) -> list[Write]:
+    """Add the `ranked` rows of `runs` in place of any that they had before."""
+    if not warehouse.has(RUN_IDS):
+        return [Write(BEST_SELLERS, ranked, "append")]
+    redone = warehouse.read(RUN_IDS).join(runs, RUN, "left_semi")
+    if redone.isEmpty():
+        return [Write(BEST_SELLERS, ranked, "append")]
+    ids = redone.selectExpr("list_id", "explode(sequence(first_id, last_id)) AS id")
+    outdated = materialize(narrowed_to(warehouse.read(BEST_SELLERS), ids, ["id"]).join(ids, "id"))
+    writes = [upsert(warehouse, BEST_SELLERS, ranked, ["id"], displaced=outdated)]
+    if warehouse.has(RANK_HISTORY):
+        writes.append(_revise_ranks(warehouse, outdated, ranked))
+    return writes
+
+
+def _revise_ranks(warehouse: Warehouse, outdated: DataFrame, ranked: DataFrame) -> Write:
+    """Ranks that came from `outdated` rows take their new position, or go with a failed run."""
+    listing = ["asin", "category", "scraped_at", "rank_position"]
+    stored = narrowed_to(same_months(warehouse, RANK_HISTORY, outdated), outdated, listing)
+    origins = outdated.groupBy(*listing).agg(*named(list_id="min(list_id)"))
+    affected = materialize(stored.join(origins, listing))
+    item = ["list_id", "scraped_at", "asin"]
+    positions = ranked.groupBy(*item).agg(*named(rank_position="min(rank_position)"))
+    revised = affected.drop("rank_position").join(positions, item)
+    return upsert(warehouse, RANK_HISTORY, revised, ["id"], displaced=affected)
 
 
 def _judge_items(pages: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ _CATALOG_TABLES = (
     charts.all_products_review_countries,
 )
 
-# Folder names that every file system takes; the rows keep the category as it is spelled.
-_FOLDERS = {"price_histogram_by_brand": r"left(regexp_replace(category, '\\W', '_'), 80)"}
+_SPLITS = {"price_histogram_by_brand": "category"}
 
 
 def analytics_views_publish(
@@ -56,7 +55,7 @@ def exploration_report(
     warehouse = open_warehouse(spark, source, output_dir)
     overview = catalog.catalog_overview(spark, source)
     writes = [
-        Write(Table("exploration", name), rows, split_by=_FOLDERS.get(name))
+        Write(Table("exploration", name, split_by=_SPLITS.get(name)), rows)
         for name, rows in _chart_tables(spark, source).items()
     ]
     warehouse.commit(*writes)

@@ -26,8 +26,10 @@ def due_products(products: DataFrame, as_of: datetime, max_age_days: float) -> D
 
 def most_urgent(due: DataFrame, limit: int | None) -> DataFrame:
     """`due` with its `queue_position`, cut off after `limit` products if one is given."""
-    queue, _ = number_rows(due, *_URGENCY, number="queue_position")
-    return queue if limit is None else queue.where(F.col("queue_position") <= limit)
+    if limit is None:
+        return number_rows(due, *_URGENCY, number="queue_position")[0]
+    queue = top_rows(due, limit, *_URGENCY, position="queue_position")
+    return queue.withColumn("queue_position", F.col("queue_position").cast("long"))
 
 
 def details_due_queue(

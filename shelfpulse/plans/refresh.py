@@ -8,12 +8,12 @@ from shelfpulse.extract.pages import once_per_page
 from shelfpulse.extract.products import parse_product_pages
 from shelfpulse.functions import status
 from shelfpulse.plans.core_load import fold_into_core
-from shelfpulse.plans.detail_load import as_scrapes, report_writes
+from shelfpulse.plans.detail_load import as_scrapes, reported_writes
 from shelfpulse.plans.list_load import raw_list_writes, read_lists
-from shelfpulse.plans.scrape_load import VISIT_TABLES, visit_writes
+from shelfpulse.plans.scrape_load import VISIT_TABLES, save_visits
 from shelfpulse.rules.ranks import PRODUCT_DAY, with_rank_date
 from shelfpulse.settings import SITE_URL
-from shelfpulse.sources.schemas import PRODUCT_PAGES, RANK_HISTORY
+from shelfpulse.sources.schemas import BEST_SELLERS, PRODUCT_PAGES, RANK_HISTORY
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse, read_checked
 from shelfpulse.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def weekly_refresh(
 
     Each step is one commit and can be repeated, so a refresh that broke off is simply run again.
     """
-    warehouse = open_warehouse(spark, source, output_dir, *VISIT_TABLES, RANK_HISTORY)
+    warehouse = open_warehouse(spark, source, output_dir, *VISIT_TABLES, BEST_SELLERS, RANK_HISTORY)
     pages = read_checked(spark, source, PRODUCT_PAGES)
     ranks_before, attempts = in_parallel(
         spark,
@@ -44,7 +44,7 @@ def weekly_refresh(
 def refresh_lists(warehouse: Warehouse, source: Source, site_url: str = SITE_URL) -> int:
     """The first step; returns the last rank id from before the refresh.
 
-    The new ranks are left unpriced, so that they take the prices of this refresh's own pages.
+    New ranks are priced from the stored details. The refresh's own pages then fill the rest.
     """
     ranks_before = warehouse.mark(_RANKS_BEFORE)
     if ranks_before is None:
@@ -52,7 +52,7 @@ def refresh_lists(warehouse: Warehouse, source: Source, site_url: str = SITE_URL
     load = read_lists(warehouse, source, site_url=site_url)
     warehouse.commit(
         *raw_list_writes(warehouse, load),
-        *fold_into_core(warehouse, load.ranked, attach_prices=False),
+        *fold_into_core(warehouse, load.ranked),
         marks={_RANKS_BEFORE: ranks_before},
     )
     return ranks_before
@@ -62,8 +62,5 @@ def _refresh_details(warehouse: Warehouse, attempts: DataFrame) -> None:
     reported = attempts.withColumns(
         {"status": status.scrape_status(), "message": status.status_message()}
     )
-    warehouse.commit(
-        *visit_writes(warehouse, attempts.where(status.is_valid())),
-        *report_writes(reported),
-        marks={_RANKS_BEFORE: None},
-    )
+    saves = save_visits(warehouse, attempts.where(status.is_valid()))
+    warehouse.commit(*reported_writes(reported, saves), marks={_RANKS_BEFORE: None})

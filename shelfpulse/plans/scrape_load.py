@@ -1,5 +1,7 @@
 """Save scraped product pages: details, prices and reviews, singly or together."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,17 @@ from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.numbers import parse_price
 from shelfpulse.functions.status import is_valid
-from shelfpulse.operators.joins import absent_from, narrowed_to
-from shelfpulse.plans.changes import append_new, months_of, upsert, with_new_ids
+from shelfpulse.operators.joins import narrowed_to
+from shelfpulse.plans.changes import append_new, same_months, upsert, with_new_ids
 from shelfpulse.plans.core_load import backfilled_ranks
-from shelfpulse.rules.details import overflows, typed_details
-from shelfpulse.rules.prices import PRICE_COLUMNS, price_offers, upsert_prices
+from shelfpulse.rules.details import (
+    SAVE_FLAGS,
+    SAVES_ANYTHING,
+    overflows,
+    typed_details,
+    with_save_flags,
+)
+from shelfpulse.rules.prices import PRICE_COLUMNS, changed_prices, price_offers
 from shelfpulse.rules.products import record_saves
 from shelfpulse.rules.reviews import (
     OFFER_ORDER,
@@ -44,12 +52,21 @@ SAVED_VISITS = Table(
 OVERFLOWING_DETAILS = Table("quarantine", "product_details")
 REFUSED_REVIEWS = Table("quarantine", "reviews")
 
-# The stored tables that `visit_writes` changes.
+# The stored tables that `save_visits` changes.
 VISIT_TABLES = (PRODUCTS, PRODUCT_DETAILS, PRICE_HISTORY, REVIEWS)
 
 # Page ids and scrape ids count separately, so an id alone does not identify a visit.
 _VISIT = ["scrape_id", "asin", "scraped_at"]
 
+_ACTION = "nvl2(stored_id, 'updated', 'inserted')"
+
+
+class Saves(NamedTuple):
+    """The `writes` that save some visits, and as `outcomes` what they save of each scrape_id."""
+
+    writes: list[Write]
+    outcomes: DataFrame
+
 
 def details_normalize(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -58,11 +75,11 @@ def details_normalize(
 
     A scrape with a number too large for its column goes to quarantine instead.
     """
-    warehouse = open_warehouse(spark, source, output_dir)
+    warehouse = open_warehouse(spark, source, output_dir, PRODUCT_DETAILS)
     valid = read_checked(spark, source, SCRAPED_PRODUCTS).where(is_valid())
     typed = typed_details(valid).dropDuplicates(["scrape_id"])
     typed = with_new_ids(warehouse, PRODUCT_DETAILS, typed, "scrape_id")
-    fitting = typed.where("reason IS NULL")
+    fitting = typed.where("reason IS NULL").withColumn("details_saved", F.lit(True))
     warehouse.commit(*_detail_writes(warehouse, fitting, overflows(typed)))
     return fitting.select(
         "scrape_id", "asin", "brand", "price", "avg_rating", "total_reviews", "scraped_at"
@@ -74,11 +91,12 @@ def price_history_upsert(
 ) -> DataFrame:
     """Upsert the scraped prices; return the whole price history with the action on each row."""
     warehouse = open_warehouse(spark, source, output_dir, PRICE_HISTORY)
-    offers = price_offers(read_checked(spark, source, SCRAPED_PRODUCTS))
-    offers = with_new_ids(warehouse, PRICE_HISTORY, offers, "scrape_id")
-    outcome = upsert_prices(warehouse.read(PRICE_HISTORY), offers)
-    warehouse.commit(price_write(warehouse, offers))
-    return outcome.select(*PRICE_COLUMNS, "action")
+    offers = materialize(price_offers(read_checked(spark, source, SCRAPED_PRODUCTS)))
+    changed, write = price_write(warehouse, offers)
+    warehouse.commit(write)
+    actions = changed.select("id", *named(action=_ACTION))
+    history = warehouse.read(PRICE_HISTORY).join(actions, "id", "left")
+    return history.select(*PRICE_COLUMNS, *named(action="nvl(action, 'unchanged')"))
 
 
 def review_rejects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -106,77 +124,86 @@ def reviews_overwrite_upsert(
 ) -> DataFrame:
     """Store every scraped review as last seen, so that edits and new votes come through.
 
-    Returns the reviews written and whether each was `inserted` or `updated`. This rewrites the
-    review table; `reviews_insert_new` is the one to run often.
+    Returns the reviews written and whether each was `inserted` or `updated`. The files that
+    hold an updated review are rewritten; `reviews_insert_new` only appends.
     """
     warehouse = open_warehouse(spark, source, output_dir, REVIEWS)
     offers = materialize(review_offers(read_checked(spark, source, SCRAPED_PRODUCTS)))
     stored = narrowed_to(warehouse.read(REVIEWS), offers, REVIEW_KEY)
     stored_ids = stored.groupBy(*REVIEW_KEY).agg(*named(stored_id="min(id)"))
     latest = latest_reviews(offers).join(stored_ids, REVIEW_KEY, "left")
-    written = with_new_ids(warehouse, REVIEWS, latest, *OFFER_ORDER).withColumn(
-        "id", F.coalesce("stored_id", "id")
-    )
+    written = _keeping_stored_ids(warehouse, REVIEWS, latest)
     warehouse.commit(
         upsert(warehouse, REVIEWS, written, ["id"]),
         _quarantine_reviews(warehouse, refused_offers(offers)),
     )
-    return written.select(*REVIEW_COLUMNS, *named(action="nvl2(stored_id, 'updated', 'inserted')"))
+    return written.select(*REVIEW_COLUMNS, *named(action=_ACTION))
 
 
-def visit_writes(warehouse: Warehouse, visits: DataFrame) -> list[Write]:
+def save_visits(warehouse: Warehouse, visits: DataFrame, refuse_overflows: bool = False) -> Saves:
     """All that saving `visits`, which are distinct valid scrapes, changes in the warehouse.
 
-    Every visit becomes a detail row and counts as done, so that one absurd number cannot keep a
-    product in the queue for ever: the number is stored as null and its text is quarantined.
+    The text of a number too large for its column is quarantined. The detail row is still saved,
+    with a null, so that one absurd number cannot keep a product in the queue for ever. With
+    `refuse_overflows` it is not, and only the visit's price and reviews are.
     """
+    visits = with_save_flags(visits, refuse_overflows)
+    detailed = visits.where("details_saved")
     offers = price_offers(visits)
 
     def details() -> list[Write]:
-        typed = with_new_ids(warehouse, PRODUCT_DETAILS, typed_details(visits), "scrape_id")
-        return _detail_writes(warehouse, typed, overflows(typed))
+        typed = typed_details(visits, *SAVE_FLAGS)
+        typed = with_new_ids(warehouse, PRODUCT_DETAILS, typed, "scrape_id")
+        return _detail_writes(warehouse, typed.where(SAVES_ANYTHING), overflows(typed))
 
     def prices() -> list[Write]:
-        return [price_write(warehouse, with_new_ids(warehouse, PRICE_HISTORY, offers, "scrape_id"))]
-
-    def reviews() -> list[Write]:
-        return review_writes(warehouse, materialize(review_offers(visits)))[1]
+        return [price_write(warehouse, offers)[1]]
 
     def status() -> list[Write]:
-        return [Write(PRODUCTS, record_saves(warehouse.read(PRODUCTS), visits, offers))]
+        saving = visits.where(SAVES_ANYTHING).select("asin").distinct()
+        products = narrowed_to(warehouse.read(PRODUCTS), saving, ["asin"]).join(saving, "asin")
+        advanced = materialize(record_saves(products, detailed, offers))
+        return [upsert(warehouse, PRODUCTS, advanced, ["asin"])]
 
     def ranks() -> list[Write]:
         if not warehouse.has(RANK_HISTORY):
             return []
-        seen = visits.select(*_VISIT, *named(id="scrape_id"), parse_price("price").alias("price"))
+        seen = detailed.select(*_VISIT, *named(id="scrape_id"), parse_price("price").alias("price"))
         return [upsert(warehouse, RANK_HISTORY, backfilled_ranks(warehouse, seen), ["id"])]
 
-    parts = in_parallel(warehouse.spark, reviews, details, prices, status, ranks)
-    return [write for part in parts for write in part]
+    def reviews() -> tuple[DataFrame, list[Write]]:
+        return review_writes(warehouse, materialize(review_offers(visits)))
 
+    (added, writes), *parts = in_parallel(warehouse.spark, reviews, details, prices, status, ranks)
+    review_counts = added.groupBy("scrape_id").agg(*named(reviews_added="count(*)"))
+    outcomes = visits.select("scrape_id", *SAVE_FLAGS).join(review_counts, "scrape_id", "left")
+    return Saves([*writes, *(write for part in parts for write in part)], outcomes)
 
-def price_write(warehouse: Warehouse, offers: DataFrame) -> Write:
-    """Rewrite the months of the price history for which there are `offers` with ids."""
-    stored = warehouse.read(PRICE_HISTORY, months_of(offers, "price_date"))
-    return Write(PRICE_HISTORY, upsert_prices(stored, offers), "replace_months")
+
+def price_write(warehouse: Warehouse, offers: DataFrame) -> tuple[DataFrame, Write]:
+    """The rows of the price history that `offers` insert or update, and the write that does so."""
+    changed = changed_prices(same_months(warehouse, PRICE_HISTORY, offers), offers)
+    changed = _keeping_stored_ids(warehouse, PRICE_HISTORY, changed)
+    return changed, upsert(warehouse, PRICE_HISTORY, changed, ["id"])
 
 
 def review_writes(warehouse: Warehouse, offers: DataFrame) -> tuple[DataFrame, list[Write]]:
     """The offered reviews that are new, and the writes that add them and quarantine bad ones."""
-    added = new_reviews(offers, warehouse.read(REVIEWS))
-    added = with_new_ids(warehouse, REVIEWS, added, *OFFER_ORDER)
+    added = with_new_ids(warehouse, REVIEWS, new_reviews(offers, warehouse.read(REVIEWS)))
     refused = _quarantine_reviews(warehouse, refused_offers(offers))
     return added, [Write(REVIEWS, added, "append"), refused]
 
 
+def _keeping_stored_ids(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    return with_new_ids(warehouse, table, rows).withColumn("id", F.coalesce("stored_id", "id"))
+
+
 def _detail_writes(warehouse: Warehouse, saved: DataFrame, unfit: DataFrame) -> list[Write]:
-    """Append the `saved` rows that no earlier run appended, and quarantine the `unfit` ones."""
-    if warehouse.has(SAVED_VISITS):
-        saved_before = warehouse.read(SAVED_VISITS, months_of(saved, "scraped_at"))
-        saved = absent_from(saved, saved_before, _VISIT)
+    """Record the `saved` visits that no earlier run recorded, and quarantine the `unfit` ones."""
+    visits = append_new(warehouse, SAVED_VISITS, saved, _VISIT)
     return [
-        Write(PRODUCT_DETAILS, saved, "append"),
-        Write(SAVED_VISITS, saved, "append"),
+        visits,
+        Write(PRODUCT_DETAILS, visits.rows.where("details_saved"), "append"),
         append_new(warehouse, OVERFLOWING_DETAILS, unfit, _VISIT),
     ]
 

@@ -5,8 +5,7 @@ from shelfpulse.rules.rules_sql import SCRAPED_REVIEWS, SCRAPES, hundredths
 _REVIEW_COLUMNS = """asin, review_id, rating, review_date, country, title, review_text,
     verified_purchase, helpful_count, scraped_at"""
 
-DETAILS_NORMALIZE_SQL = rf"""
-WITH {SCRAPES},
+TYPED_DETAILS = rf"""{SCRAPES},
 numbers AS (
     SELECT *, nullif(regexp_extract(rating, '[0-9]+\.?[0-9]*'), '') AS stars,
         nullif(regexp_replace(total_reviews, '[^0-9]', '', 'g'), '') AS ratings
@@ -18,13 +17,16 @@ typed AS (
             THEN CAST(CAST({hundredths("stars")} AS INTEGER) * 0.01 AS DECIMAL(3, 2))
         END AS avg_rating
     FROM numbers
-)
-SELECT scrape_id, asin, nullif(brand, 'N/A') AS brand, amount AS price, avg_rating,
-    rating_count AS total_reviews, scraped_at
-FROM typed
-WHERE (amount IS NOT NULL OR NOT is_number) AND (avg_rating IS NOT NULL OR stars IS NULL)
-    AND (rating_count IS NOT NULL OR ratings IS NULL)
-"""
+),
+typed_details AS (
+    SELECT scrape_id, asin, nullif(brand, 'N/A') AS brand, amount AS price, avg_rating,
+        rating_count AS total_reviews, scraped_at
+    FROM typed
+    WHERE (amount IS NOT NULL OR NOT is_number) AND (avg_rating IS NOT NULL OR stars IS NULL)
+        AND (rating_count IS NOT NULL OR ratings IS NULL)
+)"""
+
+DETAILS_NORMALIZE_SQL = f"WITH {TYPED_DETAILS} SELECT * FROM typed_details"
 
 PRICE_HISTORY_UPSERT_SQL = f"""
 WITH {SCRAPES},

@@ -1,12 +1,16 @@
 """A detail row is one valid visit to a product page, with its numbers typed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import numbers
 from shelfpulse.functions.columns import named
+from shelfpulse.functions.status import is_valid
 from shelfpulse.functions.text import null_if_not_found
 
+SAVE_FLAGS = ["details_saved", "price_saved"]
+SAVES_ANYTHING = "(details_saved OR price_saved)"
+
 _HISTOGRAM_AS_JSON = """if(star_histogram IS NULL, NULL, to_json(map(
     '5_star', star_histogram.five_star,
     '4_star', star_histogram.four_star,
@@ -15,28 +19,21 @@ _HISTOGRAM_AS_JSON = """if(star_histogram IS NULL, NULL, to_json(map(
     '1_star', star_histogram.one_star)))"""
 
 
-def typed_details(scrapes: DataFrame) -> DataFrame:
+def typed_details(scrapes: DataFrame, *passed_on: str) -> DataFrame:
     """One detail row per scrape.
 
     A number too large for its column is null, `reason` says which, and `as_scraped` keeps the text.
     """
-    price = numbers.parse_price("price")
-    rating = numbers.parse_rating("rating")
-    count = numbers.parse_count("total_reviews")
-    overflow = (
-        F.when(price.isNull() & numbers.price_digits("price").isNotNull(), "price_overflow")
-        .when(rating.isNull() & numbers.rating_digits("rating").isNotNull(), "rating_overflow")
-        .when(count.isNull() & numbers.count_digits("total_reviews").isNotNull(), "count_overflow")
-    )
     return scrapes.select(
         "scrape_id",
         "asin",
         null_if_not_found("brand").alias("brand"),
-        price.alias("price"),
-        rating.alias("avg_rating"),
-        count.alias("total_reviews"),
+        numbers.parse_price("price").alias("price"),
+        numbers.parse_rating("rating").alias("avg_rating"),
+        numbers.parse_count("total_reviews").alias("total_reviews"),
         "scraped_at",
-        overflow.alias("reason"),
+        _overflow().alias("reason"),
+        *passed_on,
         *named(
             rating_distribution=_HISTOGRAM_AS_JSON,
             as_scraped="struct(price, rating, total_reviews)",
@@ -44,7 +41,30 @@ def typed_details(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def with_save_flags(scrapes: DataFrame, refuse_overflows: bool) -> DataFrame:
+    """Say of each scrape whether it yields a detail row, and whether it yields a price."""
+    fits = _overflow().isNull() if refuse_overflows else F.lit(True)
+    has_price = F.coalesce(numbers.parse_price("price") > 0, F.lit(False))
+    return scrapes.withColumns(
+        {"details_saved": is_valid() & fits, "price_saved": is_valid() & has_price}
+    )
+
+
 def overflows(typed: DataFrame) -> DataFrame:
     """The rows of `typed_details` with a number that does not fit, as they were scraped."""
     unfit = typed.where("reason IS NOT NULL")
     return unfit.select("scrape_id", "asin", "scraped_at", "brand", "as_scraped.*", "reason")
+
+
+def _overflow() -> Column:
+    def too_large(text: str, digits, parse) -> Column:
+        return parse(text).isNull() & digits(text).isNotNull()
+
+    price = too_large("price", numbers.price_digits, numbers.parse_price)
+    rating = too_large("rating", numbers.rating_digits, numbers.parse_rating)
+    count = too_large("total_reviews", numbers.count_digits, numbers.parse_count)
+    return (
+        F.when(price, "price_overflow")
+        .when(rating, "rating_overflow")
+        .when(count, "count_overflow")
+    )

@@ -1,9 +1,11 @@
 """The price history holds one price per product and day: the last one scraped."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.numbers import parse_price
+from shelfpulse.operators.joins import narrowed_to
 
 PRICE_KEY = ["asin", "price_date"]
 PRICE_COLUMNS = [*PRICE_KEY, "price", "source", "inserted_at"]
@@ -29,21 +31,8 @@ def price_offers(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def upsert_prices(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """`stored` after `offers`, with the `action` per row. Stored rows keep their id and source."""
-    offered = offers.selectExpr(*PRICE_KEY, "struct(id, price, inserted_at) AS offer")
-    action = """CASE
-        WHEN offer IS NULL THEN 'unchanged'
-        WHEN id IS NULL THEN 'inserted'
-        ELSE 'updated'
-    END"""
-    return stored.join(offered, PRICE_KEY, "full").select(
-        *PRICE_KEY,
-        *named(
-            price="coalesce(offer.price, price)",
-            source="if(id IS NULL, 'product_page', source)",
-            inserted_at="coalesce(offer.inserted_at, inserted_at)",
-            action=action,
-            id="coalesce(id, offer.id)",
-        ),
-    )
+def changed_prices(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """The rows that `offers` insert or update. An updated one keeps its source and `stored_id`."""
+    known = stored.selectExpr(*PRICE_KEY, "id AS stored_id", "source")
+    joined = offers.join(narrowed_to(known, offers, PRICE_KEY), PRICE_KEY, "left")
+    return joined.withColumn("source", F.expr("nvl2(stored_id, source, 'product_page')"))

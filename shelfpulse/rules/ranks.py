@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import hot_keys, measured, spread_join
+from shelfpulse.operators.joins import fits_broadcast, hot_keys, measured, spread_join
 from shelfpulse.operators.picks import first_per_key
-from shelfpulse.operators.running import Running, id_block, with_running
-from shelfpulse.sources.scratch import materialize
 
 PRODUCT_DAY = ["asin", "rank_date"]
 RANK_COLUMNS = ["id", "asin", "category", "rank_position", "scraped_at"]
@@ -76,14 +74,27 @@ def surplus_ranks(history: DataFrame) -> DataFrame:
 def _with_earlier_days(rows: DataFrame, stored_days: DataFrame) -> DataFrame:
     """Add `stored_date`, and as `seen_date` the latest day among the product's earlier good rows.
 
-    One window per product does it in one shuffle, unless some product is too much for a task.
+    One window does it for an ordinary product. The rows of a hot one stay where they are and look
+    the day up among the first arrivals of its days, which are no more than the calendar has.
     """
-    good_day = "if(reason IS NULL, rank_date, NULL)"
-    if hot_keys(rows, ["asin"]) is None:
-        seen = rows.withColumn("seen_date", F.expr(f"max({good_day}) OVER ({_EARLIER_ARRIVALS})"))
-        return seen.join(stored_days, "asin", "left")
-    rows = materialize(spread_join(rows, stored_days, ["asin"], "left", salt="id"))
-    return with_running(rows, ["asin"], "id", id_block("id"), seen_date=Running("max", good_day))
+    hot = None if fits_broadcast(rows) else hot_keys(rows, ["asin"])
+    ordinary = rows if hot is None else rows.join(hot, "asin", "left_anti")
+    seen_date = F.expr(f"max(if(reason IS NULL, rank_date, NULL)) OVER ({_EARLIER_ARRIVALS})")
+    answered = ordinary.withColumn("seen_date", seen_date).join(stored_days, "asin", "left")
+    if hot is None:
+        return answered
+
+    crowded = rows.join(hot, "asin", "left_semi")
+    calendars = (
+        first_of_each_day(crowded.where("reason IS NULL"), "id")
+        .groupBy("asin")
+        .agg(*named(days="collect_list(struct(rank_date, id AS first_id))"))
+        .join(stored_days.join(hot, "asin", "left_semi"), "asin", "left")
+    )
+    looked_up = crowded.join(F.broadcast(calendars), "asin", "left").withColumn(
+        "seen_date", F.expr("array_max(filter(days, day -> day.first_id < id).rank_date)")
+    )
+    return answered.unionByName(looked_up.drop("days"))
 
 
 def _last_stored_days(history: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load runs hundreds of small plans, and a stream runs them again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams never forget a key, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column makes building a plan several times slower.

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 from contextlib import closing
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,13 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        inside = copy(self)
+        inside._path, inside._text = self._path.suffix(f"/{name}"), f"{self}/{name}"
+        return inside
+
+    def path_to(self, inside: str) -> str:
+        """The path from this folder to something `inside` it."""
+        return str(Location(self._spark, inside)).removeprefix(f"{self}/")
 
     def uri(self) -> str:
         """The location with special characters escaped, for libraries other than Spark."""
@@ -29,6 +36,21 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def modified_at(self) -> int:
+        """In milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def set_modified_at(self, milliseconds: int) -> None:
+        self._system.setTimes(self._path, milliseconds, -1)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths from this folder to all that a glob pattern finds in it."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        return sorted(status.getPath().toString().removeprefix(f"{self}/") for status in found)
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -55,13 +77,19 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename to `target`, which must not exist."""
+        if not self._system.exists(folder := target._path.getParent()):
+            self._system.mkdirs(folder)
         if target.exists() or not self._system.rename(self._path, target._path):
             failure = FileExistsError if target.exists() else OSError
             raise failure(f"Could not move {self} to {target}")
 
+    def delete(self) -> None:
+        """Only for what the running job has itself made."""
+        self._system.delete(self._path, True)
+
 
 class ScratchFolder(Location):
-    """A folder that this process makes under a new name: the only kind it ever removes."""
+    """A folder that this process makes under a new name, and removes when it ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
@@ -69,5 +97,5 @@ class ScratchFolder(Location):
         self._system.deleteOnExit(self._path)
 
     def discard(self) -> None:
-        self._system.delete(self._path, True)
+        self.delete()
         self._system.cancelDeleteOnExit(self._path)

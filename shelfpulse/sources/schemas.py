@@ -2,19 +2,23 @@
 
 from dataclasses import dataclass
 
+LAYERS = ("landing", "raw", "core", "analytics", "exploration", "models", "quarantine", "reports")
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout.
 
     `columns` is its schema as DDL; derived tables leave it out and take the schema of their rows.
-    `monthly_by` names a date or time column by whose calendar month the table is stored.
+    `monthly_by` names a date or time column by whose calendar month the table is stored, and
+    `split_by` a text column for each value of which it has a folder.
     """
 
     layer: str
     name: str
     columns: str | None = None
     monthly_by: str | None = None
+    split_by: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -47,6 +51,11 @@ SCRAPED_PRODUCTS = Table(
     reviews array<struct<review_id: string, stars: string, date: string, location: string,
         title: string, text: string, verified_purchase: boolean, helpful_count: string>>""",
 )
+PRODUCT_SALES = Table(
+    "landing",
+    "product_sales",
+    "id bigint, asin string, sale_date date, units_sold int, reported_at timestamp_ntz",
+)
 
 BEST_SELLERS = Table(
     "raw",
@@ -91,5 +100,5 @@ RANK_HISTORY = Table(
     monthly_by="scraped_at",
 )
 
-LANDED_TABLES = (CATEGORY_LISTS, LIST_PAGES, PRODUCT_PAGES, SCRAPED_PRODUCTS)
+LANDED_TABLES = (CATEGORY_LISTS, LIST_PAGES, PRODUCT_PAGES, SCRAPED_PRODUCTS, PRODUCT_SALES)
 STORED_TABLES = (BEST_SELLERS, PRODUCT_DETAILS, REVIEWS, PRICE_HISTORY, PRODUCTS, RANK_HISTORY)

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from shelfpulse.sources.files import ScratchFolder
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("open_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpulse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -38,7 +39,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     if (scope := _open_scope.get()) is not None:
         scope.append(folder)
     rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[table] = folder
+    return table
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and drop the materialized `table` it came from."""
+    successor = materialize(rows)
+    _folders.pop(table).discard()
+    return successor
 
 
 @contextmanager

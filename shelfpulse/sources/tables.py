@@ -1,17 +1,16 @@
 """How jobs find their input and their output.
 
 A job's source is a folder with one `<name>.parquet` per table, the root of a warehouse, or an
-open `Warehouse`; passing the latter to several jobs shows all of them the same state.
+open `Warehouse`.
 """
 
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfpulse.concurrency import in_parallel
-from shelfpulse.sources.files import Location
+from shelfpulse.sources.files import Location, ScratchFolder
 from shelfpulse.sources.schemas import Table
 from shelfpulse.sources.scratch import shared_folder
 from shelfpulse.sources.warehouse import Warehouse, Write
@@ -23,16 +22,18 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it with another type."""
 
 
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
+def table_path(source: Source, table: Table) -> str:
+    if isinstance(source, Warehouse):
+        return str(source.folder(table))
+    return f"{source}/{table.name}.parquet"
 
 
 def resolve(spark: SparkSession, source: Source) -> Source:
-    """The current state of `source` if it is a warehouse, else the plain folder."""
+    """`source` as a `Warehouse` if it is one, else the plain folder."""
     if isinstance(source, Warehouse):
         return source
     warehouse = Warehouse(spark, source)
-    return warehouse if warehouse.version else source
+    return warehouse if warehouse.table_names() else source
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -41,7 +42,7 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
-    """Read several tables from one state of `source`."""
+    """Read several tables of `source`."""
     source = resolve(spark, source)
     if isinstance(source, Warehouse):
         return [source.read(table) for table in tables]
@@ -73,29 +74,23 @@ def open_warehouse(
 ) -> Warehouse:
     """The warehouse that a job reading `source` writes to.
 
-    That is `output_dir` if given, else `source` if it is a warehouse, else a new folder inside the
-    cluster's shared one. Those of the `stored` tables that it lacks are adopted from `source`
-    without copying, so a load writes only its changes; tables found in neither start empty.
+    That is `output_dir` if given, else `source` if it is a warehouse, else a scratch folder. Those
+    of the `stored` tables that it lacks start as they are in `source`, or else empty.
     """
     source = resolve(spark, source)
     if isinstance(source, Warehouse) and output_dir is None:
+        source.recover()
         return source
-    warehouse = Warehouse(spark, output_dir or f"{shared_folder(spark)}/warehouse-{uuid4().hex}")
-    lacking = [table for table in stored if not warehouse.has(table)]
-    if isinstance(source, Warehouse):
-        if copies := [Write(table, source.read(table)) for table in lacking if source.has(table)]:
-            warehouse.commit(*copies)
-        return warehouse
-
-    paths = {table: table_path(source, table) for table in lacking}
-    found = {table: path for table, path in paths.items() if Location(spark, path).exists()}
-    in_parallel(
-        spark, *(partial(check_schema, spark, path, table) for table, path in found.items())
-    )
-    for table, path in found.items():
-        warehouse.adopt(table, path)
-    if found:
-        warehouse.commit()
+    warehouse = Warehouse(spark, output_dir or ScratchFolder(spark, shared_folder(spark)))
+    warehouse.recover()
+    lacking = [
+        table
+        for table in stored
+        if not warehouse.has(table) and Location(spark, table_path(source, table)).exists()
+    ]
+    seeds = in_parallel(spark, *(partial(read_checked, spark, source, table) for table in lacking))
+    for table, rows in zip(lacking, seeds):
+        warehouse.seed(table, rows)
     return warehouse
 
 

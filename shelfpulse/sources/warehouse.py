@@ -1,211 +1,215 @@
-"""A folder of Parquet tables that several writes can change together, or not at all.
+"""A folder of ordinary Parquet tables, which any tool can read.
 
-Plain Parquet cannot be updated in place, and a load that dies between two tables would leave
-them at odds. So every write goes to a new folder, and a commit ends by adding one small JSON
-manifest that lists the folders making up each table. Readers follow the newest manifest.
-Nothing is overwritten or deleted, so a DataFrame keeps showing the state it was read from.
+    <root>/core/products/part-*.parquet
+    <root>/raw/price_history/month=2026-03/part-*.parquet
 
-    <root>/_commits/0000000007.json
-    <root>/raw/price_history/<write>/month=2026-03/part-*.parquet
+A load reads the tables that it changes, so it first writes all its output under `_staging` and only
+then moves the files in. Should it die while moving, the next load finishes the moves. Files that an
+earlier run wrote are never deleted: when their rows are rewritten they go to `_replaced`.
 """
 
 import json
 import logging
-from collections.abc import Collection
-from copy import deepcopy
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.concurrency import in_parallel
-from shelfpulse.functions.dates import month_label
+from shelfpulse.functions.dates import UNDATED, month_label
 from shelfpulse.sources.files import Location
-from shelfpulse.sources.schemas import Table
+from shelfpulse.sources.schemas import LAYERS, Table
 
 _log = logging.getLogger(__name__)
 
-_WHOLE_TABLE = "all"
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job changed a table after this one read it. Running the job again is safe."""
+_MOVES = "moves.json"
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows on their way into a table.
-
-    They are added to it ("append"), become all of it ("replace"), or become all of the months
-    they fall in ("replace_months"). Each value of the SQL expression `split_by` gets a subfolder.
-    """
+    """Rows that become all of a table, or are appended to it `instead_of` some of its files."""
 
     table: Table
     rows: DataFrame
-    mode: Literal["append", "replace", "replace_months"] = "replace"
-    split_by: str | None = None
+    mode: Literal["append", "replace"] = "replace"
+    instead_of: Sequence[str] = ()
 
 
 class Warehouse:
-    """One state of the tables under `root`; it moves on only by `commit` and `refresh`."""
+    """The tables under `root`. Only one job at a time may change a given table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._commits = self.root / "_commits"
-        self.refresh()
+        self._seeds: dict[Table, DataFrame] = {}
+        self._own_files: set[str] = set()
+        self._last_ids: dict[Table, int] = {}
+        self._issued_ids: dict[Table, int] = {}
 
-    def refresh(self) -> None:
-        """Move to the newest committed state."""
-        self.version, self._committed = self._newest_manifest()
-        self._tables = deepcopy(self._committed["tables"])
-        self._last_ids: dict[str, int] = {}
+    def folder(self, table: Table) -> Location:
+        return self.root / _path(table)
+
+    def table_names(self) -> list[str]:
+        found = self.root.matching(f"{{{','.join(LAYERS)}}}/*")
+        return sorted(path.replace("/", ".") for path in found)
 
     def has(self, table: Table) -> bool:
-        return table.full_name in self._tables
+        return table in self._seeds or self.holds(table)
 
-    def table_names(self) -> list[str]:
-        return sorted(self._tables)
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been written here, rather than only been given a seed."""
+        return self.folder(table).exists()
+
+    def seed(self, table: Table, rows: DataFrame) -> None:
+        """Let a table that is not here yet start as `rows`. The next commit copies them in."""
+        self._seeds[table] = rows
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that an earlier commit recorded, such as a stream's last batch."""
-        return self._committed["marks"].get(name, default)
+        files = self.root.matching(f"_marks/{name}/*.json")
+        return json.loads((self.root / files[0]).read_text()) if files else default
 
     def read(
         self, table: Table | str, months: Collection[str] | None = None, since: str = ""
     ) -> DataFrame:
         """A table, given by itself or by its full name. A declared one is empty until written.
 
-        Of a monthly table, only the `YYYY-MM` `months` or those from `since` on can be asked for;
-        the folders of the others are then not even listed.
+        Of a monthly table, only the `YYYY-MM` `months` or those from `since` on can be asked for.
         """
-        entry = self._tables[table] if isinstance(table, str) else self._entry(table)
-        paths = [
-            f"{self.root}/{folder}"
-            for month, folders in entry["folders"].items()
-            for folder in folders
-            if month >= since and (months is None or month in months)
-        ]
-        parts = [self._adopted_rows(entry, months, since)] if entry["adopted"] else []
-        if paths:
-            reader = self.spark.read.schema(entry["columns"])
-            parts.append(reader.parquet(*paths, recursiveFileLookup=True))
-        return reduce(DataFrame.union, parts) if parts else self._no_rows(entry["columns"])
-
-    def adopt(self, table: Table, path: str) -> None:
-        """Start `table` from Parquet data that stays where it is and is never changed."""
-        adopted = str(Location(self.spark, path))
-        self._tables[table.full_name] = _new_entry(table) | {"adopted": adopted}
+        table = Table(*table.split(".")) if isinstance(table, str) else table
+        if table in self._seeds:
+            return self._seeds[table].where(_in_date_ranges(table.monthly_by, months, since))
+        if not self.holds(table):
+            if table.columns is None:
+                raise KeyError(f"{table.full_name} has not been written to {self.root}")
+            return self._no_rows(table.columns)
+        rows = self._reader(table).parquet(str(self.folder(table)))
+        if months is not None:
+            rows = rows.where(F.col("month").isin(list(months)))
+        return (rows.where(F.col("month") >= since) if since else rows).drop("month", "part")
+
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        return self._reader(table).parquet(*files)
 
     def last_id(self, table: Table) -> int:
-        """The highest id that `table` has handed out."""
-        known = self._last_ids.get(table.full_name, self._entry(table)["last_id"])
+        """The highest id in `table`. A job scans for it once and then counts on."""
+        known = self._issued_ids.get(table, self._last_ids.get(table))
         return (self.read(table).agg(F.max("id")).first()[0] or 0) if known is None else known
 
     def set_last_id(self, table: Table, last_id: int) -> None:
-        """Have the table's next write remember `last_id`, which spares later loads a scan."""
-        self._last_ids[table.full_name] = last_id
+        self._issued_ids[table] = last_id
 
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
-        """Carry out `writes` side by side, then publish them and `marks` in one step."""
-        written = in_parallel(self.spark, *(partial(self._write, write) for write in writes))
-        tables = deepcopy(self._tables)
-        for write, folders in zip(writes, written):
-            name = write.table.full_name
-            tables[name] = _after_write(tables.get(name), write, folders)
-            if name in self._last_ids:
-                tables[name]["last_id"] = self._last_ids[name]
-
-        as_read = self._committed["tables"]
-        changed = {name: entry for name, entry in tables.items() if entry != as_read.get(name)}
-        while not self._try_to_publish(changed, marks or {}):
-            _log.info("Another job took the next version of %s first", self.root)
-        self.refresh()
-        _log.info("Committed %s to %s", ", ".join(changed) or "no table", self.root)
-
-    def _try_to_publish(self, changed: dict[str, dict], marks: dict[str, Any]) -> bool:
-        version, manifest = self._newest_manifest()
-        for name in changed:
-            if manifest["tables"].get(name) != self._committed["tables"].get(name):
-                raise ConcurrentChange(name)
-        manifest = {"tables": manifest["tables"] | changed, "marks": manifest["marks"] | marks}
+        """Stage `writes` side by side. If all succeed, move them into place along with `marks`."""
+        replaced = {write.table for write in writes if write.mode == "replace"}
+        writes += tuple(Write(*seed) for seed in self._seeds.items() if seed[0] not in replaced)
+        if not writes and not marks:
+            return
+        staging = self.root / f"_staging/{uuid4().hex}"
+        steps = [partial(self._stage, staging, nth, write) for nth, write in enumerate(writes)]
+        steps += [partial(self._stage_mark, staging, *mark) for mark in (marks or {}).items()]
         try:
-            (self._commits / f"{version + 1:010d}.json").create_text(json.dumps(manifest, indent=1))
-        except FileExistsError:
-            return False
-        return True
-
-    def _entry(self, table: Table) -> dict:
-        if not self.has(table) and table.columns is None:
-            raise KeyError(f"{table.full_name} has not been written to {self.root}")
-        return self._tables.get(table.full_name) or _new_entry(table)
-
-    def _adopted_rows(self, entry: dict, months: Collection[str] | None, since: str) -> DataFrame:
-        rows = self.spark.read.schema(entry["columns"]).parquet(entry["adopted"])
-        if months is not None:
-            rows = rows.where(month_label(entry["monthly_by"]).isin(list(months)))
-        if since:
-            rows = rows.where(month_label(entry["monthly_by"]) >= since)
-        if entry["superseded"]:
-            rows = rows.where(~month_label(entry["monthly_by"]).isin(entry["superseded"]))
-        return rows
+            staged = in_parallel(self.spark, *steps)
+        except Exception:
+            staging.delete()
+            raise
+        leaving = sorted({path for paths, _ in staged for path in paths})
+        arriving = {source: target for _, moves in staged for source, target in moves.items()}
+        (staging / _MOVES).create_text(json.dumps([leaving, arriving]))
+        self._move(staging, leaving, arriving)
+        staging.delete()
+
+        self._own_files.update(arriving.values())
+        for write in writes:
+            self._last_ids.pop(write.table, None)
+        self._seeds, self._last_ids, self._issued_ids = {}, self._last_ids | self._issued_ids, {}
+        _log.info("Wrote %s to %s", ", ".join(write.table.full_name for write in writes), self.root)
+
+    def recover(self) -> None:
+        """Finish the moves of a job that died during a commit."""
+        for path in self.root.matching(f"_staging/*/{_MOVES}"):
+            staging = self.root / path.removesuffix(f"/{_MOVES}")
+            self._move(staging, *json.loads((self.root / path).read_text()))
+            (self.root / path).move_to(self.root / f"_replaced/{path}")
+
+    def _stage(self, staging: Location, nth: int, write: Write) -> tuple[list[str], dict[str, str]]:
+        """Write the rows; return the files that must leave and where the new ones must go."""
+        table, rows, target = write.table, write.rows, staging / str(nth)
+        if table.columns:
+            rows = rows.select(*StructType.fromDDL(table.columns).names)
+        if table.monthly_by or table.split_by:
+            column = "month" if table.monthly_by else "part"
+            value = month_label(table.monthly_by) if table.monthly_by else _slug(table.split_by)
+            rows.withColumn(column, value).write.partitionBy(column).parquet(str(target))
+            pattern = "*/*.parquet"
+            keeps_all = write.mode == "append" and not write.instead_of and self.has(table)
+            if not keeps_all and not target.matching(pattern):
+                # Without a file, readers could not tell the columns of an empty table.
+                rows.limit(0).write.parquet(f"{target}/{column}={UNDATED}")
+        else:
+            rows.write.parquet(str(target))
+            pattern = "*.parquet"
+
+        if write.mode == "replace":
+            leaving = self.root.matching(f"{_path(table)}/{pattern}")
+        else:
+            leaving = [self.root.path_to(file) for file in write.instead_of]
+        arrived = target.matching(pattern)
+        return leaving, {f"{nth}/{file}": f"{_path(table)}/{file}" for file in arrived}
+
+    def _stage_mark(self, staging: Location, name: str, value: Any):
+        (staging / name).create_text(json.dumps(value))
+        folder = f"_marks/{name}"
+        return self.root.matching(f"{folder}/*.json"), {name: f"{folder}/{uuid4().hex}.json"}
+
+    def _move(self, staging: Location, leaving: list[str], arriving: dict[str, str]) -> None:
+        """File names never recur, so this can be repeated from the start."""
+        for path in leaving:
+            if path in self._own_files:
+                (self.root / path).delete()
+                self._own_files.remove(path)
+            elif (old := self.root / path).exists():
+                old.move_to(self.root / f"_replaced/{path}")
+        for source, target in arriving.items():
+            if (new := staging / source).exists():
+                new.move_to(self.root / target)
+
+    def _reader(self, table: Table):
+        return self.spark.read.schema(table.columns) if table.columns else self.spark.read
 
     def _no_rows(self, columns: str) -> DataFrame:
         fields = StructType.fromDDL(columns)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _newest_manifest(self) -> tuple[int, dict]:
-        newest = max((name for name in self._commits.names() if name.endswith(".json")), default="")
-        if not newest:
-            return 0, {"tables": {}, "marks": {}}
-        return int(newest.removesuffix(".json")), json.loads((self._commits / newest).read_text())
-
-    def _write(self, write: Write) -> dict[str, str]:
-        """Write to a new folder and return where each month went."""
-        table, rows = write.table, write.rows
-        folder = f"{table.layer}/{table.name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        target = self.root / folder
-        if table.columns:
-            rows = rows.select(*StructType.fromDDL(table.columns).names)
-        if table.monthly_by:
-            monthly = rows.withColumn("month", month_label(table.monthly_by))
-            monthly.write.partitionBy("month").parquet(str(target))
-            months = [name for name in target.names() if name.startswith("month=")]
-            return {name.removeprefix("month="): f"{folder}/{name}" for name in months}
-        if write.split_by is None:
-            rows.write.parquet(str(target))
-        else:
-            split = rows.withColumn("part", F.expr(write.split_by))
-            split.write.partitionBy("part").parquet(str(target))
-        return {_WHOLE_TABLE: folder}
-
-
-def _new_entry(table: Table, columns: str | None = None) -> dict:
-    """A manifest entry. `superseded` lists the months of the adopted data that were rewritten."""
-    return {
-        "columns": " ".join((table.columns or columns).split()),
-        "monthly_by": table.monthly_by,
-        "folders": {},
-        "adopted": None,
-        "superseded": [],
-        "last_id": None,
-    }
-
-
-def _after_write(entry: dict | None, write: Write, folders: dict[str, str]) -> dict:
-    if entry is None or write.mode == "replace":
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in write.rows.dtypes)
-        entry = _new_entry(write.table, columns)
-    if write.mode == "append":
-        entry["last_id"] = None
-    for month, folder in folders.items():
-        kept = entry["folders"].get(month, []) if write.mode == "append" else []
-        entry["folders"][month] = [*kept, folder]
-    if write.mode == "replace_months" and entry["adopted"]:
-        entry["superseded"] = sorted({*entry["superseded"], *folders})
-    return entry
+
+def _path(table: Table) -> str:
+    return f"{table.layer}/{table.name}"
+
+
+def _slug(column: str) -> Column:
+    """A folder name that any file system takes. The digest keeps similar values apart."""
+    readable = F.left(F.regexp_replace(column, r"\W", "_"), F.lit(40))
+    return F.concat_ws("-", readable, F.left(F.sha2(column, 256), F.lit(32)))
+
+
+def _in_date_ranges(column: str, months: Collection[str] | None, since: str) -> Column:
+    """A choice of months as plain comparisons, which reach the Parquet scan."""
+
+    def in_month(month: str) -> Column:
+        if month == UNDATED:
+            return F.isnull(column)
+        year, number = divmod(12 * int(month[:-3]) + int(month[-2:]), 12)
+        return (F.col(column) >= f"{month}-01") & (F.col(column) < f"{year:04d}-{number + 1}-01")
+
+    chosen = F.lit(True)
+    if months is not None:
+        chosen = reduce(lambda either, month: either | in_month(month), months, F.lit(False))
+    if since:
+        chosen &= F.isnull(column) if since == UNDATED else F.col(column) >= f"{since}-01"
+    return chosen

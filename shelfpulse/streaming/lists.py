@@ -10,18 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import absent_from, spread_join
-from shelfpulse.plans.changes import months_of, upsert, with_new_ids
+from shelfpulse.operators.joins import narrowed_to, spread_join
+from shelfpulse.plans.changes import append_new, same_months, upsert, with_new_ids
 from shelfpulse.plans.core_load import (
     BACKFILL_COLUMNS,
     append_ranks,
     backfilled_ranks,
+    on_days_of,
     quarantine_late,
     quarantine_rejected,
     recent_history,
+    refresh_products,
 )
 from shelfpulse.rules.feed import accepted, gate_rows
-from shelfpulse.rules.products import LISTING_COLUMNS, upsert_products
+from shelfpulse.rules.products import LISTING_COLUMNS
 from shelfpulse.rules.rank_prices import with_same_day_price
 from shelfpulse.rules.ranks import (
     PRODUCT_DAY,
@@ -35,7 +37,7 @@ from shelfpulse.sources.schemas import BEST_SELLERS, PRODUCT_DETAILS, PRODUCTS,
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse
 from shelfpulse.sources.warehouse import Warehouse, Write
-from shelfpulse.streaming.runner import StreamJob, remembering
+from shelfpulse.streaming.runner import StreamJob
 
 KEPT_LIST_ROWS = Table(
     "reports",
@@ -50,8 +52,15 @@ CURRENT_RANKS = Table(
     """category string, asin string, rank_position int, scraped_at timestamp_ntz, best_rank int,
     sightings bigint, id bigint""",
 )
+SIGHTINGS = Table(
+    "reports",
+    "sightings",
+    "category string, asin string, scraped_at timestamp_ntz",
+    monthly_by="scraped_at",
+)
 
 _LISTED_PRODUCT = ["category", "asin"]
+_SIGHTING = [*_LISTED_PRODUCT, "scraped_at"]
 
 
 def rank_history_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
@@ -63,11 +72,12 @@ def rank_history_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
 
     def writes(warehouse: Warehouse, gated: DataFrame) -> list[Write]:
         rows = gated.select(*RANK_COLUMNS, "reason")
-        judged = materialize(with_dispositions(rows, recent_history(warehouse, rows)))
-        kept = judged.where("disposition = 'kept'")
+        judged = with_dispositions(rows, recent_history(warehouse, rows))
+        ranks = with_new_ids(warehouse, RANK_HISTORY, judged.withColumnRenamed("id", "feed_id"))
+        judged = ranks.drop("id").withColumnRenamed("feed_id", "id")
         return [
-            append_ranks(warehouse, kept),
-            Write(KEPT_LIST_ROWS, kept, "append"),
+            append_ranks(warehouse, ranks.where("disposition = 'kept'")),
+            Write(KEPT_LIST_ROWS, judged.where("disposition = 'kept'"), "append"),
             quarantine_late(warehouse, judged),
             quarantine_rejected(warehouse, gated),
         ]
@@ -84,7 +94,7 @@ def product_master_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
         return accepted(gate_rows(feed, loaded_at))
 
     def writes(warehouse: Warehouse, rows: DataFrame) -> list[Write]:
-        return [Write(PRODUCTS, upsert_products(warehouse.read(PRODUCTS), rows))]
+        return [refresh_products(warehouse, rows)]
 
     return StreamJob("product_master", (BEST_SELLERS,), prepare, writes)
 
@@ -121,24 +131,25 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
     def writes(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
         gated = batch.where("listed IS NOT NULL").select("listed.*")
         visits = batch.where("visit IS NOT NULL").select("visit.*")
-        times = batch.selectExpr("coalesce(listed.scraped_at, visit.scraped_at) AS scraped_at")
-        months = months_of(times, "scraped_at")
-        recent = warehouse.read(RANK_HISTORY, since=min(months, default=""))
-        added = with_new_ids(
-            warehouse, RANK_HISTORY, new_daily_ranks(accepted(gated), recent), "id"
+        added = new_daily_ranks(accepted(gated), recent_history(warehouse, gated))
+        added = with_new_ids(warehouse, RANK_HISTORY, added)
+
+        seen = gated.select("asin", "scraped_at").union(visits.select("asin", "scraped_at"))
+        stored_visits = on_days_of(same_months(warehouse, PRODUCT_DETAILS, seen), seen)
+        revisited = spread_join(
+            with_rank_date(on_days_of(same_months(warehouse, RANK_HISTORY, visits), visits)),
+            with_rank_date(visits).select(*PRODUCT_DAY).distinct(),
+            PRODUCT_DAY,
+            "left_semi",
+            salt="id",
         )
-
-        visited_days = with_rank_date(visits).select(*PRODUCT_DAY).distinct()
-        stored_ranks = with_rank_date(warehouse.read(RANK_HISTORY, months))
-        revisited = spread_join(stored_ranks, visited_days, PRODUCT_DAY, "left_semi", salt="id")
-        stored_visits = warehouse.read(PRODUCT_DETAILS, months)
         priced = with_same_day_price(
             added.select(*RANK_COLUMNS).union(revisited.select(*RANK_COLUMNS)),
             stored_visits.unionByName(visits),
         )
         return [
             upsert(warehouse, RANK_HISTORY, materialize(priced), ["id"]),
-            Write(PRODUCT_DETAILS, absent_from(visits, stored_visits, ["id"]), "append"),
+            append_new(warehouse, PRODUCT_DETAILS, visits, ["id"]),
             quarantine_rejected(warehouse, gated),
         ]
 
@@ -149,19 +160,16 @@ def current_ranks_job() -> StreamJob:
     """Keep each product's current and best position per category; rows may come in any order."""
 
     def prepare(feed: DataFrame) -> DataFrame:
-        sightings = remembering(
-            accepted(gate_rows(feed.where("scraped_at IS NOT NULL"), LOADED_AT)),
-            [*_LISTED_PRODUCT, "scraped_at"],
-            best_rank="min(rank_position)",
-            rank_position="min_by(rank_position, id)",
-            id="min(id)",
-        )
-        return sightings.select("*", *named(sightings="bigint(is_new)")).drop("is_new")
+        timed = accepted(gate_rows(feed.where("scraped_at IS NOT NULL"), LOADED_AT))
+        return timed.select(*RANK_COLUMNS)
 
-    def writes(warehouse: Warehouse, sightings: DataFrame) -> list[Write]:
+    def writes(warehouse: Warehouse, rows: DataFrame) -> list[Write]:
+        sightings = append_new(warehouse, SIGHTINGS, rows.select(*_SIGHTING).distinct(), _SIGHTING)
+        counted = sightings.rows.selectExpr(*_LISTED_PRODUCT, "1L AS sightings")
         merged = (
-            warehouse.read(CURRENT_RANKS)
-            .unionByName(sightings)
+            narrowed_to(warehouse.read(CURRENT_RANKS), rows, _LISTED_PRODUCT)
+            .unionByName(rows.selectExpr("*", "rank_position AS best_rank", "0L AS sightings"))
+            .unionByName(counted, allowMissingColumns=True)
             .groupBy(*_LISTED_PRODUCT)
             .agg(
                 *named(
@@ -171,7 +179,8 @@ def current_ranks_job() -> StreamJob:
                 )
             )
         )
-        return [Write(CURRENT_RANKS, merged.select("*", "newest.*"))]
+        changed = materialize(merged.select("*", "newest.*"))
+        return [upsert(warehouse, CURRENT_RANKS, changed, _LISTED_PRODUCT), sightings]
 
     return StreamJob("current_ranks", (BEST_SELLERS,), prepare, writes, ordered=False)
 

@@ -1,16 +1,16 @@
 """Run a stream into a warehouse, from arriving files or from a stored table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.columns import named
+from shelfpulse.concurrency import in_parallel
+from shelfpulse.operators.parallelism import estimated_bytes
 from shelfpulse.sources.files import Location
 from shelfpulse.sources.schemas import Table
 from shelfpulse.sources.scratch import materialize, scratch_scope
@@ -19,25 +19,15 @@ from shelfpulse.sources.warehouse import Warehouse, Write
 
 BatchWrites = Callable[[Warehouse, DataFrame], list[Write]]
 
+_FILE_BYTES = 128 << 20
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, **options) -> DataFrame:
-    """The Parquet files of `table` as they arrive anywhere under `folder`."""
-    reader = spark.readStream.schema(table.columns).options(**options)
+    """The Parquet files of `table` as they arrive anywhere under `folder`, however old they are."""
+    reader = spark.readStream.schema(table.columns).options(maxFileAge="36500d", **options)
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
-def remembering(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Aggregate a stream by `keys` for good; `is_new` marks a key in its first micro-batch.
-
-    Unlike `dropDuplicates` this combines copies before the shuffle. It rests on `current_timestamp`
-    being the same throughout a micro-batch, also when the batch is repeated.
-    """
-    timed = rows.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(
-        *named(**aggregates, is_new="min(batch_time) = max(batch_time)")
-    )
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A rule applied to streams of the `inputs` tables, which must be `ordered` by id or need not.
@@ -58,18 +48,19 @@ class StreamJob:
         The number of a micro-batch is committed together with its writes. If Spark delivers it
         again after a failure it is recognised and passed over, so it takes effect exactly once.
         """
+        warehouse.recover()
         last_batch = f"last_batch_of_{self.name}"
         checkpoint = self._folder(warehouse) / "checkpoint"
-        if warehouse.mark(last_batch) is not None and not checkpoint.exists():
+        done = warehouse.mark(last_batch, -1)
+        if done >= 0 and not checkpoint.exists():
             raise FileNotFoundError(f"{checkpoint} is gone, so new batches would pass for old ones")
 
         def apply(batch: DataFrame, number: int) -> None:
-            current = Warehouse(warehouse.spark, warehouse.root)
             with scratch_scope():
                 # Even a repeated batch must be computed, or the stream's state would miss it.
                 rows = materialize(batch, reader=warehouse.spark)
-                if number > current.mark(last_batch, -1):
-                    current.commit(*self.writes(current, rows), marks={last_batch: number})
+                if number > done:
+                    warehouse.commit(*self.writes(warehouse, rows), marks={last_batch: number})
 
         return (
             self.prepare(*streams)
@@ -81,53 +72,42 @@ class StreamJob:
         )
 
     def replay(self, warehouse: Warehouse, source: Source, batches: int) -> None:
-        """Feed the input tables of `source` through the job in `batches`, as for a backfill.
-
-        Rows fed earlier are not fed again. Where order does not matter, a table of many files is
-        streamed where it lies; otherwise it is handed to the job one range of ids at a time.
-        """
+        """Feed what is new in the input tables of `source` through the job, in about `batches`."""
+        source = resolve(warehouse.spark, source)
+        opening = [partial(self._open, warehouse, source, table, batches) for table in self.inputs]
+        _, *streams = in_parallel(warehouse.spark, warehouse.commit, *opening)
+        self.start(warehouse, *streams).awaitTermination()
+
+    def _open(self, warehouse: Warehouse, source: Source, table: Table, batches: int) -> DataFrame:
+        """A folder is streamed where it lies if order does not matter. All else needs an inbox."""
         spark = warehouse.spark
-        source = resolve(spark, source)
-        stored = [read_checked(spark, source, table) for table in self.inputs]
-        file_count = len(stored[0].inputFiles())
-        if self.ordered or isinstance(source, Warehouse) or file_count < max(batches, 2):
-            self._replay_in_order(warehouse, stored, batches)
-        else:
-            (table,) = self.inputs
-            path = table_path(source, table)
-            files = read_stream(spark, path, table, maxFilesPerTrigger=file_count // batches)
-            self.start(warehouse, files).awaitTermination()
-        warehouse.refresh()
-
-    def _replay_in_order(self, warehouse: Warehouse, stored: list[DataFrame], batches: int) -> None:
-        inboxes = [(self._folder(warehouse) / table.name).make_folder() for table in self.inputs]
-        streams = list(map(partial(read_stream, warehouse.spark), inboxes, self.inputs))
-        for _ in zip_longest(*map(partial(_deliver, batches=batches), stored, inboxes)):
-            self.start(warehouse, *streams).awaitTermination()
+        rows = read_checked(spark, source, table)
+        folder, files = Location(spark, table_path(source, table)), len(rows.inputFiles())
+        if self.ordered or not folder.is_folder():
+            folder = (self._folder(warehouse) / table.name).make_folder()
+            files = _deliver(rows, folder, batches)
+        return read_stream(spark, folder, table, maxFilesPerTrigger=max(ceil(files / batches), 1))
 
     def _folder(self, warehouse: Warehouse) -> Location:
         return warehouse.root / f"streams/{self.name}"
 
 
-def _deliver(rows: DataFrame, inbox: Location, batches: int) -> Iterator[None]:
-    """Move `rows` into `inbox` one range of ids at a time, pausing after each.
+def _deliver(rows: DataFrame, inbox: Location, batches: int) -> int:
+    """Put the rows that `inbox` lacks into it, in order of id; return into how many files at most.
 
-    Every table's first column counts its rows in order of arrival. A range is a folder named after
-    its last id, holds as many files as it needs, and appears whole.
+    Every table's first column counts its rows in order of arrival, and equal ids are copies. A
+    stream takes files by age, so each range of ids is dated after the one before.
     """
-    arrival = F.col(rows.columns[0])
-    delivered = [int(name.removeprefix("through=")) for name in inbox.names()]
-    if delivered:
-        yield
-        rows = rows.where(arrival > max(delivered))
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    ends = sorted({first + (last - first) * part // batches for part in range(1, batches + 1)})
-    through = F.coalesce(*(F.when(arrival <= end, F.lit(end).cast("long")) for end in ends))
-    staging = Location(rows.sparkSession, f"{inbox}-staging-{uuid4().hex}")
-    rows.withColumn("through", through).write.partitionBy("through").parquet(str(staging))
-    for name in (f"through={end}" for end in ends):
-        if (staging / name).exists():
-            (staging / name).move_to(inbox / name)
-            yield
+    spark, arrival = rows.sparkSession, rows.columns[0]
+    files = max(batches, ceil(estimated_bytes(rows) / _FILE_BYTES))
+    if inbox.names():
+        delivered = spark.read.schema(rows.schema).parquet(str(inbox))
+        rows = rows.join(delivered.select(arrival), arrival, "left_anti")
+    draft = Location(spark, f"{inbox}-{uuid4().hex}")
+    rows.repartitionByRange(files, arrival).write.parquet(str(draft))
+    newest = max(map(Location.modified_at, [draft, *(inbox / name for name in inbox.names())]))
+    for nth, name in enumerate(draft.matching("*.parquet"), 1):
+        (draft / name).set_modified_at(newest + 1000 * nth)
+        (draft / name).move_to(inbox / name)
+    draft.delete()
+    return files

@@ -14,7 +14,7 @@ from shelfpulse.functions.dates import hour_start
 from shelfpulse.functions.numbers import parse_price
 from shelfpulse.functions.status import is_blocked, is_valid
 from shelfpulse.functions.text import is_present
-from shelfpulse.plans.changes import append_new, with_new_ids
+from shelfpulse.plans.changes import append_new
 from shelfpulse.plans.scrape_load import price_write, review_writes
 from shelfpulse.rules.prices import PRICE_COLUMNS, price_offers
 from shelfpulse.rules.reviews import REVIEW_KEY, review_offers
@@ -28,7 +28,7 @@ from shelfpulse.sources.schemas import (
 )
 from shelfpulse.sources.tables import Source, open_warehouse
 from shelfpulse.sources.warehouse import Warehouse, Write
-from shelfpulse.streaming.runner import StreamJob, remembering
+from shelfpulse.streaming.runner import StreamJob
 
 PAGE_PRICES = Table(
     "raw",
@@ -43,6 +43,12 @@ FAILED_FETCHES = Table(
     error_message string""",
 )
 REVIEW_ORIGINS = Table("reports", "review_origins", "id bigint, scrape_id bigint")
+COUNTED_SCRAPES = Table(
+    "reports",
+    "counted_scrapes",
+    "scrape_id bigint, hour_start timestamp_ntz",
+    monthly_by="hour_start",
+)
 HOURLY_QUALITY = Table(
     "reports",
     "hourly_quality",
@@ -71,7 +77,7 @@ def price_upsert_job() -> StreamJob:
     """Upsert prices in any order: the state keeps the highest scrape of each product and day."""
 
     def writes(warehouse: Warehouse, offers: DataFrame) -> list[Write]:
-        return [price_write(warehouse, with_new_ids(warehouse, PRICE_HISTORY, offers, "scrape_id"))]
+        return [price_write(warehouse, offers)[1]]
 
     return StreamJob("price_upsert", (SCRAPED_PRODUCTS,), price_offers, writes, ordered=False)
 
@@ -90,6 +96,7 @@ def quality_monitor_job(min_valid_share: float = 0.5) -> StreamJob:
     """Count scrapes by hour and outcome, and raise `alert` for hours with too few valid ones."""
     has_page = F.isnull("error_kind")
     outcomes = {
+        "attempts": F.lit(True),
         "errors": ~has_page,
         "valid": is_valid(),
         "blocked": is_blocked(),
@@ -97,20 +104,20 @@ def quality_monitor_job(min_valid_share: float = 0.5) -> StreamJob:
     }
 
     def prepare(scrapes: DataFrame) -> DataFrame:
-        judged = scrapes.withColumns({"hour_start": hour_start("scraped_at"), **outcomes})
-        counts = {name: f"bigint(bool_or({name}))" for name in outcomes}
-        return remembering(judged, ["scrape_id", "hour_start"], attempts="1L", **counts)
+        counts = [outcome.cast("long").alias(name) for name, outcome in outcomes.items()]
+        return scrapes.select("scrape_id", hour_start("scraped_at").alias("hour_start"), *counts)
 
     def writes(warehouse: Warehouse, scrapes: DataFrame) -> list[Write]:
+        counted = append_new(warehouse, COUNTED_SCRAPES, scrapes.distinct(), ["scrape_id"])
         hours = (
             warehouse.read(HOURLY_QUALITY)
-            .unionByName(scrapes.where("is_new"), allowMissingColumns=True)
+            .unionByName(counted.rows, allowMissingColumns=True)
             .groupBy("hour_start")
-            .agg(*named(**{name: f"sum({name})" for name in ("attempts", *outcomes)}))
+            .agg(*named(**{name: f"sum({name})" for name in outcomes}))
             .withColumn("valid_share", F.expr("valid / attempts"))
             .withColumn("alert", F.col("valid_share") < min_valid_share)
         )
-        return [Write(HOURLY_QUALITY, hours)]
+        return [Write(HOURLY_QUALITY, hours), counted]
 
     return StreamJob("quality_monitor", (SCRAPED_PRODUCTS,), prepare, writes, ordered=False)
 

@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from shelfpulse.settings import AS_OF, SITE_URL
 from tests import page_model as model
@@ -128,12 +129,24 @@ def weekly_refresh(folder: str) -> Rows:
         for page in reversed(list(stream_page_ingest(folder)))
         if page["price"] is not None
     }
+    visits = defaultdict(list)
+    for visit in stored_rows(folder, "product_details"):
+        if visit["scraped_at"]:
+            visits[visit["asin"], visit["scraped_at"].date()].append(visit)
     for item in best_sellers_load(folder):
         asin, day = item["asin"], item["scraped_at"].date()
         if day > last_day[asin]:
             last_day[asin] = day
             rank = {"asin": asin, "rank_date": day} | _pick(item, "category", "rank_position")
-            yield rank | {"price_on_date": prices.get((asin, day))}
+            stored = _stored_price(visits[asin, day], item["scraped_at"])
+            yield rank | {"price_on_date": prices.get((asin, day)) if stored is None else stored}
+
+
+def _stored_price(visits: list[dict], listed_at: datetime) -> Decimal | None:
+    visits = sorted(visits, key=lambda visit: (visit["scraped_at"], visit["id"]))
+    before = [visit["price"] for visit in visits if visit["scraped_at"] < listed_at]
+    onward = [visit["price"] for visit in visits if visit["scraped_at"] >= listed_at]
+    return next((price for price in before[-1:] + onward if price is not None), None)
 
 
 def _pick(row: dict, *names: str, **renamed: str) -> dict:

@@ -1,8 +1,10 @@
 """Helpers for writing small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -70,6 +72,17 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def values(rows: DataFrame, columns: str = "*") -> list[tuple]:
+    """The space-separated `columns` as tuples, ordered by their text."""
+    return sorted((tuple(row.values()) for row in records(rows.select(*columns.split()))), key=repr)
+
+
 def run_sql(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for table in INPUT_TABLES:

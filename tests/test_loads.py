@@ -1,6 +1,7 @@
 """What the loads leave in the warehouse, and that repeating or resuming them is safe."""
 
 import json
+import shutil
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -57,6 +58,7 @@ LOADS = [
     scrape_load.reviews_overwrite_upsert,
     detail_load.details_retry_load,
     detail_load.details_backlog_load,
+    detail_load.details_save_report,
     refresh.weekly_refresh,
 ]
 
@@ -69,7 +71,7 @@ def loaded(spark, awkward, tmp_path_factory):
     def twice(load):
         root = str(folder / load.__name__)
         result = records(load(spark, awkward, root))
-        first = Warehouse(spark, root)
+        first = Warehouse(spark, shutil.copytree(root, f"{root}-first"))
         load(spark, awkward, root)
         return result, first, Warehouse(spark, root)
 
@@ -155,6 +157,9 @@ def test_a_list_load_accounts_for_every_item_and_run(loaded, awkward):
     result, warehouse, _ = loaded(list_load.best_sellers_load)
     runs = list(page_results.all_categories_load(awkward))
     raw = records(warehouse.read(BEST_SELLERS).orderBy("id"))
+    stored = stored_rows(awkward, BEST_SELLERS.name)
+    assert_same_rows(raw[: len(stored)], stored)
+    raw = raw[len(stored) :]
     assert [row["asin"] for row in raw] == [
         i["asin"] for i in page_results.best_sellers_load(awkward)
     ]
@@ -195,6 +200,19 @@ def test_successes_leave_the_queue_and_failures_are_listed(spark, loaded, awkwar
     assert added == successes
 
 
+def test_appended_details_join_the_stored_ones(loaded, awkward):
+    result, warehouse, _ = loaded(scrape_load.details_normalize)
+    stored = stored_rows(awkward, PRODUCT_DETAILS.name)
+    assert warehouse.read(PRODUCT_DETAILS).count() == len(stored) + len(result)
+
+
+def test_the_save_report_agrees_with_the_rows_written(loaded, awkward):
+    report, warehouse, _ = loaded(detail_load.details_save_report)
+    for table, column in ((PRODUCT_DETAILS, "details_saved"), (REVIEWS, "reviews_added")):
+        added = warehouse.read(table).count() - len(stored_rows(awkward, table.name))
+        assert added == sum(row[column] for row in report) > 0
+
+
 def test_a_stopped_backlog_load_ends_like_an_unbroken_one(spark, loaded, awkward, tmp_path):
     result, unbroken, _ = loaded(detail_load.details_backlog_load)
     part = detail_load.details_backlog_load(spark, awkward, str(tmp_path), parts=3, stop_after=2)
@@ -209,9 +227,7 @@ def test_a_stopped_backlog_load_ends_like_an_unbroken_one(spark, loaded, awkward
 
 def test_a_refresh_restarted_after_its_list_step_ends_the_same(spark, loaded, awkward, tmp_path):
     result, unbroken, _ = loaded(refresh.weekly_refresh)
-    refresh.refresh_lists(
-        open_warehouse(spark, awkward, str(tmp_path), PRODUCTS, RANK_HISTORY), awkward
-    )
+    refresh.refresh_lists(open_warehouse(spark, awkward, str(tmp_path), *STORED_TABLES), awkward)
     assert_same_rows(refresh.weekly_refresh(spark, awkward, str(tmp_path)), result)
     restarted = Warehouse(spark, tmp_path)
     assert contents(restarted, *STORED_TABLES) == contents(unbroken, *STORED_TABLES)
@@ -229,7 +245,7 @@ def test_the_exploration_report_writes_and_shows_every_table(spark, awkward, tmp
     names = Warehouse(spark, tmp_path).table_names()
     printed = capsys.readouterr().out
     assert len(names) == 13 and all(name.removeprefix("exploration.") in printed for name in names)
-    assert list(tmp_path.glob("exploration/price_histogram_by_brand/*/part=audio"))
+    assert list(tmp_path.glob("exploration/price_histogram_by_brand/part=audio-*"))
 
 
 class TestDetailLoad:
@@ -289,6 +305,11 @@ class TestDetailLoad:
             "C-offline": "network_error",
             "D-done": "skipped",
         }
+        saves = warehouse.read("reports.detail_attempts").where("details_saved AND price_saved")
+        assert dict(saves.select("asin", "reviews_added").collect()) == {"A-good": 1}
+        statuses = ("success", "server_error", "network_error", "skipped")
+        counts = column("reports.detail_status_counts", "attempts", "status")
+        assert counts == dict.fromkeys(statuses, 1)
         brands = product_snapshot_latest(spark, str(tmp_path)).select("asin", "brand").dropna()
         assert dict(brands.collect()) == {"A-good": "Acme"}
 

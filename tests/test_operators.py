@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.distributions import describe, histogram
 from shelfpulse.operators.graphs import connected_components, steps_from_start
-from shelfpulse.operators.joins import ROWS_PER_LANE_SETTING, hot_keys, spread_join
+from shelfpulse.operators.joins import ROWS_PER_LANE_SETTING, grid_join, hot_keys, spread_join
 from shelfpulse.operators.running import Running, number_rows, with_running
 from tests.support import AS_IF_HUGE, assert_same_rows, frame, records, session_with
 
@@ -36,6 +36,19 @@ def test_spread_join_balances_a_key_with_half_of_the_rows(spark):
     assert hot_keys(rows, ["id"]) is None
 
 
+def test_grid_join_balances_a_key_that_is_hot_only_by_its_pairs(spark):
+    settings = AS_IF_HUGE | {"spark.sql.shuffle.partitions": "8", ROWS_PER_LANE_SETTING: "1000"}
+    session = session_with(spark, settings)
+    left, right = (
+        session.range(2000).selectExpr(f"id AS {side}", "if(id < 900, 0, id) AS key")
+        for side in "ab"
+    )
+    joined = grid_join(left, right, ["key"], salts=("a", "b"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == joined.distinct().count() == 900 * 900 + 1100
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_running_aggregates_cross_block_borders(spark):
     dice = Random(1)
     data = [(dice.choice("aab"), at, dice.choice([None, *range(9)])) for at in range(-40, 80)]

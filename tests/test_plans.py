@@ -1,25 +1,18 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
-
 from shelfpulse.analytics import charts, dashboards, opinions, sketches, views
 from shelfpulse.extract.reviews import review_text_extract
+from shelfpulse.plans import core_load, detail_load
 from shelfpulse.quality.scrapes import review_dates_parse
-from shelfpulse.sources.schemas import PRODUCT_PAGES
-from shelfpulse.sources.tables import read_tables
-from tests.support import write_file, write_tables
-
-
-def plan(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+from shelfpulse.settings import AS_OF
+from shelfpulse.sources.schemas import PRODUCT_DETAILS, PRODUCT_PAGES, PRODUCTS, RANK_HISTORY
+from shelfpulse.sources.scratch import materialize
+from shelfpulse.sources.tables import open_warehouse, read_table, read_tables
+from tests.support import plan, write_file, write_tables
 
 
 def test_pages_in_many_files_are_parsed_once_and_before_any_shuffle(spark, tmp_path):
@@ -29,6 +22,37 @@ def test_pages_in_many_files_are_parsed_once_and_before_any_shuffle(spark, tmp_p
     assert above.count("Exchange") == 1 and "Exchange" not in below
 
 
+def test_the_detail_load_shuffles_no_html(as_if_huge, tmp_path, monkeypatch):
+    for part in range(as_if_huge.sparkContext.defaultParallelism):
+        page = {"page_id": part, "asin": "P", "fetched_at": AS_OF, "html": "<p>"}
+        write_file(tmp_path / f"product_pages.parquet/{part}.parquet", PRODUCT_PAGES, [page])
+    write_file(tmp_path / "products.parquet", PRODUCTS, [{"asin": "P", "has_details": False}])
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan(rows, "formatted"))
+        return materialize(rows)
+
+    monkeypatch.setattr(detail_load, "materialize", recorded)
+    assert detail_load.product_details_load(as_if_huge, str(tmp_path)).count() == 1
+    (parsing,) = [text for text in plans if "html" in text]
+    shuffled = re.findall(r"\) \w*Exchange\s*Input.*", parsing)
+    assert shuffled and "html" not in "".join(shuffled)
+
+
+def test_stored_ranks_without_a_same_day_price_do_not_leave_the_scan(as_if_huge, tmp_path):
+    days = [{"id": day, "asin": "P", "scraped_at": datetime(2026, 3, day)} for day in range(1, 30)]
+    source = write_tables(
+        tmp_path,
+        product_rank_history=[day | {"has_price_this_date": False} for day in days],
+        product_details=[days[4] | {"price": Decimal(5)}, days[5]],
+    )
+    warehouse = open_warehouse(as_if_huge, source, None, RANK_HISTORY)
+    awaiting = core_load.ranks_awaiting(warehouse, read_table(as_if_huge, source, PRODUCT_DETAILS))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan(awaiting))
+    assert [row.id for row in awaiting.collect()] == [5]
+
+
 def test_only_the_needed_field_of_nested_reviews_is_scanned(spark, awkward):
     scanned = re.search("ReadSchema: (.*)", plan(review_dates_parse(spark, awkward), "formatted"))
     assert scanned[1] == "struct<scrape_id:bigint,reviews:array<struct<date:string>>>"

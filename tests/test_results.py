@@ -12,10 +12,11 @@ from tests import page_results
 from tests.support import assert_same_rows, records, run_sql, side_by_side
 
 JOBS = all_jobs()
+PACKAGES = {job.__module__.split(".")[1] for job in JOBS.values()}
 SQL = {
     name.removesuffix("_SQL").lower(): sql
     for module in pkgutil.walk_packages(shelfpulse.__path__, "shelfpulse.")
-    if module.name.endswith("_sql")
+    if module.name.endswith("_sql") and module.name.split(".")[1] in PACKAGES
     for name, sql in vars(importlib.import_module(module.name)).items()
     if name.endswith("_SQL")
 }

@@ -1,6 +1,8 @@
 """Streams end in the same tables however their input is cut, ordered, repeated or interrupted."""
 
+from collections import Counter
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,6 +28,24 @@ ANY_ORDER = {
     scrapes.stream_quality_monitor: partial(run_sql, sql=scrapes_sql.STREAM_QUALITY_MONITOR_SQL),
     scrapes.stream_page_ingest: page_results.stream_page_ingest,
 }
+STREAMS = ANY_ORDER | {
+    lists.stream_rank_with_prices: partial(run_sql, sql=lists_sql.STREAM_RANK_WITH_PRICES_SQL),
+    lists.stream_rank_history: partial(run_sql, sql=lists_sql.STREAM_RANK_HISTORY_SQL),
+    lists.stream_product_master: partial(run_sql, sql=lists_sql.STREAM_PRODUCT_MASTER_SQL),
+    lists.stream_price_backfill: partial(run_sql, sql=lists_sql.STREAM_PRICE_BACKFILL_SQL),
+    scrapes.stream_new_reviews: partial(run_sql, sql=scrapes_sql.STREAM_NEW_REVIEWS_SQL),
+}
+ANY_ORDER_INPUTS = {
+    lists.stream_current_ranks: BEST_SELLERS,
+    scrapes.stream_price_upsert: SCRAPED_PRODUCTS,
+    scrapes.stream_quality_monitor: SCRAPED_PRODUCTS,
+    scrapes.stream_page_ingest: PRODUCT_PAGES,
+}
+LAYOUTS = {
+    "file": "{0.name}.parquet",
+    "folder": "{0.name}.parquet/{1}.parquet",
+    "warehouse": "{0.layer}/{0.name}/{1}.parquet",
+}
 
 
 @pytest.fixture(scope="module")
@@ -72,28 +92,66 @@ def test_either_feed_may_run_far_ahead_of_the_other(spark, awkward, tmp_path, fi
     for table in sorted(job.inputs, key=lambda table: table != first):
         write_file(tmp_path / table.name / "all.parquet", table, stored_rows(awkward, table.name))
         job.start(warehouse, *streams).awaitTermination()
-    warehouse.refresh()
     expected = f"SELECT * EXCLUDE (rank_date) FROM ({lists_sql.STREAM_RANK_WITH_PRICES_SQL})"
     columns = ["asin", "category", "rank_position", "scraped_at", "price_on_date"]
     assert_same_rows(warehouse.read(RANK_HISTORY).select(*columns), run_sql(awkward, expected))
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-def test_a_crash_loses_and_repeats_nothing(spark, awkward, tmp_path, monkeypatch, after_commit):
-    commit = Warehouse.commit
+@pytest.fixture(scope="module")
+def crashed_runs(spark, awkward, tmp_path_factory):
+    """Every stream dies just after its first commit, then just before its second, and then ends."""
+    folder, commit, crashes = tmp_path_factory.mktemp("crashes"), Warehouse.commit, Counter()
 
-    def crash_in_second_batch(warehouse, *writes, marks):
-        is_second = warehouse.version == 1
-        if after_commit or not is_second:
+    def unreliable_commit(warehouse, *writes, marks=None):
+        root = str(warehouse.root)
+        if not marks or crashes[root] != 1:
             commit(warehouse, *writes, marks=marks)
-        if is_second:
+        if marks and crashes[root] < 2:
+            crashes[root] += 1
             raise RuntimeError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Warehouse, "commit", crash_in_second_batch)
-        scrapes.stream_quality_monitor(spark, awkward, str(tmp_path))
-    resumed = scrapes.stream_quality_monitor(spark, awkward, str(tmp_path))
-    assert_same_rows(resumed, run_sql(awkward, scrapes_sql.STREAM_QUALITY_MONITOR_SQL))
+    def run(job):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(spark, awkward, str(folder / job.__name__), batches=2)
+        return records(job(spark, awkward, str(folder / job.__name__), batches=2))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "commit", unreliable_commit)
+        return side_by_side({job: partial(run, job) for job in STREAMS})
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_crash_loses_and_repeats_nothing(crashed_runs, awkward, job):
+    assert_same_rows(crashed_runs[job].result(), STREAMS[job](awkward))
+
+
+@pytest.fixture(scope="module")
+def resumed_runs(spark, awkward, tmp_path_factory):
+    """The streams run on the higher half of the ids, and again once the lower half has landed."""
+    base = tmp_path_factory.mktemp("late")
+
+    def run(job, layout):
+        folder, table = base / f"{job.__name__}-{layout}", ANY_ORDER_INPUTS[job]
+        rows = sorted(stored_rows(awkward, table.name), key=lambda row: next(iter(row.values())))
+        late, early = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+
+        def land(table, name, rows):
+            write_file(folder / "source" / LAYOUTS[layout].format(table, name), table, rows)
+
+        land(PRICE_HISTORY, "stored", stored_rows(awkward, PRICE_HISTORY.name))
+        land(table, "early", early)
+        job(spark, str(folder / "source"), str(folder / "output"), batches=1)
+        land(table, "late", rows if layout == "file" else late)
+        return records(job(spark, str(folder / "source"), str(folder / "output"), batches=1))
+
+    return side_by_side({case: partial(run, *case) for case in product(ANY_ORDER, LAYOUTS)})
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("job", ANY_ORDER, ids=lambda job: job.__name__)
+def test_lower_ids_that_land_after_a_run_are_not_lost(resumed_runs, awkward, job, layout):
+    assert_same_rows(resumed_runs[job, layout].result(), ANY_ORDER[job](awkward))
 
 
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, awkward, tmp_path):

@@ -1,5 +1,6 @@
-"""Commits, adoption, schemas and scratch space."""
+"""Commits, seeds, schemas and scratch space."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +12,20 @@ import pytest
 
 from shelfpulse.plans.changes import upsert, with_new_ids
 from shelfpulse.plans.setup import warehouse_init
+from shelfpulse.sources.files import Location
 from shelfpulse.sources.schemas import PRICE_HISTORY, STORED_TABLES, Table
 from shelfpulse.sources.scratch import materialize, scratch_scope, shared_folder
 from shelfpulse.sources.tables import SchemaMismatch
-from shelfpulse.sources.warehouse import ConcurrentChange, Warehouse, Write
-from tests.support import assert_same_rows, frame, records, stored_rows, write_file, write_tables
+from shelfpulse.sources.warehouse import Warehouse, Write
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan,
+    records,
+    stored_rows,
+    write_file,
+    write_tables,
+)
 
 EVENTS = Table("raw", "events", "id bigint, day date", monthly_by="day")
 NOTES = Table("reports", "notes")
@@ -37,38 +47,65 @@ def test_a_failed_write_keeps_the_whole_commit_out(spark, tmp_path):
     assert ids(reopened.read("reports.notes")) == [0]
 
 
-def test_a_dataframe_keeps_the_state_it_was_read_from(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
-    warehouse.commit(Write(NOTES, spark.range(2)))
-    before = warehouse.read(NOTES)
-    warehouse.commit(Write(NOTES, before.selectExpr("id + 10 AS id")))
-    assert (ids(before), ids(warehouse.read(NOTES))) == ([0, 1], [10, 11])
+@pytest.mark.parametrize("moves_made", [1, 2, 4])
+def test_a_commit_that_dies_midway_is_finished_later(spark, tmp_path, monkeypatch, moves_made):
+    Warehouse(spark, tmp_path).commit(Write(NOTES, spark.range(0, 1, 1, 1)), marks={"step": 1})
+    move_to, moves = Location.move_to, iter(range(moves_made))
+
+    def failing_move(source, target):
+        next(moves)
+        move_to(source, target)
 
+    events = Write(EVENTS, frame(spark, EVENTS.columns, [(1, JANUARY), (2, MARCH)]), "append")
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move_to", failing_move)
+        Warehouse(spark, tmp_path).commit(Write(NOTES, spark.range(7, 8, 1, 1)), events)
+    reopened = Warehouse(spark, tmp_path)
+    reopened.recover()
+    reopened.recover()
+    assert (ids(reopened.read(NOTES)), ids(reopened.read(EVENTS))) == ([7], [1, 2])
 
-def test_writers_collide_only_on_the_same_table(spark, tmp_path):
-    first, second, third = (Warehouse(spark, tmp_path) for _ in range(3))
-    first.commit(Write(NOTES, spark.range(1)))
-    second.commit(Write(EVENTS, frame(spark, EVENTS.columns, [(1, JANUARY)])))
-    with pytest.raises(ConcurrentChange):
-        third.commit(Write(NOTES, spark.range(2)))
-    assert Warehouse(spark, tmp_path).table_names() == ["raw.events", "reports.notes"]
+
+def test_a_job_deletes_its_own_superseded_files_and_sets_older_ones_aside(spark, tmp_path):
+    Warehouse(spark, tmp_path).commit(Write(NOTES, spark.range(1)))
+    warehouse = Warehouse(spark, tmp_path)
+    for _ in range(3):
+        warehouse.commit(Write(NOTES, warehouse.read(NOTES).selectExpr("id + 10 AS id")))
+    assert ids(warehouse.read(NOTES)) == [30]
+    assert pq.read_table(tmp_path / "_replaced/reports/notes").to_pylist() == [{"id": 0}]
 
 
-def test_an_upsert_rewrites_only_its_months_of_adopted_data(spark, tmp_path):
-    original = tmp_path / "events.parquet"
+@pytest.mark.parametrize("session", ["spark", "as_if_huge"])
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(session, request, tmp_path):
+    spark, original = request.getfixturevalue(session), tmp_path / "events.parquet"
     write_file(original, EVENTS, [(1, JANUARY), (2, MARCH), (3, MARCH), (4, None)])
-    untouched = original.read_bytes()
-    warehouse = Warehouse(spark, tmp_path / "warehouse")
-    warehouse.adopt(EVENTS, str(original))
+    untouched, root = original.read_bytes(), tmp_path / "a warehouse"
+    warehouse = Warehouse(spark, root)
+    warehouse.seed(EVENTS, spark.read.parquet(str(original)))
+    assert ids(warehouse.read(EVENTS, ["2031-03", "undated"])) == [2, 3, 4]
+    assert "GreaterThanOrEqual(day" in plan(warehouse.read(EVENTS, ["2031-03"]), "formatted")
+    warehouse.commit(Write(EVENTS, frame(spark, EVENTS.columns, [(9, MARCH)]), "append"))
+
+    files = root.glob("raw/events/*/*.parquet")
+    before = {file: pq.read_table(file)["id"].to_pylist() for file in files}
     changes = frame(spark, EVENTS.columns, [(3, MARCH), (5, MARCH)])
     warehouse.commit(upsert(warehouse, EVENTS, changes, ["id"]))
-
-    assert ids(warehouse.read(EVENTS)) == [1, 2, 3, 4, 5]
-    assert ids(warehouse.read(EVENTS, ["2031-03"])) == [2, 3, 5]
-    assert [folder.name for folder in tmp_path.rglob("month=*")] == ["month=2031-03"]
+    assert ids(spark.read.parquet(str(root / "raw/events"))) == [1, 2, 3, 4, 5, 9]
+    assert ids(warehouse.read(EVENTS, ["2031-03"])) == [2, 3, 5, 9]
+    assert [held for file, held in before.items() if not file.exists()] == [[2, 3]]
     assert original.read_bytes() == untouched
 
 
+def test_similar_categories_get_folders_of_their_own(spark, tmp_path):
+    categories = ["家電", "玩具", "a/b", "a_b", "A_b", "", "x" * 300 + "1", "x" * 300 + "2"]
+    table = Table("analytics", "by_category", split_by="category")
+    rows = frame(spark, "category string", zip(categories))
+    Warehouse(spark, tmp_path).commit(Write(table, rows))
+    folders = tmp_path.glob("analytics/by_category/part=*")
+    found = [pq.read_table(folder)["category"].to_pylist() for folder in folders]
+    assert sorted(found) == sorted([category] for category in categories)
+
+
 def test_new_ids_follow_rows_that_brought_their_own(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     days = frame(spark, "day date", [(MARCH,), (JANUARY,)])
@@ -81,11 +118,12 @@ def test_new_ids_follow_rows_that_brought_their_own(spark, tmp_path):
 def test_init_copies_every_row_and_can_be_repeated(spark, awkward, tmp_path):
     first = records(warehouse_init(spark, awkward, str(tmp_path)))
     assert_same_rows(warehouse_init(spark, awkward, str(tmp_path)), first)
-    warehouse = Warehouse(spark, tmp_path)
     for table in STORED_TABLES:
-        assert_same_rows(warehouse.read(table), stored_rows(awkward, table.name))
-    one_month = warehouse.read(PRICE_HISTORY, ["2025-12"]).inputFiles()
-    assert one_month and all("/month=2025-12/" in path for path in one_month)
+        plain = spark.read.parquet(f"{tmp_path}/{table.layer}/{table.name}")
+        assert_same_rows(plain.drop("month"), stored_rows(awkward, table.name))
+    one_month = Warehouse(spark, tmp_path).read(PRICE_HISTORY, ["2025-12"])
+    assert re.search(r"PartitionFilters: .*= 2025-12", plan(one_month, "formatted"))
+    assert {row.price_date for row in one_month.collect()} == {date(2025, 12, 31)}
 
 
 @pytest.mark.parametrize("fault", ["missing", "string"])
