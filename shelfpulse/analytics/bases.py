@@ -44,9 +44,10 @@ def short_names(products: DataFrame) -> DataFrame:
     return products.select("asin", short_name("product_name").alias("product_name"))
 
 
-def top_products(history: DataFrame) -> DataFrame:
+def top_products(history: DataFrame, top_rank: int = TOP_RANK) -> DataFrame:
     """The products that reached the top of a category, and how many times they did."""
-    return history.where(IN_TOP).groupBy("asin", "category").agg(*named(times_top_10="count(*)"))
+    times = F.count("*").alias(f"times_top_{top_rank:d}")
+    return history.where(F.col("rank_position") <= top_rank).groupBy("asin", "category").agg(times)
 
 
 def daily_timeline(history: DataFrame, prices: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ def exact_rank_moments(times: str = "1") -> dict[str, str]:
 
 
 def with_usual_price(prices: DataFrame) -> DataFrame:
-    """The `daily_prices`, each with its product's exact median as `usual_price`."""
-    median_cents = "percentile(bigint(100 * price), 0.5) OVER (PARTITION BY asin)"
-    usual_price = f"CAST(bigint(10 * {median_cents}) * 0.001 AS decimal(11,3))"
-    return daily_prices(prices).select("*", *named(usual_price=usual_price))
+    """The `daily_prices`, each with its product's lower median as `usual_price`.
+
+    That is a price the product really had, which a mean of a right and a misread one is not.
+    """
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY price) OVER (PARTITION BY asin)"
+    return daily_prices(prices).select("*", *named(usual_price=f"CAST({median} AS decimal(10,2))"))

@@ -17,6 +17,7 @@ PRICES = "prices AS (SELECT * FROM price_history WHERE price > 0)"
 # Needs PRICES.
 PRICES_WITH_USUAL = """
 prices_with_usual AS (
-    SELECT *, CAST(price * 100 AS BIGINT) AS cents, median(cents) OVER (PARTITION BY asin) AS usual
+    SELECT *, CAST(price * 100 AS BIGINT) AS cents,
+        quantile_disc(cents, 0.5) OVER (PARTITION BY asin) AS usual
     FROM prices
 )"""

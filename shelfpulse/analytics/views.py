@@ -5,6 +5,7 @@ matching visit. `product_snapshot_latest` is the one with a single row per produ
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.analytics.bases import (
     latest_details,
@@ -14,7 +15,8 @@ from shelfpulse.analytics.bases import (
 )
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import short_name
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import grid_join, spread_join
+from shelfpulse.settings import TOP_RANK
 from shelfpulse.sources.schemas import (
     PRICE_HISTORY,
     PRODUCT_DETAILS,
@@ -47,7 +49,8 @@ def product_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     flags = ["has_price_history", "has_details"]
     name = short_name("product_name").alias("product_name")
     products = products.select("asin", name, "category", *flags)
-    rows = _with_all_matches(products, details.select("id", "asin", *_OBSERVED))
+    visits = details.select("id", "asin", *_OBSERVED)
+    rows = _with_unmatched(spread_join(visits, products, ["asin"], salt="id"), products, visits)
     return rows.select("asin", "product_name", "category", *_OBSERVED, *flags)
 
 
@@ -83,18 +86,22 @@ def latest_product_rank(spark: SparkSession, source: Source) -> DataFrame:
     history, products, details = read_tables(spark, source, RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
     columns = ["asin", "product_name", "category", "rank_position", "scraped_at", "price_on_date"]
     latest = rows_at_latest_time(history, "asin", "category")
-    ranks = spread_join(latest, short_names(products), ["asin"], salt="id").select(*columns)
-    visits = details.select("id", "asin", "brand")
-    return spread_join(visits, ranks, ["asin"], salt="id").select(*columns, "brand")
+    ranks = spread_join(latest, short_names(products), ["asin"], salt="id").select("id", *columns)
+    visits = details.selectExpr("id AS visit_id", "asin", "brand")
+    return grid_join(visits, ranks, ["asin"], salts=("visit_id", "id")).select(*columns, "brand")
 
 
-def times_in_top(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each product was in a category's top 10, with the details of its last visit."""
+def times_in_top(spark: SparkSession, source: Source, top_rank: int = TOP_RANK) -> DataFrame:
+    """How often each product was in a category's top 10, with the details of its last visit.
+
+    Another `top_rank` also names the count: 3 gives `times_top_3`.
+    """
     history, products, details = read_tables(spark, source, RANK_HISTORY, PRODUCTS, PRODUCT_DETAILS)
     last_visits = rows_at_latest_time(details, "asin")
-    leaders = top_products(history).join(short_names(products), "asin")
-    return spread_join(last_visits, leaders, ["asin"], salt="id").select(
-        "asin", "product_name", "times_top_10", "category", *_OBSERVED, "rating_distribution"
+    leaders = top_products(history, top_rank).join(short_names(products), "asin")
+    columns = ["asin", "product_name", f"times_top_{top_rank:d}", "category"]
+    return grid_join(last_visits, leaders, ["asin"], salts=("id", "category")).select(
+        *columns, *_OBSERVED, "rating_distribution"
     )
 
 
@@ -104,9 +111,11 @@ def top_ranked_products_reviews(spark: SparkSession, source: Source) -> DataFram
     `asin` is the review's, so it is null in the one row of a product without reviews.
     """
     source = resolve(spark, source)
-    leaders = materialize(times_in_top(spark, source).select("asin", "product_name", "category"))
+    leaders = times_in_top(spark, source).select("asin", "product_name", "category")
+    leaders = materialize(leaders.withColumn("copy", F.monotonically_increasing_id()))
     reviews = read_table(spark, source, REVIEWS).select("id", "asin", "country")
-    return _with_all_matches(leaders, reviews).selectExpr(
+    matched = grid_join(reviews, leaders, ["asin"], salts=("id", "copy"))
+    return _with_unmatched(matched, leaders, reviews).selectExpr(
         "if(id IS NULL, NULL, asin) AS asin", "country", "product_name", "category"
     )
 
@@ -122,8 +131,7 @@ PUBLISHED = (
 )
 
 
-def _with_all_matches(products: DataFrame, rows: DataFrame) -> DataFrame:
-    """A left join by product whose right side may be hot: salted matches, then the unmatched."""
-    matched = spread_join(rows, products, ["asin"], salt="id")
+def _with_unmatched(matched: DataFrame, products: DataFrame, rows: DataFrame) -> DataFrame:
+    """Complete an inner join, which can be salted on either side, to a left join by product."""
     unmatched = products.join(rows.select("asin").distinct(), "asin", "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -20,15 +20,11 @@ PRICE_FORECASTS = Table("analytics", "price_forecasts")
 PRICE_FORECAST_ERROR = Table("models", "price_forecast_error")
 
 _HORIZON_DAYS = 7
-_OLDEST_AGE_DAYS = 14
 
 # A last price this many times off its usual level was misread; this share off, it is an offer.
 _MISREAD_FACTOR = 3
 _OFFER_SHARE = 0.1
 
-# A situation seen less often than this takes the quantiles of all situations together.
-_LEAST_EXAMPLES = 30
-
 _SITUATION = ["standing", "age"]
 
 
@@ -38,11 +34,16 @@ def price_forecast(
     output_dir: str | None = None,
     cutoff: date = date(2026, 3, 25),
     coverage: float = 0.8,
+    oldest_age_days: int = 14,
+    least_examples: int = 30,
 ) -> DataFrame:
     """Forecast each product's price for the seven days from `cutoff`, from earlier prices alone.
 
     The interval from `low` to `high` is meant to hold the price with the chance `coverage`. Writes
     the forecasts and, over the days whose actual price is known, their error and coverage.
+
+    Last prices older than `oldest_age_days` count as that old, and a situation with fewer than
+    `least_examples` in the past takes the quantiles of all situations together.
     """
     week = F.floor(F.datediff("price_date", F.lit(cutoff)) / _HORIZON_DAYS)
     prices = daily_prices(read_table(spark, source, PRICE_HISTORY)).withColumn("week", week)
@@ -54,7 +55,9 @@ def price_forecast(
         .selectExpr("asin", "origin", f"explode({days}) AS price_date")
         .join(prices.where("week = 0"), ["asin", "price_date"], "left")
     )
-    forecasts = _with_moves(_with_situation(targets), past, coverage).select(
+    examples = _with_situation(past.where("origin IS NOT NULL"), oldest_age_days)
+    targets = _with_situation(targets, oldest_age_days)
+    forecasts = _with_moves(targets, examples, coverage, least_examples).select(
         "asin",
         *named(
             forecast_date="price_date",
@@ -89,26 +92,26 @@ def _with_states(prices: DataFrame) -> DataFrame:
     )
 
 
-def _with_situation(rows: DataFrame) -> DataFrame:
-    age = f"least(datediff(price_date, origin.price_date), {_OLDEST_AGE_DAYS})"
+def _with_situation(rows: DataFrame, oldest_age_days: int) -> DataFrame:
+    age = f"least(datediff(price_date, origin.price_date), {oldest_age_days:d})"
     return rows.select("*", *named(standing="origin.standing", age=age))
 
 
-def _with_moves(targets: DataFrame, past: DataFrame, coverage: float) -> DataFrame:
+def _with_moves(
+    targets: DataFrame, examples: DataFrame, coverage: float, least_examples: int
+) -> DataFrame:
     """Add the low, middle and high logarithmic move that followed each target's situation."""
     fractions = f"array({(1 - coverage) / 2}d, 0.5d, {(1 + coverage) / 2}d)"
     quantiles = materialize(
-        _with_situation(past.where("origin IS NOT NULL"))
-        .groupingSets([_SITUATION, []], *_SITUATION)
-        .agg(
+        examples.groupingSets([_SITUATION, []], *_SITUATION).agg(
             *named(
                 seen="count(*)", moves=f"percentile_approx(ln(price / origin.anchor), {fractions})"
             )
         )
     )
     pooled = quantiles.where("age IS NULL").select("moves").scalar()
-    # There are at most three standings times fourteen ages.
-    familiar = F.broadcast(quantiles.where(f"seen >= {_LEAST_EXAMPLES}"))
+    # There are at most three standings for each age.
+    familiar = F.broadcast(quantiles.where(f"seen >= {least_examples:d}"))
     moves = F.coalesce("moves", pooled, F.expr("array(0d, 0d, 0d)"))
     return targets.join(familiar, _SITUATION, "left").withColumn("moves", moves)
 

@@ -1,6 +1,9 @@
 """Faults that break no column rule and show only against the rest of a series."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.analytics.bases import with_usual_price
 from shelfpulse.functions.columns import named
@@ -9,7 +12,7 @@ from shelfpulse.sources.tables import Source, read_table
 
 
 def price_anomaly_audit(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
-    """The prices that are `factor` times above or below their product's median.
+    """The prices that are `factor` times above or below their product's lower median.
 
     A page that prints whole and fraction without a mark between them reads as a hundred times its
     price. Where that explains the value, `likely_price` undoes it.
@@ -30,27 +33,25 @@ def price_anomaly_audit(spark: SparkSession, source: Source, factor: int = 10) -
     )
 
 
-def crawl_gap_report(spark: SparkSession, source: Source) -> DataFrame:
+def crawl_gap_report(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The gaps in each category's history, and how many runs they miss at its usual pace.
 
     The usual pace is the median number of days from one list to the next, as lists are crawled
-    anywhere from daily to weekly.
+    anywhere from daily to weekly. A gap that is still open has no `resumed_on` and counts up to
+    `as_of`, by default the last day on which any category was listed.
     """
+    days = read_table(spark, source, RANK_HISTORY).selectExpr(
+        "category", "date(scraped_at) AS last_listed_on"
+    )
+    today = F.lit(as_of) if as_of else days.agg(F.max("last_listed_on")).scalar()
+    resumed_on = "lead(last_listed_on) OVER (PARTITION BY category ORDER BY last_listed_on)"
+    pace = "percentile(datediff(resumed_on, last_listed_on), 0.5) OVER (PARTITION BY category)"
     return (
-        read_table(spark, source, RANK_HISTORY)
-        .selectExpr("category", "date(scraped_at) AS resumed_on")
+        days.where(F.col("last_listed_on") <= today)
         .distinct()
-        .select(
-            "category",
-            *named(
-                last_listed_on="lag(resumed_on) OVER (PARTITION BY category ORDER BY resumed_on)"
-            ),
-            "resumed_on",
-        )
-        .select("*", *named(gap_days="datediff(resumed_on, last_listed_on)"))
-        .select(
-            "*", *named(usual_gap_days="percentile(gap_days, 0.5) OVER (PARTITION BY category)")
-        )
+        .select("*", *named(resumed_on=resumed_on))
+        .withColumn("gap_days", F.datediff(F.coalesce("resumed_on", today), "last_listed_on"))
+        .select("*", *named(usual_gap_days=pace))
         .select("*", *named(missed_runs="int(round(gap_days / usual_gap_days)) - 1"))
         .where("missed_runs > 0")
     )

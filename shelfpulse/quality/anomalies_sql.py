@@ -13,10 +13,10 @@ FROM prices_with_usual WHERE greatest(cents, usual) >= 10 * least(cents, usual)
 CRAWL_GAP_REPORT_SQL = """
 WITH days AS (SELECT DISTINCT category, CAST(scraped_at AS DATE) AS day FROM product_rank_history),
 gaps AS (
-    SELECT a.category, b.day AS last_listed_on, a.day AS resumed_on,
-        CAST(a.day - b.day AS INTEGER) AS gap_days,
-        median(gap_days) OVER (PARTITION BY a.category) AS usual_gap_days
-    FROM days a ASOF JOIN days b ON a.category = b.category AND a.day > b.day
+    SELECT a.category, a.day AS last_listed_on, b.day AS resumed_on,
+        CAST(coalesce(b.day, (SELECT max(day) FROM days)) - a.day AS INTEGER) AS gap_days,
+        median(b.day - a.day) OVER (PARTITION BY a.category) AS usual_gap_days
+    FROM days a ASOF LEFT JOIN days b ON a.category = b.category AND a.day < b.day
 )
 SELECT *, CAST(floor(gap_days / usual_gap_days - 0.5) AS INTEGER) AS missed_runs
 FROM gaps WHERE gap_days >= 1.5 * usual_gap_days
