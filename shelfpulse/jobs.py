@@ -9,12 +9,15 @@ from shelfpulse.analytics import (
     ad_hoc,
     catalog,
     charts,
+    complaints,
     correlation,
     dashboards,
+    markets,
     opinions,
     pricing,
     rank_series,
     sketches,
+    spellings,
     views,
 )
 from shelfpulse.extract import lists, products, reviews
@@ -29,7 +32,7 @@ from shelfpulse.plans import (
     scrape_load,
     setup,
 )
-from shelfpulse.quality import anomalies, audits, scrapes
+from shelfpulse.quality import anomalies, audits, reconciliation, scrapes
 from shelfpulse.streaming import lists as list_streams
 from shelfpulse.streaming import scrapes as scrape_streams
 
@@ -38,9 +41,10 @@ Job = Callable[..., DataFrame]
 _MODULES_BY_TOPIC = {
     "Loads": (setup, list_load, core_load, scrape_load, queues, detail_load, refresh, publish),
     "Page extraction": (lists, products, reviews),
-    "Data quality": (audits, anomalies, scrapes),
+    "Data quality": (audits, anomalies, reconciliation, scrapes),
     "Views and exploration": (views, catalog, charts, ad_hoc),
     "Dashboards and trends": (dashboards, opinions, rank_series, pricing, correlation, sketches),
+    "Markets": (spellings, markets, complaints),
     "Streams": (list_streams, scrape_streams),
     "Models": (rank_forecasts, price_forecasts, top_performers, sentiment, segments),
 }
