@@ -1,7 +1,7 @@
 """Compact windows, and the interval join that finds near-duplicate stretches with them.
 
 Hash the tokens of a text and build their Cartesian tree: the least hash is the root, and what lies
-left and right of it are its subtrees. All subsequences that stay inside a node's subtree and contain
+left and right of it are its subtrees. All subsequences that stay inside a node's subtree and hold
 the node have the same min-hash, so one compact window stands for them all (Peng, Wang and Deng,
 "Near-Duplicate Sequence Search at Scale", 2023). For subsequences of `width` tokens only about
 2 / (width + 1) of the nodes matter.
@@ -99,7 +99,8 @@ def match_earlier(
     while True:
         hopeful = hopeful[matches.source[hopeful] < 0]
         active = active[n_earlier[active] > tried]
-        active = active[np.searchsorted(hopeful, first[active]) < np.searchsorted(hopeful, end[active])]
+        low, high = np.searchsorted(hopeful, [first[active], end[active]])
+        active = active[low < high]
         if not len(active):
             return matches
         active = active[first[active].argsort()]
@@ -125,7 +126,8 @@ def _hopeful_starts(tokens: np.ndarray, doc_begins: np.ndarray, likeness: Likene
     first_seen = np.empty_like(order)
     first_seen[order] = np.repeat(np.minimum.reduceat(order, starts), counts)
     known = offsets_of(first_seen < doc_begins)
-    return np.flatnonzero(known[likeness.width :] - known[: -likeness.width] >= likeness.min_overlap)
+    known_per_stretch = known[likeness.width :] - known[: -likeness.width]
+    return np.flatnonzero(known_per_stretch >= likeness.min_overlap)
 
 
 def _index(tokens: np.ndarray, offsets: np.ndarray, likeness: Likeness):

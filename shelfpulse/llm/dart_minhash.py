@@ -1,7 +1,7 @@
 """Weighted min-hash signatures by throwing darts (Christiani, "DartMinHash", 2020).
 
-Each element owns a strip of the plane, with weight across and rank along it, strewn with darts whose
-places are hashed from the element. A weighted set is hit by the darts that lie below its weights.
+Each element owns a strip of the plane, with weight across and rank along it, strewn with darts at
+places hashed from the element. A weighted set is hit by the darts that lie below its weights.
 Every dart belongs to one coordinate of the signature, which keeps the earliest to hit. Two sets
 agree in a coordinate with a probability equal to their weighted Jaccard similarity, and a signature
 of size k costs about k log k darts plus one per element, rather than k hashes per element.
@@ -16,6 +16,9 @@ _RANK_UNIT = 2.0**40
 _NO_DART = np.iinfo(np.int64).max
 _DARTS_AT_ONCE = 1 << 13
 
+# Where a dart's hash holds its gap to the dart before, its weight and its coordinate: shift, bits.
+_FIELDS = ((36, 28), (16, 20), (0, 16))
+
 
 def dart_signatures(
     elements: np.ndarray, weights: np.ndarray, offsets: np.ndarray, size: int
@@ -33,7 +36,7 @@ def dart_signatures(
     while len(seed):
         volley = min(max(_DARTS_AT_ONCE // len(seed), 1), size)
         darts = mix(seed + np.arange(thrown, thrown + volley, dtype=np.uint64)[:, None])
-        gap, across, coordinate = (_uniform(darts, *field) for field in ((36, 28), (16, 20), (0, 16)))
+        gap, across, coordinate = (_uniform(darts, *field) for field in _FIELDS)
         ranks = (np.log(gap) * -spacing).astype(np.int64)
         ranks = rank + (ranks if volley == 1 else np.cumsum(ranks, axis=0))
         cells = owner * size + (coordinate * size).astype(np.int64)

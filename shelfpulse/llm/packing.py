@@ -26,7 +26,12 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_json: str | Path, *, capacity: int, end_id: int, with_ids: bool = True
+    docs: DataFrame,
+    tokenizer_json: str | Path,
+    *,
+    capacity: int,
+    end_id: int,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Tokenize `docs` (doc_id, text), add `end_id`, and cut only those longer than `capacity`.
 

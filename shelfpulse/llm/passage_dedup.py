@@ -114,9 +114,10 @@ def _sketch(shingle_words: int, likeness: Likeness, docs: pa.Table):
         words = hashes.astype("<u4")
         words_by_row.extend(np.split(words, word_offsets[1:-1]))
         tokens, offsets = _tokens(words, word_offsets, shingle_words)
+        has_shingles = np.diff(word_offsets) >= shingle_words
         for nth, ancestors in enumerate(lowest_ancestors(tokens, likeness)):
             windows = compact_windows(ancestors, offsets, likeness)
-            row, first, end, node = windows.where(np.diff(word_offsets)[windows.row] >= shingle_words)
+            row, first, end, node = windows.where(has_shingles[windows.row])
             starts, ties = runs(row, tokens[node])
             value = anchor_values(tokens[node[starts]]) // likeness.n_hashes * likeness.n_hashes
             yield Anchors(row[starts], first[starts], end[starts + ties - 1], value + nth)
@@ -185,7 +186,11 @@ def _whole_shards(incoming: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
 
 
 def _first_in_lane(
-    tokens: np.ndarray, offsets: np.ndarray, crowded: np.ndarray, matches: Matches, likeness: Likeness
+    tokens: np.ndarray,
+    offsets: np.ndarray,
+    crowded: np.ndarray,
+    matches: Matches,
+    likeness: Likeness,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The stretches of crowded passages that other lanes must hear of, and their fingerprints."""
     _, starts = expand(offsets[:-1][crowded], np.diff(offsets)[crowded] - likeness.width + 1)

@@ -77,7 +77,7 @@ def fit_quality(
 
     `bandwidth` is the kernel's width in standard deviations of each statistic. Null ids and labels
     teach nothing, several labels of a document are averaged, repeated documents count each time,
-    null texts are empty and other columns are ignored. Without examples, texts with words score 0.5.
+    null texts are empty and other columns are ignored. With no examples, any words score 0.5.
     """
     targets = labels.groupBy("doc_id").agg(F.avg("quality").alias("target")).dropna()
     described = docs.select("doc_id", map_texts("text", _describe, "array<double>").alias("values"))

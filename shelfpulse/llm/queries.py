@@ -74,7 +74,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of what they decode to."""
-    codec = loaded_per_worker(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir), BytePairCodec.parse)
+    ranks_file = tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)
+    codec = loaded_per_worker(ranks_file, BytePairCodec.parse)
 
     def round_trip(texts: pa.Array) -> pa.Array:
         ids = codec().encode(texts)

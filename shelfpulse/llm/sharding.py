@@ -80,9 +80,10 @@ class Buckets:
         Every `stretch` windows of a first holder have a shard of their own.
         """
         network = self._network
-        reports = map_groups(self._rows, "bucket", partial(_report, network, find_anchors, stretch), PARCELS)
+        report = partial(_report, network, find_anchors, stretch)
         answer = partial(_answer, network, self._sizes.lane_holders)
-        return network.deliver(map_groups(network.deliver(reports), "bucket", answer, PARCELS))
+        reports = network.deliver(map_groups(self._rows, "bucket", report, PARCELS))
+        return network.deliver(map_groups(reports, "bucket", answer, PARCELS))
 
     def meet(
         self,
@@ -138,7 +139,8 @@ def shards_of(docs: pa.Table, anchors: Anchors, routes: pa.Table) -> tuple[np.nd
 def join_passages(anchors: Anchors, marked_shards: np.ndarray) -> Passages:
     """Unite the adjoining windows of a row that `shards_of` sends the same way."""
     ways = 2 << _SHARD_BITS
-    groups, first, end = covered_spans(anchors.row * ways + marked_shards, anchors.first, anchors.end)
+    groups = anchors.row * ways + marked_shards
+    groups, first, end = covered_spans(groups, anchors.first, anchors.end)
     return Passages(groups // ways, first, end, groups % ways // 2, groups % 2 == 1)
 
 

@@ -130,7 +130,7 @@ class Spool:
 
 
 class RadixQueue:
-    """An external priority queue of integer tuples: the columns of arrays whose first row is the key.
+    """An external priority queue of integer tuples: columns of arrays whose first row is the key.
 
     Equal keys leave in order of arrival, and no key may be pushed below one that has left. Each
     range of keys has a spool. The lowest is sorted in memory, or split again if it is too large.

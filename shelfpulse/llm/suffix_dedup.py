@@ -69,8 +69,8 @@ def remove_repeats(
 
     spill_uri = ScratchFolder(spark, shared_folder(spark)).uri()
     shards = passages.repartition(buckets.count, "shard").sortWithinPartitions("content", "doc_id")
-    found = map_batches(shards, partial(_find_repeats, min_bytes, spill_uri, memory_bytes), _REPEATS)
-    repeats = later_across_lanes(found).select(*_PLACE, "end")
+    find_repeats = partial(_find_repeats, min_bytes, spill_uri, memory_bytes)
+    repeats = later_across_lanes(map_batches(shards, find_repeats, _REPEATS)).select(*_PLACE, "end")
 
     added = "removed array<struct<start: long, end: long>>, kept binary"
     result = buckets.meet(repeats, _cut_out, f"{rows.drop('doc_id').schema.toDDL()}, {added}")
@@ -215,7 +215,7 @@ def _cut_out(docs: pa.Table, repeats: pa.Table):
     keys = ["doc_id", "row_key"]
     numbered = docs.select(keys).append_column("row", pa.array(np.arange(docs.num_rows)))
     repeats = repeats.join(numbered, keys, join_type="inner", use_threads=False)
-    row, starts, ends = covered_spans(*(repeats[name].to_numpy() for name in ("row", "start", "end")))
+    row, starts, ends = covered_spans(*map(np.asarray, repeats.select(["row", "start", "end"])))
     spans_before = np.searchsorted(row, np.arange(docs.num_rows + 1))
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
 

@@ -95,7 +95,8 @@ def exact_top_k(
 
 def _choose_sphere(queries: DataFrame, vectors: DataFrame, max_pivots: int) -> _Sphere:
     widest = "coalesce(max(size(embedding)), 0)"
-    count, width, longest = vectors.selectExpr("count(*)", widest, f"max({_SQUARED_LENGTH})").first()
+    sizes = vectors.selectExpr("count(*)", widest, f"max({_SQUARED_LENGTH})")
+    count, width, longest = sizes.first()
     sphere = _Sphere(max(width, queries.selectExpr(widest).first()[0], 1), sqrt(longest or 1))
     drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(min(max_pivots, isqrt(count) + 1))
     pivots = as_matrix(drawn.toArrow()["embedding"], sphere.width)

@@ -22,7 +22,9 @@ from shelfpulse.sources.scratch import materialize, scratch_scope
 
 # The name that the standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 _RECORDS = """path string, offset long, headers map<string, string>, http_head binary,

@@ -20,7 +20,7 @@ class DamagedRecord(ValueError):
 
 
 class Record(NamedTuple):
-    """What was found at `offset`. Header names are in lower case; `error` is None if all is well."""
+    """What lies at `offset`. Header names are in lower case; `error` is None if all is well."""
 
     offset: int
     headers: dict[str, str]

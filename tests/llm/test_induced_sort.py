@@ -44,7 +44,7 @@ def assert_sorted(content: bytes, depth: int, area: SpillArea) -> None:
 
 @pytest.mark.parametrize("name", TEXTS)
 @pytest.mark.parametrize("memory_bytes, depth", [(1 << 26, 50), (1 << 26, 3), (1 << 11, 50)])
-def test_suffixes_and_common_prefixes_are_those_of_a_plain_sort(name, memory_bytes, depth, tmp_path):
+def test_suffixes_and_common_prefixes_equal_a_plain_sort(name, memory_bytes, depth, tmp_path):
     with SpillArea(tmp_path.as_uri(), memory_bytes) as area:
         assert_sorted(TEXTS[name], depth, area)
 

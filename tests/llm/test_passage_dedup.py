@@ -38,7 +38,8 @@ def brute_force(min_overlap: int) -> set[tuple[int, int]]:
         grams = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
         for start in range(len(words) - 49):
             bag = Counter(grams[start : start + 46])
-            rivals = (stretches[n] for n in {n for g in grams[start : start + 6] for n in holders[g]})
+            sharing = {number for gram in grams[start : start + 6] for number in holders[gram]}
+            rivals = (stretches[number] for number in sharing)
             if any(of < doc_id and (bag & other).total() >= min_overlap for of, other in rivals):
                 covered.update((doc_id, word) for word in range(start, start + 50))
             for gram in bag:

@@ -53,7 +53,7 @@ def awkward_corpus() -> list[tuple]:
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"sizes": Sizes(bucket_bytes=9000, lane_holders=3), "min_bytes": 21, "memory_bytes": 1 << 19}],
+    [{}, {"sizes": Sizes(9000, lane_holders=3), "min_bytes": 21, "memory_bytes": 1 << 19}],
     ids=["defaults", "crowded and spilling"],
 )
 def test_removal_equals_brute_force(small, options):
