@@ -7,6 +7,7 @@ one such sequence, no position is entered twice and the time is linear in the te
 """
 
 from base64 import b64decode
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -35,10 +36,21 @@ _REMEMBERED_PAIRS = 1 << 17
 def bpe_encode(text: ColumnOrName, ranks_file: str | Path) -> Column:
     """The token ids of a whole text, by a file of `<base64 token> <rank>` lines.
 
-    Null and empty texts have no ids. There are no special tokens.
+    Null and empty texts have no ids. There are no special tokens. What is a letter or a number is
+    up to the Unicode version of the `regex` package.
     """
+    return with_codec(text, ranks_file, BytePairCodec.encode, "array<int>")
+
+
+def with_codec(
+    text: ColumnOrName,
+    ranks_file: str | Path,
+    compute: Callable[["BytePairCodec", pa.Array], pa.Array],
+    returns: str,
+) -> Column:
+    """A column that `compute` makes from the codec and texts, so ids need not leave the task."""
     codec = loaded_per_worker(ranks_file, BytePairCodec.parse)
-    return map_texts(text, lambda texts: codec().encode(texts), "array<int>", ENCODING_SLICE_BYTES)
+    return map_texts(text, lambda texts: compute(codec(), texts), returns, ENCODING_SLICE_BYTES)
 
 
 def bpe_decode(ids: ColumnOrName, ranks_file: str | Path) -> Column:

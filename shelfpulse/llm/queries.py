@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
 from shelfpulse.llm.block_search import nearest_neighbours
-from shelfpulse.llm.bpe import BytePairCodec
+from shelfpulse.llm.bpe import BytePairCodec, with_codec
 from shelfpulse.llm.corpus import held_out, read_corpus, read_documents
 from shelfpulse.llm.language import fit_languages
 from shelfpulse.llm.near_dedup import duplicate_classes
@@ -20,8 +20,7 @@ from shelfpulse.llm.packing import cut_pieces, pack_pieces
 from shelfpulse.llm.passage_dedup import repeated_passages
 from shelfpulse.llm.quality import fit_quality
 from shelfpulse.llm.suffix_dedup import remove_repeats
-from shelfpulse.llm.tasks import map_texts
-from shelfpulse.llm.tokenizing import ENCODING_SLICE_BYTES, loaded_per_worker, tokenizer_file
+from shelfpulse.llm.tokenizing import tokenizer_file
 from shelfpulse.llm.vectors import is_finite
 from shelfpulse.llm.voronoi_search import exact_top_k
 from shelfpulse.llm.warc import read_warc, resolve_revisits, write_warc
@@ -48,14 +47,14 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and index what the archives then hold."""
-    archives = ScratchFolder(spark, shared_folder(spark))
-    try:
-        write_warc(read_corpus(spark, folder, "pages"), str(archives))
-        return resolve_revisits(read_warc(spark, str(archives), with_payloads=False))
-    finally:
-        archives.discard()
+def warc_round_trip(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, storing equal payloads once; verify the archives and return their index.
+
+    Without an `output_dir` the archives last only as long as the application.
+    """
+    archives = output_dir or str(ScratchFolder(spark, shared_folder(spark)))
+    write_warc(read_corpus(spark, folder, "pages"), archives)
+    return resolve_revisits(read_warc(spark, archives, with_payloads=False))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +74,13 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of what they decode to."""
     ranks_file = tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)
-    codec = loaded_per_worker(ranks_file, BytePairCodec.parse)
 
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = codec().encode(texts)
+    def round_trip(codec: BytePairCodec, texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
         sequences = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
         digests = [
             pa.array([hashlib.sha256(content).hexdigest() for content in contents])
-            for contents in (sequences, codec().decode(ids).to_pylist())
+            for contents in (sequences, codec.decode(ids).to_pylist())
         ]
         return pa.StructArray.from_arrays(
             [ids.value_lengths().cast(pa.int64()), *digests],
@@ -90,7 +88,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         )
 
     returns = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
-    result = map_texts("text", round_trip, returns, ENCODING_SLICE_BYTES).alias("result")
+    result = with_codec("text", ranks_file, round_trip, returns).alias("result")
     return read_documents(spark, folder).select("doc_id", result).select("doc_id", "result.*")
 
 
