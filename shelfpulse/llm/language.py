@@ -5,12 +5,15 @@ costs each language its negative log frequency there. Any other word costs the m
 n-grams that any language knows. The language with the least total cost wins.
 """
 
-from collections import Counter
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -18,32 +21,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import ColumnOrName
-from shelfpulse.llm.arrays import owners
-from shelfpulse.llm.tasks import each_row, map_batches, map_texts, text_slices
+from shelfpulse.llm.arrays import expand, gram_hashes, mix, offsets_of, owners, true_spans
+from shelfpulse.llm.tasks import flat_bytes, map_batches, map_texts, text_slices
 from shelfpulse.llm.words import split_words
 from shelfpulse.operators.joins import with_share
 from shelfpulse.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-
 # Features are filed by the length of their n-gram, and whole words under this one.
 _WHOLE_WORD = 0
 
 # Each distinct token of a slice is looked up once, so large slices save work.
-_SLICE_BYTES = 4 << 20
-_CACHED_TOKENS = 300_000
-_LONGEST_CACHED_TOKEN = 64
-
-
-@dataclass
+_SLICE_BYTES = 2 << 20
+_TOKEN_BATCHES_AT_ONCE = 8
+
+
+class _Words(NamedTuple):
+    """Runs of letters as code points, end to end, each with a space on either side."""
+
+    points: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def in_tokens(cls, tokens: pa.Array) -> tuple["_Words", np.ndarray]:
+        """The words, which begin with a letter and may hold marks, and the token of each."""
+        content, bounds = flat_bytes(tokens)
+        spaced = np.insert(content, bounds, ord(" ")).tobytes().decode()
+        points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+        is_letter = _code_points(r"\p{L}+")[points]
+        is_inside = is_letter | _code_points(r"\p{M}+")[points]
+        starts, ends = true_spans(is_inside)
+        letters = np.append(true_spans(is_letter)[0], len(points))
+        starts = letters[np.searchsorted(letters, starts)]
+        starts, ends = starts[starts < ends], ends[starts < ends]
+        token = np.searchsorted(np.flatnonzero(points == ord(" ")), starts) - 1
+        return cls.cut(np.where(is_inside, points, ord(" ")), starts - 1, ends + 1), token
+
+    @classmethod
+    def cut(cls, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "_Words":
+        return cls(points[expand(starts, ends - starts)[1]], offsets_of(ends - starts))
+
+    def where(self, chosen: np.ndarray) -> "_Words":
+        return self.cut(self.points, self.offsets[:-1][chosen], self.offsets[1:][chosen])
+
+    def features(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the hash of every feature of one size. A space alone is none."""
+        starts, lengths = self.offsets[:-1], np.diff(self.offsets)
+        if size == _WHOLE_WORD:
+            placed = mix(expand(0, lengths)[1] << 32 | self.points)
+            return np.arange(len(starts)), np.add.reduceat(placed, starts).view(np.int64)
+        margin = int(size == 1)
+        word, at = expand(starts + margin, np.maximum(lengths - size + 1 - 2 * margin, 0))
+        return word, gram_hashes(self.points.astype(np.uint64), size)[at].view(np.int64)
+
+
+@dataclass(frozen=True)
 class LanguageModel:
-    """`costs` has a column per language; `rows[n]` finds the row of an n-gram, or of a word at 0."""
+    """By feature size, the hashes that are `known`, and their `costs` with a row per language."""
 
     languages: list[str]
-    rows: list[dict[str, int]]
-    costs: np.ndarray
+    known: list[pd.Index]
+    costs: list[np.ndarray]
 
     def identify(self, text: ColumnOrName = "text") -> Column:
         """A struct of the likeliest `lang` of a whole text and a `score` from 0 to 1.
@@ -56,51 +95,41 @@ class LanguageModel:
         returns = "struct<lang: string, score: double>"
         return map_texts(text, lambda texts: model.value._identify(texts), returns, _SLICE_BYTES)
 
-    def word_costs(self, word: str) -> np.ndarray:
-        """What a lower-case word costs each language; nothing if even its letters are unknown."""
-        if (row := self.rows[_WHOLE_WORD].get(word)) is not None:
-            return self.costs[row]
-        for size in range(len(self.rows) - 1, 0, -1):
-            known = self.rows[size]
-            if found := [known[gram] for gram in _grams(word, size) if gram in known]:
-                return self.costs[found].mean(axis=0)
-        return np.zeros(len(self.languages))
-
-    def _token_totals(self, token: str) -> bytes:
-        """The number of words in a token, then their cost in each language, as 32-bit floats."""
-        totals = np.zeros(1 + len(self.languages), np.float32)
-        for word in _LETTERS.findall(token):
-            totals[0] += 1
-            totals[1:] += self.word_costs(word)
-        return totals.tobytes()
-
-    @cached_property
-    def _remembered_totals(self):
-        return lru_cache(_CACHED_TOKENS)(self._token_totals)
-
-    def _text_totals(self, texts: pa.Array) -> np.ndarray:
-        split = split_words(texts)
-        tokens = split.values.dictionary_encode()
-        remembered = self._remembered_totals
-        packed = b"".join(
-            remembered(token) if len(token) <= _LONGEST_CACHED_TOKEN else self._token_totals(token)
-            for token in tokens.dictionary.to_numpy(zero_copy_only=False)
-        )
-        by_token = np.frombuffer(packed, np.float32).reshape(-1, 1 + len(self.languages))
-        text, token = owners(split.offsets.to_numpy()), tokens.indices.to_numpy().astype(np.intp)
-        return np.column_stack([np.bincount(text, part[token], len(texts)) for part in by_token.T])
-
     def _identify(self, texts: pa.Array) -> pa.Array:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            totals = self._text_totals(texts)
-            worded = totals[:, 0] > 0
-            costs = totals[worded, 1:] / np.sqrt(totals[worded, :1])
-            languages[worded] = np.array(self.languages, object)[costs.argmin(axis=1)]
-            scores[worded] = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
+            counts, *costs = self._text_totals(texts)
+            worded = counts > 0
+            costs = np.array(costs)[:, worded] / np.sqrt(counts[worded])
+            languages[worded] = np.array(self.languages, object)[costs.argmin(axis=0)]
+            scores[worded] = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
         columns = [pa.array(languages, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
+    def _text_totals(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The number of words of each text, and then their cost in each language."""
+        split = split_words(texts)
+        tokens = split.values.dictionary_encode()
+        words, token_of_word = _Words.in_tokens(tokens.dictionary)
+        text, token = owners(split.offsets.to_numpy()), tokens.indices.to_numpy().astype(np.intp)
+        for by_word in (None, *self._word_costs(words)):
+            by_token = np.bincount(token_of_word, by_word, len(tokens.dictionary))
+            yield np.bincount(text, by_token[token], len(texts))
+
+    def _word_costs(self, words: _Words) -> np.ndarray:
+        """A word costs nothing if not even its letters are known."""
+        pending = np.arange(len(words.offsets) - 1)
+        costs = np.zeros((len(self.languages), len(pending)))
+        for size in (_WHOLE_WORD, *range(len(self.known) - 1, 0, -1)):
+            word, hashes = words.features(size)
+            entry = self.known[size].get_indexer(hashes)
+            word, entry = word[entry >= 0], entry[entry >= 0]
+            found = np.bincount(word, minlength=len(pending))
+            for total, by_entry in zip(costs, self.costs[size]):
+                total[pending] = np.bincount(word, by_entry[entry], len(pending)) / found.clip(1)
+            words, pending = words.where(found == 0), pending[found == 0]
+        return costs
+
 
 def fit_languages(
     docs: DataFrame,
@@ -116,59 +145,66 @@ def fit_languages(
     taken to have it at `unseen_frequency`. Rows with a null in either column or without a letter
     teach nothing, repeated rows count each time and other columns are ignored.
     """
-
-    def count_features(incoming):
-        for batch in incoming:
-            counts = Counter()
-            for lang, token, count in each_row([batch]):
-                for size, feature in _features(token, longest_gram):
-                    counts[lang, size, feature] += count
-            if counts:
-                yield *zip(*counts), list(counts.values())
-
     examples = docs.select("lang", "text").dropna()
     tokens = _summed(map_batches(examples, _count_tokens, "lang string, token string, count long"))
-    schema = "lang string, size int, feature string, count long"
+    schema = "lang string, size long, feature long, count long"
     with scratch_scope():
-        features = materialize(_summed(map_batches(tokens, count_features, schema)))
+        features = map_batches(tokens, partial(_count_features, longest_gram), schema)
+        features = materialize(_summed(features))
         shares = with_share(features, ["lang", "size"], "count", "share", salt="feature")
         frequent = shares.where(F.col("share") > unseen_frequency).drop("count")
         kept = frequent.orderBy(F.desc("share"), "lang", "size", "feature").limit(max_features)
         return _as_model(kept.toArrow(), longest_gram, unseen_frequency)
 
 
+@cache
+def _code_points(pattern: str) -> np.ndarray:
+    """For every code point, whether `pattern` matches it."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    matches = np.zeros(len(points), bool)
+    for run in regex.finditer(pattern, points.tobytes().decode("utf-32-le", "replace")):
+        matches[slice(*run.span())] = True
+    return matches
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
-def _count_tokens(incoming: Iterator[pa.RecordBatch]):
-    for batch in incoming:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for _, part in text_slices(texts, 2 * _SLICE_BYTES):
-                tokens, counts = split_words(part).values.value_counts().flatten()
-                yield pa.repeat(lang, len(tokens)), tokens, counts
+def _by_language(incoming: Iterator[pa.RecordBatch], batches_at_once: int):
+    while held := list(islice(incoming, batches_at_once)):
+        rows = pa.Table.from_batches(held)
+        for lang in rows["lang"].unique():
+            yield lang, rows.filter(pc.equal(rows["lang"], lang))
 
 
-def _grams(word: str, size: int) -> list[str]:
-    """The n-grams of a word, with a space to mark either end in those of two or more."""
-    marked = f" {word} " if size > 1 else word
-    return [marked[start : start + size] for start in range(len(marked) - size + 1)]
+def _count_tokens(incoming: Iterator[pa.RecordBatch]):
+    for lang, rows in _by_language(incoming, 1):
+        for _, texts in text_slices(rows["text"], 4 * _SLICE_BYTES):
+            tokens, counts = split_words(texts).values.value_counts().flatten()
+            yield pa.repeat(lang, len(tokens)), tokens, counts
 
 
-def _features(token: str, longest_gram: int) -> Iterator[tuple[int, str]]:
-    for word in _LETTERS.findall(token):
-        yield _WHOLE_WORD, word
-        for size in range(1, longest_gram + 1):
-            for gram in _grams(word, size):
-                yield size, gram
+def _count_features(longest_gram: int, incoming: Iterator[pa.RecordBatch]):
+    for lang, rows in _by_language(incoming, _TOKEN_BATCHES_AT_ONCE):
+        for part, tokens in text_slices(rows["token"]):
+            words, token = _Words.in_tokens(tokens)
+            word_counts = rows["count"][part].to_numpy()[token]
+            for size in range(longest_gram + 1):
+                word, hashes = words.features(size)
+                codes, distinct = pd.factorize(hashes)
+                counts = np.bincount(codes, word_counts[word]).astype(np.int64)
+                yield pa.repeat(lang, len(counts)), np.full(len(counts), size), distinct, counts
 
 
 def _as_model(shares: pa.Table, longest_gram: int, unseen_frequency: float) -> LanguageModel:
-    columns = {lang: at for at, lang in enumerate(sorted(shares["lang"].unique().to_pylist()))}
-    rows: list[dict[str, int]] = [{} for _ in range(longest_gram + 1)]
-    frequencies = np.full((shares.num_rows, len(columns)), unseen_frequency, np.float32)
-    entries = each_row(shares.select(["lang", "size", "feature", "share"]).to_batches())
-    for entry, (lang, size, feature, share) in enumerate(entries):
-        frequencies[rows[size].setdefault(feature, entry), columns[lang]] = share
-    return LanguageModel(list(columns), rows, -np.log(frequencies))
+    languages = shares["lang"].unique().sort()
+    model = LanguageModel(languages.to_pylist(), [], [])
+    for size in range(longest_gram + 1):
+        rows = shares.filter(pc.equal(shares["size"], size))
+        entry, hashes = pd.factorize(rows["feature"].to_numpy())
+        frequencies = np.full((len(languages), len(hashes)), unseen_frequency, np.float32)
+        frequencies[pc.index_in(rows["lang"], languages).to_numpy(), entry] = rows["share"]
+        model.known.append(pd.Index(hashes))
+        model.costs.append(-np.log(frequencies))
+    return model
