@@ -79,7 +79,7 @@ class BytePairCodec:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._words = WordMemory(lambda words: map(self.encode_text, words))
+        self._words = WordMemory(self.encode_text)
 
     @classmethod
     def parse(cls, content: bytes) -> "BytePairCodec":

@@ -5,6 +5,7 @@ histogram of lengths. Each piece then finds its place from its number in the ord
 """
 
 import json
+import re
 import zlib
 from collections.abc import Callable
 from pathlib import Path
@@ -24,6 +25,15 @@ from shelfpulse.sources.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# A byte-level vocabulary spells each byte that has no visible Latin-1 form from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [
+    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte
+    for byte in range(256)
+]
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -122,13 +132,20 @@ def _load_encoder(content: bytes) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_each(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode_word(word: str) -> list[int]:
+        """A word that is sure to be one piece goes straight to the model, at half the cost."""
+        if not _ONE_PIECE.fullmatch(word):
+            return encode(word)
+        return [token.id for token in merge(word.encode().decode("latin-1").translate(_STAND_INS))]
 
     if _splits_by_pattern(json.loads(content)):
-        return WordMemory(encode_each)
-    return lambda texts: pa.array(encode_each(texts.to_pylist()), pa.list_(pa.int32()))
+        return WordMemory(encode_word)
+    return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
 
 
 def _splits_by_pattern(definition: dict) -> bool:

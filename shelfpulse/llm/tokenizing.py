@@ -1,8 +1,9 @@
 """What the byte-level tokenizers share: their split pattern, their files, and a memory of words."""
 
 import os
+import string
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from hashlib import sha256
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from shelfpulse.llm.tasks import cut_bytes, flat_bytes, ship_package
+from shelfpulse.llm.workers import kept_while_used
 
 # The pattern by which byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,8 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Each distinct word of a slice is looked up once, so large slices save work.
 ENCODING_SLICE_BYTES = 4 << 20
 
-_MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
+_REMEMBERED_WORDS = 440_000
+_LONGEST_REMEMBERED = 40
 
 # A solid byte proves that its character is no white space. Beyond ASCII, white space begins with
 # one of these four bytes, and only the first byte of a character can tell.
@@ -28,8 +30,8 @@ _ENDS_SOLID = bytes(0x21 <= byte <= 0x7E for byte in range(256))
 _STARTS_SOLID = bytes(
     _ENDS_SOLID[byte] or byte >= 0xC2 and byte not in _WIDE_SPACE_LEADS for byte in range(256)
 )
-
-_loaded: dict[tuple, object] = {}
+_IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -40,57 +42,63 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def loaded_per_worker(path: str | Path, load: Callable[[bytes], object]) -> Callable:
     """A function for tasks that gives `load(content of the file)`.
 
-    The file is read where the job is submitted. Each Python worker keeps the tokenizer that it
-    used last, and with it the words it has met, from one task to the next.
+    The file is read where the job is submitted. Each Python worker keeps the tokenizer, and with
+    it the words it has met, from one task to the next.
     """
     spark = SparkSession.active()
     ship_package(spark)
     content = Path(path).read_bytes()
     key, shipped = (load, sha256(content).digest()), spark.sparkContext.broadcast(content)
-    return lambda: _load_once(key, lambda: load(shipped.value))
-
-
-def _load_once(key: tuple, load: Callable[[], object]) -> object:
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = load()
-    return _loaded[key]
+    return lambda: kept_while_used(key, lambda: load(shipped.value))
 
 
 class WordMemory:
-    """Encodes texts word by word, and each distinct word only once.
+    """Encodes texts word by word, and remembers the ids of the words it has met most often.
 
     Texts are cut only where `SPLIT_PATTERN` is sure to end a match whatever surrounds the place,
-    so the ids equal those of `encode_each` on whole texts.
+    so the ids equal those of `encode` on whole texts.
     """
 
-    def __init__(self, encode_each: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_each = encode_each
-        self._ids: dict[str, bytes] = {}
-        self._size = 0
+    def __init__(self, encode: Callable[[str], Sequence[int]]):
+        self._encode = encode
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         content, offsets = flat_bytes(texts)
         cuts = _safe_cuts(content, offsets)
-        words = cut_bytes(content, cuts).view(pa.large_string()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        entries = self._enter(cut_bytes(content, cuts))
+        ids, ends = flat_bytes(self._ids.take(entries))
+        self._forget_rare_words()
         bounds = ends[np.searchsorted(cuts, offsets)] // 4
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view(np.int32))
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._ids.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_each([words[at] for at in missing])):
-            found[at] = self._ids[words[at]] = array("i", ids).tobytes()
-            self._size += _BYTES_PER_ENTRY + len(words[at]) + len(found[at])
-        if self._size > _MEMORY_BYTES:
-            self._ids, self._size = dict(zip(words, found)), _BYTES_PER_ENTRY * len(words)
-        return found
+    def _enter(self, words: pa.Array) -> np.ndarray:
+        """The entry of each word. Known words are numbered first, so new ones come at the end."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, entries = numbered.dictionary, numbered.indices[known:].to_numpy()
+        new = self._words[known:].view(pa.large_string()).to_numpy(zero_copy_only=False)
+        new_ids = [array("i", self._encode(word)).tobytes() for word in new]
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.large_binary())])
+        uses = np.bincount(entries, minlength=len(self._words))
+        self._uses = uses + np.pad(self._uses, (0, len(new)))
+        return entries
+
+    def _forget_rare_words(self) -> None:
+        kept = np.flatnonzero(np.diff(flat_bytes(self._words)[1]) <= _LONGEST_REMEMBERED)
+        by_use = self._uses[kept].clip(max=255).astype(np.uint8).argsort(kind="stable")
+        kept = np.delete(kept, by_use[:-_REMEMBERED_WORDS])
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept]
 
 
 def _safe_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut before a space next to a solid character, and around a line break between two."""
+    """Where a match is sure to end.
+
+    That is before a space next to a solid character, around a line break between two of them, and
+    between a letter and punctuation.
+    """
     raw = content.tobytes()
     ends_solid = np.frombuffer(raw.translate(_ENDS_SOLID), bool)[:-2]
     starts_solid = np.frombuffer(raw.translate(_STARTS_SOLID), bool)[2:]
@@ -98,5 +106,7 @@ def _safe_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-2] = (content[1:-1] == ord(" ")) & (ends_solid | starts_solid) | line_end
     cuts[2:-1] |= line_end & starts_solid
+    is_letter = np.frombuffer(raw.translate(_IS_LETTER), bool)
+    cuts[1:-1] |= is_letter[:-1] & np.frombuffer(raw.translate(_IS_PUNCTUATION), bool)[1:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)

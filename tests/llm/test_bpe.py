@@ -55,6 +55,13 @@ def test_vocabularies_with_unreachable_tokens_and_ranks_in_any_order(seed):
         assert ours.encode_text(text) == theirs.encode_ordinary(text)
 
 
+def test_forgetting_rare_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("shelfpulse.llm.tokenizing._REMEMBERED_WORDS", 50)
+    for seed in range(4):
+        text = Writer(seed).text(400)
+        assert codec().encode(pa.array([text]))[0].as_py() == library_encoding().encode(text)
+
+
 def test_columns_of_odd_and_long_texts_make_the_round_trip(small):
     texts = [*ODD_TEXTS, "x", "a" * 20_000, " " * 3000, "".join(Writer(1).words(3000))]
     ranks = tokenizer_file(MULTILINGUAL_RANKS)
