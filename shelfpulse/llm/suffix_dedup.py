@@ -48,12 +48,19 @@ _REPEATS = "doc_id long, row_key long, start long, end long, window binary"
 
 
 def remove_repeats(
-    docs: DataFrame, *, min_bytes: int = 50, memory_bytes: int = 128 << 20, sizes: Sizes = Sizes()
+    docs: DataFrame,
+    *,
+    min_bytes: int = 50,
+    whole_characters: bool = False,
+    memory_bytes: int = 128 << 20,
+    sizes: Sizes = Sizes(),
 ) -> DataFrame:
     """Add to `docs` (doc_id, text) the `removed` spans of its UTF-8 bytes and the `kept` bytes.
 
     A byte goes if it lies in a string of `min_bytes` that a document with a smaller doc_id also
-    holds, judged on the input. `removed` lists the maximal runs as (start, end), end excluded.
+    holds, judged on the input. `removed` lists the maximal runs as (start, end), end excluded;
+    `whole_characters` widens them to the characters that they touch.
+
     A null text is empty. Every row is returned: rows with the same doc_id take nothing from each
     other, and a row without one neither loses nor takes anything. Other columns are passed on,
     unless they have one of the two new names. A task spills what exceeds `memory_bytes`.
@@ -72,8 +79,9 @@ def remove_repeats(
     find_repeats = partial(_find_repeats, min_bytes, spill_uri, memory_bytes)
     repeats = later_across_lanes(map_batches(shards, find_repeats, _REPEATS)).select(*_PLACE, "end")
 
+    cut_out = partial(_cut_out, whole_characters)
     added = "removed array<struct<start: long, end: long>>, kept binary"
-    result = buckets.meet(repeats, _cut_out, f"{rows.drop('doc_id').schema.toDDL()}, {added}")
+    result = buckets.meet(repeats, cut_out, f"{rows.drop('doc_id').schema.toDDL()}, {added}")
     restored = ["text" if name == "text" else f"others.`{name}`" for name in docs.columns]
     return result.select(*restored, "removed", "kept")
 
@@ -83,13 +91,10 @@ def drop_repeats(docs: DataFrame, **options) -> DataFrame:
 
     A character goes whole if any of its bytes does.
     """
-
-    def as_text(kept: pa.Array) -> pa.Array:
-        return pa.array([content.decode(errors="ignore") for content in kept.to_pylist()], "string")
-
     columns = F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("columns")
-    result = remove_repeats(docs.select("doc_id", "text", columns), **options)
-    text = F.when(F.col("text").isNotNull(), F.arrow_udf(as_text, "string")("kept")).alias("text")
+    wrapped = docs.select("doc_id", "text", columns)
+    result = remove_repeats(wrapped, whole_characters=True, **options)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string")).alias("text")
     left = result.where("size(removed) = 0 OR length(kept) > 0")
     return left.select(*(text if name == "text" else f"columns.`{name}`" for name in docs.columns))
 
@@ -211,15 +216,21 @@ def _report(text: Text, passages: np.ndarray, repeated: np.ndarray, area: SpillA
             yield *spans(passage[unsettled], first, first + 1), windows
 
 
-def _cut_out(docs: pa.Table, repeats: pa.Table):
+def _cut_out(whole_characters: bool, docs: pa.Table, repeats: pa.Table):
     keys = ["doc_id", "row_key"]
     numbered = docs.select(keys).append_column("row", pa.array(np.arange(docs.num_rows)))
     repeats = repeats.join(numbered, keys, join_type="inner", use_threads=False)
-    row, starts, ends = covered_spans(*map(np.asarray, repeats.select(["row", "start", "end"])))
+    content, offsets = flat_bytes(docs["text"].fill_null(""))
+    row, starts, ends = map(np.asarray, repeats.select(["row", "start", "end"]))
+    if whole_characters:
+        continues = np.append(content >> 6 == 0b10, False)
+        for _ in range(3):
+            starts = starts - continues[offsets[row] + starts]
+            ends = ends + continues[offsets[row] + ends]
+    row, starts, ends = covered_spans(row, starts, ends)
     spans_before = np.searchsorted(row, np.arange(docs.num_rows + 1))
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
 
-    content, offsets = flat_bytes(docs["text"].fill_null(""))
     edges = np.column_stack([offsets[row] + starts, offsets[row] + ends]).ravel()
     stretches = np.diff(edges, prepend=0, append=len(content))
     kept = content[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]

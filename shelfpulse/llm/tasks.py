@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.functions.columns import ColumnOrName
 from shelfpulse.llm.arrays import batches
+from shelfpulse.llm.workers import then_release
 from shelfpulse.sources.files import ScratchFolder
 from shelfpulse.sources.scratch import shared_folder
 
@@ -51,7 +52,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
     build = _batch_builder(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda incoming: map(build, compute(incoming)), schema)
+    return rows.mapInArrow(lambda incoming: map(build, then_release(compute(incoming))), schema)
 
 
 def map_groups(
@@ -84,9 +85,12 @@ def map_texts(
     """A column computed from slices of whole texts, in which null has become empty."""
     ship_package(SparkSession.active())
 
-    def from_texts(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for _, part in text_slices(texts, slice_bytes)])
 
+    def from_texts(incoming: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(map(of_batch, incoming))
+
     # Otherwise the optimizer may run the function once for a filter and again for the result.
     return F.arrow_udf(from_texts, returns).asNondeterministic()(text)
 
@@ -95,7 +99,7 @@ def text_slices(
     texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts with the rows they came from. Null becomes empty."""
-    texts = contiguous(texts.cast(pa.large_string())).fill_null("")
+    texts = contiguous((texts.fill_null("") if texts.null_count else texts).cast(pa.large_string()))
     for rows in batches(np.diff(flat_bytes(texts)[1]), slice_bytes):
         yield rows, texts[rows]
 
@@ -133,4 +137,4 @@ def _batch_builder(spark: SparkSession, schema: str) -> Callable[[Columns], pa.R
 
 def _table_builder(spark: SparkSession, schema: str) -> Callable[[Iterable[Columns]], pa.Table]:
     build, fields = _batch_builder(spark, schema), to_arrow_schema(StructType.fromDDL(schema))
-    return lambda parts: pa.Table.from_batches(map(build, parts), fields)
+    return lambda parts: pa.Table.from_batches(map(build, then_release(parts)), fields)
