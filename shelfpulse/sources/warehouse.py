@@ -66,7 +66,7 @@ class Warehouse:
         return self.folder(table).exists()
 
     def seed(self, table: Table, rows: DataFrame) -> None:
-        """Let a table that is not here yet start as `rows`. The next commit copies them in."""
+        """Let a table that is not here yet start as `rows`. Its first change copies them in."""
         self._seeds[table] = rows
 
     def mark(self, name: str, default: Any = None) -> Any:
@@ -107,9 +107,8 @@ class Warehouse:
     def commit(self, *writes: Write, marks: dict[str, Any] | None = None) -> None:
         """Stage `writes` side by side. If all succeed, move them into place along with `marks`."""
         replaced = {write.table for write in writes if write.mode == "replace"}
-        writes += tuple(Write(*seed) for seed in self._seeds.items() if seed[0] not in replaced)
-        if not writes and not marks:
-            return
+        growing = {write.table for write in writes} - replaced
+        writes += tuple(Write(*seed) for seed in self._seeds.items() if seed[0] in growing)
         staging = self.root / f"_staging/{uuid4().hex}"
         steps = [partial(self._stage, staging, nth, write) for nth, write in enumerate(writes)]
         steps += [partial(self._stage_mark, staging, *mark) for mark in (marks or {}).items()]
@@ -126,8 +125,9 @@ class Warehouse:
 
         self._own_files.update(arriving.values())
         for write in writes:
+            self._seeds.pop(write.table, None)
             self._last_ids.pop(write.table, None)
-        self._seeds, self._last_ids, self._issued_ids = {}, self._last_ids | self._issued_ids, {}
+        self._last_ids, self._issued_ids = self._last_ids | self._issued_ids, {}
         _log.info("Wrote %s to %s", ", ".join(write.table.full_name for write in writes), self.root)
 
     def recover(self) -> None:

@@ -2,14 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.concurrency import in_parallel
 from shelfpulse.operators.parallelism import estimated_bytes
 from shelfpulse.sources.files import Location
 from shelfpulse.sources.schemas import Table
@@ -74,8 +72,7 @@ class StreamJob:
     def replay(self, warehouse: Warehouse, source: Source, batches: int) -> None:
         """Feed what is new in the input tables of `source` through the job, in about `batches`."""
         source = resolve(warehouse.spark, source)
-        opening = [partial(self._open, warehouse, source, table, batches) for table in self.inputs]
-        _, *streams = in_parallel(warehouse.spark, warehouse.commit, *opening)
+        streams = [self._open(warehouse, source, table, batches) for table in self.inputs]
         self.start(warehouse, *streams).awaitTermination()
 
     def _open(self, warehouse: Warehouse, source: Source, table: Table, batches: int) -> DataFrame:

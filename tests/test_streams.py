@@ -102,11 +102,11 @@ def crashed_runs(spark, awkward, tmp_path_factory):
     """Every stream dies just after its first commit, then just before its second, and then ends."""
     folder, commit, crashes = tmp_path_factory.mktemp("crashes"), Warehouse.commit, Counter()
 
-    def unreliable_commit(warehouse, *writes, marks=None):
+    def unreliable_commit(warehouse, *writes, marks):
         root = str(warehouse.root)
-        if not marks or crashes[root] != 1:
+        if crashes[root] != 1:
             commit(warehouse, *writes, marks=marks)
-        if marks and crashes[root] < 2:
+        if crashes[root] < 2:
             crashes[root] += 1
             raise RuntimeError("power cut")
 
