@@ -23,7 +23,7 @@ from shelfpulse.llm.dart_minhash import dart_signatures
 from shelfpulse.llm.tasks import each_row, map_batches, map_texts, text_slices
 from shelfpulse.llm.words import hash_words, shingles
 from shelfpulse.operators.graphs import connected_components
-from shelfpulse.operators.joins import spread_join
+from shelfpulse.operators.joins import narrowed_to, spread_join
 from shelfpulse.operators.picks import top_rows_per_key
 from shelfpulse.sources.scratch import materialize
 
@@ -80,18 +80,22 @@ def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
     )
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     signed = materialize(docs.select("doc_id", digest, sketch.alias("sketch")))
-    originals = signed.groupBy("digest").agg(*named(b="min(doc_id)", last="max(doc_id)"))
-    copies = spread_join(signed, originals.where("b < last"), ["digest"], salt="doc_id")
-    copies = materialize(copies.where("doc_id > b").select("doc_id", "digest", "b"))
+    originals = materialize(
+        signed.groupBy("digest").agg(
+            *named(original="min(doc_id)", last="max(doc_id)", sketch="first(sketch)")
+        )
+    )
+    copied = originals.where("original < last").select("digest", "original")
+    copies = spread_join(signed, copied, ["digest"], salt="doc_id").select("doc_id", "original")
 
-    members = _bucket_members(signed.join(copies, ["doc_id", "digest"], "left_anti"))
-    texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    members = _bucket_members(originals.selectExpr("original AS doc_id", "sketch"))
+    texts = materialize(narrowed_to(docs, members, ["doc_id"]))
     by_leader = members.selectExpr(
         "leader AS bucket", "doc_id", "load", "doc_id AS class_id", "doc_id = leader AS is_probe"
     )
     classes = _classes(_verified_links(by_leader.distinct(), texts, nearness))
     further_links = _verified_links(_unsettled(members, classes), texts, nearness)
-    return _classes(further_links.union(classes).union(copies.select("doc_id", "b")))
+    return _classes(further_links.union(classes).union(copies))
 
 
 def _classes(links: DataFrame) -> DataFrame:
