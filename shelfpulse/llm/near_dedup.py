@@ -3,7 +3,8 @@
 Documents that share a band form a bucket, and every link inside a bucket is verified on the texts.
 No pairs are listed. All members are first compared with their bucket's smallest id, which unites
 most groups of copies however large. Then only the members outside their bucket's largest class are
-compared with the rest, in tiles of bounded size.
+compared with the rest, in tiles of bounded size. Where shared boilerplate makes those many, the
+documents that have too much text of their own to be near any other are ruled out first.
 """
 
 from collections.abc import Iterator
@@ -93,8 +94,9 @@ def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
     by_leader = members.selectExpr(
         "leader AS bucket", "doc_id", "load", "doc_id AS class_id", "doc_id = leader AS is_probe"
     )
-    classes = _classes(_verified_links(by_leader.distinct(), texts, nearness))
-    further_links = _verified_links(_unsettled(members, classes), texts, nearness)
+    classes = _classes(_verified_links(materialize(by_leader.distinct()), texts, nearness))
+    unsettled = _without_loners(materialize(_unsettled(members, classes)), texts, nearness)
+    further_links = _verified_links(unsettled, narrowed_to(texts, unsettled, ["doc_id"]), nearness)
     return _classes(further_links.union(classes).union(copies))
 
 
@@ -143,9 +145,41 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
+    """Thin the buckets whose probes overflow a tile, at a cost linear in their text.
+
+    No document is more similar to another than the share of its shingles that any other has.
+    """
+    probes = members.where("is_probe").groupBy("bucket").agg(*named(probe_load="sum(load)"))
+    crowded = probes.where(F.col("probe_load") > nearness.tile_shingles)
+    if crowded.isEmpty():
+        return members
+    marked = materialize(spread_join(members, crowded, ["bucket"], "left", salt="doc_id"))
+    crowd = texts.join(marked.dropna().select("doc_id").distinct(), "doc_id")
+
+    def spell_out(incoming):
+        for doc_id, elements in _shingle_sets(incoming, nearness.shingle_words):
+            size = len(elements)
+            yield elements.view(np.int64), np.full(size, doc_id), np.full(size, 1 / size)
+
+    own_shares = (
+        map_batches(crowd, spell_out, "element long, doc_id long, share double")
+        .groupBy("element")
+        .agg(*named(holders="count(*)", doc_id="min(doc_id)", share="-min(share)"))
+        .where("holders = 1")
+        .select("doc_id", "share")
+    )
+    loners = (
+        own_shares.union(crowd.select("doc_id", F.lit(1.0)))
+        .groupBy("doc_id")
+        .agg((F.sum("share") < nearness.threshold - 1e-6).alias("is_loner"))
+    )
+    hopeful = marked.join(loners, "doc_id", "left").where("probe_load IS NULL OR NOT is_loner")
+    return materialize(hopeful.select(*members.columns))
+
+
 def _verified_links(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
     """Links (a, b) between classes, from comparing each bucket's probes with all its members."""
-    members = materialize(members)
     # Buckets with the same members, as several bands give, get the same tiles.
     shapes = members.groupBy("bucket").agg(
         *named(

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfpulse.llm import near_dedup
 from shelfpulse.llm.arrays import mix, offsets_of
 from shelfpulse.llm.dart_minhash import dart_signatures
 from shelfpulse.llm.near_dedup import Nearness, drop_near_duplicates, duplicate_classes
@@ -47,6 +48,22 @@ def test_classes_equal_those_of_all_pairs(small):
     assert tuples(found) == brute_force(rows)
 
 
+def test_shared_boilerplate_does_not_make_documents_meet_in_pairs(small, monkeypatch):
+    writer, verify, compared = Writer(6), near_dedup._verified_links, []
+
+    def recording(members, *arguments):
+        compared.append({row.doc_id for row in members.collect()})
+        return verify(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", recording)
+    boilerplate = writer.text(120)
+    rows = [(doc_id, f"{boilerplate} {writer.text(40)}") for doc_id in range(200)]
+    rows.append((200, f"{rows[-1][1]} and more"))
+    found = duplicate_classes(documents(small, rows), Nearness(tile_shingles=1000))
+    assert tuples(found.where("is_duplicate")) == [(200, 199, True)]
+    assert len(compared[-1]) <= 10
+
+
 def test_one_row_of_each_class_stays_with_its_columns(small):
     writer = Writer(4)
     text, other = writer.text(200), writer.text(200)
