@@ -102,7 +102,8 @@ def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
 
 def _classes(links: DataFrame) -> DataFrame:
     """Each task first turns the links it holds into stars, which saves whole passes."""
-    stars = map_batches(links.hint("rebalance", "b"), _local_stars, "a long, b long")
+    gathered = links.hint("rebalance", "b").sortWithinPartitions("b", "a")
+    stars = map_batches(gathered, _local_stars, "a long, b long")
     return connected_components(stars).toDF("doc_id", "class_id")
 
 
@@ -201,7 +202,8 @@ def _verified_links(members: DataFrame, texts: DataFrame, nearness: Nearness) ->
         .join(texts, "doc_id")
         .select("tile", "class_id", "is_probe", "text")
     )
-    by_tile = dealt.repartition("tile").sortWithinPartitions("tile", "class_id")
+    # In a total order, so that a task that is run again picks the very same links.
+    by_tile = dealt.repartition("tile").sortWithinPartitions(*dealt.columns)
     return map_batches(by_tile, partial(_link_tiles, nearness), "a long, b long")
 
 

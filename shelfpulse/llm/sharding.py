@@ -160,7 +160,7 @@ def _doc_ids(docs: pa.Table) -> np.ndarray:
 
 def _report(network: Network, find_anchors: Callable, stretch: int, docs: pa.Table):
     """One record per distinct anchor of a bucket: where it first occurs there, and how often."""
-    docs = docs.select(["doc_id", "text", "bucket"]).sort_by("doc_id")
+    docs = docs.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
     anchors, bucket, doc_ids = find_anchors(docs), docs["bucket"][0].as_py(), _doc_ids(docs)
     order = anchors.value.argsort()
     starts, counts = runs(anchors.value[order])

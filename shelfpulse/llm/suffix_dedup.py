@@ -12,13 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import (
-    covered_spans,
-    gram_hashes,
-    mix,
-    sliding_min,
-    true_spans,
-)
+from shelfpulse.llm.arrays import covered_spans, gram_hashes, mix, sliding_min, true_spans
 from shelfpulse.llm.induced_sort import Text, sorted_suffixes
 from shelfpulse.llm.sharding import (
     Anchors,
@@ -75,7 +69,7 @@ def remove_repeats(
     passages = buckets.meet(routes, partial(_cut_passages, min_bytes), _PASSAGES)
 
     spill_uri = ScratchFolder(spark, shared_folder(spark)).uri()
-    shards = passages.repartition(buckets.count, "shard").sortWithinPartitions("content", "doc_id")
+    shards = passages.repartition(buckets.count, "shard").sortWithinPartitions("content", *_PLACE)
     find_repeats = partial(_find_repeats, min_bytes, spill_uri, memory_bytes)
     repeats = later_across_lanes(map_batches(shards, find_repeats, _REPEATS)).select(*_PLACE, "end")
 

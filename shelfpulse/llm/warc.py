@@ -129,13 +129,13 @@ def _page_record(
     }
     if not original:
         return compress_record(headers, http_head + payload)
-    reference = {
+    referral = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(digest, **original),
         "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return compress_record(headers | reference, http_head)
+    return compress_record(headers | referral, http_head)
 
 
 def _record_id(digest: str, page_id: int | None, url: str | None) -> str:
