@@ -88,6 +88,12 @@ def true_spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def coverage(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """For each position below `length`, the number of intervals that it lies in."""
+    opened, closed = (np.bincount(points, minlength=length + 1) for points in (starts, ends))
+    return np.cumsum(opened - closed)[:length]
+
+
 def covered_spans(
     groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, times: int = 1
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

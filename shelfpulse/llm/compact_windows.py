@@ -17,6 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfpulse.llm.arrays import (
     batches,
+    coverage,
     covered_spans,
     expand,
     mix,
@@ -82,63 +83,89 @@ def match_earlier(
 ) -> Matches:
     """Match the stretches of passages, laid end to end in order of doc_id, with earlier ones.
 
-    A window meets the earlier windows with its min-hash in growing batches, and stops once all its
-    stretches are matched. Many copies of a passage thus cost no more than one comparison each.
+    A window meets the earlier windows with its min-hash in growing batches. A stretch drops out
+    once it is matched, or too few of its windows have partners left to make a candidate. Neither
+    many copies of a passage nor a frequent token thus leads to all pairs.
     """
     first_passage, passages_per_doc = runs(doc_ids)
     doc_begins = np.repeat(offsets[first_passage], passages_per_doc)[owners(offsets)]
     matches = Matches(np.full(len(tokens), -1), np.zeros(len(tokens)))
-    hopeful = _hopeful_starts(tokens, doc_begins, likeness)
-    signatures, (first, end, node, value) = _index(tokens, offsets, likeness)
-    group_begins, group_sizes = runs(value)
-    earliest = np.repeat(group_begins, group_sizes)
-    places = earliest * len(tokens)
-    n_earlier = np.searchsorted(places + node, places + doc_begins[node]) - earliest
+    first_seen = _first_seen(tokens)
+    known = offsets_of(first_seen < doc_begins)
+    known_per_stretch = known[likeness.width :] - known[: -likeness.width]
+    hopeful = np.flatnonzero(known_per_stretch >= likeness.min_overlap)
 
-    active, tried = np.arange(len(node)), 0
+    signatures, (first, end, node, value) = _index(tokens, offsets, likeness)
+    untried = np.repeat(*runs(value))
+    group = untried * len(tokens)
+    in_order = group + node
+    own_doc = np.searchsorted(in_order, group + doc_begins[node])
+    active, batch = first.argsort(), 1
     while True:
         hopeful = hopeful[matches.source[hopeful] < 0]
-        active = active[n_earlier[active] > tried]
-        low, high = np.searchsorted(hopeful, [first[active], end[active]])
-        active = active[low < high]
+        active = active[untried[active] < own_doc[active]]
+        spans = np.searchsorted(hopeful, [first[active], end[active]])
+        is_open = coverage(*spans, len(hopeful)) >= likeness.min_agreeing
+        hopeful, spans = hopeful[is_open], offsets_of(is_open)[spans]
+        active, spans = active[spans[0] < spans[1]], spans[:, spans[0] < spans[1]]
         if not len(active):
             return matches
-        active = active[first[active].argsort()]
-        counts = np.minimum(n_earlier[active] - tried, tried + 1)
+        if batch > 1:
+            soonest = np.append(_soonest_partners(first_seen, hopeful, likeness), 0)
+            soonest = np.minimum.reduceat(soonest, spans.T.ravel())[::2]
+            worth_trying = np.searchsorted(in_order, group[active] + soonest)
+            untried[active] = worth_trying.clip(untried[active], own_doc[active])
+        counts = np.minimum(own_doc[active] - untried[active], batch)
         for part in batches(counts, _PAIRS_AT_ONCE):
-            ours, theirs = expand(earliest[active[part]] + tried, counts[part])
-            ours = active[part][ours]
-            # Lay the two nodes over each other; both intervals then cover the same stretches.
-            shift = node[theirs] - node[ours]
-            low = np.maximum(first[ours], first[theirs] - shift)
-            high = np.minimum(end[ours], end[theirs] - shift)
-            shift, low, high = covered_spans(*np.stack([shift, low, high])[:, low < high])
-            low, high = np.searchsorted(hopeful, low), np.searchsorted(hopeful, high)
-            span, nth = expand(low, high - low)
-            _verify(tokens, signatures, hopeful[nth], hopeful[nth] + shift[span], likeness, matches)
-        tried = 2 * tried + 1
-
-
-def _hopeful_starts(tokens: np.ndarray, doc_begins: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """The stretches with enough tokens that occur in any earlier document at all."""
+            ours, theirs = expand(untried[active[part]], counts[part])
+            pairs = _join_intervals(first, end, node, active[part][ours], theirs, hopeful)
+            _verify(tokens, signatures, *pairs, likeness, matches)
+        untried[active] += counts
+        batch *= 2
+
+
+def _first_seen(tokens: np.ndarray) -> np.ndarray:
     order = tokens.argsort()
     starts, counts = runs(tokens[order])
     first_seen = np.empty_like(order)
     first_seen[order] = np.repeat(np.minimum.reduceat(order, starts), counts)
-    known = offsets_of(first_seen < doc_begins)
-    known_per_stretch = known[likeness.width :] - known[: -likeness.width]
-    return np.flatnonzero(known_per_stretch >= likeness.min_overlap)
+    return first_seen
+
+
+def _soonest_partners(first_seen: np.ndarray, starts: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """No partner of a stretch can end before enough of the stretch's tokens have appeared."""
+    appearances = sliding_window_view(first_seen, likeness.width)
+    parts = np.array_split(starts, ceil(len(starts) / _PAIRS_AT_ONCE))
+    enough = [np.sort(appearances[part]).take(likeness.min_overlap - 1, axis=1) for part in parts]
+    return np.maximum(np.concatenate(enough) - likeness.width, 0)
+
+
+def _join_intervals(
+    first: np.ndarray,
+    end: np.ndarray,
+    node: np.ndarray,
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    hopeful: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the nodes of each pair of windows over each other; return the stretches that meet."""
+    shift = node[theirs] - node[ours]
+    low = np.maximum(first[ours], first[theirs] - shift)
+    high = np.minimum(end[ours], end[theirs] - shift)
+    shift, *bounds = covered_spans(*np.stack([shift, low, high])[:, low < high])
+    low, high = np.searchsorted(hopeful, bounds)
+    span, nth = expand(low, high - low)
+    return hopeful[nth], hopeful[nth] + shift[span]
 
 
 def _index(tokens: np.ndarray, offsets: np.ndarray, likeness: Likeness):
-    """Every stretch's min-hashes, and the windows to join on, by min-hash and then by place."""
+    """Every stretch's min-hashes, and all windows in order by min-hash and then by place."""
     signatures, windows = [], []
     for nth, ancestors in enumerate(lowest_ancestors(tokens, likeness)):
         signatures.append(tokens.astype(np.uint32)[ancestors])
-        if nth < likeness.join_hashes:
-            row, first, end, node = compact_windows(ancestors, offsets, likeness)
-            value = tokens[node].view(np.int64) + nth
-            windows.append(np.stack([offsets[row] + first, offsets[row] + end, node, value]))
+        row, first, end, node = compact_windows(ancestors, offsets, likeness)
+        value = tokens[node].view(np.int64) + nth
+        windows.append(np.stack([offsets[row] + first, offsets[row] + end, node, value]))
     windows = np.hstack(windows)
     return np.column_stack(signatures), windows.take(np.lexsort(windows[2:]), axis=1)
 
@@ -167,9 +194,15 @@ def _verify(
 def _overlaps(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Row by row, the size of the intersection as multisets."""
     overlap = np.full(len(ours), ours.shape[1])
-    unequal = (ours != theirs).any(axis=1)
-    both = np.sort(np.hstack([_numbered(ours[unequal]), _numbered(theirs[unequal])]))
-    overlap[unequal] = np.count_nonzero(both[:, 1:] == both[:, :-1], axis=1)
+    rows = np.flatnonzero((ours != theirs).any(axis=1))
+    # The lowest bit tells the side, so that one sort shows both shared and repeated tokens.
+    both = np.sort(np.hstack([ours[rows] << 1, theirs[rows] << 1 | 1]))
+    differences = both[:, 1:] ^ both[:, :-1]
+    overlap[rows] = np.count_nonzero(differences == 1, axis=1)
+
+    rows = rows[~differences.all(axis=1)]
+    both = np.sort(np.hstack([_numbered(ours[rows]), _numbered(theirs[rows])]))
+    overlap[rows] = np.count_nonzero(both[:, 1:] == both[:, :-1], axis=1)
     return overlap
 
 

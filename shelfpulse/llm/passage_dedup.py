@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
-from shelfpulse.llm.arrays import changes, expand, gram_hashes, mix, offsets_of, owners, runs
+from shelfpulse.llm.arrays import (
+    changes,
+    coverage,
+    expand,
+    gram_hashes,
+    mix,
+    offsets_of,
+    owners,
+    runs,
+)
 from shelfpulse.llm.compact_windows import (
     Likeness,
     Matches,
@@ -134,10 +143,8 @@ def _cut_passages(shingle_words: int, likeness: Likeness, docs: pa.Table, routes
     anchors = anchors.where(shared)
     bounds = offsets_of([len(row_words) for row_words in words])
     begins = bounds[anchors.row]
-    depth = np.zeros(bounds[-1] + 1, np.int64)
-    np.add.at(depth, begins + anchors.first, 1)
-    np.add.at(depth, begins + anchors.end, -1)
-    suspect = np.flatnonzero(np.cumsum(depth) >= likeness.min_agreeing)
+    depth = coverage(begins + anchors.first, begins + anchors.end, bounds[-1])
+    suspect = np.flatnonzero(depth >= likeness.min_agreeing)
 
     low, high = np.searchsorted(suspect, begins + np.stack([anchors.first, anchors.end]))
     sent = (low < high) & (anchors.value % likeness.n_hashes < likeness.join_hashes)
