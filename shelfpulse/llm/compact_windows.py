@@ -62,6 +62,14 @@ class Matches(NamedTuple):
     similarity: np.ndarray
 
 
+class _Past(NamedTuple):
+    """Per token, where its document begins and it first occurs; and the distinct stretches."""
+
+    doc_begins: np.ndarray
+    first_seen: np.ndarray
+    partners: np.ndarray
+
+
 def lowest_ancestors(tokens: np.ndarray, likeness: Likeness) -> Iterator[np.ndarray]:
     """Per hash function, the lowest node of the Cartesian tree above each stretch of tokens.
 
@@ -78,28 +86,76 @@ def compact_windows(ancestors: np.ndarray, offsets: np.ndarray, likeness: Likene
     return window_runs(ancestors, offsets, likeness.width)
 
 
+def stretch_starts(offsets: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Where the stretches begin that lie inside one passage."""
+    return expand(offsets[:-1], np.maximum(np.diff(offsets) - likeness.width + 1, 0))[1]
+
+
+def distinct_stretches(tokens: np.ndarray, starts: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """The first of `starts` with each multiset of tokens. It is as good a partner as the others."""
+    first = _first_seen(_contents(tokens, starts, likeness))
+    return starts[first == np.arange(len(starts))]
+
+
+def with_enough(is_known: np.ndarray, starts: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Those of `starts` whose stretch has as many known tokens as a match takes."""
+    known = offsets_of(is_known)
+    return starts[known[starts + likeness.width] - known[starts] >= likeness.min_overlap]
+
+
+def rarest_tokens(counts: np.ndarray, starts: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Per stretch, the places of its rarest tokens: so many that no partner can lack them all."""
+    enough, stretches = likeness.width - likeness.min_overlap + 1, _stretches(counts, likeness)
+    rarest = [stretches[part].argsort(kind="stable")[:, :enough].copy() for part in _parts(starts)]
+    return starts[:, None] + np.vstack(rarest)
+
+
 def match_earlier(
-    tokens: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, likeness: Likeness
+    tokens: np.ndarray,
+    offsets: np.ndarray,
+    doc_ids: np.ndarray,
+    wanted: np.ndarray,
+    likeness: Likeness,
 ) -> Matches:
-    """Match the stretches of passages, laid end to end in order of doc_id, with earlier ones.
+    """Match the stretches that start at `wanted` with those of earlier documents.
 
-    A window meets the earlier windows with its min-hash in growing batches. A stretch drops out
-    once it is matched, or too few of its windows have partners left to make a candidate. Neither
-    many copies of a passage nor a frequent token thus leads to all pairs.
+    The passages lie end to end in order of doc_id. The interval join lays the nodes of windows over
+    each other, which settles nearly all stretches. What it leaves is tried at every other shift,
+    so a stretch stays unmatched only if none of its candidates is a near duplicate.
     """
     first_passage, passages_per_doc = runs(doc_ids)
     doc_begins = np.repeat(offsets[first_passage], passages_per_doc)[owners(offsets)]
+    partners = distinct_stretches(tokens, stretch_starts(offsets, likeness), likeness)
+    past = _Past(doc_begins, _first_seen(tokens), partners)
+    wanted = with_enough(past.first_seen < doc_begins, wanted, likeness)
+    twins = wanted[_first_seen(_contents(tokens, wanted, likeness) + mix(doc_begins[wanted]))]
+    hopeful = wanted[twins == wanted]
+
     matches = Matches(np.full(len(tokens), -1), np.zeros(len(tokens)))
-    first_seen = _first_seen(tokens)
-    known = offsets_of(first_seen < doc_begins)
-    known_per_stretch = known[likeness.width :] - known[: -likeness.width]
-    hopeful = np.flatnonzero(known_per_stretch >= likeness.min_overlap)
-
-    signatures, (first, end, node, value) = _index(tokens, offsets, likeness)
-    untried = np.repeat(*runs(value))
-    group = untried * len(tokens)
-    in_order = group + node
-    own_doc = np.searchsorted(in_order, group + doc_begins[node])
+    signatures, windows = _index(tokens, offsets, likeness)
+    for pairs in _aligned_pairs(windows, past, hopeful, likeness, matches):
+        _verify(tokens, signatures, *pairs, likeness, matches)
+    for pairs in _shifted_pairs(past, hopeful[matches.source[hopeful] < 0], likeness):
+        _verify(tokens, signatures, *pairs, likeness, matches)
+    for outcome in matches:
+        outcome[wanted] = outcome[twins]
+    return matches
+
+
+def _aligned_pairs(
+    windows: np.ndarray, past: _Past, hopeful: np.ndarray, likeness: Likeness, matches: Matches
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Join each window with the earlier ones that have its min-hash, in growing batches.
+
+    A stretch drops out once it is matched, or too few of its windows have partners left to make a
+    candidate. Neither many copies of a passage nor a frequent token thus leads to all pairs.
+    """
+    first, end, node, value = windows
+    group = np.repeat(*runs(value)) * len(past.doc_begins)
+    partners_before = offsets_of(np.bincount(past.partners, minlength=len(past.doc_begins)))
+    offered = np.flatnonzero(partners_before[first] < partners_before[end])
+    in_order = (group + node)[offered]
+    untried, own_doc = np.searchsorted(in_order, [group, group + past.doc_begins[node]])
     active, batch = first.argsort(), 1
     while True:
         hopeful = hopeful[matches.source[hopeful] < 0]
@@ -109,21 +165,59 @@ def match_earlier(
         hopeful, spans = hopeful[is_open], offsets_of(is_open)[spans]
         active, spans = active[spans[0] < spans[1]], spans[:, spans[0] < spans[1]]
         if not len(active):
-            return matches
+            return
         if batch > 1:
-            soonest = np.append(_soonest_partners(first_seen, hopeful, likeness), 0)
+            soonest = np.append(_soonest_partners(past.first_seen, hopeful, likeness), 0)
             soonest = np.minimum.reduceat(soonest, spans.T.ravel())[::2]
             worth_trying = np.searchsorted(in_order, group[active] + soonest)
             untried[active] = worth_trying.clip(untried[active], own_doc[active])
         counts = np.minimum(own_doc[active] - untried[active], batch)
         for part in batches(counts, _PAIRS_AT_ONCE):
             ours, theirs = expand(untried[active[part]], counts[part])
-            pairs = _join_intervals(first, end, node, active[part][ours], theirs, hopeful)
-            _verify(tokens, signatures, *pairs, likeness, matches)
+            yield _join_intervals(first, end, node, active[part][ours], offered[theirs], hopeful)
         untried[active] += counts
         batch *= 2
 
 
+def _shifted_pairs(
+    past: _Past, starts: np.ndarray, likeness: Likeness
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each stretch with all earlier ones that hold one of its rarest tokens."""
+    if not len(starts):
+        return
+    size = len(past.doc_begins)
+    held, asked = (
+        np.flatnonzero(coverage(begins, begins + likeness.width, size))
+        for begins in (past.partners, starts)
+    )
+    by_token = np.sort(past.first_seen[held] * size + held)
+    token, (low, high) = past.first_seen[asked] * size, np.zeros((2, size), np.int64)
+    low[asked], high[asked] = np.searchsorted(by_token, [token, token + past.doc_begins[asked]])
+    counts = high - low
+    rarest = rarest_tokens(counts, starts, likeness)
+    for part in batches(counts[rarest].sum(axis=1), _PAIRS_AT_ONCE):
+        nth, found = expand(low[rarest[part]].ravel(), counts[rarest[part]].ravel())
+        start, place = starts[part][nth // rarest.shape[1]], by_token[found] % size
+        start, *around = covered_spans(start, place - likeness.width + 1, place + 1)
+        first, end = np.searchsorted(past.partners, around)
+        span, partner = expand(first, end - first)
+        yield start[span], past.partners[partner]
+
+
+def _contents(tokens: np.ndarray, starts: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """A fingerprint of each stretch's multiset of tokens."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens)])
+    return sums[starts + likeness.width] - sums[starts]
+
+
+def _stretches(per_token: np.ndarray, likeness: Likeness) -> np.ndarray:
+    return sliding_window_view(per_token, likeness.width)
+
+
+def _parts(starts: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(starts, len(starts) // _PAIRS_AT_ONCE + 1)
+
+
 def _first_seen(tokens: np.ndarray) -> np.ndarray:
     order = tokens.argsort()
     starts, counts = runs(tokens[order])
@@ -134,8 +228,7 @@ def _first_seen(tokens: np.ndarray) -> np.ndarray:
 
 def _soonest_partners(first_seen: np.ndarray, starts: np.ndarray, likeness: Likeness) -> np.ndarray:
     """No partner of a stretch can end before enough of the stretch's tokens have appeared."""
-    appearances = sliding_window_view(first_seen, likeness.width)
-    parts = np.array_split(starts, ceil(len(starts) / _PAIRS_AT_ONCE))
+    appearances, parts = _stretches(first_seen, likeness), _parts(starts)
     enough = [np.sort(appearances[part]).take(likeness.min_overlap - 1, axis=1) for part in parts]
     return np.maximum(np.concatenate(enough) - likeness.width, 0)
 
@@ -178,7 +271,7 @@ def _verify(
     likeness: Likeness,
     matches: Matches,
 ) -> None:
-    stretches = sliding_window_view(tokens, likeness.width)
+    stretches = _stretches(tokens, likeness)
     for begin in range(0, len(starts), _PAIRS_AT_ONCE // 4):
         pairs = np.stack([side[begin : begin + _PAIRS_AT_ONCE // 4] for side in (starts, sources)])
         pairs = pairs[:, matches.source[pairs[0]] < 0]

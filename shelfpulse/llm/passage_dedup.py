@@ -6,8 +6,6 @@ that agree in enough of them meet in a shard, where they are joined and verified
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
-from shelfpulse.llm.arrays import (
-    changes,
-    coverage,
-    expand,
-    gram_hashes,
-    mix,
-    offsets_of,
-    owners,
-    runs,
-)
-from shelfpulse.llm.compact_windows import (
-    Likeness,
-    Matches,
-    compact_windows,
-    lowest_ancestors,
-    match_earlier,
-)
+from shelfpulse.llm.arrays import coverage, offsets_of, runs
+from shelfpulse.llm.compact_windows import Likeness, compact_windows, lowest_ancestors
+from shelfpulse.llm.passage_matching import PASSAGES, Matcher
 from shelfpulse.llm.sharding import (
     Anchors,
     Buckets,
@@ -39,19 +23,13 @@ from shelfpulse.llm.sharding import (
     anchor_values,
     anchors_by_slice,
     join_passages,
-    later_across_lanes,
     shards_of,
 )
-from shelfpulse.llm.tasks import each_row, map_batches
-from shelfpulse.llm.words import hash_words, shingles
+from shelfpulse.llm.words import hash_words
 
 # Hashes of this much text stay in a processor's cache.
 _SLICE_BYTES = 1 << 18
 _STRETCH_WORDS = 256
-_WORDS_AT_ONCE = 1 << 17
-
-_PASSAGES = "shard long, doc_id long, start long, crowded boolean, words binary"
-_MATCHES = "doc_id long, start long, end long, source_doc_id long, similarity double, window long"
 
 
 def repeated_passages(
@@ -71,20 +49,19 @@ def repeated_passages(
     (excluded), source_doc_id (the smallest that was matched) and similarity (the least verified).
 
     Exact repeats are always found. Near ones need `min_agreeing` of `n_hashes` equal min-hashes,
-    which by default 99.4% of the stretches right at the threshold have, and if all those are
-    crowded, a partner in their own lane. Rows with a null id or text and texts below `min_words`
-    give nothing, rows with the same doc_id are reported together and never match each other, and
-    other columns are ignored.
+    which by default 99.4% of the stretches right at the threshold have. The passages are the same
+    for all `sizes`; only which of several partners is named may differ. Rows with a null id or text
+    and texts below `min_words` give nothing, rows with the same doc_id are reported together and
+    never match each other, and other columns are ignored.
     """
     if not 1 <= shingle_words <= min_words or not 1 <= min_agreeing <= n_hashes:
         raise ValueError("Need 1 <= shingle_words <= min_words and 1 <= min_agreeing <= n_hashes")
     likeness = Likeness(min_words - shingle_words + 1, threshold, n_hashes, min_agreeing)
+    matcher = Matcher(shingle_words, likeness)
     buckets = Buckets(docs.select(F.col("doc_id").cast("long"), "text"), sizes)
-    routes = buckets.routes(lambda part: _sketch(shingle_words, likeness, part)[0], _STRETCH_WORDS)
-    passages = buckets.meet(routes, partial(_cut_passages, shingle_words, likeness), _PASSAGES)
-    shards = passages.repartition(buckets.count, "shard").sortWithinPartitions("shard")
-    found = map_batches(shards, partial(_match_shards, shingle_words, likeness), _MATCHES)
-    return _unite(later_across_lanes(found))
+    routes = buckets.routes(lambda part: _sketch(matcher, part)[0], _STRETCH_WORDS)
+    passages = buckets.meet(routes, partial(_cut_passages, matcher), PASSAGES)
+    return _unite(matcher.matched_spans(passages, buckets.count))
 
 
 def _unite(spans: DataFrame) -> DataFrame:
@@ -98,7 +75,7 @@ def _unite(spans: DataFrame) -> DataFrame:
             *named(
                 start_word="min(start)",
                 end_word="max(end)",
-                source_doc_id="min(coalesce(source_doc_id, first_doc_id))",
+                source_doc_id="min(source_doc_id)",
                 similarity="min(similarity)",
             )
         )
@@ -106,24 +83,19 @@ def _unite(spans: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(words: np.ndarray, offsets: np.ndarray, shingle_words: int):
-    hashes, token_offsets = shingles(mix(words), offsets, shingle_words)
-    return mix(hashes), token_offsets
-
-
-def _sketch(shingle_words: int, likeness: Likeness, docs: pa.Table):
+def _sketch(matcher: Matcher, docs: pa.Table):
     """The anchors of the documents, and each one's words as 32-bit hashes.
 
     An anchor's value modulo the number of hash functions tells which of them it is from.
     """
-    words_by_row = []
+    likeness, words_by_row = matcher.likeness, []
 
     def find(texts: pa.Array) -> Iterator[Anchors]:
         hashes, _, word_offsets = hash_words(texts)
         words = hashes.astype("<u4")
         words_by_row.extend(np.split(words, word_offsets[1:-1]))
-        tokens, offsets = _tokens(words, word_offsets, shingle_words)
-        has_shingles = np.diff(word_offsets) >= shingle_words
+        tokens, offsets = matcher.tokens(words, word_offsets)
+        has_shingles = np.diff(word_offsets) >= matcher.shingle_words
         for nth, ancestors in enumerate(lowest_ancestors(tokens, likeness)):
             windows = compact_windows(ancestors, offsets, likeness)
             row, first, end, node = windows.where(has_shingles[windows.row])
@@ -134,11 +106,12 @@ def _sketch(shingle_words: int, likeness: Likeness, docs: pa.Table):
     return anchors_by_slice(docs, find, _SLICE_BYTES), words_by_row
 
 
-def _cut_passages(shingle_words: int, likeness: Likeness, docs: pa.Table, routes: pa.Table):
+def _cut_passages(matcher: Matcher, docs: pa.Table, routes: pa.Table):
     """Send on the stretches that lie in enough windows whose min-hash other documents have too."""
     if not routes.num_rows:
         return
-    anchors, words = _sketch(shingle_words, likeness, docs)
+    likeness = matcher.likeness
+    anchors, words = _sketch(matcher, docs)
     shared, shards = shards_of(docs, anchors, routes)
     anchors = anchors.where(shared)
     bounds = offsets_of([len(row_words) for row_words in words])
@@ -152,58 +125,6 @@ def _cut_passages(shingle_words: int, likeness: Likeness, docs: pa.Table, routes
     row, first, end, shard, crowded = join_passages(
         anchors.where(sent)._replace(first=first, end=end), shards[sent]
     )
-    spans = zip(row, first, end + likeness.width + shingle_words - 2)
+    spans = zip(row, first, end + matcher.stretch_words - 1)
     contents = [words[at][start:stop].tobytes() for at, start, stop in spans]
     yield shard, docs["doc_id"].take(row).combine_chunks(), first, crowded, contents
-
-
-def _match_shards(shingle_words: int, likeness: Likeness, incoming: Iterator[pa.RecordBatch]):
-    for passages in _whole_shards(incoming):
-        _, *columns, contents = zip(*sorted(passages, key=itemgetter(1, 2, 3, 4)))
-        doc_ids, starts, crowded = map(np.array, columns)
-        words = np.frombuffer(b"".join(contents), "<u4")
-        word_offsets = offsets_of([len(content) // 4 for content in contents])
-        tokens, offsets = _tokens(words, word_offsets, shingle_words)
-        passage = owners(offsets)
-        doc_id, word = doc_ids[passage], np.arange(len(tokens)) + (starts - offsets[:-1])[passage]
-        length = likeness.width + shingle_words - 1
-
-        matches = match_earlier(tokens, offsets, doc_ids, likeness)
-        first, count = runs(matches.source >= 0, doc_id[matches.source], matches.similarity)
-        first, count = np.stack([first, count])[:, matches.source[first] >= 0]
-        span = doc_id[first], word[first], word[first] + count - 1 + length
-        yield *span, doc_id[matches.source[first]], matches.similarity[first], pa.nulls(len(first))
-
-        first, windows = _first_in_lane(tokens, offsets, crowded, matches, likeness)
-        span = doc_id[first], word[first], word[first] + length
-        yield *span, pa.nulls(len(first)), np.ones(len(first)), windows
-
-
-def _whole_shards(incoming: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    passages, words = [], 0
-    for _, shard in groupby(each_row(incoming), itemgetter(0)):
-        for passage in shard:
-            passages.append(passage)
-            words += len(passage[-1]) // 4
-        if words >= _WORDS_AT_ONCE:
-            yield passages
-            passages, words = [], 0
-    if passages:
-        yield passages
-
-
-def _first_in_lane(
-    tokens: np.ndarray,
-    offsets: np.ndarray,
-    crowded: np.ndarray,
-    matches: Matches,
-    likeness: Likeness,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches of crowded passages that other lanes must hear of, and their fingerprints."""
-    _, starts = expand(offsets[:-1][crowded], np.diff(offsets)[crowded] - likeness.width + 1)
-    if not len(starts):
-        return starts, starts
-    windows = gram_hashes(tokens, likeness.width)[starts].view(np.int64)
-    order = np.lexsort((starts, windows))
-    told = order[changes(windows[order]) | (matches.source[starts[order]] < 0)]
-    return starts[told], windows[told]

@@ -4,8 +4,8 @@ Every window of a text has anchors: fingerprints that depend on that window's co
 anchor found in several documents gets the shard of the place where it first occurs. Equal windows
 therefore always meet, and the windows of a long repeat stay together as one passage.
 
-An anchor with too many holders is crowded. Its shard is split into lanes by document, and the
-windows that come first in their lane are compared afterwards by `later_across_lanes`.
+An anchor with too many holders is crowded. Its shard is split into lanes by document, and what
+comes first in each lane is compared afterwards; `later_across_lanes` does so for equal windows.
 """
 
 from collections.abc import Callable, Iterable

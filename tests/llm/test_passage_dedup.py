@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from shelfpulse.llm.arrays import mix
-from shelfpulse.llm.compact_windows import Likeness, compact_windows, lowest_ancestors
+from shelfpulse.llm.compact_windows import (
+    Likeness,
+    compact_windows,
+    lowest_ancestors,
+    match_earlier,
+    stretch_starts,
+)
 from shelfpulse.llm.passage_dedup import repeated_passages
 from shelfpulse.llm.sharding import Sizes
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, tuples
@@ -48,16 +54,55 @@ def brute_force(min_overlap: int) -> set[tuple[int, int]]:
     return covered
 
 
-@pytest.mark.parametrize("sizes, recall", [(Sizes(), 0.98), (Sizes(lane_holders=3), 0.8)])
-def test_all_exact_and_most_near_repeats_are_found_and_nothing_else(small, sizes, recall):
-    passages = repeated_passages(documents(small, corpus()), sizes=sizes).collect()
+def spans(spark, rows, sizes: Sizes = Sizes()) -> list[tuple]:
+    passages = repeated_passages(documents(spark, rows), sizes=sizes)
+    return tuples(passages.select("doc_id", "start_word", "end_word"))
+
+
+def test_all_exact_and_most_near_repeats_are_found_and_nothing_else(small):
+    passages = repeated_passages(documents(small, corpus())).collect()
     words = [(p.doc_id, word) for p in passages for word in range(p.start_word, p.end_word)]
     assert len(words) == len(set(words))
     assert brute_force(46) <= set(words) <= brute_force(41)
-    assert len(words) >= recall * len(brute_force(41))
+    assert len(words) >= 0.99 * len(brute_force(41))
     assert all(p.source_doc_id < p.doc_id and 0.8 <= p.similarity <= 1 for p in passages)
 
 
+def test_splitting_crowds_into_lanes_changes_no_passage(small, monkeypatch):
+    monkeypatch.setattr("shelfpulse.llm.passage_matching._VISITORS_AT_ONCE", 100)
+    writer = Writer(8)
+    drafts = [writer.text(150)]
+    for _ in range(30):
+        drafts.append(writer.edited(writer.random.choice(drafts), 2))
+    rows = [*corpus(), *zip(writer.random.sample(range(1000, 2000), len(drafts)), drafts)]
+    assert spans(small, rows, Sizes(lane_holders=2)) == spans(small, rows)
+
+
+@pytest.mark.parametrize("distinct_tokens", [2, 5, 12, 1000])
+@pytest.mark.parametrize("seed", range(5))
+def test_a_stretch_is_matched_if_any_candidate_at_any_shift_is_near(seed, distinct_tokens):
+    dice = np.random.default_rng(seed)
+    likeness = Likeness(width=12, threshold=0.7, n_hashes=6, min_agreeing=3)
+    passages = [dice.integers(distinct_tokens, size=40)]
+    for _ in range(9):
+        shortened = np.delete(passages[dice.integers(len(passages))], dice.choice(40, 4, False))
+        added = dice.integers(distinct_tokens, size=4)
+        passages.append(np.insert(shortened, dice.integers(36, size=4), added))
+    tokens, offsets, doc_ids = mix(np.concatenate(passages)), 40 * np.arange(11), np.arange(10) // 2
+    starts = stretch_starts(offsets, likeness)
+    signatures = tokens[np.column_stack(list(lowest_ancestors(tokens, likeness)))]
+    bags = {start: Counter(tokens[start : start + 12].tolist()) for start in starts}
+
+    def is_near(start: int, other: int) -> bool:
+        overlap = (bags[start] & bags[other]).total()
+        return overlap / (24 - overlap) >= 0.7 and sum(signatures[start] == signatures[other]) >= 3
+
+    sources = match_earlier(tokens, offsets, doc_ids, starts, likeness).source
+    for start in starts:
+        near = [other for other in starts[starts < start // 80 * 80] if is_near(start, other)]
+        assert sources[start] in (near or [-1])
+
+
 def test_a_passage_is_followed_across_an_edit(small):
     words = [f"w{number}" for number in range(120)]
     edited = [*words[:40], "changed", *words[41:]]
