@@ -32,12 +32,25 @@ from shelfpulse.llm.tokenizing import (
 _PIECES = regex.compile(SPLIT_PATTERN)
 _REMEMBERED_PAIRS = 1 << 17
 
+# The letters and numbers that Unicode gained after version 16. To tiktoken they are mere symbols.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.compile(
+    "[%s]" % regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
+)
+
 
 def bpe_encode(text: ColumnOrName, ranks_file: str | Path) -> Column:
     """The token ids of a whole text, by a file of `<base64 token> <rank>` lines.
 
-    Null and empty texts have no ids. There are no special tokens. What is a letter or a number is
-    up to the Unicode version of the `regex` package.
+    Null and empty texts have no ids. There are no special tokens. Letters and numbers are those
+    of Unicode 16, as in tiktoken.
     """
     return with_codec(text, ranks_file, BytePairCodec.encode, "array<int>")
 
@@ -65,6 +78,12 @@ def bpe_decode(ids: ColumnOrName, ranks_file: str | Path) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
+def _split(text: str) -> list[str]:
+    if text.isascii() or not _NEWER.search(text):
+        return _PIECES.findall(text)
+    return [text[slice(*piece.span())] for piece in _PIECES.finditer(_NEWER.sub("#", text))]
+
+
 class BytePairCodec:
     """One vocabulary. Bytes are held as Latin-1 strings, which is what the automaton searches."""
 
@@ -90,7 +109,7 @@ class BytePairCodec:
         return self._words(texts)
 
     def encode_text(self, text: str) -> list[int]:
-        pieces = (piece.encode().decode("latin-1") for piece in _PIECES.findall(text))
+        pieces = (piece.encode().decode("latin-1") for piece in _split(text))
         return [self._ranks[token] for piece in pieces for token in self._segment(piece)]
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:

@@ -1,5 +1,6 @@
 """The backtracking encoder against the tiktoken library, and the way back to bytes."""
 
+import sys
 from base64 import b64decode
 from functools import cache
 from itertools import product
@@ -7,6 +8,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,15 @@ def test_any_texts_get_the_ids_of_the_library_and_come_back(texts):
     assert codec().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_number_is_split_as_the_library_does():
+    """These ids show whether a character shares a piece with the `a` or 1 after it."""
+    tokens = [bytes([byte]) + tail for tail in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "".join(each + ("1\n" if regex.match(r"\p{N}", each) else "a\n") for each in characters)
+    assert BytePairCodec(ranks).encode_text(text) == encoding_of(ranks).encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_vocabularies_with_unreachable_tokens_and_ranks_in_any_order(seed):
     dice = Random(seed)
