@@ -9,6 +9,7 @@ the node have the same min-hash, so one compact window stands for them all (Peng
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ from shelfpulse.llm.sharding import Anchors, window_runs
 
 _POSITION_MASK = np.uint64((1 << 32) - 1)
 _PAIRS_AT_ONCE = 1 << 14
+_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -133,10 +135,11 @@ def match_earlier(
 
     matches = Matches(np.full(len(tokens), -1), np.zeros(len(tokens)))
     signatures, windows = _index(tokens, offsets, likeness)
+    verify = partial(_verify, tokens, signatures, _parities(tokens, likeness), likeness, matches)
     for pairs in _aligned_pairs(windows, past, hopeful, likeness, matches):
-        _verify(tokens, signatures, *pairs, likeness, matches)
+        verify(*pairs)
     for pairs in _shifted_pairs(past, hopeful[matches.source[hopeful] < 0], likeness):
-        _verify(tokens, signatures, *pairs, likeness, matches)
+        verify(*pairs)
     for outcome in matches:
         outcome[wanted] = outcome[twins]
     return matches
@@ -263,14 +266,30 @@ def _index(tokens: np.ndarray, offsets: np.ndarray, likeness: Likeness):
     return np.column_stack(signatures), windows.take(np.lexsort(windows[2:]), axis=1)
 
 
+def _parities(tokens: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """A column of bits per stretch, of which each of its tokens flips one.
+
+    Two stretches differ in at least as many tokens as bits, which is far cheaper to count.
+    """
+    flips = np.zeros((_PARITY_WORDS, len(tokens) + 1), np.uint64)
+    word = ((tokens >> 6) % _PARITY_WORDS).view(np.int64)
+    flips[word, np.arange(1, len(tokens) + 1)] = np.uint64(1) << (tokens & 63)
+    np.bitwise_xor.accumulate(flips, axis=1, out=flips)
+    return flips[:, likeness.width :] ^ flips[:, : -likeness.width]
+
+
 def _verify(
     tokens: np.ndarray,
     signatures: np.ndarray,
-    starts: np.ndarray,
-    sources: np.ndarray,
+    parities: np.ndarray,
     likeness: Likeness,
     matches: Matches,
+    starts: np.ndarray,
+    sources: np.ndarray,
 ) -> None:
+    differing = [np.bitwise_count(word[starts] ^ word[sources]) for word in parities]
+    is_possible = np.sum(differing, axis=0) <= 2 * (likeness.width - likeness.min_overlap)
+    starts, sources = starts[is_possible], sources[is_possible]
     stretches = _stretches(tokens, likeness)
     for begin in range(0, len(starts), _PAIRS_AT_ONCE // 4):
         pairs = np.stack([side[begin : begin + _PAIRS_AT_ONCE // 4] for side in (starts, sources)])
