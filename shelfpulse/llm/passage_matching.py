@@ -1,12 +1,12 @@
 """Match the passages inside each shard, then settle across the lanes of crowded ones.
 
 A lane passes on only what it cannot settle alone: its distinct stretches, and those still without
-a partner. Of the latter, few have enough tokens that earlier documents of other lanes hold. These
-visit the lanes that hold their rarest tokens, where any partner must be. Splitting a crowd into
-lanes therefore loses no match.
+a partner. With all tokens in one order, rarest first, two near duplicates have one of their first
+few tokens in common. Stretches therefore meet under those tokens, away from the rest of the crowd,
+and splitting a crowd into lanes loses no match.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import named
-from shelfpulse.llm.arrays import mix, offsets_of, owners, runs
+from shelfpulse.llm.arrays import covered_spans, mix, offsets_of, owners, runs
 from shelfpulse.llm.compact_windows import (
     Likeness,
     Matches,
@@ -30,18 +30,22 @@ from shelfpulse.llm.compact_windows import (
 )
 from shelfpulse.llm.tasks import each_row, map_batches, map_cogroups, map_groups
 from shelfpulse.llm.words import shingles
-from shelfpulse.operators.joins import grid_join, spread_join
+from shelfpulse.operators.joins import spread_join
 from shelfpulse.sources.scratch import materialize
 
 PASSAGES = "shard long, doc_id long, start long, crowded boolean, words binary"
 
 _MATCHES = "doc_id long, start long, end long, source_doc_id long, similarity double"
 _OUTCOMES = f"{_MATCHES}, shard long, is_open boolean, words binary"
-_HOLDERS = "shard long, token long, holder long"
-_VISITORS = "doc_id long, start long, words binary, token long"
+_HOLDERS = "shard long, token long, holder long, word long, occurrences long"
+_ATTENDANTS = "shard long, doc_id long, start long, is_visitor boolean, words binary"
 
 _WORDS_AT_ONCE = 1 << 17
 _VISITORS_AT_ONCE = 1 << 13
+_HOSTS_AT_ONCE = 1 << 16
+
+# Tokens that first occur within so many words share a meeting, which keeps passages in one piece.
+_MEETING_WORDS = 32
 
 
 class _Laid(NamedTuple):
@@ -85,45 +89,52 @@ class Matcher:
 
     def matched_spans(self, passages: DataFrame, partitions: int) -> DataFrame:
         """The spans of `PASSAGES` rows that repeat an earlier document, which may overlap."""
-        shards = passages.repartition(partitions, "shard").sortWithinPartitions("shard")
-        outcomes = materialize(map_batches(shards, self._match_shards, _OUTCOMES))
+        outcomes = materialize(_map_shards(passages, partitions, self._match_shards, _OUTCOMES))
         spans = outcomes.where("shard IS NULL").drop("shard", "is_open", "words")
         lanes = outcomes.where("shard IS NOT NULL")
-        if not lanes.isEmpty():
-            for found in self._settle(lanes.select("shard", "doc_id", "start", "is_open", "words")):
-                spans = spans.union(found)
-        return spans
-
-    def _settle(self, lanes: DataFrame) -> Iterator[DataFrame]:
-        """Visit the lane of each token's first holder, which settles copies, and then the rest."""
+        if lanes.isEmpty():
+            return spans
+        meetings = self._meetings(lanes.select("shard", "doc_id", "start", "is_open", "words"))
+        tiles = self._tiles(meetings)
+        return spans.union(_map_shards(tiles, partitions, self._match_visitors, _MATCHES))
+
+    def _meetings(self, lanes: DataFrame) -> DataFrame:
+        """The lanes' passages with their meetings as shards. Visitors still need a partner."""
         holders = materialize(map_groups(lanes, "shard", self._first_holders, _HOLDERS))
-        totals = holders.groupBy("token").agg(*named(earliest="min(holder)", lanes="count(*)"))
-        shared = materialize(totals.where("lanes > 1"))
+        totals = named(earliest="min(holder)", total="sum(occurrences)", lanes="count(*)")
+        shared = materialize(holders.groupBy("token").agg(*totals).where("lanes > 1"))
         holders = materialize(spread_join(holders, shared, ["token"], salt="shard"))
-        visitors = materialize(map_cogroups(lanes, holders, ["shard"], self._visitors, _VISITORS))
-
-        found = materialize(self._visit(lanes, visitors, holders.where("holder = earliest")))
-        yield found
-        visitors = visitors.join(found, ["doc_id", "start"], "left_anti")
-        yield self._visit(lanes, visitors, holders.where("holder > earliest"))
-
-    def _visit(self, lanes: DataFrame, visitors: DataFrame, holders: DataFrame) -> DataFrame:
-        """Match visitors in the lanes of `holders`. A lane is copied for each party of them."""
-        visits = materialize(
-            grid_join(visitors, holders, ["token"], salts=("doc_id, start", "shard"))
-            .where("holder < doc_id")
-            .selectExpr("shard", "doc_id", "start", "true AS is_visitor", "words")
-            .distinct()
+        places = (
+            holders.where("holder = earliest")
+            .groupBy("token")
+            .agg(*named(meeting=f"min(xxhash64(holder, word div {_MEETING_WORDS}))"))
         )
-        sizes = visits.groupBy("shard").agg(*named(parties=f"ceil(count(*) / {_VISITORS_AT_ONCE})"))
-        parties = spread_join(visits, sizes, ["shard"], salt="doc_id").selectExpr(
-            *visits.columns, "pmod(xxhash64(doc_id, start), parties) AS party"
+        tokens = spread_join(holders, places, ["token"], salt="shard")
+        tokens = tokens.select("shard", "token", "earliest", "total", "meeting")
+        return materialize(map_cogroups(lanes, tokens, ["shard"], self._attendants, _ATTENDANTS))
+
+    def _tiles(self, meetings: DataFrame) -> DataFrame:
+        """Cut each meeting into shards: a block of all its rows, with a party of its visitors."""
+        stretches = f"length(words) div 4 - {self.stretch_words - 1}"
+        counts = named(
+            blocks=f"ceil(sum({stretches}) / {_HOSTS_AT_ONCE})",
+            parties=f"ceil(sum(if(is_visitor, {stretches}, 0)) / {_VISITORS_AT_ONCE})",
         )
-        hosts = lanes.selectExpr("shard", "doc_id", "start", "false AS is_visitor", "words")
-        hosts = hosts.join(sizes, "shard").selectExpr(
-            *visits.columns, "explode(sequence(0L, parties - 1)) AS party"
+        sizes = materialize(meetings.groupBy("shard").agg(*counts).where("parties > 0"))
+        own = named(
+            own_block="pmod(xxhash64(doc_id, start), blocks)",
+            own_party="pmod(xxhash64(start, doc_id), parties)",
+        )
+        blocks = "if(visits, sequence(0L, blocks - 1), array(own_block))"
+        return (
+            spread_join(meetings, sizes, ["shard"], salt="doc_id")
+            .select("*", *own, *named(party="explode(sequence(0L, parties - 1))"))
+            .select("*", *named(visits="is_visitor AND party = own_party"))
+            .select("*", *named(block=f"explode({blocks})"))
+            .select(
+                *named(shard="xxhash64(shard, block, party)"), "doc_id", "start", "visits", "words"
+            )
         )
-        return map_cogroups(hosts, parties, ["shard", "party"], self._match_visitors, _MATCHES)
 
     def _match_shards(self, incoming: Iterator[pa.RecordBatch]):
         for passages in _whole_shards(incoming):
@@ -145,28 +156,37 @@ class Matcher:
 
     def _first_holders(self, lane: pa.Table):
         laid = self._lay_out(each_row(lane.to_batches()))
-        tokens, first = np.unique(laid.tokens.view(np.int64), return_index=True)
-        yield laid.shards[laid.passage[first]], tokens, laid.doc_ids[laid.passage[first]]
+        signed = laid.tokens.view(np.int64)
+        tokens, first, counts = np.unique(signed, return_index=True, return_counts=True)
+        yield laid.shards[laid.passage[first]], tokens, *laid.places(first), counts
 
-    def _visitors(self, lane: pa.Table, shared: pa.Table):
-        """The open stretches that another lane might match, once for each token to look under."""
+    def _attendants(self, lane: pa.Table, shared: pa.Table):
+        """Send runs of stretches to the meetings of their rarest tokens that other lanes hold."""
         if not shared.num_rows:
             return
         laid = self._lay_out(each_row(lane.to_batches()))
-        tokens = laid.tokens.view(np.int64)
-        row = pc.index_in(tokens, shared["token"].combine_chunks()).fill_null(-1).to_numpy()
-        earliest, lanes = (shared[name].to_numpy()[row] for name in ("earliest", "lanes"))
-        is_known = (row >= 0) & (earliest < laid.doc_ids[laid.passage])
-        starts = with_enough(is_known, laid.marked, self.likeness)
-        rarest = rarest_tokens(lanes * is_known, starts, self.likeness)
-        stretch, nth = np.nonzero(is_known[rarest])
-        words = laid.words(starts[stretch], self.stretch_words)
-        yield *laid.places(starts[stretch]), words, tokens[rarest[stretch, nth]]
-
-    def _match_visitors(self, hosts: pa.Table, party: pa.Table):
-        sides = (side.drop_columns("party").to_batches() for side in (hosts, party))
-        laid = self._lay_out(row for side in sides for row in each_row(side))
-        yield self._spans(laid, self._match(laid, laid.marked))
+        shared = shared.sort_by([("total", "ascending"), ("token", "ascending")])
+        ranks = pc.index_in(laid.tokens.view(np.int64), shared["token"].combine_chunks())
+        ranks = ranks.fill_null(-1).to_numpy()
+        earliest, meetings = (shared[name].to_numpy()[ranks] for name in ("earliest", "meeting"))
+        is_shared = ranks >= 0
+        is_known = is_shared & (earliest < laid.doc_ids[laid.passage])
+        visitors = with_enough(is_known, laid.marked, self.likeness)
+        hosts = with_enough(is_shared, stretch_starts(laid.offsets, self.likeness), self.likeness)
+        hosts = np.setdiff1d(hosts, visitors, assume_unique=True)
+        for is_visitor, starts in ((True, visitors), (False, hosts)):
+            rarest = rarest_tokens(ranks, starts, self.likeness)
+            stretch, nth = np.nonzero(is_shared[rarest])
+            meeting, first, end = covered_spans(
+                meetings[rarest[stretch, nth]], starts[stretch], starts[stretch] + 1
+            )
+            words = laid.words(first, end - first - 1 + self.stretch_words)
+            yield meeting, *laid.places(first), np.full(len(first), is_visitor), words
+
+    def _match_visitors(self, incoming: Iterator[pa.RecordBatch]):
+        for passages in _whole_shards(incoming):
+            laid = self._lay_out(passages)
+            yield self._spans(laid, self._match(laid, laid.marked))
 
     def _lay_out(self, passages: Iterable[tuple]) -> _Laid:
         """Arrange rows of shard, doc_id, first word, a flag and words."""
@@ -190,6 +210,11 @@ class Matcher:
         return doc_ids, starts, ends, sources[first], matches.similarity[first]
 
 
+def _map_shards(rows: DataFrame, partitions: int, compute: Callable, schema: str) -> DataFrame:
+    shards = rows.repartition(partitions, "shard").sortWithinPartitions("shard")
+    return map_batches(shards, compute, schema)
+
+
 def _whole_shards(incoming: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     passages, words = [], 0
     for _, shard in groupby(each_row(incoming), itemgetter(0)):

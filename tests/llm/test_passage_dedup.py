@@ -15,6 +15,7 @@ from shelfpulse.llm.compact_windows import (
     stretch_starts,
 )
 from shelfpulse.llm.passage_dedup import repeated_passages
+from shelfpulse.llm.passage_matching import Matcher
 from shelfpulse.llm.sharding import Sizes
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, tuples
 
@@ -78,6 +79,36 @@ def test_splitting_crowds_into_lanes_changes_no_passage(small, monkeypatch):
     assert spans(small, rows, Sizes(lane_holders=2)) == spans(small, rows)
 
 
+def abridgements(count: int) -> list[tuple]:
+    """Copies of a made-up text that each lack four of its words."""
+    dice, words = np.random.default_rng(3), [f"w{number}" for number in range(80)]
+    texts = (np.delete(words, dice.choice(80, 4, replace=False)) for _ in range(count))
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_a_stretch_is_not_matched_again_for_every_lane_of_its_crowd(small, monkeypatch):
+    handled = small.sparkContext.accumulator(0)
+
+    class CountingMatcher(Matcher):
+        def _match(self, laid, wanted):
+            handled.add(len(laid.tokens))
+            return super()._match(laid, wanted)
+
+    monkeypatch.setattr("shelfpulse.llm.passage_dedup.Matcher", CountingMatcher)
+    rows = abridgements(300)
+    in_few_lanes = spans(small, rows, Sizes(lane_holders=150))
+    handled_in_few, handled.value = handled.value, 0
+    assert spans(small, rows, Sizes(lane_holders=4)) == in_few_lanes
+    assert handled.value < 2 * handled_in_few
+
+
+def test_cutting_meetings_into_tiles_changes_no_passage(small, monkeypatch):
+    monkeypatch.setattr("shelfpulse.llm.passage_matching._VISITORS_AT_ONCE", 60)
+    monkeypatch.setattr("shelfpulse.llm.passage_matching._HOSTS_AT_ONCE", 60)
+    rows = abridgements(60)
+    assert spans(small, rows, Sizes(lane_holders=1)) == spans(small, rows)
+
+
 @pytest.mark.parametrize("distinct_tokens", [2, 5, 12, 1000])
 @pytest.mark.parametrize("seed", range(5))
 def test_a_stretch_is_matched_if_any_candidate_at_any_shift_is_near(seed, distinct_tokens):
