@@ -8,6 +8,7 @@ from shelfpulse.analytics import catalog, charts, views
 from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
 from shelfpulse.sources.schemas import REVIEWS, Table
+from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, open_warehouse, read_tables, resolve
 from shelfpulse.sources.warehouse import Write
 
@@ -61,7 +62,8 @@ def exploration_report(
     warehouse.commit(*writes)
     for write in writes if preview_rows else ():
         print(write.table.name)
-        warehouse.read(write.table).show(preview_rows)
+        # Opening a split table would list the folder of every category.
+        (write.rows if write.table.split_by else warehouse.read(write.table)).show(preview_rows)
     return overview
 
 
@@ -74,7 +76,7 @@ def _chart_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
         boxes, outliers = charts.boxes_and_outliers(latest)
         return {
             "latest_rank_summary": charts.summarize_latest(latest),
-            "price_histogram_by_brand": charts.histogram_by_brand(latest, details),
+            "price_histogram_by_brand": materialize(charts.histogram_by_brand(latest, details)),
             "price_histogram_by_category": charts.histogram_by_category(latest),
             "price_boxplot": boxes,
             "price_outliers": outliers,

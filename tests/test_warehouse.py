@@ -106,6 +106,44 @@ def test_similar_categories_get_folders_of_their_own(spark, tmp_path):
     assert sorted(found) == sorted([category] for category in categories)
 
 
+def by_category(spark, count: int) -> Write:
+    rows = spark.range(0, 200, 1, 4).selectExpr("id", f"string(id % {count}) AS category")
+    return Write(Table("analytics", "by_category", split_by="category"), rows)
+
+
+def test_a_split_table_has_one_file_per_value_and_moves_as_a_whole(spark, tmp_path, monkeypatch):
+    move_to, targets = Location.move_to, []
+
+    def recorded_move(source, target):
+        targets.append(str(target))
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", recorded_move)
+    Warehouse(spark, tmp_path).commit(by_category(spark, 20))
+    files = list(tmp_path.glob("analytics/by_category/part=*/*.parquet"))
+    assert len(files) == len({file.parent for file in files}) == 20
+    assert sum("by_category" in target for target in targets) == 1
+
+
+@pytest.mark.parametrize("moves_made", [1, 2, 3])
+def test_replacing_a_split_table_survives_a_crash(spark, tmp_path, monkeypatch, moves_made):
+    Warehouse(spark, tmp_path).commit(by_category(spark, 3))
+    move_to, moves = Location.move_to, iter(range(moves_made - 1))
+
+    def failing_move(source, target):
+        move_to(source, target)
+        next(moves)
+
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move_to", failing_move)
+        Warehouse(spark, tmp_path).commit(by_category(spark, 2))
+    reopened = Warehouse(spark, tmp_path)
+    reopened.recover()
+    assert ids(reopened.read("analytics.by_category")) == list(range(200))
+    assert len(list(tmp_path.glob("analytics/by_category/part=*"))) == 2
+    assert len(list(tmp_path.glob("_replaced/analytics/by_category/*/part=*"))) == 3
+
+
 def test_new_ids_follow_rows_that_brought_their_own(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     days = frame(spark, "day date", [(MARCH,), (JANUARY,)])
