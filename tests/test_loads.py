@@ -8,6 +8,7 @@ from functools import partial
 
 import pytest
 
+from shelfpulse.analytics.markets import MARKET_REPORT, category_market_report
 from shelfpulse.analytics.views import product_snapshot_latest
 from shelfpulse.plans import (
     core_load,
@@ -248,6 +249,14 @@ def test_the_exploration_report_writes_and_shows_every_table(spark, awkward, tmp
     assert list(tmp_path.glob("exploration/price_histogram_by_brand/part=audio-*"))
 
 
+def test_the_market_report_is_returned_without_opening_every_category(spark, awkward, tmp_path):
+    report = category_market_report(spark, awkward, str(tmp_path))
+    assert not any("part=" in file for file in report.inputFiles())
+    assert_same_rows(Warehouse(spark, tmp_path).read(MARKET_REPORT), records(report))
+    folders = list(tmp_path.glob("analytics/category_market_report/part=*"))
+    assert len(folders) == report.count() > 1
+
+
 class TestDetailLoad:
     FETCHED = AS_OF + timedelta(hours=1)
     LONG_AGO = datetime(2026, 1, 1)
