@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
-from shelfpulse.operators.joins import narrowed_to, spread_join
+from shelfpulse.operators.joins import measured, narrowed_to, spread_join
 from shelfpulse.plans.changes import append_new, same_months, upsert, with_new_ids
 from shelfpulse.plans.core_load import (
     BACKFILL_COLUMNS,
@@ -61,6 +62,7 @@ SIGHTINGS = Table(
 
 _LISTED_PRODUCT = ["category", "asin"]
 _SIGHTING = [*_LISTED_PRODUCT, "scraped_at"]
+_VISIT = ["id", "asin", "price", "scraped_at"]
 
 
 def rank_history_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
@@ -123,19 +125,16 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
     """
 
     def prepare(feed: DataFrame, details: DataFrame) -> DataFrame:
-        listed = gate_rows(feed, loaded_at).selectExpr("struct(*) AS listed")
-        return listed.unionByName(
-            details.selectExpr("struct(*) AS visit"), allowMissingColumns=True
-        )
+        # Telling the feeds apart by a null struct would make every scan read all its fields.
+        listed = gate_rows(feed, loaded_at).selectExpr("true AS is_listed", "struct(*) AS listed")
+        visits = details.selectExpr("false AS is_listed", "struct(*) AS visit")
+        return listed.unionByName(visits, allowMissingColumns=True)
 
-    def writes(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        gated = batch.where("listed IS NOT NULL").select("listed.*")
-        visits = batch.where("visit IS NOT NULL").select("visit.*")
+    def new_ranks(warehouse: Warehouse, gated: DataFrame) -> DataFrame:
         added = new_daily_ranks(accepted(gated), recent_history(warehouse, gated))
-        added = with_new_ids(warehouse, RANK_HISTORY, added)
+        return with_new_ids(warehouse, RANK_HISTORY, added).select(*RANK_COLUMNS)
 
-        seen = gated.select("asin", "scraped_at").union(visits.select("asin", "scraped_at"))
-        stored_visits = on_days_of(same_months(warehouse, PRODUCT_DETAILS, seen), seen)
+    def revisited_ranks(warehouse: Warehouse, visits: DataFrame) -> DataFrame:
         revisited = spread_join(
             with_rank_date(on_days_of(same_months(warehouse, RANK_HISTORY, visits), visits)),
             with_rank_date(visits).select(*PRODUCT_DAY).distinct(),
@@ -143,12 +142,22 @@ def priced_ranks_job(loaded_at: datetime = LOADED_AT) -> StreamJob:
             "left_semi",
             salt="id",
         )
-        priced = with_same_day_price(
-            added.select(*RANK_COLUMNS).union(revisited.select(*RANK_COLUMNS)),
-            stored_visits.unionByName(visits),
+        return materialize(revisited.select(*RANK_COLUMNS))
+
+    def writes(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
+        gated = batch.where("is_listed").select("listed.*")
+        visits = batch.where("NOT is_listed").select("visit.*")
+        added, revisited = in_parallel(
+            warehouse.spark,
+            partial(new_ranks, warehouse, gated),
+            partial(revisited_ranks, warehouse, visits),
         )
+        ranks = added.union(revisited)
+        stored_visits = on_days_of(same_months(warehouse, PRODUCT_DETAILS, ranks), ranks)
+        stored_visits = measured(stored_visits.select(*_VISIT))
+        priced = with_same_day_price(ranks, stored_visits.union(visits.select(*_VISIT)))
         return [
-            upsert(warehouse, RANK_HISTORY, materialize(priced), ["id"]),
+            upsert(warehouse, RANK_HISTORY, materialize(priced), ["id"], displaced=revisited),
             append_new(warehouse, PRODUCT_DETAILS, visits, ["id"]),
             quarantine_rejected(warehouse, gated),
         ]

@@ -18,6 +18,7 @@ from shelfpulse.sources.warehouse import Warehouse, Write
 BatchWrites = Callable[[Warehouse, DataFrame], list[Write]]
 
 _FILE_BYTES = 128 << 20
+_SMALLEST_FILE_BYTES = 1 << 20
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, **options) -> DataFrame:
@@ -96,7 +97,7 @@ def _deliver(rows: DataFrame, inbox: Location, batches: int) -> int:
     stream takes files by age, so each range of ids is dated after the one before.
     """
     spark, arrival = rows.sparkSession, rows.columns[0]
-    files = max(batches, ceil(estimated_bytes(rows) / _FILE_BYTES))
+    files = batches * _files_per_batch(rows, batches)
     if inbox.names():
         delivered = spark.read.schema(rows.schema).parquet(str(inbox))
         rows = rows.join(delivered.select(arrival), arrival, "left_anti")
@@ -108,3 +109,9 @@ def _deliver(rows: DataFrame, inbox: Location, batches: int) -> int:
         (draft / name).move_to(inbox / name)
     draft.delete()
     return files
+
+
+def _files_per_batch(rows: DataFrame, batches: int) -> int:
+    """One task reads a file and all that is derived from it, so a large batch needs one a core."""
+    size, cores = estimated_bytes(rows) / batches, rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(size / _FILE_BYTES), min(ceil(size / _SMALLEST_FILE_BYTES), cores), 1)

@@ -3,6 +3,7 @@
 from collections import Counter
 from functools import partial
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +16,11 @@ from shelfpulse.sources.schemas import (
     PRODUCTS,
     RANK_HISTORY,
     SCRAPED_PRODUCTS,
+    Table,
 )
 from shelfpulse.sources.warehouse import Warehouse
 from shelfpulse.streaming import lists, lists_sql, scrapes, scrapes_sql
-from shelfpulse.streaming.runner import read_stream
+from shelfpulse.streaming.runner import StreamJob, read_stream
 from tests import page_results
 from tests.support import assert_same_rows, records, run_sql, side_by_side, stored_rows, write_file
 
@@ -97,6 +99,22 @@ def test_either_feed_may_run_far_ahead_of_the_other(spark, awkward, tmp_path, fi
     assert_same_rows(warehouse.read(RANK_HISTORY).select(*columns), run_sql(awkward, expected))
 
 
+def test_a_large_batch_arrives_in_a_file_for_each_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    table, dice = Table("raw", "notes", "id bigint, text binary"), Random(0)
+    write_file(tmp_path / "notes.parquet", table, [(n, dice.randbytes(1000)) for n in range(6000)])
+    files, ids = [], []
+
+    def writes(warehouse, batch):
+        files.append(len(batch.inputFiles()))
+        ids.extend(sorted(row.id for row in batch.select("id").collect()))
+        return []
+
+    job = StreamJob("notes", (table,), lambda notes: notes, writes)
+    job.replay(Warehouse(spark, tmp_path / "warehouse"), str(tmp_path), 3)
+    assert (files, ids) == ([2, 2, 2], list(range(6000)))
+
+
 @pytest.fixture(scope="module")
 def crashed_runs(spark, awkward, tmp_path_factory):
     """Every stream dies just after its first commit, then just before its second, and then ends."""
