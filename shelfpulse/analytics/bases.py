review_complaint_terms: count a category's terms in one place

Symptom: review_complaint_terms shuffled 335 MB for 0.04 GB of input.
Evidence: Dropping shared reviews scattered every category over all tasks, so 5.6 million partial term counts (117 MB) were shuffled to keep 170,029. That step itself moved 119 MB and combined almost nothing.
Fix: Gather reviews by category, then drop copies, count terms and discard rare terms in that task. Large categories are split into lanes, hot review ids are thinned first, and texts of ignored ratings stay at the scan. Only lists of at most 1,000 hot keys are newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1063 -> 893 s, shuffle 4.20 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.52 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 688 -> 472 MB; at 6 GB of input CPU 6639 -> 3800 s, shuffle 40.01 -> 11.32 GB, spill 1.96 -> 0.00 GB, read 2.42 -> 3.10 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 1023 -> 472 MB; with hot keys, at 1 GB of input CPU 1079 -> 853 s, shuffle 4.02 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.52 GB, longest task 35 -> 43 s, peak JVM execution memory of a task 654 -> 472 MB.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import short_name
-from shelfpulse.operators.joins import measured, spread_join
-from shelfpulse.operators.picks import last_per_key
+from shelfpulse.operators.gathering import gather, thin_hot_keys
+from shelfpulse.operators.joins import fits_broadcast, hot_groups, measured, spread_join
+from shelfpulse.operators.picks import first_per_key, last_per_key
 from shelfpulse.rules.ranks import first_of_each_day
 from shelfpulse.settings import TOP_RANK
 
@@ -77,6 +78,21 @@ def with_category(rows: DataFrame, products: DataFrame, salt: str = "id") -> Dat
     return spread_join(rows, products.select("asin", "category"), ["asin"], salt=salt)
 
 
+def category_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The first row of each `category` and `review_id`: variants of a product share reviews.
+
+    The rows are gathered by `category` and `lane`, so counting within those needs no shuffle.
+    """
+
+    def first_copies(copies: DataFrame) -> DataFrame:
+        return first_per_key(with_category(copies, products), ["category", "review_id"], "id")
+
+    filed = with_category(thin_hot_keys(reviews, "review_id", first_copies), products)
+    hot = None if fits_broadcast(reviews) else hot_groups(reviews, products, "asin", "category")
+    gathered = gather(filed.drop("asin"), "category", hot, salt="review_id")
+    return first_per_key(gathered, ["category", "lane", "review_id"], "id")
+
+
 def reviews_by_country(reviews: DataFrame) -> DataFrame:
     """The number of `reviews` per product and known country."""
     placed = reviews.where("country IS NOT NULL")

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.analytics.bases import with_category
+from shelfpulse.analytics.bases import category_reviews
 from shelfpulse.functions.columns import computed_once, named
-from shelfpulse.operators.picks import first_per_key, top_rows_per_key
+from shelfpulse.operators.picks import top_rows_per_key
 from shelfpulse.sources.schemas import PRODUCTS, REVIEWS
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.tables import Source, read_tables
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_TAKES_SIDES = "rating IN (1, 2, 4, 5)"
 
 
 def review_complaint_terms(
@@ -22,16 +23,23 @@ def review_complaint_terms(
     smoothed by one. A review that variants of a product share counts once.
     """
     reviews, products = read_tables(spark, source, REVIEWS, PRODUCTS)
-    texts = reviews.select("id", "asin", "review_id", "rating", "title", "review_text")
-    distinct = first_per_key(with_category(texts, products), ["category", "review_id"], "id")
+    # Other reviews still displace their later copies, but their texts are never read.
+    texts = {field: f"if({_TAKES_SIDES}, {field}, NULL)" for field in ("title", "review_text")}
+    rated = reviews.select("id", "asin", "review_id", "rating", *named(**texts))
     # Every review holds the empty term, whose counts are therefore the category's totals.
     terms = F.array_distinct(F.concat(F.array(F.lit("")), _terms("title"), _terms("review_text")))
+    needed = f"term = '' OR negative >= {min_reviews:d}"
     counts = materialize(
-        distinct.where("rating IN (1, 2, 4, 5)")
-        .select("category", "rating", F.explode(terms).alias("term"))
-        .groupBy("category", "term")
+        category_reviews(rated, products)
+        .where(_TAKES_SIDES)
+        .select("category", "lane", "rating", F.explode(terms).alias("term"))
+        .groupBy("category", "lane", "term")
         .agg(*named(negative="count_if(rating <= 2)", positive="count_if(rating >= 4)"))
-        .where(f"term = '' OR negative >= {min_reviews:d}")
+        # The counts of a category without lanes are complete, so its rare terms go no further.
+        .where(f"lane IS NOT NULL OR {needed}")
+        .groupBy("category", "term")
+        .agg(*named(negative="sum(negative)", positive="sum(positive)"))
+        .where(needed)
     )
     totals = counts.where("term = ''").toDF("category", "no_term", "negatives", "positives")
     # Twenty-five decimals tell any two different ratios of such counts apart.

@@ -50,6 +50,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     )
 
 
+def hot_groups(rows: DataFrame, lookup: DataFrame, key: str, group: str) -> DataFrame | None:
+    """Like `hot_keys`, for the `group` that `rows` get by joining `lookup` on `key`.
+
+    Only the estimated size of each key is joined, not its rows. Groups may be fewer than tasks, so
+    one is also hot if it exceeds a task's even share of the rows.
+    """
+    rows_per_lane, most_lanes = _lane_limits(rows)
+    counted = min(rows_per_lane, _COUNTED_PER_LANE)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key).sample(counted / rows_per_lane, seed=0).groupBy(key).count()
+    sizes = counts.join(lookup, key).groupBy(group).agg(*named(_size="sum(count)"))
+    loads = named(
+        _load=f"greatest(_size / {counted}, _share * {tasks})",
+        _lanes=f"least(ceil(_load), {most_lanes})",
+    )
+    return _heaviest(with_share(sizes, [], "_size", "_share", salt=group).select(group, *loads))
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str
 ) -> DataFrame:
