category_market_report: shuffle the rank history once

Symptom: category_market_report shuffled 156 MB for 0.07 GB of input.
Evidence: Ranks were shuffled by product and day (43 MB, with 1,088,271 rows combined to only 1,084,874) and again by category and product (9.5 MB).
Fix: Send the ranks once, sorted and partitioned by product, and pick each day's rank and sum up the members in that task. A hot product is reduced to its days first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 673 s, shuffle 1.38 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.62 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 372 -> 338 MB; at 6 GB of input CPU 2912 -> 2824 s, shuffle 11.88 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.77 GB, longest task 86 -> 91 s, peak JVM execution memory of a task 673 -> 470 MB; with hot keys, at 1 GB of input CPU 806 -> 809 s, shuffle 1.36 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.63 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 338 -> 202 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import short_name
-from shelfpulse.operators.gathering import gather, thin_hot_keys
+from shelfpulse.operators.gathering import gather, gather_sorted, thin_hot_keys
 from shelfpulse.operators.joins import fits_broadcast, hot_groups, measured, spread_join
 from shelfpulse.operators.picks import first_per_key, last_per_key
 from shelfpulse.rules.ranks import first_of_each_day
@@ -23,6 +23,20 @@ def daily_ranks(history: DataFrame, *columns: str) -> DataFrame:
     return first_of_each_day(history, "category", "rank_position", *columns)
 
 
+def daily_ranks_by_product(history: DataFrame, *columns: str) -> DataFrame:
+    """The `daily_ranks`, partitioned by `asin`, so joining or grouping by it needs no shuffle.
+
+    A hot product is reduced to its days before its rows meet in one task.
+    """
+    kept = ["id", "asin", "category", "rank_position", *columns]
+
+    def first_rows(crowded: DataFrame) -> DataFrame:
+        return first_of_each_day(crowded, *kept, "scraped_at")
+
+    dated = history.select(*kept, *named(scraped_at="date(scraped_at)"))
+    return daily_ranks(gather_sorted(thin_hot_keys(dated, "asin", first_rows), "asin"), *columns)
+
+
 def daily_prices(prices: DataFrame) -> DataFrame:
     """One price above zero per product and `price_date`: should there be two, the last counts."""
     priced = prices.where("price > 0")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.analytics.bases import daily_ranks, latest_details
+from shelfpulse.analytics.bases import daily_ranks, daily_ranks_by_product, latest_details
 from shelfpulse.analytics.spellings import brand_names, country_names
 from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
@@ -41,7 +41,7 @@ def category_market_report(
     figures = named(
         volatility="stddev_pop(rank_position)", top_days=f"count_if(rank_position <= {TOP_RANK})"
     )
-    members = materialize(daily_ranks(history).groupBy("category", "asin").agg(*figures))
+    members = materialize(daily_ranks_by_product(history).groupBy("category", "asin").agg(*figures))
     sizes = members.groupBy("category").agg(
         *named(products="count(*)", avg_volatility="avg(volatility)")
     )

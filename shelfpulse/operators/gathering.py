@@ -21,6 +21,18 @@ def gather(rows: DataFrame, key: str, hot: DataFrame | None, *, salt: str) -> Da
     return _join_hot(rows, hot, key, "left").select(*rows.columns, lane).repartition(key, "lane")
 
 
+def gather_sorted(rows: DataFrame, key: str) -> DataFrame:
+    """`rows`, which have no hot `key`, partitioned by it and sent in its order.
+
+    Rows of one key are alike, so side by side they compress well. The number of tasks is the
+    session's: merging them by compressed size would put more rows into each.
+    """
+    if fits_broadcast(rows):
+        return rows.repartition(key)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sortWithinPartitions(key).repartition(tasks, key)
+
+
 def thin_hot_keys(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`rows`, with those of hot keys replaced by what the aggregation `thin` leaves of them.
 

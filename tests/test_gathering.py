@@ -4,13 +4,14 @@ All rows here are made up for the tests.
 """
 
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from shelfpulse.analytics import bases, complaints
+from shelfpulse.analytics import bases, complaints, markets
 from shelfpulse.operators.joins import ROWS_PER_LANE_SETTING, hot_groups
 from shelfpulse.sources.scratch import materialize
 from tests.support import AS_IF_HUGE, plan, session_with, values, write_tables
@@ -27,6 +28,45 @@ def eight_tasks(spark):
     return session_with(spark, AS_IF_HUGE | settings)
 
 
+@pytest.fixture
+def odd_shop(spark, tmp_path) -> str:
+    """A is in two categories, and loses a race to itself; keys, times and ranks may be null."""
+    early, late, next_day = datetime(2026, 1, 1), datetime(2026, 1, 1, 23), datetime(2026, 1, 2)
+    return write_tables(
+        tmp_path,
+        product_rank_history=rows(
+            "id asin category rank_position price_on_date scraped_at",
+            (2, "A", "lost", 9, 99, early),
+            *[(1, "A", "c", 2, 10, late)] * 2,
+            (3, "A", "d", 4, 0, next_day),
+            (4, "A", "c", 6, None, None),
+            (5, "A", "c", 99, 99, None),
+            (6, "B", "c", None, 7, early),
+            (7, None, "c", 20, 3, early),
+            *[(number, None, "c", 1, 99, late) for number in (8, 9, 10)],
+            (11, "C", None, 1, None, early),
+        ),
+        product_details=rows(
+            "id asin brand scraped_at",
+            *[(1, "A", "Acme", early)] * 2,
+            (2, "A", "Untimed", None),
+            (3, "B", None, early),
+            (4, None, "Nobody", early),
+        ),
+        price_history=rows("id asin price_date price", (1, "A", date(2026, 1, 1), 8)),
+        reviews=rows(
+            "id asin review_id country",
+            (1, "B", "shared", None),
+            (2, "A", "shared", "Japan"),
+            *[(3, "A", "twice", "Spain")] * 2,
+            (4, "B", None, "Italy"),
+            *[(number, "A", None, "Japan") for number in (5, 6, 7)],
+            (8, None, "no product", "Brazil"),
+            (9, "C", "no category", "Brazil"),
+        ),
+    )
+
+
 def rows(columns: str, *lines: tuple) -> list[dict]:
     return [dict(zip(columns.split(), line)) for line in lines]
 
@@ -129,3 +169,33 @@ def test_a_term_that_is_rare_in_each_lane_counts_for_its_category(as_if_huge, tm
     )
     found = complaints.review_complaint_terms(as_if_huge, source)
     assert values(found, "term negative_reviews") == [("bad", 5)]
+
+
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_no_task_gathers_a_product_with_half_of_the_ranks(eight_tasks, monkeypatch, hot):
+    history = eight_tasks.range(80_000).selectExpr(
+        "id",
+        f"if(id < 40000, {hot}, id) asin",
+        "'c' category",
+        "id rank_position",
+        "timestamp_ntz '2026-01-01' + make_dt_interval(id % 10, id % 7) scraped_at",
+    )
+    gathered = last_input(monkeypatch, bases, "daily_ranks")
+    ranks = values(bases.daily_ranks_by_product(history), "rank_position")
+    assert sorted(rank for (rank,) in ranks) == [*range(10), *range(40_000, 80_000)]
+    assert max(task_sizes(*gathered)) < 10_000
+
+
+def test_the_market_report_shuffles_the_ranks_once(session, awkward, monkeypatch):
+    plans = materialized_plans(monkeypatch, markets)
+    markets.category_market_report(session, awkward)
+    (members,) = [text for text in plans if "stddev_pop" in text]
+    assert members.count("Exchange hashpartitioning") == 1
+
+
+def test_the_market_report_of_null_and_repeated_rows(session, odd_shop):
+    assert values(markets.category_market_report(session, odd_shop)) == [
+        ("c", 3, 1, 8, 1, "Acme", 1, "Italy", 1),
+        ("d", 1, 0, 8, 1, "Acme", 1, "Japan", 1),
+        (None, 1, 0, *[None] * 6),
+    ]
