category_market_report: keep a category's reviews together

Symptom: Counting review markets made most of the 127 MB that category_market_report still shuffled.
Evidence: Dropping shared reviews sorted them on both sides of a 48 MB shuffle that combined almost nothing, and scattered each category, leaving 107,837 partial country counts.
Fix: Gather the reviews by category, with lanes for large ones, and drop copies and count countries there after a single sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 673 s, shuffle 1.38 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.62 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 372 -> 338 MB; at 6 GB of input CPU 2912 -> 2824 s, shuffle 11.88 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.77 GB, longest task 86 -> 91 s, peak JVM execution memory of a task 673 -> 470 MB; with hot keys, at 1 GB of input CPU 806 -> 809 s, shuffle 1.36 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.63 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 338 -> 202 MB.

@@ -5,13 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.analytics.bases import daily_ranks, daily_ranks_by_product, latest_details
+from shelfpulse.analytics.bases import (
+    category_reviews,
+    daily_ranks,
+    daily_ranks_by_product,
+    latest_details,
+)
 from shelfpulse.analytics.spellings import brand_names, country_names
 from shelfpulse.concurrency import in_parallel
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.distributions import describe
 from shelfpulse.operators.joins import spread_join
-from shelfpulse.operators.picks import first_per_key, top_rows_per_key
+from shelfpulse.operators.picks import top_rows_per_key
 from shelfpulse.settings import TOP_RANK
 from shelfpulse.sources.schemas import (
     PRICE_HISTORY,
@@ -115,9 +120,7 @@ def _leading_brands(members: DataFrame, details: DataFrame) -> DataFrame:
 
 def _leading_countries(members: DataFrame, reviews: DataFrame) -> DataFrame:
     """Variants of a product share reviews, so a review counts once in a category."""
-    placed = reviews.select("id", "asin", "review_id", "country")
-    filed = spread_join(placed, members.select("asin", "category"), ["asin"], salt="id")
-    distinct = first_per_key(filed.drop("asin"), ["category", "review_id"], "id")
+    distinct = category_reviews(reviews.select("id", "asin", "review_id", "country"), members)
     markets = materialize(
         spread_join(
             distinct.groupBy("category", "country").count(),

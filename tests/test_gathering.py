@@ -193,6 +193,13 @@ def test_the_market_report_shuffles_the_ranks_once(session, awkward, monkeypatch
     assert members.count("Exchange hashpartitioning") == 1
 
 
+def test_the_market_report_keeps_the_reviews_of_a_category_together(session, awkward, monkeypatch):
+    plans = materialized_plans(monkeypatch, markets)
+    markets.category_market_report(session, awkward)
+    (countries,) = [text for text in plans if "review_id" in text]
+    assert not re.search(r"Exchange hashpartitioning\(.*review_id", countries)
+
+
 def test_the_market_report_of_null_and_repeated_rows(session, odd_shop):
     assert values(markets.category_market_report(session, odd_shop)) == [
         ("c", 3, 1, 8, 1, "Acme", 1, "Italy", 1),
