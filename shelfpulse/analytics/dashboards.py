@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.analytics.bases import (
     IN_TOP,
     daily_ranks,
+    daily_ranks_by_product,
     daily_timeline,
     latest_details,
     short_names,
@@ -32,7 +33,7 @@ def dashboard_brand_daily(
     """Write ranks and prices by category, brand and day: the grain of the dashboard filters."""
     history, details = read_tables(spark, source, RANK_HISTORY, PRODUCT_DETAILS)
     figures = (
-        daily_ranks(history, "price_on_date")
+        daily_ranks_by_product(history, "price_on_date")
         .join(latest_details(details, "brand"), "asin", "left")
         .groupBy("category", "brand", "rank_date")
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from shelfpulse.analytics import bases, complaints, markets
+from shelfpulse.analytics import bases, complaints, dashboards, markets
 from shelfpulse.operators.joins import ROWS_PER_LANE_SETTING, hot_groups
 from shelfpulse.sources.scratch import materialize
 from tests.support import AS_IF_HUGE, plan, session_with, values, write_tables
@@ -206,3 +206,20 @@ def test_the_market_report_of_null_and_repeated_rows(session, odd_shop):
         ("d", 1, 0, 8, 1, "Acme", 1, "Japan", 1),
         (None, 1, 0, *[None] * 6),
     ]
+
+
+def test_daily_ranks_meet_their_brands_without_another_shuffle(as_if_huge, awkward, monkeypatch):
+    monkeypatch.setattr(dashboards, "publish", lambda source, output_dir, table, figures: figures)
+    text = plan(dashboards.dashboard_brand_daily(as_if_huge, awkward))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["category", "asin", "asin"]
+
+
+def test_the_brand_dashboard_of_null_and_repeated_rows(session, odd_shop):
+    first, second = date(2026, 1, 1), date(2026, 1, 2)
+    assert values(dashboards.dashboard_brand_daily(session, odd_shop)) == [
+        ("c", "Acme", None, 1, 1, 6, 6, None),
+        ("c", "Acme", first, 1, 1, 2, 2, 10),
+        ("c", None, first, 2, 0, 20, 20, 5),
+        ("d", "Acme", second, 1, 1, 4, 4, 0),
+        (None, None, first, 1, 1, 1, 1, None),
+    ]
